@@ -36,9 +36,9 @@ def daily_health(verdicts: DataFrame) -> DataFrame:
         F.max(usable_at).alias("last_usable_at"),
     )
     earlier = Window.partitionBy("feed_id", "run_date").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    gap = F.timestamp_diff("SECOND", F.max("last_usable_at").over(earlier), "first_usable_at")
+    wait = F.timestamp_diff("SECOND", F.max("last_usable_at").over(earlier), "first_usable_at")
     return (
-        seconds.withColumn("gap", gap)
+        seconds.withColumn("gap", F.coalesce(wait, F.when(F.col("usable") > 1, 0)))
         .groupBy("feed_id", "run_date")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
