@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.scores import batting_side
+from stumpline.functions.text import spelling_key
 from stumpline.operators.components import connected_components
 from stumpline.operators.joins import join_on_key
 from stumpline.operators.near_names import one_edit_links
@@ -17,11 +18,6 @@ SHARED_NAME_HOME_SHARE = 0.75
 MISSPELLING_SHARE = 0.2
 
 
-def spelling_key(name: Column | str) -> Column:
-    """A name in lower case, with every kind of white space reduced to single plain spaces."""
-    return F.nullif(F.lower(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " "))), F.lit(""))
-
-
 def competition(match_name: Column | str) -> Column:
     """The competition in a title such as ``A vs B, Match 3, Harbour Cup 2024``, without its year."""
     return spelling_key(F.regexp_extract(match_name, r"(?s)^.*, ([^,]+?) [0-9]{4}\b", 1))

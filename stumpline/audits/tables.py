@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.dates import local_clock, since_epoch
-from stumpline.functions.results import COMPLETED, margin_size, settled_result, win_margin, winner
-from stumpline.functions.scores import is_limited_overs
-from stumpline.functions.text import name_key
+from stumpline.functions.results import COMPLETED, TIED, margin_size, settled_result, win_margin, winner
+from stumpline.functions.scores import batting_side, is_limited_overs
+from stumpline.functions.text import labels_that_hold, name_key
+from stumpline.models.marts import SIDES
 from stumpline.models.sides import paired_innings
 from stumpline.models.staging import current_rows
+from stumpline.operators.joins import join_on_key
 from stumpline.schemas import MATCHES
 
 
@@ -97,3 +99,49 @@ def margin_mismatches(staged: DataFrame, scores: DataFrame) -> DataFrame:
         F.col("runs").alias("winner_runs"),
         F.col("opponent_runs").alias("loser_runs"),
     ).where(F.col("winner_runs") - F.col("loser_runs") != F.col("stated_margin"))
+
+
+def misread_results(staged: DataFrame) -> DataFrame:
+    """The matches whose status the fact model reads wrongly, one row per ``problem``.
+
+    A ``false tie`` is labelled tied only because "tie" or "draw" occurs inside another word. A
+    ``stray winner`` is neither of the two sides, as when a super-over winner's name is cut short.
+    """
+    is_labelled_tied = settled_result("status", F.col("matchended")) == TIED
+    problems = {
+        "false tie": is_labelled_tied & ~F.lower("status").rlike(r"(^|[^a-z])(tied?|drawn?)([^a-z]|$)"),
+        "stray winner": ~F.lower("winner").isin(*map(name_key, SIDES)),
+    }
+    return staged.withColumn("winner", winner("status")).select(
+        "match_id", F.explode(labels_that_hold(problems)).alias("problem"), *SIDES, "status", "winner"
+    )
+
+
+def uncredited_innings(staged: DataFrame, scores: DataFrame) -> DataFrame:
+    """The innings labels that the match cards credit to neither side, with the side they seem to mean."""
+    labels = scores.groupBy("match_id", "team_name").agg(F.count("*").alias("innings_rows"))
+    is_credited = name_key("team_name").isin(*map(name_key, SIDES)).eqNullSafe(True)
+    meant = F.coalesce(*(F.when(batting_side("team_name") == name_key(side), F.col(side)) for side in SIDES))
+    return (
+        join_on_key(labels, staged.select("match_id", *SIDES), ["match_id"])
+        .where(~is_credited)
+        .select(*labels.columns, meant.alias("likely_team"))
+    )
+
+
+def status_phrases(staged: DataFrame) -> DataFrame:
+    """The feed's status vocabulary, with team names and numbers masked, and the result each phrase is read as.
+
+    A new phrase for a finished match that is read as ``open`` shows that the result rules need an update.
+    """
+    first, second = (F.coalesce(name_key(side), F.lit("")) for side in SIDES)
+    # Where one name begins with the other, the longer sorts last and is masked first.
+    without_one = F.replace(name_key("status"), F.greatest(first, second), F.lit("TEAM"))
+    without_both = F.replace(without_one, F.least(first, second), F.lit("TEAM"))
+    read_as = F.coalesce(settled_result("status", F.lit(False)), F.lit("open"))
+    return staged.groupBy(F.regexp_replace(without_both, "[0-9]+", "N").alias("phrase"), read_as.alias("read_as")).agg(
+        F.count("*").alias("matches"),
+        F.count_if("matchended").alias("flagged_ended"),
+        F.min("match_date").alias("first_match_date"),
+        F.max("match_date").alias("last_match_date"),
+    )

@@ -1,6 +1,7 @@
 """Comparison keys for names, and readers for values that the feed sends as text."""
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -14,6 +15,16 @@ def name_key(name: Column | str) -> Column:
     return F.lower(F.trim(name))
 
 
+def spelling_key(name: Column | str) -> Column:
+    """A looser `name_key` that treats every kind and amount of white space alike; null for a blank name."""
+    return F.nullif(name_key(F.regexp_replace(name, r"[\s\p{Z}]+", " ")), F.lit(""))
+
+
+def labels_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """An array of the labels whose condition is true."""
+    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+
+
 def mentions(text: Column | str, *phrases: str) -> Column:
     """Whether the text holds any of the lower-case phrases, in any case, also inside a word."""
     lowered = F.lower(text)

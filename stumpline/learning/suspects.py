@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from stumpline.analytics.venues import VENUE
 from stumpline.audits.tables import margin_mismatches
-from stumpline.functions.scores import ALL_OUT, BALLS_PER_OVER, ball_limit, balls_bowled, batting_side, match_format
-from stumpline.functions.text import name_key
+from stumpline.functions.scores import (
+    ALL_OUT,
+    BALLS_PER_OVER,
+    UNKNOWN_FORMAT,
+    ball_limit,
+    balls_bowled,
+    batting_side,
+    match_format,
+)
+from stumpline.functions.text import labels_that_hold, spelling_key
 from stumpline.models.marts import SIDES
 from stumpline.operators.joins import join_on_key
 from stumpline.operators.ranking import with_rank
@@ -19,78 +27,90 @@ UNUSUAL_DEVIATIONS = 4.0
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
 
+_CARD = ("match_id", *VENUE, "format")
+
 
 def suspect_scorecards(staged: DataFrame, scores: DataFrame) -> DataFrame:
-    """The matches whose scorecard looks wrong, with the ``reasons``, a ``suspicion`` score and a ``review_rank``.
+    """The matches whose scorecard looks wrong, with the ``reasons``, a ``suspicion`` score and its rank.
 
-    Suspicion adds up the surprise of each finding, the negative logarithm of its chance. For a
-    total that is far from what its length, format and venue suggest, that chance falls with the
-    distance. For a plain fault it is the fault's share among the format's innings, so that rare
-    faults rank above the feed's everyday sloppiness.
+    Suspicion adds up the surprise of each finding. A plain fault is as surprising as it is rare
+    among the format's innings, so that rare faults rank above the feed's everyday sloppiness. A
+    total is surprising by how far it lies from what its length, format and venue suggest.
     """
-    matches = staged.select(
-        "match_id", *VENUE, match_format("matchtype").alias("format"), F.array(*map(name_key, SIDES)).alias("sides")
-    ).join(margin_mismatches(staged, scores).select("match_id", "stated_margin"), "match_id", "left")
+    matches = staged.withColumn("format", match_format("matchtype")).select(*_CARD, *SIDES)
+    matches = matches.join(margin_mismatches(staged, scores).select("match_id", "stated_margin"), "match_id", "left")
+    distinct_innings = scores.groupBy("match_id", "team_name", "runs", "wickets", "overs").count()
+    checked = (
+        join_on_key(distinct_innings, matches, ["match_id"])
+        .withColumn("balls", balls_bowled(F.col("overs")))
+        .select(*_CARD, "runs", "balls", _faults().alias("faults"))
+    )
     with Scratch(staged.sparkSession) as scratch:
-        joined = join_on_key(scores.distinct(), matches, ["match_id"]).withColumn("balls", balls_bowled(F.col("overs")))
-        innings = scratch.save(joined.select("match_id", *VENUE, "format", "runs", "balls", _faults().alias("faults")), "innings")
+        innings = scratch.save(checked, "innings")
         suspects = (
             _weighed_faults(innings)
-            .unionByName(_unusual_totals(innings, scratch))
-            .groupBy("match_id", *VENUE, "format", "reason")
+            .unionByName(_unusual_totals(scratch.save(_misses(innings), "misses")))
+            .groupBy(*_CARD, "reason")
             .agg(F.max("surprise").alias("surprise"))
-            .groupBy("match_id", *VENUE, "format")
+            .groupBy(*_CARD)
             .agg(
                 F.array_join(F.sort_array(F.collect_set("reason")), "; ").alias("reasons"),
                 F.round(F.sum("surprise"), 2).alias("suspicion"),
             )
         )
-        return with_rank(materialize(suspects, "suspects"), [], "suspicion", "review_rank")
+        return with_rank(materialize(suspects, "suspects"), [], "suspicion", "suspicion_rank")
 
 
 def _faults() -> Column:
     """The names of the plain faults of an innings."""
     runs, wickets, overs, balls = map(F.col, ("runs", "wickets", "overs", "balls"))
-    checks = {
-        "missing figure": runs.isNull() | wickets.isNull() | overs.isNull(),
-        "negative figure": F.least(runs, wickets, overs) < 0,
-        "more than ten wickets": wickets > ALL_OUT,
-        "more than six balls in an over": F.round(overs % 1, 1) > BALLS_PER_OVER / 10,
-        "longer than the format allows": balls > ball_limit(F.col("format")),
-        "runs without balls": (balls == 0) & (runs > BALLS_PER_OVER),
-        "label names neither side": ~F.array_contains("sides", batting_side("team_name")).eqNullSafe(True),
-        "margin disagrees with the scores": F.col("stated_margin").isNotNull(),
-    }
-    return F.array_compact(F.array(*(F.when(is_faulty, name) for name, is_faulty in checks.items())))
+    return labels_that_hold(
+        {
+            "missing figure": runs.isNull() | wickets.isNull() | overs.isNull(),
+            "negative figure": F.least(runs, wickets, overs) < 0,
+            "more than ten wickets": wickets > ALL_OUT,
+            "more than six balls in an over": F.round(overs % 1, 1) > BALLS_PER_OVER / 10,
+            "longer than the format allows": balls > ball_limit(F.col("format")),
+            "runs without balls": (balls == 0) & (runs > BALLS_PER_OVER),
+            "innings stored twice": F.col("count") > 1,
+            "label names neither side": ~batting_side(spelling_key("team_name")).isin(*map(spelling_key, SIDES)),
+            "margin disagrees with the scores": F.col("stated_margin").isNotNull(),
+        }
+    )
 
 
 def _weighed_faults(innings: DataFrame) -> DataFrame:
-    found = innings.select("match_id", *VENUE, "format", F.explode("faults").alias("reason"))
+    """Each fault with the negative logarithm of its share among the format's innings."""
+    found = innings.select(*_CARD, F.explode("faults").alias("reason"))
     sizes = innings.groupBy("format").agg(F.count("*").alias("innings"))
     shares = found.groupBy("format", "reason").count().join(sizes, "format")
     weights = shares.select("format", "reason", F.log((F.col("innings") + 1) / F.col("count")).alias("surprise"))
     return join_on_key(found, weights, ["format", "reason"])
 
 
-def _unusual_totals(innings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Learn the runs to expect from each format's median pace and each venue's pace, and the spread about them.
+def _misses(innings: DataFrame) -> DataFrame:
+    """How far each total lies from its balls times the format's median pace times the venue's factor.
 
-    Innings of one over or less are super overs or have barely begun, and follow no such pattern.
+    Super overs, innings that have barely begun and matches of unknown format have no pace to go by.
     """
-    runs, expected = F.col("runs"), F.col("expected")
-    played = innings.where((runs >= 0) & (F.col("balls") > BALLS_PER_OVER))
+    runs, expected = F.col("runs"), F.col("balls") * F.col("pace")
+    played = innings.where((runs >= 0) & (F.col("balls") > BALLS_PER_OVER) & (F.col("format") != UNKNOWN_FORMAT))
     paces = played.groupBy("format").agg(F.percentile_approx(runs / F.col("balls"), 0.5).alias("pace"))
-    by_format = join_on_key(played, paces, ["format"]).withColumn("expected", F.col("balls") * F.col("pace"))
-    # One absurd total must not explain itself by raising its own venue's pace.
-    credited = F.sum(F.least(runs, 2 * expected))
-    venues = by_format.groupBy(*VENUE).agg(((credited + VENUE_PRIOR_RUNS) / (F.sum(expected) + VENUE_PRIOR_RUNS)).alias("factor"))
+    paced = join_on_key(played, paces, ["format"])
+    # One absurd total must not explain itself by raising its own venue's factor.
+    factor = (F.sum(F.least(runs, 2 * expected)) + VENUE_PRIOR_RUNS) / (F.sum(expected) + VENUE_PRIOR_RUNS)
+    venues = paced.groupBy(*VENUE).agg(factor.alias("factor"))
     # On the scale of square roots, short and long innings scatter about equally.
     miss = F.abs(F.sqrt(runs) - F.sqrt(expected * F.col("factor")))
-    misses = scratch.save(join_on_key(by_format, venues, VENUE).select("match_id", *VENUE, "format", miss.alias("miss")), "misses")
+    return join_on_key(paced, venues, VENUE).select(*_CARD, miss.alias("miss"))
+
+
+def _unusual_totals(misses: DataFrame) -> DataFrame:
+    """The totals far outside their format's spread. Real collapses happen, so surprise starts low."""
     spreads = misses.groupBy("format").agg((_MAD_TO_DEVIATION * F.percentile_approx("miss", 0.5)).alias("spread"))
     deviations = F.try_divide("miss", "spread")
     return (
         join_on_key(misses, spreads, ["format"])
         .where(deviations >= UNUSUAL_DEVIATIONS)
-        .select("match_id", *VENUE, "format", F.lit("unusual total").alias("reason"), (deviations**2 / 2).alias("surprise"))
+        .select(*_CARD, F.lit("unusual total").alias("reason"), deviations.alias("surprise"))
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.functions.text import labels_that_hold
+
 REQUIRED_COLUMNS = ("match_id", "team_1", "team_2", "match_date")
 
 
@@ -33,5 +35,5 @@ def quality_report(rows: DataFrame, unique: str = "match_id", required: Sequence
 
 def failing_rows(staged: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The matches behind the failed not-null tests: one row per match and missing column."""
-    missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in required)))
+    missing = labels_that_hold({name: F.col(name).isNull() for name in required})
     return staged.select("match_id", F.explode(missing).alias("column_name"), "match_name", "status")

@@ -16,11 +16,22 @@ def is_overlong(spec: TableSpec) -> Column:
     return reduce(operator.or_, breaches, F.lit(False)).eqNullSafe(True)
 
 
-def newest_versions(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """One whole row per key: the one with the latest provenance, or the incoming one in a tie.
+def newest_per_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Of rows that carry their `PROVENANCE`, the newest of each merge key, in the table's shape.
 
-    Imported rows have no provenance and give way to any load. The tie rule lets a day that was
-    cleaned again replace what its earlier load stored.
+    Among rows of the same provenance the last ``position`` wins if they have one, then the greatest.
     """
-    candidates = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
+    precedence = [*PROVENANCE.fieldNames(), *(["position"] if "position" in rows.columns else [])]
+    return greatest_per_key(rows.select(*spec.columns, *precedence), spec.key, precedence).drop("position")
+
+
+def surviving_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """For each incoming key, the incoming row, or the stored one if its `PROVENANCE` is later.
+
+    ``stored`` holds only rows of incoming keys. Imported rows have no provenance and give way to
+    any load. So does a row of equal provenance, which lets a day that was cleaned again replace
+    what its earlier load stored.
+    """
+    rivals = stored.where(F.col("fetched_at").isNotNull()).withColumn("_incoming", F.lit(False))
+    candidates = rivals.unionByName(incoming.withColumn("_incoming", F.lit(True)))
     return greatest_per_key(candidates, spec.key, [*PROVENANCE.fieldNames(), "_incoming"]).drop("_incoming")

@@ -5,7 +5,6 @@ table. The method is L-BFGS in its vector-free form (Chen, Wang and Zhou, 2014):
 the effects to the observations, and only a few dozen inner products leave the executors.
 """
 
-import itertools
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -53,34 +52,43 @@ def fit_pairwise_effects(
 ) -> DataFrame:
     """The ``effect`` of each ``node`` that minimises the summed loss plus ``penalty / 2`` times the squared effects.
 
-    ``pairs`` names two different nodes in ``a`` and ``b`` and is read in every pass, so it should
-    be a stored table. The penalty makes the Hessian diagonally dominant, which bounds every
+    ``pairs`` names two different nodes in ``a`` and ``b``, and is read twice, so it should be a
+    stored table. The penalty makes the Hessian diagonally dominant, which bounds every
     effect's error by the largest gradient over the penalty. The fit ends when that bound is within
     ``tolerance``, so the tolerance holds for the busiest node too.
     """
     with Scratch(pairs.sparkSession) as scratch:
+        # The passes join on numbers, which is far cheaper than on names. Storing them fixes them.
+        distinct_names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+        names = scratch.save(distinct_names.withColumn("node", F.monotonically_increasing_id()), "names")
+        numbered = pairs.join(names.toDF("a", "_a"), "a").join(names.toDF("b", "_b"), "b").drop("a", "b")
+        numbered = scratch.save(numbered.withColumnsRenamed({"_a": "a", "_b": "b"}), "pairs")
 
         def visit(effects: DataFrame, slot: int) -> _Point:
-            return _measure(scratch.save(_with_slopes(effects, pairs, loss, penalty), f"nodes-{slot}"), slot)
-
-        point, step = visit(_origin(pairs), 0), 1.0
-        for passes in itertools.count(1):
-            if point.steepest <= penalty * tolerance:
-                log.info("effects converged after %d passes", passes)
-                return materialize(point.nodes.select("node", "effect"), "effects")
-            if passes == MAX_PASSES:
-                raise ArithmeticError(f"effects have not converged after {MAX_PASSES} passes")
-            trial = visit(_advanced(point, step), 1 - point.slot)
-            # The allowance keeps noise in the last digits of a huge sum from refusing a good step.
-            if trial.objective <= point.objective + 1e-12 * abs(point.objective):
-                point, step = trial, 1.0
-            else:
-                step /= 4
-
-
-def _origin(pairs: DataFrame) -> DataFrame:
+            return _measure(scratch.save(_with_slopes(effects, numbered, loss, penalty), f"nodes-{slot}"), slot)
+
+        best = _descend(visit, _origin(names), flat_enough=penalty * tolerance)
+        return materialize(best.nodes.join(names, "node").select(F.col("name").alias("node"), "effect"), "effects")
+
+
+def _descend(visit: Callable[[DataFrame, int], _Point], origin: DataFrame, flat_enough: float) -> _Point:
+    """Take quasi-Newton steps, shortening any that raises the objective. Two storage slots take turns."""
+    point, step = visit(origin, 0), 1.0
+    for passes in range(1, MAX_PASSES):
+        if point.steepest <= flat_enough:
+            log.info("effects converged after %d passes", passes)
+            return point
+        trial = visit(_advanced(point, step), 1 - point.slot)
+        # The allowance keeps noise in the last digits of a huge sum from refusing a good step.
+        if trial.objective <= point.objective + 1e-12 * abs(point.objective):
+            point, step = trial, 1.0
+        else:
+            step /= 4
+    raise ArithmeticError(f"effects have not converged after {MAX_PASSES} passes")
+
+
+def _origin(nodes: DataFrame) -> DataFrame:
     nothing = F.array().cast("array<double>")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     return nodes.select("node", F.lit(0.0).alias("effect"), nothing.alias("moves"), nothing.alias("slopes"))
 
 

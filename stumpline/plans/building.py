@@ -13,6 +13,7 @@ from stumpline.models.facts import match_facts, scorecard
 from stumpline.models.marts import dashboard_summary, match_cards, venue_stats
 from stumpline.models.quality import failing_rows, quality_report
 from stumpline.models.staging import stage_matches
+from stumpline.plans.progress import catching_up
 from stumpline.schemas import BASE_TABLES, DASHBOARD_MART, MATCH_MART, VENUE_MART
 from stumpline.sources.scratch import save
 from stumpline.sources.warehouse import Warehouse, new_load_name
@@ -72,7 +73,8 @@ def publish_warehouse(warehouse: Warehouse, as_of: date | None = None) -> None:
 def build_match_mart(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild the match cards, stored by date so that later loads touch few of their segments."""
     cards = match_cards(match_facts(stage_matches(warehouse.matches.read()), as_of), warehouse.scores.read())
-    warehouse.match_mart.overwrite(cards.repartitionByRange("match_date", "match_id"))
+    with catching_up(warehouse, [warehouse.match_mart]):
+        warehouse.match_mart.overwrite(cards.hint("rebalance", "match_date"))
 
 
 def build_dashboard_mart(warehouse: Warehouse) -> None:
@@ -82,9 +84,10 @@ def build_dashboard_mart(warehouse: Warehouse) -> None:
 
 def build_marts(warehouse: Warehouse, geography: DataFrame, as_of: date) -> None:
     """Rebuild all three marts. Only the cards join the base tables; the other two total the cards."""
-    build_match_mart(warehouse, as_of)
-    warehouse.venue_mart.overwrite(venue_stats(warehouse.match_mart.read_with_bookkeeping(), geography))
-    build_dashboard_mart(warehouse)
+    with catching_up(warehouse, [warehouse.venue_mart, warehouse.dashboard_mart]):
+        build_match_mart(warehouse, as_of)
+        warehouse.venue_mart.overwrite(venue_stats(warehouse.match_mart.read_with_bookkeeping(), geography))
+        build_dashboard_mart(warehouse)
 
 
 def run_data_tests(warehouse: Warehouse, staged: DataFrame, load: str | None = None) -> QualityVerdict:

@@ -1,7 +1,6 @@
 """The ingest job: from a batch of polls straight to the base tables."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -21,16 +20,14 @@ def ingest_polls(
     tables: Iterable[TableSpec] = BASE_TABLES,
     load: str | None = None,
     land: bool = True,
-) -> DataFrame:
+) -> None:
     """Validate, land, clean and upsert any number of polls, parsing each payload once.
 
     Every valid poll is loaded, not only a day's last, with the outcome of loading them one by one
-    in fetch order. Reports and clean rows are filed under the name ``load``. Returns the
-    ``match_id`` of every clean row, for renewing the marts.
+    in fetch order. Reports and clean rows are filed under the name ``load``.
     """
     load = load or new_load_name()
-    parsed = parse_polls(polls)
-    with cached(parsed):
+    with cached(parse_polls(polls)) as parsed:
         report_rejected(warehouse, parsed, load)
         if land:
             land_documents(warehouse, parsed)
@@ -41,4 +38,3 @@ def ingest_polls(
         ]
     for spec, rows in cleaned:
         upsert(warehouse, spec, rows, load)
-    return reduce(DataFrame.union, (rows.select("match_id") for _, rows in cleaned))

@@ -25,6 +25,20 @@ def land_polls(warehouse: Warehouse, polls: DataFrame, load: str | None = None)
         return land_documents(warehouse, judged)
 
 
+def land_files(warehouse: Warehouse, path: str) -> list[date]:
+    """Land documents that were saved as one JSON file each, in place of those of the same feed and day.
+
+    They are landed as they are; the clean job reports those it cannot use. Returns their run dates.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        documents = scratch.save(read_document_files(warehouse.spark, path), "documents")
+        days = _run_dates(documents)
+        warehouse.raw.recover()
+        others = warehouse.raw.read(days).join(documents, DOCUMENT_KEY, "left_anti")
+        warehouse.raw.rewrite(others.unionByName(documents), days)
+    return days
+
+
 def report_rejected(warehouse: Warehouse, judged: DataFrame, load: str) -> None:
     """Set the polls that are not valid aside, whole and with their reason."""
     warehouse.rejected_polls.write(judged.where(~F.col("is_valid")).select(*POLL.fieldNames(), "reason"), load)
@@ -38,7 +52,7 @@ def land_documents(warehouse: Warehouse, judged: DataFrame) -> list[date]:
     accepted = judged.where("is_valid").select(*RAW_DOCUMENT.fieldNames())
     with Scratch(warehouse.spark) as scratch:
         fresh = scratch.save(greatest_per_key(accepted, DOCUMENT_KEY, FETCH_ORDER), "documents")
-        days = sorted(row.run_date for row in fresh.select("run_date").distinct().collect())
+        days = _run_dates(fresh)
         warehouse.raw.recover()
         if warehouse.raw.files_by_partition().keys().isdisjoint(map(str, days)):
             warehouse.raw.replace(fresh, days)
@@ -50,6 +64,10 @@ def land_documents(warehouse: Warehouse, judged: DataFrame) -> list[date]:
     return days
 
 
+def _run_dates(documents: DataFrame) -> list[date]:
+    return sorted(row.run_date for row in documents.select("run_date").distinct().collect())
+
+
 def _verify(written: DataFrame, stored: DataFrame) -> None:
     """Fail unless every written document reads back unchanged or has given way to a later one."""
 

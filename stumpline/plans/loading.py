@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.dates import day_start
-from stumpline.operators.merging import is_overlong, newest_versions
+from stumpline.operators.merging import is_overlong, newest_per_key, surviving_rows
 from stumpline.operators.ranking import greatest_per_key
+from stumpline.plans.progress import forget_positions, last_upsert
 from stumpline.schemas import BASE_TABLES, DATE, MATCHES, PROVENANCE, TableSpec, record
 from stumpline.sources import files
-from stumpline.sources.folders import load_by_name
-from stumpline.sources.scratch import Scratch
+from stumpline.sources.folders import empty_frame, load_by_name
 from stumpline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,13 @@ log = logging.getLogger(__name__)
 def create_base_tables(warehouse: Warehouse) -> None:
     """Create both base tables without rows, in place of any that are there."""
     for spec in BASE_TABLES:
-        warehouse.table(spec).create()
+        import_base_table(warehouse, spec, empty_frame(warehouse.spark, spec.schema))
+
+
+def import_base_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    """Replace a base table with rows exported from elsewhere, as they are, repeats included."""
+    forget_positions(warehouse)
+    warehouse.table(spec).overwrite(rows)
 
 
 def read_clean_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -40,16 +46,13 @@ def upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load: str) ->
     """Merge rows that carry their `PROVENANCE` into a base table.
 
     Rows with over-long text are set aside uncut. Of the others, each key's newest replaces all
-    that is stored under the key, even with nulls, unless the stored row is newer still. Among
-    rows of the same provenance the last ``position`` wins if they have one, then the greatest.
+    that is stored under the key, even with nulls, unless the stored row is newer still.
     No key is deleted, and merging the same rows again changes nothing.
     """
     warehouse.refused(spec).write(rows.where(is_overlong(spec)), load)
-    precedence = [*PROVENANCE.fieldNames(), *(["position"] if "position" in rows.columns else [])]
-    fitting = rows.where(~is_overlong(spec)).select(*spec.columns, *precedence)
-    with Scratch(warehouse.spark) as scratch:
-        newest = scratch.save(greatest_per_key(fitting, spec.key, precedence).drop("position"), "newest")
-        warehouse.table(spec).update(newest.select(*spec.key), lambda stored: newest_versions(stored, newest, spec))
+    fitting = rows.where(~is_overlong(spec))
+    newest = warehouse.merged(spec).write(newest_per_key(fitting, spec), last_upsert(warehouse, spec) + 1)
+    warehouse.table(spec).update(newest.select(*spec.key), lambda stored: surviving_rows(stored, newest, spec))
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,10 @@ def load_clean_days(warehouse: Warehouse, tables: Iterable[TableSpec] = BASE_TAB
         backlog.settle()
 
 
-def compact(warehouse: Warehouse, spec: TableSpec = MATCHES) -> None:
-    """Rewrite a base table with one row per merge key, the greatest, and with recent rows together."""
-    age = ["fetched_at", "fetch_date", "match_id"] if spec == MATCHES else ["fetched_at", *spec.key]
-    warehouse.table(spec).rewrite(lambda stored: greatest_per_key(stored, spec.key).repartitionByRange(*age))
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the match table with only the greatest row of each merge key, which is the one staging shows.
+
+    The rows are put in order of age, so that those which loads may still touch share their segments.
+    """
+    age = ["fetched_at", "fetch_date", "match_id"]
+    warehouse.matches.rewrite(lambda stored: greatest_per_key(stored, MATCHES.key).repartitionByRange(*age))

@@ -4,19 +4,15 @@ Each settles its date once and stops at the first step that raises. Starting it
 left behind gives the result of an unbroken run.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from stumpline.functions.dates import today
 from stumpline.plans.building import QualityVerdict, build_and_test, run_data_tests
 from stumpline.plans.ingesting import ingest_polls
-from stumpline.plans.loading import Backlog, load_clean_days
+from stumpline.plans.loading import load_clean_days
 from stumpline.plans.renewing import renew_marts
-from stumpline.schemas import BASE_TABLES
 from stumpline.sources.warehouse import Warehouse, new_load_name
 
 
@@ -36,34 +32,13 @@ def refresh_from_clean(warehouse: Warehouse, geography: DataFrame, as_of: date |
     return build_and_test(warehouse, geography, as_of)
 
 
-@contextmanager
-def loading_clean_days(warehouse: Warehouse) -> Iterator[DataFrame]:
-    """Merge the clean folders that are due and yield the ``match_id`` of their rows.
-
-    The days count as loaded only once the ``with`` block has ended well, so work that depends on
-    the ids gets them again after a failure.
-    """
-    backlogs = [Backlog.find(warehouse, spec) for spec in BASE_TABLES]
-    for backlog in backlogs:
-        backlog.merge()
-    yield reduce(DataFrame.union, (backlog.rows().select("match_id") for backlog in backlogs))
-    for backlog in backlogs:
-        backlog.settle()
-
-
 def renew_and_test(
-    warehouse: Warehouse, match_ids: DataFrame, geography: DataFrame, as_of: date, load: str
+    warehouse: Warehouse, geography: DataFrame, as_of: date | None = None, load: str | None = None
 ) -> QualityVerdict:
-    """Renew the marts for the given matches and run the data tests.
+    """Renew the mart rows that the loads since the last build have touched, and run the data tests.
 
     The cards repeat the staged rows one for one, so testing them spares staging the whole history.
     """
-    renew_marts(warehouse, match_ids, geography, as_of, load)
+    load = load or new_load_name()
+    renew_marts(warehouse, geography, as_of or today(), load)
     return run_data_tests(warehouse, warehouse.match_mart.read(), load)
-
-
-def refresh_incrementally(warehouse: Warehouse, geography: DataFrame, as_of: date | None = None) -> QualityVerdict:
-    """Like `refresh_from_clean`, but renew only the mart rows that the load touches."""
-    as_of = as_of or today()
-    with loading_clean_days(warehouse) as match_ids:
-        return renew_and_test(warehouse, match_ids, geography, as_of, new_load_name())

@@ -11,10 +11,11 @@ from stumpline.models.facts import match_facts, result_type_on
 from stumpline.models.marts import match_cards, venue_stats
 from stumpline.models.staging import stage_matches
 from stumpline.operators.joins import having_keys, lacking_keys, row_changes
-from stumpline.plans.building import build_dashboard_mart, build_marts
+from stumpline.plans.building import build_dashboard_mart, build_marts, build_match_mart
+from stumpline.plans.progress import Position, catching_up, matches_loaded_since, position_of
 from stumpline.schemas import MATCH_MART, VENUE_MART
 from stumpline.sources.scratch import Scratch
-from stumpline.sources.warehouse import Warehouse
+from stumpline.sources.warehouse import Warehouse, new_load_name
 
 
 @dataclass(frozen=True)
@@ -25,34 +26,39 @@ class _Cards:
     fresh: DataFrame
 
 
-def renew_marts(warehouse: Warehouse, match_ids: DataFrame, geography: DataFrame, as_of: date, load: str) -> None:
+def renew_marts(warehouse: Warehouse, geography: DataFrame, as_of: date, load: str | None = None) -> None:
     """Make all three marts equal to a full rebuild, and publish the changed rows under ``load``.
 
-    ``match_ids`` must cover every match that was loaded since the marts were last current. Marts
-    that have never been built, or whose rebuild was cut short, are built in full instead.
+    Marts that have never been built, or whose rebuild was cut short, are built in full instead.
+    Venues that no load touches keep their location, so a changed geography needs a rebuild too.
     """
-    if not all(mart.is_complete() for mart in warehouse.marts):
+    position, load = position_of(warehouse, warehouse.marts), load or new_load_name()
+    if position is None:
         build_marts(warehouse, geography, as_of)
         return
-    with Scratch(warehouse.spark) as scratch:
-        cards = _cards_to_renew(warehouse, match_ids, as_of, scratch)
+    with catching_up(warehouse, warehouse.marts), Scratch(warehouse.spark) as scratch:
+        cards = _cards_to_renew(warehouse, position, as_of, scratch)
         # Venues go first: only the old cards tell a repeated run which venues the matches have left.
         _renew_venues(warehouse, cards, geography, load, scratch)
         _store_cards(warehouse, cards, load)
-    build_dashboard_mart(warehouse)
+        build_dashboard_mart(warehouse)
 
 
-def renew_match_mart(warehouse: Warehouse, match_ids: DataFrame, as_of: date, load: str) -> None:
+def renew_match_mart(warehouse: Warehouse, as_of: date, load: str | None = None) -> None:
     """`renew_marts` for a warehouse that keeps the match cards and no other mart."""
-    with Scratch(warehouse.spark) as scratch:
-        _store_cards(warehouse, _cards_to_renew(warehouse, match_ids, as_of, scratch), load)
+    position = position_of(warehouse, [warehouse.match_mart])
+    if position is None:
+        build_match_mart(warehouse, as_of)
+        return
+    with catching_up(warehouse, [warehouse.match_mart]), Scratch(warehouse.spark) as scratch:
+        _store_cards(warehouse, _cards_to_renew(warehouse, position, as_of, scratch), load or new_load_name())
 
 
-def _cards_to_renew(warehouse: Warehouse, match_ids: DataFrame, as_of: date, scratch: Scratch) -> _Cards:
+def _cards_to_renew(warehouse: Warehouse, position: Position, as_of: date, scratch: Scratch) -> _Cards:
     """The cards of the loaded matches, and of open matches whose label the calendar has changed."""
     mart = warehouse.match_mart.read()
     aged = mart.where(F.col("result_type").isin(LIVE, OUTDATED) & (F.col("result_type") != result_type_on(as_of)))
-    due = scratch.save(match_ids.select("match_id").union(aged.select("match_id")).distinct(), "match_ids")
+    due = scratch.save(matches_loaded_since(warehouse, position).union(aged.select("match_id")).distinct(), "due")
     facts = match_facts(stage_matches(having_keys(warehouse.matches.read(), due)), as_of)
     fresh = match_cards(facts, having_keys(warehouse.scores.read(), due))
     return _Cards(stored=having_keys(mart, due), fresh=scratch.save(fresh, "cards"))

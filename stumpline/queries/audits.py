@@ -58,6 +58,21 @@ def margin_score_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.margin_mismatches(staged_in(spark, sf_dir), Dataset(spark, sf_dir).scores)
 
 
+def misread_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The matches that are wrongly labelled tied, or whose winner is neither side."""
+    return tables.misread_results(staged_in(spark, sf_dir))
+
+
+def uncredited_innings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The innings that are missing from the match cards because of their label."""
+    return tables.uncredited_innings(staged_in(spark, sf_dir), Dataset(spark, sf_dir).scores)
+
+
+def status_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases that statuses are made of, and the result that each is read as."""
+    return tables.status_phrases(staged_in(spark, sf_dir))
+
+
 def innings_order_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The innings whose alphabetical number is not their place in the batting order."""
     return feeds.misnumbered_innings(sightings_with_repeats(Dataset(spark, sf_dir).polls))

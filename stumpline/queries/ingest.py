@@ -111,7 +111,7 @@ def ingest_polls_to_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compact_match_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored match table after it has been rewritten with one row per merge key."""
     warehouse = new_warehouse(Dataset(spark, sf_dir), [MATCHES])
-    compact(warehouse, MATCHES)
+    compact(warehouse)
     return warehouse.matches.read()
 
 

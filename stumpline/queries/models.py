@@ -12,13 +12,13 @@ from stumpline.models.marts import dashboard_summary, match_cards, venue_shares,
 from stumpline.models.staging import stage_matches
 from stumpline.plans import building
 from stumpline.plans.loading import load_clean_days
-from stumpline.plans.refreshing import loading_clean_days, refresh_from_clean, refresh_from_polls
+from stumpline.plans.refreshing import refresh_from_clean, refresh_from_polls
 from stumpline.plans.renewing import renew_marts, renew_match_mart
 from stumpline.queries.workspace import BACKLOG_AS_OF, BASE_AS_OF, new_warehouse, staged_in
 from stumpline.schemas import BASE_TABLES, MATCH_MART, MATCHES, SCORES, VENUE_MART
 from stumpline.sources.dataset import Dataset
 from stumpline.sources.tables import KeyedTable
-from stumpline.sources.warehouse import Warehouse, new_load_name
+from stumpline.sources.warehouse import Warehouse
 
 STOPPED_ON = date(2026, 7, 7)
 
@@ -134,8 +134,8 @@ def incremental_match_cards(spark: SparkSession, sf_dir: str, as_of: date = BACK
     """The cards that are new or changed once the stored match mart has been renewed for the staged days."""
     warehouse = new_warehouse(Dataset(spark, sf_dir), BASE_TABLES, clean=BASE_TABLES)
     building.build_match_mart(warehouse, as_of)
-    with loading_clean_days(warehouse) as match_ids:
-        renew_match_mart(warehouse, match_ids, as_of, new_load_name())
+    load_clean_days(warehouse)
+    renew_match_mart(warehouse, as_of)
     return warehouse.changes(MATCH_MART.name).read().drop("load")
 
 
@@ -144,6 +144,6 @@ def incremental_venue_stats(spark: SparkSession, sf_dir: str, as_of: date = BACK
     data = Dataset(spark, sf_dir)
     warehouse = new_warehouse(data, BASE_TABLES, clean=BASE_TABLES)
     building.build_marts(warehouse, data.geography, as_of)
-    with loading_clean_days(warehouse) as match_ids:
-        renew_marts(warehouse, match_ids, data.geography, as_of, new_load_name())
+    load_clean_days(warehouse)
+    renew_marts(warehouse, data.geography, as_of)
     return warehouse.changes(VENUE_MART.name).read().drop("load")

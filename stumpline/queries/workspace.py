@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stumpline.models.sides import main_innings, side_results
 from stumpline.models.staging import stage_matches
+from stumpline.plans.loading import import_base_table
 from stumpline.schemas import BASE_TABLES, TableSpec
 from stumpline.sources.dataset import Dataset
 from stumpline.sources.scratch import new_folder
@@ -23,7 +24,7 @@ def new_warehouse(data: Dataset, tables: Iterable[TableSpec] = (), clean: Iterab
     """A warehouse in a new shared folder, holding the dataset's base ``tables`` and its staged rows for ``clean``."""
     warehouse = Warehouse(data.spark, new_folder(data.spark, "warehouse"))
     for spec in tables:
-        warehouse.table(spec).overwrite(data.base(spec))
+        import_base_table(warehouse, spec, data.base(spec))
     for spec in clean:
         warehouse.clean(spec).overwrite(data.staged(spec))
     return warehouse

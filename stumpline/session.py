@@ -9,8 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.app.name": "stumpline",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # No join carries a broadcast hint: Spark broadcasts a side after measuring it, and splits
-    # the partitions of hot keys when it has to shuffle instead.
+    # No side that can grow carries a broadcast hint: Spark broadcasts it after measuring it, and
+    # splits the partitions of hot keys when it has to shuffle instead.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh runs the same few hundred generated stages for every increment.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

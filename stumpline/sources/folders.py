@@ -170,13 +170,19 @@ class LoadLog:
         if not files.exists(self.spark, f"{self._folder(load)}/_SUCCESS"):
             self.write(rows, load)
 
-    def exists(self) -> bool:
-        """Whether any load has begun to write here."""
-        return files.exists(self.spark, self.path)
+    def loads(self) -> list[str]:
+        """The names of the loads that have begun to write here."""
+        names = files.child_names(self.spark, self.path)
+        return [name.removeprefix("load=") for name in names if name.startswith("load=")]
 
     def read(self) -> DataFrame:
         """The rows of all loads, each with its ``load``."""
         return self.spark.read.parquet(self.path)
 
+    def read_loads(self, loads: Iterable[str | int], schema: StructType) -> DataFrame:
+        """The given columns of some loads, without listing the files of the others."""
+        folders = [self._folder(load) for load in loads]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+
     def _folder(self, load: str | int) -> str:
         return f"{self.path}/load={load}"

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from stumpline.operators.joins import having_keys, lacking_keys
 from stumpline.schemas import INT, TableSpec, record
 from stumpline.sources import files
-from stumpline.sources.folders import PartitionedFolder, empty_frame
+from stumpline.sources.folders import PartitionedFolder
 
 # The last segment takes new rows until it reaches this size.
 SEGMENT_BYTES = 2**30
@@ -37,10 +37,6 @@ class KeyedTable:
         self._schema = record(spec.schema, bookkeeping or record())
         self.folder = PartitionedFolder(spark, path, record(self._schema, segment=INT), "segment")
 
-    def is_complete(self) -> bool:
-        """Whether a write of the table has run to its end."""
-        return files.exists(self._spark, f"{self.folder.path}/_SUCCESS")
-
     def read(self) -> DataFrame:
         """The table's declared columns."""
         return self.folder.read().select(*self.spec.columns)
@@ -49,10 +45,6 @@ class KeyedTable:
         """The table's declared and bookkeeping columns."""
         return self.folder.read().drop("segment")
 
-    def create(self) -> None:
-        """Create the table without rows, in place of any that is there."""
-        self.overwrite(empty_frame(self._spark, self._schema))
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table with rows from somewhere else. Missing bookkeeping columns are null."""
         self.folder.overwrite(self._placed(rows, 0))
@@ -73,7 +65,9 @@ class KeyedTable:
         touched = [*self._segments_holding(keys, before=open_segment), open_segment]
         stored = self.folder.read(touched)
         revised = self._placed(revise(having_keys(stored, keys).drop("segment")), open_segment)
-        self.folder.rewrite(lacking_keys(stored, keys).unionByName(revised).hint("rebalance", "segment"), touched)
+        rows = lacking_keys(stored, keys).unionByName(revised)
+        # A shuffled join mixes the segments, and each task would then write a small file into every one.
+        self.folder.rewrite(rows.hint("rebalance", "segment") if len(touched) > 2 else rows, touched)
 
     def _placed(self, rows: DataFrame, first_segment: int) -> DataFrame:
         if missing := {*self.spec.columns} - {name.lower() for name in rows.columns}:

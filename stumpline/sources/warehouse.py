@@ -85,6 +85,10 @@ class Warehouse:
         """The flattened rows of every ingested poll for one base table, by load and day."""
         return LoadLog(self.spark, self.path(f"clean/polled_{spec.name}"))
 
+    def merged(self, spec: TableSpec) -> LoadLog:
+        """The rows that each upsert offered to a base table. Upserts are numbered from 1."""
+        return LoadLog(self.spark, self.path(f"merged/{spec.name}"))
+
     def refused(self, spec: TableSpec) -> LoadLog:
         """The rows that broke a base table's text limits, uncut."""
         return LoadLog(self.spark, self.path(f"reports/refused_{spec.name}"))

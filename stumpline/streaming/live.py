@@ -107,3 +107,4 @@ SCOREBOARD = LiveView("scoreboard", ("match_id",), scoreboard)
 RESULT_ALERTS = LiveView("result_alerts", ("match_id",), result_alerts)
 WICKET_ALERTS = LiveView("wicket_alerts", ("match_id", "batting_order", "wicket_no"), wicket_alerts)
 FAILURE_RATES = LiveView("failure_rates", ("window_start",), failure_rates)
+VIEWS = (SCOREBOARD, RESULT_ALERTS, WICKET_ALERTS, FAILURE_RATES)

@@ -68,7 +68,7 @@ def start_refresh(
 
     def refresh(increment: DataFrame, batch_id: int) -> None:
         day, load = as_of or today(), load_name(name, batch_id)
-        match_ids = ingest_polls(warehouse, increment, load=load, land=False)
-        renew_and_test(warehouse, match_ids, geography, day, load)
+        ingest_polls(warehouse, increment, load=load, land=False)
+        renew_and_test(warehouse, geography, day, load)
 
     return start(polls.writeStream.foreachBatch(refresh), warehouse, name, every)

@@ -1,0 +1,108 @@
+"""Two made-up daily documents through every command, against results worked out by hand."""
+
+import pytest
+
+from stumpline.cli import main
+from stumpline.plans.building import publish_warehouse
+from stumpline.sources.warehouse import Warehouse
+from tests.rows import july, listing, payload, poll, poll_table, records, values
+
+
+def fixture(match_id, teams, match_type, status, start, venue, city, ended, *score):
+    details = {"teams": teams, "name": " vs ".join(teams), "matchType": match_type, "status": status}
+    return listing(match_id, *score, **details, dateTimeGMT=f"2026-{start}:00", venue=venue, city=city, matchEnded=ended)
+
+
+def oval_match(status, ended, *score):
+    teams = ["India", "Australia"]
+    return fixture("m1", teams, "t20", status, "07-02T14:00", "Kennington Oval", "London", ended, *score)
+
+
+def lakeside_match(start):
+    return fixture("m3", ["Sweden", "Finland"], "t20", "Match not started", start, "Lakeside Park", None, False)
+
+
+TEST_MATCH = [("Sri Lanka", 250, 10, 80), ("England", 300, 10, 90), ("Sri Lanka", 99, 9, 30), ("England", 120, 3, 20)]
+RAINED_OFF = ("No result - rain", "07-03T13:00", "Lakeside Park", None, True, ("Jamaica", 41, 1, 8))
+DOCUMENTS = {
+    "2026-07-02": payload(
+        oval_match("India opt to bat", False, ("India", 90, 2, 10)),
+        fixture(
+            "m2", ["England", "Sri Lanka"], "test", "Match drawn", "06-28T04:30", "Fort", "Galle", True, *TEST_MATCH
+        ),
+        lakeside_match("07-02T10:00"),
+        listing(None, ("X", 1, 0, 1)),
+    ),
+    "2026-07-03": payload(
+        oval_match("Australia won by 6 wkts", True, ("India", 180, 6, 20), ("Australia", 181, 4, 19.4)),
+        lakeside_match("07-03T18:30"),
+        fixture("m4", ["Jamaica", "Antigua"], "odi", *RAINED_OFF),
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def built(spark, tmp_path_factory):
+    """The first day goes through a full refresh, the second through a load and a renewal."""
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    commands = [["setup"]]
+    for (day, document), steps in zip(DOCUMENTS.items(), (["refresh"], ["load", "renew"]), strict=True):
+        delivery = tmp_path_factory.mktemp("delivery")
+        (delivery / day).mkdir()
+        (delivery / day / "matches.json").write_text(document)
+        commands += [["land-files", str(delivery)], ["clean", "--run-date", day]]
+        commands += [[step] if step == "load" else [step, "--as-of", day] for step in steps]
+    for command in [*commands, ["compact"]]:
+        assert main(["--root", root, *command]) == 0
+    return Warehouse(spark, root)
+
+
+def test_base_tables(built):
+    assert [row[0] for row in values(built.matches.read(), "match_id")] == ["m1", "m2", "m3", "m3", "m4"]
+    assert values(built.scores.read().where("match_id = 'm1'"), "innings_order", "team_name") == [
+        (1, "Australia"),
+        (2, "India"),
+    ]
+
+
+def test_scorecard_order(spark, built):
+    publish_warehouse(built, july(3))
+    scores = [row["score"] for row in records(spark.table("fact_match_score"))]
+    assert scores == ["41/1", "181/4", "180/6", "300/10", "120/3", "250/10", "99/9"]
+
+
+def test_match_cards(built):
+    cards = built.match_mart.read()
+    assert values(cards, "match_id", "match_date", "match_time", "result_type", "winner") == [
+        ("m1", july(2), "19:30", "Completed", "Australia"),
+        ("m2", july(1).replace(month=6, day=28), "10:00", "Match Tied", None),
+        ("m3", july(4), "00:00", "Live", None),
+        ("m4", july(3), "18:30", "No Result", None),
+    ]
+    assert values(cards, "match_id", *cards.columns[-7:]) == [
+        ("m1", "180/6", 20.0, 9.0, "181/4", 19.4, 9.33, 20.0),
+        ("m2", "300/10", 90.0, 6.0, "99/9", 80.0, 3.3, 30.0),
+        ("m3", None, None, None, None, None, None, None),
+        ("m4", "41/1", 8.0, 5.13, None, None, None, 8.0),
+    ]
+
+
+def test_venue_statistics(built):
+    assert values(built.venue_mart.read()) == [
+        ("Fort", "Galle", 1, 300, 120, "300/10", "England", "Sri Lanka", "lk", 6.0535, 80.221, 282, 190),
+        ("Kennington Oval", "London", 1, 181, 180, "181/4", "Australia", "England", "gb", 51.5074, -0.1278, 125, 85),
+        ("Lakeside Park", None, 2, 41, 0, "N/A", "N/A", "Unknown", "un", 0.0, 0.0, 250, 150),
+    ]
+
+
+def test_dashboard_by_sql(spark, built, tmp_path):
+    answer = str(tmp_path / "answer")
+    assert main(["--root", built.root, "sql", "SELECT * FROM mart_dashboard_summary", "--output", answer]) == 0
+    assert values(spark.read.parquet(answer)) == [(4, 1, 2, 0, 1, 2, 3, 3)]
+
+
+def test_a_failed_data_test_fails_the_command(spark, warehouse, tmp_path):
+    polls = str(tmp_path / "polls")
+    poll_table(spark, poll(1, 0, payload(listing("m", teams=["Solo"])))).write.parquet(polls)
+    assert main(["--root", warehouse.root, "refresh", "--polls", polls]) == 1
+    assert warehouse.match_mart.read().count() == 1
