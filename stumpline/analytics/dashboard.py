@@ -66,20 +66,22 @@ def summary_by_load_day(matches: DataFrame, staged_matches: DataFrame) -> DataFr
     The table is not rebuilt per day. Each version of a match adds one to its counts on the day it
     becomes current and takes one off when it stops counting, and running totals do the rest.
     """
-    steps = _count_steps(_versions(matches, staged_matches)).groupBy("measure", "value", "day").agg(F.sum("step").alias("step"))
+    step = F.col("step")
+    steps = _count_steps(_versions(matches, staged_matches))
+    steps = steps.groupBy("measure", "value", "day").agg(F.sum(step).alias("step"))
     # A city, venue or format counts once for as long as any match holds it.
-    holders = F.sum("step").over(Window.partitionBy("measure", "value").orderBy("day"))
-    appeared = (holders > 0).cast("long") - (holders > F.col("step")).cast("long")
-    changes = steps.select("day", "measure", F.when(F.col("value").isNull(), F.col("step")).otherwise(appeared).alias("change"))
+    holders = F.sum(step).over(Window.partitionBy("measure", "value").orderBy("day"))
+    appeared = (holders > 0).cast("long") - (holders - step > 0).cast("long")
+    changes = steps.select("day", "measure", F.when(F.col("value").isNull(), step).otherwise(appeared).alias("change"))
+
+    def change_of(measure: str) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, F.col("change")).otherwise(0)).alias(measure)
 
     load_days = staged_matches.select(F.col("run_date").alias("day"), "run_date").distinct()
     daily = (
         changes.unionByName(load_days, allowMissingColumns=True)
         .groupBy("day")
-        .agg(
-            F.max("run_date").alias("run_date"),
-            *(F.sum(F.when(F.col("measure") == name, F.col("change")).otherwise(0)).alias(name) for name in DASHBOARD_MART.columns),
-        )
+        .agg(F.max("run_date").alias("run_date"), *map(change_of, DASHBOARD_MART.columns))
     )
     # By now there is one row per calendar day.
     so_far = Window.orderBy("day")

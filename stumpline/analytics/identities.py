@@ -69,7 +69,9 @@ def _appearances(staged: DataFrame) -> DataFrame:
         )
         for side, other in ((1, 2), (2, 1))
     ]
-    listed = staged.select("match_id", "match_date", competition("match_name").alias("competition"), F.inline(F.array(*sides)))
+    listed = staged.select(
+        "match_id", "match_date", competition("match_name").alias("competition"), F.inline(F.array(*sides))
+    )
     return listed.where(F.col("name").isNotNull())
 
 
@@ -104,9 +106,8 @@ def _name_families(names: DataFrame, sides: DataFrame) -> DataFrame:
     """Per name: whether it ``is_shared``, and the ``first_name`` of the names it is linked to."""
     own = names.where(~F.col("is_shared") & F.col("home").isNotNull())
     without_first_word = F.regexp_extract("name", r"^\S+ (\S+ .+)", 1)
-    candidates = own.select("home", "name", without_first_word.alias("near_name"), F.lit(True).alias("sponsored")).unionByName(
-        one_edit_links(own, ["home"], "name").withColumn("sponsored", F.lit(False))
-    )
+    sponsorings = own.select("home", "name", without_first_word.alias("near_name"), F.lit(True).alias("sponsored"))
+    candidates = sponsorings.unionByName(one_edit_links(own, ["home"], "name").withColumn("sponsored", F.lit(False)))
     usage = own.select("home", "name", F.struct("matches", "first", "last"))
     takes_over = ~(F.col("this.first") < F.col("near.last")).eqNullSafe(True)
     is_rare = F.least("this.matches", "near.matches") <= MISSPELLING_SHARE * F.greatest("this.matches", "near.matches")
@@ -116,8 +117,8 @@ def _name_families(names: DataFrame, sides: DataFrame) -> DataFrame:
         .where(F.when(F.col("sponsored"), takes_over).otherwise(is_rare))
         .join(sides.select("name", F.col("opponent").alias("near_name")).distinct(), ["name", "near_name"], "left_anti")
     )
-    families = names.join(connected_components(links.select("name", "near_name")).toDF("name", "family"), "name", "left")
-    members = families.withColumn("family", F.coalesce("family", "name"))
+    families = connected_components(links.select("name", "near_name")).toDF("name", "family")
+    members = names.join(families, "name", "left").withColumn("family", F.coalesce("family", "name"))
     seniority = F.struct(F.col("first").isNull(), "first", -F.col("matches"), "name")
     firsts = members.groupBy("family").agg(F.min(seniority)["name"].alias("first_name"))
     return join_on_key(members, firsts, ["family"]).select("name", "is_shared", "first_name")

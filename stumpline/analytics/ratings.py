@@ -76,11 +76,12 @@ def strengths(results: DataFrame, tolerance: float = 0.015) -> DataFrame:
     A standard normal prior on the logarithms keeps unbeaten and winless teams finite. Each
     logarithm is within ``tolerance`` of the best fit.
     """
+    won, lost = F.col("outcome") == "won", F.col("outcome") == "lost"
     pairs = (
         once_per_match(results)
-        .where(F.col("outcome").isin("won", "lost"))
+        .where(won | lost)
         .groupBy(F.col("team").alias("a"), F.col("opponent").alias("b"))
-        .agg(F.count_if(F.col("outcome") == "won").alias("wins"), F.count_if(F.col("outcome") == "lost").alias("losses"))
+        .agg(F.count_if(won).alias("wins"), F.count_if(lost).alias("losses"))
     )
     pairs = materialize(pairs, "decided-pairs")
     records = (

@@ -33,7 +33,10 @@ def standings(results: DataFrame) -> DataFrame:
     records = (
         results.where(F.col("match_date").isNotNull())
         .groupBy(_season(), "format", "team")
-        .agg(F.count("*").alias("played"), *(F.count_if(_is(outcome)).alias(name) for name, outcome in _OUTCOME_COUNTS.items()))
+        .agg(
+            F.count("*").alias("played"),
+            *(F.count_if(_is(outcome)).alias(name) for name, outcome in _OUTCOME_COUNTS.items()),
+        )
         .withColumn("win_share", F.try_divide("won", F.col("played") - F.col("no_result")))
     )
     return with_rank(materialize(records, "team-records"), ["season", "format"], "won", "standing")
@@ -62,7 +65,8 @@ def form_and_streaks(results: DataFrame, form_length: int = 5) -> DataFrame:
     number, length = F.col("stretch_no"), F.col("stretch_rows")
     letters = F.repeat(F.upper(F.substring("outcome", 1, 1)), F.least(length, F.lit(form_length)).cast("int"))
     # Stretches count back from the latest match, so only the first few can reach into the form.
-    recent = F.sort_array(F.collect_list(F.when(number <= form_length, F.struct(number, letters.alias("letters")))), asc=False)
+    if_recent = F.when(number <= form_length, F.struct(number, letters.alias("letters")))
+    recent = F.sort_array(F.collect_list(if_recent), asc=False)
     wins = F.when(_is("won"), length).otherwise(0).cast("int")
     return (
         stretches(dated, ["team"], order, ["outcome"], descending=True)
@@ -83,12 +87,14 @@ def net_run_rates(paired_innings: DataFrame) -> DataFrame:
     """
 
     def charged_balls(prefix: str) -> Column:
-        return F.when(F.col(f"{prefix}wickets") >= ALL_OUT, ball_limit(F.col("format"))).otherwise(F.col(f"{prefix}balls"))
+        is_all_out = F.col(f"{prefix}wickets") >= ALL_OUT
+        return F.when(is_all_out, ball_limit(F.col("format"))).otherwise(F.col(f"{prefix}balls"))
 
     def per_over(runs: str, balls: str) -> Column:
         return F.try_divide(BALLS_PER_OVER * F.col(runs), balls)
 
-    counts = F.col("match_date").isNotNull() & is_limited_overs(F.col("format")) & F.col("outcome").isin("won", "lost", "tied")
+    has_result = F.col("outcome").isin("won", "lost", "tied")
+    counts = has_result & F.col("match_date").isNotNull() & is_limited_overs(F.col("format"))
     return (
         paired_innings.where(counts)
         .groupBy(_season(), "format", "team")
@@ -113,8 +119,8 @@ def biggest_wins(staged: DataFrame, places: int = 10) -> DataFrame:
         "status",
         "match_date",
     )
-    key = ["format", "margin_unit"]
-    ranked = top_per_key(wins.where(F.col("margin_unit").isNotNull()), key, [F.desc("margin"), F.asc("match_id")], places)
+    key, widest_first = ["format", "margin_unit"], [F.desc("margin"), F.asc("match_id")]
+    ranked = top_per_key(wins.where(F.col("margin_unit").isNotNull()), key, widest_first, places)
     return ranked.select(*key, "place", "match_id", winner("status").alias("winner"), "margin", "match_date")
 
 
@@ -127,6 +133,10 @@ def circuits(results: DataFrame) -> DataFrame:
     totals = (
         labels.join(matches, "team", "left")
         .groupBy("component")
-        .agg(F.min("team").alias("circuit"), F.count("*").alias("circuit_teams"), F.sum("matches").alias("circuit_matches"))
+        .agg(
+            F.min("team").alias("circuit"),
+            F.count("*").alias("circuit_teams"),
+            F.sum("matches").alias("circuit_matches"),
+        )
     )
     return join_on_key(labels, totals, ["component"]).drop("component")

@@ -55,8 +55,8 @@ def trailing_par(innings: DataFrame, days: int = 365) -> DataFrame:
 
     The window runs over daily totals, so the busiest venue puts one row per day into it.
     """
-    placed = innings.dropna(subset=["venue_name", "match_date"]).select("match_id", "team", *_VENUE_FORMAT, "match_date", "runs")
-    placed = materialize(placed, "placed-innings")
+    placed = innings.dropna(subset=["venue_name", "match_date"])
+    placed = materialize(placed.select("match_id", "team", *_VENUE_FORMAT, "match_date", "runs"), "placed-innings")
     before = Window.partitionBy(*_VENUE_FORMAT).orderBy(F.unix_date("match_date")).rangeBetween(-days, -1)
     daily = placed.groupBy(*_VENUE_FORMAT, "match_date").agg(F.count("*").alias("count"), F.sum("runs").alias("total"))
     par = daily.select(
@@ -109,10 +109,11 @@ def pitch_effects(innings: DataFrame, shrinkage: float = 5.0, tolerance: float =
         return F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"), city.alias("city"))
 
     venue_node, team_node = node("venue", "venue_name", F.col("city")), node("team", "team", F.lit(""))
-    pairs = scoring_totals(innings, "team").select(venue_node.alias("a"), team_node.alias("b"), "innings_count", "index_total")
-    pairs = materialize(pairs, "venue-team-pairs")
+    totals = scoring_totals(innings, "team").withColumns({"a": venue_node, "b": team_node})
+    pairs = materialize(totals.select("a", "b", "innings_count", "index_total"), "venue-team-pairs")
     venues = pairs.groupBy(F.col("a").alias("node")).agg(
-        F.sum("innings_count").alias("innings_count"), (F.sum("index_total") / F.sum("innings_count")).alias("raw_index")
+        F.sum("innings_count").alias("innings_count"),
+        (F.sum("index_total") / F.sum("innings_count")).alias("raw_index"),
     )
     return venues.join(fit_pairwise_effects(pairs, _index_loss, shrinkage, tolerance), "node").select(
         F.col("node.name").alias("venue_name"),
@@ -134,7 +135,8 @@ def alias_groups(staged: DataFrame) -> DataFrame:
         return F.struct("city_key", F.col(name).alias("name_key"))
 
     counted = staged.dropna(subset=list(VENUE)).groupBy(*VENUE).agg(F.count("*").alias("matches"))
-    spellings = materialize(counted.withColumns({"city_key": name_key("city"), "name_key": name_key("venue_name")}), "venues")
+    keyed = counted.withColumns({"city_key": name_key("city"), "name_key": name_key("venue_name")})
+    spellings = materialize(keyed, "venue-spellings")
     links = one_edit_links(spellings, ["city_key"], "name_key").select(node("name_key"), node("near_name"))
     grouped = (
         spellings.withColumn("node", node("name_key"))

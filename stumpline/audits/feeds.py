@@ -95,9 +95,11 @@ def misnumbered_innings(match_sightings: DataFrame) -> DataFrame:
     """The innings whose number by label differs from their batting order, as last seen with a score."""
     with_score = F.when(F.size("innings") > 0, F.struct(*FETCH_ORDER))
     latest = match_sightings.groupBy("match_id").agg(F.max_by("innings", with_score).alias("innings"))
-    by_label = F.sort_array(
-        F.transform("innings", lambda innings: F.struct(*(innings[name].alias(name) for name in ("team_name", "batting_order", "runs"))))
-    )
+
+    def labelled(innings: Column) -> Column:
+        return F.struct(*(innings[name].alias(name) for name in ("team_name", "batting_order", "runs")))
+
+    by_label = F.sort_array(F.transform("innings", labelled))
     numbered = latest.select("match_id", F.posexplode(by_label).alias("before", "entry")).select(
         "match_id", "entry.batting_order", (F.col("before") + 1).alias("innings_order"), "entry.team_name", "entry.runs"
     )

@@ -87,6 +87,7 @@ def reschedulings(staged_matches: DataFrame) -> DataFrame:
     """Each change of a match's start from one daily load to the next that gives one.
 
     A move to an earlier UTC date ``leaves_stale_row``: staging goes on showing the later date.
+    The window runs over one start per day, however often a match is listed.
     """
     old, new = F.col("old_start"), F.col("new_start")
     dated = staged_matches.where(F.col("datetimegmt").isNotNull())

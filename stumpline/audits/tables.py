@@ -75,7 +75,8 @@ def duplicate_fixtures(matches: DataFrame, within_minutes: int = 120) -> DataFra
             F.struct(minute.alias("minute"), "match_id", "venue_name").alias("listing"),
         )
     )
-    earlier = listings.select("teams", F.explode(F.array("slot", F.col("slot") + 1)).alias("slot"), F.col("listing").alias("a"))
+    own_and_next_slot = F.explode(F.array("slot", F.col("slot") + 1))
+    earlier = listings.withColumn("slot", own_and_next_slot).withColumnRenamed("listing", "a")
     apart = F.col("b.minute") - F.col("a.minute")
     pairs = earlier.join(listings.withColumnRenamed("listing", "b"), ["teams", "slot"])
     return pairs.where((F.col("a") < F.col("b")) & (apart <= within_minutes)).select(

@@ -12,6 +12,16 @@ from stumpline.learning.fitting import HeldOut, fit_and_predict, measured
 
 FORMATS = (*BALL_LIMITS, "test")
 
+_MEASURES = (
+    "sides",
+    "spans_days",
+    "most_balls",
+    "most_balls_not_out",
+    "most_runs",
+    "runs_per_ball",
+    "wickets_per_ball",
+)
+
 
 def infer_formats(innings: DataFrame, cutoff: date) -> HeldOut:
     """Predict the format of the matches that lack one, and of those from ``cutoff`` on to measure accuracy.
@@ -41,13 +51,14 @@ def infer_formats(innings: DataFrame, cutoff: date) -> HeldOut:
     )
     # The position in FORMATS of the shortest format that the longest innings fits into.
     shortest_fit = sum((F.col("most_balls") > limit).eqNullSafe(True).cast("int") for limit in BALL_LIMITS.values())
-    measures = ("sides", "spans_days", "most_balls", "most_balls_not_out", "most_runs", "runs_per_ball", "wickets_per_ball")
     features = {
-        **{name: F.col(name) for name in measures},
+        **{name: F.col(name) for name in _MEASURES},
         "shortest_fit": shortest_fit,
         "ends_on_limit": F.col("most_balls").isin(*BALL_LIMITS.values()),
     }
     tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=3, seed=1)
     estimated = fit_and_predict(matches, features, tree, F.col("prediction"), untrained=shortest_fit)
-    predictions = estimated.select("match_id", "format", F.get(formats, F.col("estimate").cast("int")).alias("predicted_format"))
-    return measured(predictions, "accuracy", F.when(is_known, (F.col("predicted_format") == F.col("format")).cast("int")))
+    predicted = F.get(formats, F.col("estimate").cast("int"))
+    predictions = estimated.select("match_id", "format", predicted.alias("predicted_format"))
+    is_right = F.col("predicted_format") == F.col("format")
+    return measured(predictions, "accuracy", F.when(is_known, is_right.cast("int")))

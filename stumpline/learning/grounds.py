@@ -20,20 +20,21 @@ def venue_groups(innings: DataFrame, min_innings: int = 10) -> DataFrame:
     so the best of a few starts is kept.
     """
     count = F.col("innings_count")
-    profiles = scoring_totals(innings).where(count >= min_innings).select(
-        *VENUE, count, (F.col("index_total") / count).alias("scoring_index"), (F.col("wicket_total") / count).alias("mean_wickets")
-    )
-    measures = {name: F.col(name) for name in ("scoring_index", "mean_wickets")}
+    measures = {"scoring_index": F.col("index_total") / count, "mean_wickets": F.col("wicket_total") / count}
+    profiles = scoring_totals(innings).where(count >= min_innings).withColumns(measures)
+    columns = [*VENUE, "innings_count", *measures]
     venues = materialize(with_feature_vector(profiles, measures), "venue-profiles")
     if venues.isEmpty():
-        return venues.select(*profiles.columns, F.lit(1).alias("venue_group"))
+        return venues.select(*columns, F.lit(1).alias("venue_group"))
 
     scaled = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(venues).transform(venues)
-    fits = (KMeans(featuresCol="scaled", k=GROUPS, initSteps=3, tol=0.01, seed=seed).fit(scaled) for seed in range(RESTARTS))
+    # The block solver fails when fewer than k points differ.
+    k_means = KMeans(featuresCol="scaled", k=GROUPS, initSteps=3, tol=0.01, solver="row")
+    fits = (k_means.fit(scaled, {k_means.seed: seed}) for seed in range(RESTARTS))
     clustered = min(fits, key=_shortfall).transform(scaled)
     means = clustered.groupBy("prediction").agg(F.avg("scoring_index").alias("index")).collect()
     rising = F.array(*(F.lit(cluster) for cluster, _ in sorted(means, key=lambda mean: mean["index"])))
-    return clustered.select(*profiles.columns, F.array_position(rising, F.col("prediction")).cast("int").alias("venue_group"))
+    return clustered.select(*columns, F.array_position(rising, F.col("prediction")).cast("int").alias("venue_group"))
 
 
 def _shortfall(model: KMeansModel) -> tuple[int, float]:

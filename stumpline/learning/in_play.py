@@ -62,7 +62,8 @@ def project_totals(sightings: DataFrame, cutoff: date) -> HeldOut:
             .distinct()
         )
         totals = _endings(seen, cutoff, F.when(F.size("innings") >= 2, first["runs"])).where(F.col("ending") >= 0)
-        examples = join_on_key(live, totals, ["match_id"]).withColumns({"label": F.col("ending") - runs, "weight": 1 / left})
+        examples = join_on_key(live, totals, ["match_id"])
+        examples = examples.withColumns({"label": F.col("ending") - runs, "weight": 1 / left})
         estimated = fit_and_predict(examples, features, model, F.col("prediction"), untrained=at_same_rate)
 
     predictions = estimated.select(

@@ -37,7 +37,7 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
         "_response", F.explode(F.array(response_of(F.col("_frame"), payload)))
     )
     failed = response["status"].eqNullSafe("failure") | response["error"].isNotNull()
-    stated_reason = F.coalesce(non_empty_text(response["reason"]), non_empty_text(response["error"]), F.lit(UNEXPLAINED))
+    stated_reason = F.coalesce(*(non_empty_text(response[key]) for key in ("reason", "error")), F.lit(UNEXPLAINED))
     return parsed.select(
         *responses.columns,
         (response.isNotNull() & ~failed).alias("is_valid"),
@@ -59,7 +59,8 @@ def poll_verdicts(polls: DataFrame) -> DataFrame:
 
 def skip_report(documents: DataFrame, is_usable: Column) -> DataFrame:
     """The parsed documents that are not usable, each with the reason."""
-    return documents.where(~is_usable).select("feed_id", "run_date", F.coalesce("reason", F.lit(NO_DATA)).alias("reason"))
+    reason = F.coalesce("reason", F.lit(NO_DATA))
+    return documents.where(~is_usable).select("feed_id", "run_date", reason.alias("reason"))
 
 
 def match_columns(listing: Column) -> list[Column]:

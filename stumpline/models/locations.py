@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from stumpline.functions.text import name_key
 
 # What the dashboard shows for a city that the lookup does not know.
-UNKNOWN_LOCATION = {"country": "Unknown", "flag_code": "un", "latitude": 0.0, "longitude": 0.0, "map_x": 250, "map_y": 150}
+UNKNOWN_LOCATION = {
+    "country": "Unknown",
+    "flag_code": "un",
+    "latitude": 0.0,
+    "longitude": 0.0,
+    "map_x": 250,
+    "map_y": 150,
+}
 
 
 def _join_cities(rows: DataFrame, geography: DataFrame) -> DataFrame:

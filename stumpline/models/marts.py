@@ -106,4 +106,5 @@ def match_counts() -> list[Column]:
 
 def dashboard_summary(facts: DataFrame) -> DataFrame:
     """Exactly one row of headline counts, from the match facts or the match cards."""
-    return facts.agg(*match_counts(), *(F.count_distinct(column).alias(name) for name, column in COVERAGE_COUNTS.items()))
+    coverage = (F.count_distinct(column).alias(name) for name, column in COVERAGE_COUNTS.items())
+    return facts.agg(*match_counts(), *coverage)

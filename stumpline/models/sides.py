@@ -9,7 +9,8 @@ from stumpline.functions.text import name_key
 from stumpline.operators.ranking import greatest_per_key
 
 RESULT_COLUMNS = ("match_id", "team", "opponent", "outcome", "format", "match_date", "match_time")
-INNINGS_COLUMNS = ("match_id", "team", "opponent", "format", "match_date", "venue_name", "city", "runs", "wickets", "balls")
+INNINGS_FIGURES = ("runs", "wickets", "balls")
+INNINGS_COLUMNS = ("match_id", "team", "opponent", "format", "match_date", "venue_name", "city", *INNINGS_FIGURES)
 
 
 def _side(team: str, opponent: str) -> Column:
@@ -55,10 +56,9 @@ def longest_innings(scores: DataFrame) -> DataFrame:
     This sets aside super overs and rows that were stored twice.
     """
     known = scores.where((F.col("runs") >= 0) & (F.col("wickets") >= 0) & (F.col("overs") >= 0))
-    innings = known.select(
-        "match_id", batting_side("team_name").alias("team"), balls_bowled(F.col("overs")).alias("balls"), "runs", "wickets"
-    )
-    return greatest_per_key(innings, ["match_id", "team"], ["balls", "runs", "wickets"])
+    innings = known.withColumns({"team": batting_side("team_name"), "balls": balls_bowled(F.col("overs"))})
+    key = ["match_id", "team"]
+    return greatest_per_key(innings.select(*key, *INNINGS_FIGURES), key, ["balls", "runs", "wickets"])
 
 
 def main_innings(staged: DataFrame, scores: DataFrame) -> DataFrame:
@@ -68,10 +68,11 @@ def main_innings(staged: DataFrame, scores: DataFrame) -> DataFrame:
 
 def paired_innings(staged: DataFrame, scores: DataFrame) -> DataFrame:
     """The `main_innings` of matches in which both sides batted, with the other side's figures as ``opponent_*``."""
+    # A match has at most two rows here, however many innings are stored under its id.
     both_sides = Window.partitionBy("match_id")
     others = {
         f"opponent_{figure}": (F.sum(figure).over(both_sides) - F.col(figure)).cast("int")
-        for figure in ("runs", "wickets", "balls")
+        for figure in INNINGS_FIGURES
     }
     paired = main_innings(staged, scores).withColumns({**others, "_sides": F.count("*").over(both_sides)})
     return paired.where(F.col("_sides") == 2).drop("_sides")

@@ -24,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         labels = edges.toDF("node", "component")
         for leaders in reversed(levels):
-            above = labels.withColumnRenamed("node", "leader")
-            labels = leaders.join(above, "leader", "left").select("node", F.coalesce("component", "leader").alias("component"))
+            above = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+            labels = above.select("node", F.coalesce("component", "leader").alias("component"))
         return materialize(labels, "components")
 
 

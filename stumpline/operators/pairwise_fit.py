@@ -2,7 +2,7 @@
 
 There are as many unknowns as teams or venues, so unlike in MLlib's linear models they stay in a
 table. The method is L-BFGS in its vector-free form (Chen, Wang and Zhou, 2014): each pass joins
-the effects to the observations, and only a few dozen inner products leave the executors.
+the effects to the observations, and only a small, fixed number of inner products leave the executors.
 """
 
 import logging
@@ -31,6 +31,9 @@ class PairLoss(NamedTuple):
     curvature: Column
 
 
+LossOfEffects = Callable[[Column, Column], PairLoss]
+
+
 @dataclass(frozen=True)
 class _Point:
     """Stored effects and what is known of the objective there.
@@ -47,9 +50,7 @@ class _Point:
     scaled_slopes_by_slopes: np.ndarray
 
 
-def fit_pairwise_effects(
-    pairs: DataFrame, loss: Callable[[Column, Column], PairLoss], penalty: float, tolerance: float
-) -> DataFrame:
+def fit_pairwise_effects(pairs: DataFrame, loss: LossOfEffects, penalty: float, tolerance: float) -> DataFrame:
     """The ``effect`` of each ``node`` that minimises the summed loss plus ``penalty / 2`` times the squared effects.
 
     ``pairs`` names two different nodes in ``a`` and ``b``, and is read twice, so it should be a
@@ -92,12 +93,13 @@ def _origin(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.lit(0.0).alias("effect"), nothing.alias("moves"), nothing.alias("slopes"))
 
 
-def _with_slopes(effects: DataFrame, pairs: DataFrame, loss: Callable[[Column, Column], PairLoss], penalty: float) -> DataFrame:
+def _with_slopes(effects: DataFrame, pairs: DataFrame, loss: LossOfEffects, penalty: float) -> DataFrame:
     """One pass over the observations: each node's share of the objective, its gradient and curvature."""
     values = effects.select("node", "effect")
     terms = loss(F.col("_effect_a"), F.col("_effect_b"))
+    common = terms.value.alias("loss"), terms.curvature.alias("bend")
     ends = [
-        F.struct(F.col(end).alias("node"), terms.value.alias("loss"), slope.alias("slope"), terms.curvature.alias("bend"))
+        F.struct(F.col(end).alias("node"), slope.alias("slope"), *common)
         for end, slope in (("a", terms.slope_a), ("b", terms.slope_b))
     ]
     totals = (
@@ -126,7 +128,8 @@ def _scaled_slopes() -> Column:
 
 def _measure(nodes: DataFrame, slot: int) -> _Point:
     """Total the objective and the inner products of the remembered vectors over all nodes."""
-    products = F.transform(F.concat("moves", _scaled_slopes()), lambda left: F.transform("slopes", lambda right: left * right))
+    vectors = F.concat("moves", _scaled_slopes())
+    products = F.transform(vectors, lambda left: F.transform("slopes", lambda right: left * right))
     cells = nodes.select(
         F.posexplode(F.concat(F.array("objective"), F.flatten(products))).alias("cell", "amount"),
         F.abs(F.get("slopes", 0)).alias("steepness"),

@@ -31,7 +31,8 @@ def clean_days(
     """
     is_usable = F.col("data").isNotNull()
     with cached(parse_payloads(warehouse.raw.read(days)).drop("payload")) as documents:
-        tally = documents.groupBy("run_date").agg(F.count("*").alias("found"), F.count("data").alias("usable")).collect()
+        counts = F.count("*").alias("found"), F.count_if(is_usable).alias("usable")
+        tally = documents.groupBy("run_date").agg(*counts).collect()
         cleaned = sorted(day.run_date for day in tally if day.usable)
         skipped = sum(day.found - day.usable for day in tally)
         if not cleaned:

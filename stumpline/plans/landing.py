@@ -1,4 +1,4 @@
-"""The fetch job: judge polled responses and land each feed's document of the day."""
+"""The fetch job: validate polled responses and land each feed's document of the day."""
 
 import logging
 from datetime import date
@@ -10,6 +10,7 @@ from stumpline.models.feed import parse_polls
 from stumpline.models.sightings import FETCH_ORDER
 from stumpline.operators.ranking import greatest_per_key
 from stumpline.schemas import POLL, RAW_DOCUMENT
+from stumpline.sources.documents import read_document_files
 from stumpline.sources.scratch import Scratch, cached
 from stumpline.sources.warehouse import Warehouse, new_load_name
 

@@ -14,7 +14,7 @@ from stumpline.functions.dates import day_start
 from stumpline.operators.merging import is_overlong, newest_per_key, surviving_rows
 from stumpline.operators.ranking import greatest_per_key
 from stumpline.plans.progress import forget_positions, last_upsert
-from stumpline.schemas import BASE_TABLES, DATE, MATCHES, PROVENANCE, TableSpec, record
+from stumpline.schemas import BASE_TABLES, DATE, MATCHES, TableSpec, record
 from stumpline.sources import files
 from stumpline.sources.folders import empty_frame, load_by_name
 from stumpline.sources.warehouse import Warehouse
@@ -103,7 +103,9 @@ def _receipt_folder(warehouse: Warehouse, spec: TableSpec) -> str:
     return f"{warehouse.table(spec).folder.path}/_receipts"
 
 
-def load_clean_days(warehouse: Warehouse, tables: Iterable[TableSpec] = BASE_TABLES, through: date | None = None) -> None:
+def load_clean_days(
+    warehouse: Warehouse, tables: Iterable[TableSpec] = BASE_TABLES, through: date | None = None
+) -> None:
     """Load every clean folder that is due, table by table. Safe to stop and to start again."""
     for spec in tables:
         backlog = Backlog.find(warehouse, spec, through)

@@ -1,6 +1,7 @@
 -- uses: facts_as_of scored_innings
 WITH by_label AS (
-    SELECT match_id, lower(trim(team_name, ' ')) AS label, max(score) AS score, max(overs) AS overs, max(run_rate) AS rate
+    SELECT match_id, lower(trim(team_name, ' ')) AS label,
+           max(score) AS score, max(overs) AS overs, max(run_rate) AS rate
     FROM scored_innings GROUP BY ALL
 ), progress AS (
     SELECT match_id, first(overs ORDER BY innings_order DESC, overs DESC) AS overs

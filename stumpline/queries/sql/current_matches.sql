@@ -1,2 +1,3 @@
 -- uses: compact_match_table
-SELECT * FROM compact_match_table QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetch_date DESC NULLS FIRST) = 1
+SELECT * FROM compact_match_table
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetch_date DESC NULLS FIRST) = 1

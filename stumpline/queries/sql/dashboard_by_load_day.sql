@@ -1,6 +1,7 @@
 -- uses: statuses=current_matches_by_day read_statuses
 SELECT day AS run_date, count(*) AS total_matches,
-       count(*) FILTER (settled_as IS NULL AND coalesce((datetimegmt + INTERVAL 330 MINUTE)::DATE >= day, true)) AS live_matches,
+       count(*) FILTER (settled_as IS NULL AND coalesce((datetimegmt + INTERVAL 330 MINUTE)::DATE >= day, true))
+           AS live_matches,
        count(*) FILTER (settled_as IN ('Completed', 'Match Tied')) AS completed_matches,
        count(*) FILTER (settled_as = 'Abandoned') AS abandoned_matches,
        count(*) FILTER (settled_as = 'No Result') AS no_result_matches,

@@ -12,6 +12,8 @@ SELECT run_date, prefix || name AS field,
        CASE WHEN kind = 'varchar' THEN 'string' WHEN kind IN ('bigint', 'ubigint', 'double') THEN 'number' ELSE kind END
            AS json_type,
        count(*) AS occurrences, count(DISTINCT feed_id) AS documents,
-       prefix || name IN ('id', 'teams', 'name', 'matchType', 'status', 'date', 'venue', 'city', 'dateTimeGMT', 'matchStarted',
-                          'matchEnded', 'score', 'score.inning', 'score.r', 'score.w', 'score.o') AS is_read
+       prefix || name IN (
+           'id', 'teams', 'name', 'matchType', 'status', 'date', 'venue', 'city', 'dateTimeGMT', 'matchStarted',
+           'matchEnded', 'score', 'score.inning', 'score.r', 'score.w', 'score.o'
+       ) AS is_read
 FROM members GROUP BY ALL

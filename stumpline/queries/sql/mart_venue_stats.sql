@@ -1,6 +1,7 @@
 -- uses: stg_matches scored_innings
 WITH innings AS (
-    SELECT *, try_cast(regexp_extract(score, '^\d+') AS INT) AS shown FROM stg_matches LEFT JOIN scored_innings USING (match_id)
+    SELECT *, try_cast(regexp_extract(score, '^\d+') AS INT) AS shown
+    FROM stg_matches LEFT JOIN scored_innings USING (match_id)
 ), venues AS (
     SELECT venue_name, city, count(DISTINCT match_id) AS played,
            avg(shown) FILTER (innings_order = 1) AS first_mean,

@@ -4,7 +4,8 @@ WITH totals AS (
 ), states AS (
     SELECT *, coalesce(runs, 0)::BIGINT AS total_runs FROM match_sightings LEFT JOIN totals USING (poll_id, match_id)
 ), marked AS (
-    SELECT *, status IS DISTINCT FROM lag(status) OVER in_turn OR total_runs IS DISTINCT FROM lag(total_runs) OVER in_turn AS is_new
+    SELECT *, status IS DISTINCT FROM lag(status) OVER in_turn
+              OR total_runs IS DISTINCT FROM lag(total_runs) OVER in_turn AS is_new
     FROM states WINDOW in_turn AS (PARTITION BY match_id ORDER BY fetched_at, poll_id)
 ), latest AS (
     SELECT *, max(fetched_at) FILTER (is_new) OVER (PARTITION BY match_id) AS unchanged_since FROM marked

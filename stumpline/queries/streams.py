@@ -42,7 +42,8 @@ def stream_refresh_marts(spark: SparkSession, sf_dir: str, as_of: date = BACKLOG
     """The stored headline counts after tables, marts and tests have followed every increment of polls."""
     data = Dataset(spark, sf_dir)
     warehouse = new_warehouse(data, BASE_TABLES)
-    replay_polls(warehouse, data.polls, partial(start_refresh, warehouse, geography=data.geography, as_of=as_of, every=None))
+    refresh = partial(start_refresh, warehouse, geography=data.geography, as_of=as_of, every=None)
+    replay_polls(warehouse, data.polls, refresh)
     return warehouse.dashboard_mart.read()
 
 

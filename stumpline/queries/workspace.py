@@ -48,6 +48,7 @@ def innings_in(spark: SparkSession, sf_dir: str) -> DataFrame:
 def for_both_tables(report: Callable[[TableSpec], DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
     """A report on matches and on innings, told apart by a leading ``table_name``."""
     parts = (
-        report(spec).select(F.lit(names[spec.name] if names else spec.name).alias("table_name"), "*") for spec in BASE_TABLES
+        report(spec).select(F.lit(names[spec.name] if names else spec.name).alias("table_name"), "*")
+        for spec in BASE_TABLES
     )
     return reduce(DataFrame.unionByName, parts)

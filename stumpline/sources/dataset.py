@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stumpline.schemas import DATE, GEOGRAPHY, MATCHES, POLL, RAW_DOCUMENT, SCORES, TableSpec, record
 from stumpline.sources import files
@@ -23,12 +24,12 @@ class Dataset:
     @cached_property
     def polls(self) -> DataFrame:
         """The log of polled feed responses."""
-        return self.spark.read.schema(POLL).parquet(self._table_path("feed_polls"))
+        return self._read("feed_polls", POLL)
 
     @cached_property
     def documents(self) -> DataFrame:
         """Each feed's landed document of each day."""
-        return self.spark.read.schema(RAW_DOCUMENT).parquet(self._table_path("raw_snapshots"))
+        return self._read("raw_snapshots", RAW_DOCUMENT)
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -43,16 +44,20 @@ class Dataset:
     @cached_property
     def geography(self) -> DataFrame:
         """The city lookup, or the built-in one if the folder has none."""
-        path = self._table_path("city_geo")
-        return self.spark.read.schema(GEOGRAPHY).parquet(path) if files.exists(self.spark, path) else default_geography(self.spark)
+        if files.exists(self.spark, self._table_path("city_geo")):
+            return self._read("city_geo", GEOGRAPHY)
+        return default_geography(self.spark)
 
     def base(self, spec: TableSpec) -> DataFrame:
         """One of the two base tables."""
-        return self.spark.read.schema(spec.schema).parquet(self._table_path(spec.name))
+        return self._read(spec.name, spec.schema)
 
     def staged(self, spec: TableSpec) -> DataFrame:
         """The clean rows for one of the base tables, each with its ``run_date``."""
-        return self.spark.read.schema(record(spec.schema, run_date=DATE)).parquet(self._table_path(STAGED_NAMES[spec.name]))
+        return self._read(STAGED_NAMES[spec.name], record(spec.schema, run_date=DATE))
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._table_path(name))
 
     def _table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

@@ -99,8 +99,8 @@ def failure_rates(polls: DataFrame) -> DataFrame:
     """
     hours = poll_verdicts(polls).groupBy(F.window("fetched_at", "60 minutes", "30 minutes"))
     counted = hours.agg(F.count("*").alias("polls"), F.count_if(~F.col("is_valid")).alias("rejected"))
-    share = F.col("rejected") / F.col("polls")
-    return counted.select(F.col("window.start").alias("window_start"), "polls", "rejected", share.alias("failure_share"))
+    share = (F.col("rejected") / F.col("polls")).alias("failure_share")
+    return counted.select(F.col("window.start").alias("window_start"), "polls", "rejected", share)
 
 
 SCOREBOARD = LiveView("scoreboard", ("match_id",), scoreboard)

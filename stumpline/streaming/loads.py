@@ -33,10 +33,10 @@ def start_cleaning(warehouse: Warehouse, documents: DataFrame, every: str | None
         writer = rows.select(*folder.schema.fieldNames()).writeStream.format("parquet").partitionBy(folder.partition)
         return start(writer.option("path", folder.path), warehouse, name, every)
 
-    queries = [
-        append(flatten(parsed.where(is_usable), spec, ["feed_id", "run_date"]), warehouse.clean(spec), f"clean_{spec.name}")
-        for spec in BASE_TABLES
-    ]
+    queries = []
+    for spec in BASE_TABLES:
+        rows = flatten(parsed.where(is_usable), spec, ["feed_id", "run_date"])
+        queries.append(append(rows, warehouse.clean(spec), f"clean_{spec.name}"))
     return [*queries, append(skip_report(parsed, is_usable), warehouse.skipped_documents, "skipped_documents")]
 
 

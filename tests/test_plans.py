@@ -76,7 +76,7 @@ def test_the_innings_of_a_hot_match_are_split_over_tasks(spark, configure, plan_
     match_id = F.when(number % 3 == 0, 0).otherwise(number % 2000).cast("string").alias("match_id")
     matches = spark.range(2000).select(match_id).to(MATCHES.schema)
     scores = spark.range(30_000).select(match_id, number.alias("innings_order"), F.rand(1).alias("overs"))
-    result = model(match_facts(stage_matches(matches), july(1)), scores.to(SCORES.schema))
+    result = model(match_facts(stage_matches(matches), july(1)), scores.to(SCORES.schema)).drop("best_innings")
     records(result)
     assert "skew=true" in plan_of(result)
 

@@ -88,8 +88,9 @@ def test_venue_aliases(spark, tables):
     matches = Counter(values(models.stg_matches(spark, tables).select("venue_name", "city").dropna()))
     keys = {venue: [text.strip(" ").lower() for text in venue] for venue in matches}
     pairs = itertools.combinations_with_replacement(matches, 2)
+    links = [(a, b) for a, b in pairs if keys[a][1] == keys[b][1] and within_one_edit(keys[a][0], keys[b][0])]
     expected = []
-    for group in components((a, b) for a, b in pairs if keys[a][1] == keys[b][1] and within_one_edit(keys[a][0], keys[b][0])):
+    for group in components(links):
         canonical = min(group, key=lambda venue: (-matches[venue], venue))
         expected += [(*venue, matches[venue], *canonical, sum(map(matches.get, group))) for venue in group]
     assert bag(values(analytics.venue_alias_groups(spark, tables))) == bag(expected)

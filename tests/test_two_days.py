@@ -10,7 +10,8 @@ from tests.rows import july, listing, payload, poll, poll_table, records, values
 
 def fixture(match_id, teams, match_type, status, start, venue, city, ended, *score):
     details = {"teams": teams, "name": " vs ".join(teams), "matchType": match_type, "status": status}
-    return listing(match_id, *score, **details, dateTimeGMT=f"2026-{start}:00", venue=venue, city=city, matchEnded=ended)
+    place = {"dateTimeGMT": f"2026-{start}:00", "venue": venue, "city": city}
+    return listing(match_id, *score, **details, **place, matchEnded=ended)
 
 
 def oval_match(status, ended, *score):
