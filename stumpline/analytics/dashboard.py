@@ -117,7 +117,10 @@ def _count_steps(versions: DataFrame) -> DataFrame:
         *(span(name, label.isin(*labels), live_until) for name, labels in RESULT_COUNTS.items()),
         *(span(name, F.col(column).isNotNull(), until, F.col(column)) for name, column in COVERAGE_COUNTS.items()),
     )
-    edges = F.array(*(F.struct(F.col(day).alias("day"), F.lit(step).alias("step")) for day, step in (("since", 1), ("end", -1))))
+    edges = F.array(
+        F.struct(since.alias("day"), F.lit(1).alias("step")),
+        F.struct(F.col("end").alias("day"), F.lit(-1).alias("step")),
+    )
     return (
         versions.withColumn("label", F.coalesce(settled_result("status", F.col("matchended")), F.lit(LIVE)))
         .select(since, F.inline(spans))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions.dates import since_epoch
-from stumpline.functions.payloads import FEED_INNINGS, FEED_MATCH, json_type
+from stumpline.functions.payloads import BARE_MATCH, FEED_INNINGS, FEED_MATCH, json_type
 from stumpline.models.feed import parse_payloads
 from stumpline.models.sightings import FETCH_ORDER
 from stumpline.operators.stretches import stretches
@@ -78,7 +78,7 @@ def _fields_of(objects: Column, prefix: str) -> Column:
 
 def field_profile(documents: DataFrame) -> DataFrame:
     """Per day, the fields of listed matches and innings by JSON type, and whether the clean job reads them."""
-    usable = parse_payloads(documents).where(F.col("data").isNotNull())
+    usable = parse_payloads(documents, BARE_MATCH).where(F.col("data").isNotNull())
     listing = F.explode_outer(F.try_variant_get(F.try_parse_json("payload"), "$.data", "array<variant>"))
     innings = F.try_variant_get("listing", "$.score", "array<variant>")
     fields = F.concat(_fields_of(F.array("listing"), ""), _fields_of(innings, _INNINGS_PREFIX))

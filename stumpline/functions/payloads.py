@@ -22,14 +22,18 @@ FEED_MATCH = record(
     matchEnded=TEXT,
     score=T.ArrayType(FEED_INNINGS),
 )
-# As a variant, an ``error`` key that holds null can be told from a missing one.
-FEED_RESPONSE = record(status=TEXT, reason=T.VariantType(), error=T.VariantType(), data=T.ArrayType(FEED_MATCH))
+# For when listings are only counted: the parser then checks their text without building their values.
+BARE_MATCH = record(id=TEXT)
 
 _END_MARK = "end of payload"
-_FRAME_ITEMS = T.ArrayType(FEED_RESPONSE)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
 
 
+def _responses(listing: T.StructType) -> T.ArrayType:
+    # As a variant, an ``error`` key that holds null can be told from a missing one.
+    return T.ArrayType(record(status=TEXT, reason=T.VariantType(), error=T.VariantType(), data=T.ArrayType(listing)))
+
+
 def _framed(payload: Column) -> Column:
     """The payload as the first item of a list that closes with an end mark.
 
@@ -39,18 +43,18 @@ def _framed(payload: Column) -> Column:
     return F.concat(F.lit('{"items":['), payload, F.lit(f',{{"status":"{_END_MARK}"}}]}}'))
 
 
-def read_frame(payload: Column) -> Column:
-    """Parse a payload against the declared layout. Pass the result to `response_of`."""
-    return F.from_json(_framed(payload), record(items=_FRAME_ITEMS, unfit=TEXT), _STRICT_JSON)
+def read_frame(payload: Column, listing: T.StructType) -> Column:
+    """Parse a payload whose ``data`` holds items of the given layout. Pass the result to `response_of`."""
+    return F.from_json(_framed(payload), record(items=_responses(listing), unfit=TEXT), _STRICT_JSON)
 
 
-def response_of(frame: Column, payload: Column) -> Column:
-    """The payload as a `FEED_RESPONSE`; null unless it is one well-formed JSON object.
+def response_of(frame: Column, payload: Column, listing: T.StructType) -> Column:
+    """The payload's status, reason, error and data; null unless it is one well-formed JSON object.
 
     ``from_json`` gives up a whole list when one item has the wrong shape. Those few payloads are
     read again through the slower variant type, which nulls only the value that does not fit.
     """
-    lenient = F.try_variant_get(F.try_parse_json(_framed(payload)), "$.items", _FRAME_ITEMS.simpleString())
+    lenient = F.try_variant_get(F.try_parse_json(_framed(payload)), "$.items", _responses(listing).simpleString())
     items = F.when(frame["unfit"].isNull(), frame["items"]).otherwise(lenient)
     return F.when(F.get(items, 1)["status"] == _END_MARK, F.get(items, 0))
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stumpline.functions.dates import local_date, parse_date, parse_utc_clock
-from stumpline.functions.payloads import non_empty_text, read_frame, response_of
+from stumpline.functions.payloads import BARE_MATCH, FEED_MATCH, non_empty_text, read_frame, response_of
 from stumpline.functions.text import parse_count, parse_flag, parse_number
 from stumpline.schemas import MATCHES, SCORES, TableSpec
 
@@ -23,18 +24,18 @@ def _accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_payloads(responses: DataFrame) -> DataFrame:
+def parse_payloads(responses: DataFrame, listing: StructType = FEED_MATCH) -> DataFrame:
     """Parse the ``payload`` column once and add ``is_valid``, ``reason`` and ``data``.
 
     A payload is not valid if it is no well-formed JSON object, if its status is exactly
     ``failure``, or if it has an ``error`` key, even a null one; ``reason`` then says why.
-    ``data`` is its list of matches, null if it has none, whether or not it is valid.
+    ``data`` is its list of matches in the layout ``listing``, valid or not, and null if it has none.
     """
     _accept_repeated_keys(responses.sparkSession)
     payload, response = F.col("payload"), F.col("_response")
     # Behind a generator, later filters cannot be pushed down as further copies of the parse.
-    parsed = responses.withColumn("_frame", read_frame(payload)).withColumn(
-        "_response", F.explode(F.array(response_of(F.col("_frame"), payload)))
+    parsed = responses.withColumn("_frame", read_frame(payload, listing)).withColumn(
+        "_response", F.explode(F.array(response_of(F.col("_frame"), payload, listing)))
     )
     failed = response["status"].eqNullSafe("failure") | response["error"].isNotNull()
     stated_reason = F.coalesce(*(non_empty_text(response[key]) for key in ("reason", "error")), F.lit(UNEXPLAINED))
@@ -46,15 +47,16 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
+def parse_polls(polls: DataFrame, listing: StructType = FEED_MATCH) -> DataFrame:
     """`parse_payloads` for polls, which also get the ``run_date`` on which they were fetched."""
-    return parse_payloads(polls).withColumn("run_date", local_date("fetched_at"))
+    return parse_payloads(polls, listing).withColumn("run_date", local_date("fetched_at"))
 
 
 def poll_verdicts(polls: DataFrame) -> DataFrame:
     """One row per distinct poll, with its verdict and the number of matches ``listed`` if it is usable."""
     listed = F.when(F.col("is_valid"), F.array_size("data"))
-    return parse_polls(polls).withColumn("listed", listed).drop("payload", "data").dropDuplicates(["poll_id"])
+    verdicts = parse_polls(polls, BARE_MATCH).withColumn("listed", listed)
+    return verdicts.drop("payload", "data").dropDuplicates(["poll_id"])
 
 
 def skip_report(documents: DataFrame, is_usable: Column) -> DataFrame:

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         while not edges.isEmpty():
             level = len(levels) + 1
             levels.append(scratch.save(_leaders(edges, seed=level), f"leaders-{level}"))
-            edges = scratch.save(_contracted(edges, levels[-1]), f"edges-{level % 2}")
+            edges = scratch.save(_between_leaders(edges, levels[-1]), f"edges-{level % 2}")
 
         labels = edges.toDF("node", "component")
         for leaders in reversed(levels):
@@ -43,6 +43,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return neighbours.groupBy("node").agg(F.min(F.least(drawn("node"), drawn("other")))["leader"].alias("leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     led = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
     return _simplified(led.select("leader_a", "leader_b").toDF("a", "b"))

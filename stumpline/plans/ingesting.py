@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stumpline.models.feed import flatten, parse_polls
 from stumpline.plans.landing import land_documents, report_rejected
@@ -27,7 +28,8 @@ def ingest_polls(
     in fetch order. Reports and clean rows are filed under the name ``load``.
     """
     load = load or new_load_name()
-    with cached(parse_polls(polls)) as parsed:
+    payload_if_needed = F.when(F.lit(land) | ~F.col("is_valid"), F.col("payload"))
+    with cached(parse_polls(polls).withColumn("payload", payload_if_needed)) as parsed:
         report_rejected(warehouse, parsed, load)
         if land:
             land_documents(warehouse, parsed)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.functions.payloads import BARE_MATCH
 from stumpline.models.feed import parse_polls
 from stumpline.models.sightings import FETCH_ORDER
 from stumpline.operators.ranking import greatest_per_key
@@ -21,9 +22,9 @@ DOCUMENT_KEY = ["feed_id", "run_date"]
 
 def land_polls(warehouse: Warehouse, polls: DataFrame, load: str | None = None) -> list[date]:
     """Report the rejected polls and land the rest. Returns the run dates that were written."""
-    with cached(parse_polls(polls).drop("data")) as judged:
-        report_rejected(warehouse, judged, load or new_load_name())
-        return land_documents(warehouse, judged)
+    with cached(parse_polls(polls, BARE_MATCH).drop("data")) as checked:
+        report_rejected(warehouse, checked, load or new_load_name())
+        return land_documents(warehouse, checked)
 
 
 def land_files(warehouse: Warehouse, path: str) -> list[date]:
@@ -40,17 +41,17 @@ def land_files(warehouse: Warehouse, path: str) -> list[date]:
     return days
 
 
-def report_rejected(warehouse: Warehouse, judged: DataFrame, load: str) -> None:
+def report_rejected(warehouse: Warehouse, checked: DataFrame, load: str) -> None:
     """Set the polls that are not valid aside, whole and with their reason."""
-    warehouse.rejected_polls.write(judged.where(~F.col("is_valid")).select(*POLL.fieldNames(), "reason"), load)
+    warehouse.rejected_polls.write(checked.where(~F.col("is_valid")).select(*POLL.fieldNames(), "reason"), load)
 
 
-def land_documents(warehouse: Warehouse, judged: DataFrame) -> list[date]:
+def land_documents(warehouse: Warehouse, checked: DataFrame) -> list[date]:
     """Make each feed's last valid poll of a day its raw document, unless a later one is there already.
 
     Other feeds' documents of those days stay. Returns the run dates that were written.
     """
-    accepted = judged.where("is_valid").select(*RAW_DOCUMENT.fieldNames())
+    accepted = checked.where("is_valid").select(*RAW_DOCUMENT.fieldNames())
     with Scratch(warehouse.spark) as scratch:
         fresh = scratch.save(greatest_per_key(accepted, DOCUMENT_KEY, FETCH_ORDER), "documents")
         days = _run_dates(fresh)

@@ -1,6 +1,6 @@
--- uses: judged_polls
+-- uses: checked_polls
 WITH polls AS (
-    SELECT *, is_valid AND coalesce(json_type(body, '$.data') = 'ARRAY', false) AS is_usable FROM judged_polls
+    SELECT *, is_valid AND coalesce(json_type(body, '$.data') = 'ARRAY', false) AS is_usable FROM checked_polls
 ), gaps AS (
     SELECT * EXCLUDE (payload, body),
            lag(fetched_at) OVER (PARTITION BY feed_id, run_date, is_usable ORDER BY fetched_at) AS previous_at

@@ -1,8 +1,8 @@
--- uses: judged_polls
+-- uses: checked_polls
 WITH counted AS (
     SELECT feed_id, poll_id, fetched_at, reason, is_valid,
            sum(is_valid::INT) OVER (PARTITION BY feed_id ORDER BY fetched_at DESC, poll_id DESC) AS valid_ahead
-    FROM judged_polls
+    FROM checked_polls
 )
 SELECT feed_id, first(poll_id ORDER BY fetched_at, poll_id) AS first_poll_id, min(fetched_at) AS started_at,
        first(reason ORDER BY fetched_at, poll_id) AS reason, count(*) FILTER (NOT is_valid) AS failed_polls,

@@ -1,2 +1,2 @@
--- uses: judged_polls
-SELECT poll_id, feed_id, fetched_at, body FROM judged_polls WHERE is_valid
+-- uses: checked_polls
+SELECT poll_id, feed_id, fetched_at, body FROM checked_polls WHERE is_valid

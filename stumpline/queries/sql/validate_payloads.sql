@@ -1,4 +1,4 @@
--- uses: judged_polls
+-- uses: checked_polls
 SELECT poll_id, feed_id, is_valid, reason,
        if(is_valid AND json_type(body, '$.data') = 'ARRAY', json_array_length(body, '$.data')::INT, NULL) AS listed
-FROM judged_polls
+FROM checked_polls

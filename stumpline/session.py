@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Parsed payloads are cached between outputs, and are highly repetitive when they spill.
+    "spark.rdd.compress": "true",
     # A refresh runs the same few hundred generated stages for every increment.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.

@@ -1,4 +1,4 @@
-"""Judging and flattening payloads. All payloads are made up, and the damaged ones are damaged on purpose."""
+"""Validating and flattening payloads. All payloads are made up, and the damaged ones are damaged on purpose."""
 
 import json
 import random
