@@ -18,9 +18,16 @@ from stumpline.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-REMEMBERED_STEPS = 8
+REMEMBERED_STEPS = 5
 MAX_PASSES = 1000
 
+# Stored per node, newest first: the last changes of its effect, then its gradient and the change
+# in gradient that came with each of those moves.
+_MOVES = [f"move_{age}" for age in range(REMEMBERED_STEPS)]
+_SLOPES = ["gradient", *(f"gradient_change_{age}" for age in range(REMEMBERED_STEPS))]
+# What a step is mixed from. Dividing by a node's curvature puts busy and quiet nodes on one scale.
+_DIRECTIONS = [*_MOVES, *(f"({slope} / curvature)" for slope in _SLOPES)]
+
 
 class PairLoss(NamedTuple):
     """A convex loss of one observation, as a function of the sum or the difference of two effects."""
@@ -36,11 +43,7 @@ LossOfEffects = Callable[[Column, Column], PairLoss]
 
 @dataclass(frozen=True)
 class _Point:
-    """Stored effects and what is known of the objective there.
-
-    Per node, ``moves`` holds the last changes of its effect, newest first. ``slopes`` holds its
-    gradient, followed by the change in gradient that came with each move.
-    """
+    """Stored effects and what is known of the objective there."""
 
     nodes: DataFrame
     slot: int
@@ -89,8 +92,7 @@ def _descend(visit: Callable[[DataFrame, int], _Point], origin: DataFrame, flat_
 
 
 def _origin(nodes: DataFrame) -> DataFrame:
-    nothing = F.array().cast("array<double>")
-    return nodes.select("node", F.lit(0.0).alias("effect"), nothing.alias("moves"), nothing.alias("slopes"))
+    return nodes.select("node", *(F.lit(0.0).alias(name) for name in ("effect", *_MOVES, *_SLOPES)))
 
 
 def _with_slopes(effects: DataFrame, pairs: DataFrame, loss: LossOfEffects, penalty: float) -> DataFrame:
@@ -110,60 +112,44 @@ def _with_slopes(effects: DataFrame, pairs: DataFrame, loss: LossOfEffects, pena
         .agg(*(F.sum(name).alias(name) for name in ("loss", "slope", "bend")))
     )
     gradient = F.col("slope") + penalty * F.col("effect")
-    latest_change = F.transform(F.slice("slopes", 1, 1), lambda earlier: gradient - earlier)
-    return effects.join(totals, "node").select(
-        "node",
-        "effect",
-        "moves",
-        F.concat(F.array(gradient), latest_change, F.slice("slopes", 2, REMEMBERED_STEPS - 1)).alias("slopes"),
-        (F.col("bend") + penalty).alias("curvature"),
-        ((F.col("loss") + penalty * F.col("effect") ** 2) / 2).alias("objective"),
+    objective = (F.col("loss") + penalty * F.col("effect") ** 2) / 2
+    slopes = gradient, gradient - F.col("gradient"), *_SLOPES[1:-1]
+    return (
+        effects.join(totals, "node")
+        .select("node", "effect", objective, F.col("bend") + penalty, *_MOVES, *slopes)
+        .toDF("node", "effect", "objective", "curvature", *_MOVES, *_SLOPES)
     )
 
 
-def _scaled_slopes() -> Column:
-    """Slopes over the node's own curvature, which puts busy and quiet nodes on one scale."""
-    return F.transform("slopes", lambda slope: slope / F.col("curvature"))
-
-
 def _measure(nodes: DataFrame, slot: int) -> _Point:
     """Total the objective and the inner products of the remembered vectors over all nodes."""
-    vectors = F.concat("moves", _scaled_slopes())
-    products = F.transform(vectors, lambda left: F.transform("slopes", lambda right: left * right))
-    cells = nodes.select(
-        F.posexplode(F.concat(F.array("objective"), F.flatten(products))).alias("cell", "amount"),
-        F.abs(F.get("slopes", 0)).alias("steepness"),
-        F.size("slopes").alias("width"),
-    )
-    totals = sorted(cells.groupBy("cell").agg(F.sum("amount"), F.max("steepness"), F.max("width")).collect())
-    _, objective, steepest, width = totals[0] if totals else (0, 0.0, 0.0, 1)
-    inner_products = np.array([total[1] for total in totals[1:]]).reshape(-1, width)
-    return _Point(nodes, slot, objective, steepest, inner_products[: width - 1], inner_products[width - 1 :])
+    objective, steepest, *sums = nodes.selectExpr(
+        "sum(objective)",
+        "max(abs(gradient))",
+        *(f"sum({direction} * {slope})" for direction in _DIRECTIONS for slope in _SLOPES),
+    ).first()
+    products = np.array(sums, dtype=float).reshape(len(_DIRECTIONS), len(_SLOPES))
+    return _Point(nodes, slot, objective or 0.0, steepest or 0.0, *np.split(products, [len(_MOVES)]))
 
 
 def _newton_weights(point: _Point) -> np.ndarray:
-    """The two-loop recursion, run on coefficients: the step as a mix of the moves and scaled slopes."""
+    """The two-loop recursion, run on coefficients: the step as a mix of the `_DIRECTIONS`."""
     moves, scaled = point.moves_by_slopes, point.scaled_slopes_by_slopes
-    remembered = range(len(moves))
-    slope_weights = np.zeros(len(scaled))
+    taken = [age for age in range(REMEMBERED_STEPS) if moves[age, age + 1] > 0]
+    slope_weights = np.zeros(len(_SLOPES))
     slope_weights[0] = -1.0
-    for age in remembered:
+    for age in taken:
         slope_weights[age + 1] = -(moves[age] @ slope_weights) / moves[age, age + 1]
-    move_weights = np.zeros(len(moves))
-    for age in reversed(remembered):
+    move_weights = np.zeros(len(_MOVES))
+    for age in reversed(taken):
         overlap = scaled[:, age + 1] @ slope_weights + moves[:, age + 1] @ move_weights
         move_weights[age] = -slope_weights[age + 1] - overlap / moves[age, age + 1]
     return np.concatenate([move_weights, slope_weights])
 
 
 def _advanced(point: _Point, step: float) -> DataFrame:
-    """The effects after ``step`` times the quasi-Newton move."""
-    weights = F.array(*map(F.lit, (step * _newton_weights(point)).tolist()))
-    parts = F.zip_with(F.concat("moves", _scaled_slopes()), weights, lambda amount, weight: amount * weight)
-    moved = point.nodes.withColumn("move", F.aggregate(parts, F.lit(0.0), lambda total, part: total + part))
-    return moved.select(
-        "node",
-        (F.col("effect") + F.col("move")).alias("effect"),
-        F.concat(F.array("move"), F.slice("moves", 1, REMEMBERED_STEPS - 1)).alias("moves"),
-        "slopes",
-    )
+    """The effects after ``step`` times the quasi-Newton move, which becomes the newest one remembered."""
+    weights = (step * _newton_weights(point)).tolist()
+    move = sum(F.expr(direction) * weight for direction, weight in zip(_DIRECTIONS, weights, strict=True))
+    moved = point.nodes.select("node", F.col("effect") + move, move, *_MOVES[:-1], *_SLOPES)
+    return moved.toDF("node", "effect", *_MOVES, *_SLOPES)
