@@ -25,6 +25,21 @@ from stumpline.streaming.runner import poll_stream
 _LIVE_VIEWS = {view.name: view for view in live.VIEWS}
 
 
+def start_application() -> SparkSession:
+    """Turn on the library's progress messages, and give the running session or a new one."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    return SparkSession.getActiveSession() or build_session()
+
+
+def deliver(result: DataFrame, output: str | None) -> None:
+    """Write a result to a new Parquet folder, or without one, show its first rows."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _geography(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if args.geography:
         return warehouse.spark.read.schema(GEOGRAPHY).parquet(args.geography)
@@ -101,11 +116,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     publish_warehouse(warehouse, args.as_of)
-    answer = warehouse.spark.sql(args.statement)
-    if args.output:
-        answer.write.parquet(args.output)
-    else:
-        answer.show(truncate=False)
+    deliver(warehouse.spark.sql(args.statement), args.output)
 
 
 _ARGUMENTS = {
@@ -156,7 +167,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it ran the data tests and one of them failed."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    verdict = args.run(Warehouse(SparkSession.getActiveSession() or build_session(), args.root), args)
+    verdict = args.run(Warehouse(start_application(), args.root), args)
     return 1 if verdict and not verdict.passed else 0

@@ -1,20 +1,13 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
-import inspect
-
 import duckdb
 import pytest
 
-from stumpline.queries import analytics, audits, ingest, learning, models, statements, streams
+from stumpline.queries import statements
+from stumpline.queries.catalog import QUERIES, main
 from tests.messy_tables import SCHEMAS, write_tables
 from tests.rows import bag, values
 
-QUERIES = {
-    name: query
-    for module in (ingest, models, audits, analytics, streams, learning)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
 STATED = [name for name in QUERIES if name in statements.names()]
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -41,3 +34,9 @@ def test_query_copes_with_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path, {})
     expected = run_statement(name, folder)[1] if name in STATED else []
     assert bag(values(QUERIES[name](spark, folder))) == bag(expected)
+
+
+def test_a_query_can_be_run_by_name(spark, sample_tables, tmp_path):
+    output = str(tmp_path / "result")
+    main(["head_to_head", sample_tables, "--output", output])
+    assert bag(values(spark.read.parquet(output))) == bag(run_statement("head_to_head", sample_tables)[1])
