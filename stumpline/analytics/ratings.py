@@ -34,7 +34,7 @@ def elo_by_quarter(results: DataFrame) -> DataFrame:
         by_quarter = PartitionedFolder(spark, f"{scratch.path}/games", games.schema, "quarter_start")
         by_quarter.overwrite(games)
         stored, ratings = by_quarter.read(), empty_frame(spark, _RATINGS)
-        for quarter in sorted(by_quarter.files_by_partition()):
+        for quarter in by_quarter.partitions():
             moved = _after_quarter(ratings.select("team", "rating"), stored.where(F.col("quarter_start") == quarter))
             ratings = save(moved, f"{history}/quarter_start={quarter}")
     return load_by_name(spark, history, _RATINGS).where(F.col("played").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.plans.building import QualityVerdict, build_and_test, publish_warehouse
 from stumpline.plans.cleaning import clean_day, clean_days
+from stumpline.plans.history import extend_innings_history, extend_match_history
 from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.landing import land_files, land_polls
 from stumpline.plans.loading import compact, create_base_tables, import_base_table, load_clean_days
@@ -83,6 +84,11 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ingest_polls(warehouse, _polls(warehouse, args))
 
 
+def _history(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    extend_match_history(warehouse, _polls(warehouse, args))
+    extend_innings_history(warehouse, _polls(warehouse, args))
+
+
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> QualityVerdict:
     return build_and_test(warehouse, _geography(warehouse, args), args.as_of)
 
@@ -143,6 +149,7 @@ _COMMANDS = (
     ("clean", _clean, "flatten raw documents into the clean folders", ("--run-date", "--all-days")),
     ("load", _load, "upsert the clean folders that are due", ("--through",)),
     ("ingest", _ingest, "validate, land, clean and upsert polls", ("polls",)),
+    ("history", _history, "keep every state of every match and innings that polls show", ("polls",)),
     ("build", _build, "rebuild the marts and run the data tests", ("--as-of", "--geography")),
     ("renew", _renew, "renew the mart rows that loads have touched, and test", ("--as-of", "--geography")),
     ("refresh", _refresh, "load or ingest, then build", ("--polls", "--as-of", "--geography")),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.dates import today
+from stumpline.functions.results import LIVE
 from stumpline.models.facts import match_facts, scorecard
 from stumpline.models.marts import dashboard_summary, match_cards, venue_stats
 from stumpline.models.quality import failing_rows, quality_report
@@ -20,6 +21,9 @@ from stumpline.sources.warehouse import Warehouse, new_load_name
 
 log = logging.getLogger(__name__)
 
+# Feeds go on listing a match for a while after its start.
+RECENT_DAYS = 30
+
 STAGING_VIEW = "stg_matches"
 FACTS_VIEW = "fact_matches"
 SCORECARD_VIEW = "fact_match_score"
@@ -71,10 +75,11 @@ def publish_warehouse(warehouse: Warehouse, as_of: date | None = None) -> None:
 
 
 def build_match_mart(warehouse: Warehouse, as_of: date) -> None:
-    """Rebuild the match cards, stored by date so that later loads touch few of their segments."""
+    """Rebuild the match cards, keeping apart those that the next loads are likely to change."""
     cards = match_cards(match_facts(stage_matches(warehouse.matches.read()), as_of), warehouse.scores.read())
+    is_recent = (F.col("result_type") == LIVE) | (F.datediff(F.lit(as_of), "match_date") <= RECENT_DAYS)
     with catching_up(warehouse, [warehouse.match_mart]):
-        warehouse.match_mart.overwrite(cards.hint("rebalance", "match_date"))
+        warehouse.match_mart.overwrite(cards, is_recent=is_recent)
 
 
 def build_dashboard_mart(warehouse: Warehouse) -> None:

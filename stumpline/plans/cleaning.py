@@ -1,7 +1,7 @@
 """The clean job: flatten raw documents into dated folders of match rows and innings rows."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def clean_day(warehouse: Warehouse, run_date: date | None = None) -> bool:
 
 
 def clean_days(
-    warehouse: Warehouse, days: Iterable[date] | None = None, tables: Iterable[TableSpec] = BASE_TABLES
+    warehouse: Warehouse, days: Collection[date] | None = None, tables: Iterable[TableSpec] = BASE_TABLES
 ) -> list[date]:
     """Replace the clean folders of the given days, or of all days that have raw documents.
 

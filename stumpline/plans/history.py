@@ -1,17 +1,29 @@
-"""The history job: store every sighting of every match and innings."""
+"""The history job: keep every sighting of every match and innings, by the day of its poll."""
 
 from pyspark.sql import DataFrame
 
-from stumpline.models.sightings import sighted_innings, sightings, sightings_with_repeats
-from stumpline.sources.scratch import save
+from stumpline.functions.dates import local_date
+from stumpline.models.sightings import sighted_innings, sightings_with_repeats
+from stumpline.schemas import DATE, record
+from stumpline.sources.folders import PartitionedFolder
 from stumpline.sources.warehouse import Warehouse
 
 
-def store_match_history(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
-    """Rebuild the table with one row per poll and match from the poll log, and return it."""
-    return save(sightings(polls).drop("innings"), warehouse.path("history/match_sightings"))
+def extend_match_history(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
+    """Add one row per poll and match to the stored history, and return all of it."""
+    return _extend(warehouse, "match_sightings", polls, sightings_with_repeats(polls).drop("innings"))
 
 
-def store_innings_history(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
-    """Rebuild the table with one row per poll, match and innings from the poll log, and return it."""
-    return save(sighted_innings(sightings_with_repeats(polls)).distinct(), warehouse.path("history/innings_sightings"))
+def extend_innings_history(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
+    """Add one row per poll, match and innings to the stored history, and return all of it."""
+    return _extend(warehouse, "innings_sightings", polls, sighted_innings(sightings_with_repeats(polls)))
+
+
+def _extend(warehouse: Warehouse, name: str, polls: DataFrame, rows: DataFrame) -> DataFrame:
+    """Copies of a poll give equal rows on the same day, so only the days of these polls are compared."""
+    run_date = local_date("fetched_at")
+    schema = record(**{field.name: field.dataType for field in rows.schema}, run_date=DATE)
+    history = PartitionedFolder(warehouse.spark, warehouse.path(f"history/{name}"), schema, "run_date")
+    days = [day for (day,) in polls.select(run_date).distinct().collect()]
+    history.merge(days, lambda stored: stored.unionByName(rows.withColumn("run_date", run_date)).distinct())
+    return history.read().drop("run_date")

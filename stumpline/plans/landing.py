@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.payloads import BARE_MATCH
 from stumpline.models.feed import parse_polls
 from stumpline.models.sightings import FETCH_ORDER
+from stumpline.operators.joins import lacking_keys
 from stumpline.operators.ranking import greatest_per_key
 from stumpline.schemas import POLL, RAW_DOCUMENT
 from stumpline.sources.documents import read_document_files
@@ -35,9 +36,7 @@ def land_files(warehouse: Warehouse, path: str) -> list[date]:
     with Scratch(warehouse.spark) as scratch:
         documents = scratch.save(read_document_files(warehouse.spark, path), "documents")
         days = _run_dates(documents)
-        warehouse.raw.recover()
-        others = warehouse.raw.read(days).join(documents, DOCUMENT_KEY, "left_anti")
-        warehouse.raw.rewrite(others.unionByName(documents), days)
+        warehouse.raw.merge(days, lambda landed: lacking_keys(landed, documents[DOCUMENT_KEY]).unionByName(documents))
     return days
 
 
@@ -53,19 +52,18 @@ def land_documents(warehouse: Warehouse, checked: DataFrame) -> list[date]:
     """
     accepted = checked.where("is_valid").select(*RAW_DOCUMENT.fieldNames())
     with Scratch(warehouse.spark) as scratch:
-        fresh = scratch.save(greatest_per_key(accepted, DOCUMENT_KEY, FETCH_ORDER), "documents")
+        fresh = scratch.save(_last_of_each_day(accepted), "documents")
         days = _run_dates(fresh)
-        warehouse.raw.recover()
-        if warehouse.raw.files_by_partition().keys().isdisjoint(map(str, days)):
-            warehouse.raw.replace(fresh, days)
-        else:
-            newest = greatest_per_key(warehouse.raw.read(days).unionByName(fresh), DOCUMENT_KEY, FETCH_ORDER)
-            warehouse.raw.rewrite(newest, days)
+        warehouse.raw.merge(days, lambda landed: _last_of_each_day(landed.unionByName(fresh)))
         _verify(fresh, warehouse.raw.read(days))
     log.info("landed raw documents for %d run dates", len(days))
     return days
 
 
+def _last_of_each_day(documents: DataFrame) -> DataFrame:
+    return greatest_per_key(documents, DOCUMENT_KEY, FETCH_ORDER)
+
+
 def _run_dates(documents: DataFrame) -> list[date]:
     return sorted(row.run_date for row in documents.select("run_date").distinct().collect())
 

@@ -31,7 +31,7 @@ def create_base_tables(warehouse: Warehouse) -> None:
 def import_base_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Replace a base table with rows exported from elsewhere, as they are, repeats included."""
     forget_positions(warehouse)
-    warehouse.table(spec).overwrite(rows)
+    warehouse.table(spec).overwrite(rows, tasks=rows.rdd.getNumPartitions())
 
 
 def read_clean_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -10,7 +10,7 @@ from stumpline.audits.loads import load_totals
 from stumpline.models.feed import poll_verdicts
 from stumpline.plans.building import publish_base_tables
 from stumpline.plans.cleaning import clean_day, clean_days
-from stumpline.plans.history import store_innings_history, store_match_history
+from stumpline.plans.history import extend_innings_history, extend_match_history
 from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.landing import land_polls
 from stumpline.plans.loading import compact, create_base_tables, load_clean_days
@@ -118,10 +118,10 @@ def compact_match_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def match_sightings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored history of every match as each poll saw it."""
     data = Dataset(spark, sf_dir)
-    return store_match_history(new_warehouse(data), data.polls)
+    return extend_match_history(new_warehouse(data), data.polls)
 
 
 def innings_sightings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored history of every innings as each poll saw it, in batting order and with balls."""
     data = Dataset(spark, sf_dir)
-    return store_innings_history(new_warehouse(data), data.polls)
+    return extend_innings_history(new_warehouse(data), data.polls)

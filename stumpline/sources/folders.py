@@ -3,7 +3,7 @@
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -28,16 +28,28 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def load_by_name(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read a folder's data files in the shape of ``schema``, passing over files of other kinds.
+def load_by_name(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    subfolders: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read a folder, or some of its subfolders, in the shape of ``schema``, passing over files of other kinds.
 
     Parquet columns are matched by name, whatever their case or order. Extra columns drop and
     missing ones are null. A folder that has not been written yet has no rows.
     """
-    if not files.exists(spark, path):
+    folders = [path] if subfolders is None else [f"{path}/{name}" for name in subfolders]
+    if not folders or not files.exists(spark, path):
         return empty_frame(spark, schema)
     reader = spark.read.format(file_format).schema(schema).options(**FORMAT_OPTIONS[file_format])
-    return reader.load(path).select(*schema.fieldNames())
+    return reader.load(folders, basePath=path).select(*schema.fieldNames())
+
+
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    names = (name.partition("=") for name in files.child_names(spark, path))
+    return [value for prefix, _, value in names if prefix == column]
 
 
 @dataclass(frozen=True)
@@ -50,23 +62,32 @@ class PartitionedFolder:
     partition: str
     file_format: str = "parquet"
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions. A stopped `rewrite` reads as if it had finished."""
-        rows = self._load(self.path)
+        rows = self._load(self.path, partitions)
         for stage in self._unfinished_stages():
-            rows = rows.where(~self._within(self._replaced_by(stage))).unionByName(self._load(f"{stage}/rows"))
-        return rows if partitions is None else rows.where(self._within(partitions))
+            staged = self._load(f"{stage}/rows", partitions)
+            rows = rows.where(~self._within(self._replaced_by(stage))).unionByName(staged)
+        return rows
 
-    def files_by_partition(self) -> dict[str, list[str]]:
-        """The sorted names of each partition's data files. Every write gives new names."""
-        return self._list(self.path)
+    def partitions(self) -> list[str]:
+        """The values that have a subfolder, sorted as text."""
+        return self._values_under(self.path)
+
+    def files_by_partition(self, partitions: Collection | None = None) -> dict[str, list[str]]:
+        """The sorted names of the data files of all or some partitions. Every write gives new names."""
+        names = defaultdict(list)
+        for file in sorted(self._load(self.path, partitions).inputFiles()):
+            if found := re.search(rf"/{self.partition}=([^/]+)/([^/]+)$", file):
+                names[found[1]].append(found[2])
+        return dict(names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole dataset with rows that come from somewhere else."""
         self.recover()
         self._write(rows, self.path, "static")
 
-    def replace(self, rows: DataFrame, partitions: Iterable) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Replace some partitions with rows that come from somewhere else; the others stay.
 
         A listed partition ends up empty if ``rows`` has nothing for it.
@@ -74,7 +95,7 @@ class PartitionedFolder:
         self.recover()
         self._swap_in(rows, partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Iterable) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
         """Like `replace`, for rows that are computed from this dataset itself.
 
         Such rows could not be computed again after a failure halfway through the overwrite. So
@@ -84,7 +105,7 @@ class PartitionedFolder:
         stage = Scratch(self.spark, self._staging_area)
         try:
             self._write(rows, f"{stage.path}/rows", "static")
-            replaced = {*map(str, partitions), *self._list(f"{stage.path}/rows")}
+            replaced = {*map(str, partitions), *self._values_under(f"{stage.path}/rows")}
             files.write_text(self.spark, f"{stage.path}/partitions.json", json.dumps(sorted(replaced)))
         except Exception:
             stage.remove()
@@ -93,6 +114,12 @@ class PartitionedFolder:
         self._copy_in(stage.path)
         stage.remove()
 
+    def merge(self, partitions: Collection, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions with ``combine`` of their rows. If all are new, nothing needs staging."""
+        self.recover()
+        are_new = set(self.partitions()).isdisjoint(map(str, partitions))
+        (self.replace if are_new else self.rewrite)(combine(self.read(partitions)), partitions)
+
     def recover(self) -> None:
         """Finish a `rewrite` that was stopped after its rows had been staged."""
         for stage in self._unfinished_stages():
@@ -118,30 +145,35 @@ class PartitionedFolder:
         # One file holds both states, so a half-removed stage can never look unfinished.
         files.write_text(self.spark, f"{stage}/READY", "copied")
 
-    def _swap_in(self, rows: DataFrame, partitions: Iterable) -> None:
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+    def _swap_in(self, rows: DataFrame, partitions: Collection) -> None:
+        if self._belongs_to_stream():
             raise RuntimeError(f"{self.path} is written by a stream; a batch job cannot replace parts of it")
-        before = self.files_by_partition()
+        before = self.files_by_partition(partitions)
         self._write(rows, self.path, "dynamic")
-        expected = before.keys() & set(map(str, partitions))
-        after = self.files_by_partition() if expected else {}
         # A dynamic overwrite passes over the partitions for which it has no rows.
-        for value in sorted(value for value in expected if after[value] == before[value]):
-            nothing = empty_frame(self.spark, self.schema).drop(self.partition)
-            self._writer(nothing).save(f"{self.path}/{self.partition}={value}")
+        for value, names in self.files_by_partition(before).items():
+            if names == before[value]:
+                nothing = empty_frame(self.spark, self.schema).drop(self.partition)
+                self._writer(nothing).save(f"{self.path}/{self.partition}={value}")
+
+    def _belongs_to_stream(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
     def _within(self, partitions: Iterable) -> Column:
         return F.col(self.partition).cast("string").isin([str(value) for value in partitions])
 
-    def _load(self, path: str) -> DataFrame:
-        return load_by_name(self.spark, path, self.schema, self.file_format)
+    def _values_under(self, path: str) -> list[str]:
+        return _partition_values(self.spark, path, self.partition)
 
-    def _list(self, path: str) -> dict[str, list[str]]:
-        names = defaultdict(list)
-        for file in sorted(self._load(path).inputFiles()) if files.exists(self.spark, path) else []:
-            if found := re.search(rf"/{self.partition}=([^/]+)/([^/]+)$", file):
-                names[found[1]].append(found[2])
-        return dict(names)
+    def _load(self, path: str, partitions: Collection | None = None) -> DataFrame:
+        """List only the subfolders asked for, unless a stream's commit log names the valid files."""
+        if partitions is None:
+            return load_by_name(self.spark, path, self.schema, self.file_format)
+        if self._belongs_to_stream():
+            return self._load(path).where(self._within(partitions))
+        values = sorted(set(map(str, partitions)).intersection(self._values_under(path)))
+        subfolders = [f"{self.partition}={value}" for value in values]
+        return load_by_name(self.spark, path, self.schema, self.file_format, subfolders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format]).mode("overwrite")
@@ -172,8 +204,7 @@ class LoadLog:
 
     def loads(self) -> list[str]:
         """The names of the loads that have begun to write here."""
-        names = files.child_names(self.spark, self.path)
-        return [name.removeprefix("load=") for name in names if name.startswith("load=")]
+        return _partition_values(self.spark, self.path, "load")
 
     def read(self) -> DataFrame:
         """The rows of all loads, each with its ``load``."""
@@ -181,8 +212,7 @@ class LoadLog:
 
     def read_loads(self, loads: Iterable[str | int], schema: StructType) -> DataFrame:
         """The given columns of some loads, without listing the files of the others."""
-        folders = [self._folder(load) for load in loads]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+        return load_by_name(self.spark, self.path, schema, subfolders=[f"load={load}" for load in loads])
 
     def _folder(self, load: str | int) -> str:
         return f"{self.path}/load={load}"

@@ -31,10 +31,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a plain Parquet table and return its rows as stored."""
+def save(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Replace a plain Parquet table and return its rows as stored.
+
+    A stream's increments belong to a session of their own; ``reader`` brings them back to the main one.
+    """
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -67,7 +70,7 @@ class Scratch:
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:
         """Cut the lineage of ``rows`` by storing them, in place of any earlier table of that name."""
-        return save(rows, f"{self._path}/{name}")
+        return save(rows, f"{self._path}/{name}", self._spark)
 
     def remove(self) -> None:
         """Remove the folder and all that was saved in it."""

@@ -1,5 +1,6 @@
 """Parquet tables whose rows can be replaced by key without rewriting their history."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +12,16 @@ from stumpline.schemas import INT, TableSpec, record
 from stumpline.sources import files
 from stumpline.sources.folders import PartitionedFolder
 
-# The last segment takes new rows until it reaches this size.
-SEGMENT_BYTES = 2**30
-# A large write begins a further segment after this many of its tasks.
-TASKS_PER_SEGMENT = 64
+# A full write gives each of its tasks a segment, or shares this many among them.
+HISTORY_SEGMENTS = 2048
+# The last segment takes changed rows until it reaches this size.
+OPEN_SEGMENT_BYTES = 2**28
+# A large batch of changed rows begins a further segment after this many of its tasks.
+TASKS_PER_RECENT_SEGMENT = 64
 
 
-def _segments_from(first: int) -> Column:
-    return F.lit(first) + (F.spark_partition_id() / TASKS_PER_SEGMENT).cast("int")
+def _by_task(first_segment: int, tasks_per_segment: int) -> Column:
+    return first_segment + (F.spark_partition_id() / tasks_per_segment).cast("int")
 
 
 class KeyedTable:
@@ -26,7 +29,8 @@ class KeyedTable:
 
     A match changes for a few days and then rests. Changed rows move to the last segments, so a
     load finds most of its keys there and leaves the years before untouched. Hash buckets would
-    all be hit by every load, and innings have no date to partition by.
+    all be hit by every load, and innings have no date to partition by. Where a row lies affects
+    only the cost of an update, never its result.
 
     ``bookkeeping`` columns are stored after the declared ones, for the jobs that maintain the table.
     """
@@ -45,14 +49,22 @@ class KeyedTable:
         """The table's declared and bookkeeping columns."""
         return self.folder.read().drop("segment")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table with rows from somewhere else. Missing bookkeeping columns are null."""
-        self.folder.overwrite(self._placed(rows, 0))
+    def overwrite(self, rows: DataFrame, tasks: int | None = None, is_recent: Column | None = None) -> None:
+        """Replace the table with rows from somewhere else. Missing bookkeeping columns are null.
+
+        ``tasks`` is the number of partitions of ``rows`` if they do not come from a shuffle. Rows
+        that are marked ``is_recent`` are expected to change soon, and go to the last segments.
+        """
+        segment = self._history_segment(tasks)
+        if is_recent is not None:
+            segment = F.when(is_recent, _by_task(HISTORY_SEGMENTS, TASKS_PER_RECENT_SEGMENT)).otherwise(segment)
+        self.folder.overwrite(self._placed(rows, segment))
 
     def rewrite(self, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table with ``revise`` of its own rows."""
         self.folder.recover()
-        self.folder.rewrite(self._placed(revise(self.read_with_bookkeeping()), 0), self.folder.files_by_partition())
+        revised = self._placed(revise(self.read_with_bookkeeping()), self._history_segment())
+        self.folder.rewrite(revised, self.folder.partitions())
 
     def update(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of ``keys`` with ``revise`` of those rows; all other rows stay.
@@ -61,29 +73,36 @@ class KeyedTable:
         so it should come from a stored table.
         """
         self.folder.recover()
-        open_segment = self._open_segment()
-        touched = [*self._segments_holding(keys, before=open_segment), open_segment]
+        segments = sorted(map(int, self.folder.partitions()))
+        open_segment = self._open_segment(segments)
+        closed = [segment for segment in segments if segment < open_segment]
+        touched = [*self._segments_holding(keys, closed), open_segment]
         stored = self.folder.read(touched)
-        revised = self._placed(revise(having_keys(stored, keys).drop("segment")), open_segment)
-        rows = lacking_keys(stored, keys).unionByName(revised)
+        revised = revise(having_keys(stored, keys).drop("segment"))
+        rows = lacking_keys(stored, keys).unionByName(
+            self._placed(revised, _by_task(open_segment, TASKS_PER_RECENT_SEGMENT))
+        )
         # A shuffled join mixes the segments, and each task would then write a small file into every one.
         self.folder.rewrite(rows.hint("rebalance", "segment") if len(touched) > 2 else rows, touched)
 
-    def _placed(self, rows: DataFrame, first_segment: int) -> DataFrame:
+    def _placed(self, rows: DataFrame, segment: Column) -> DataFrame:
         if missing := {*self.spec.columns} - {name.lower() for name in rows.columns}:
             raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(missing)}")
-        return rows.to(self._schema).withColumn("segment", _segments_from(first_segment))
+        return rows.to(self._schema).withColumn("segment", segment)
+
+    def _history_segment(self, tasks: int | None = None) -> Column:
+        tasks = tasks or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return _by_task(0, math.ceil(tasks / HISTORY_SEGMENTS))
 
-    def _open_segment(self) -> int:
-        last = max(map(int, self.folder.files_by_partition()), default=None)
-        if last is None:
+    def _open_segment(self, segments: list[int]) -> int:
+        if not segments:
             return 0
-        is_full = files.size_in_bytes(self._spark, f"{self.folder.path}/segment={last}") >= SEGMENT_BYTES
-        return last + 1 if is_full else last
+        size = files.size_in_bytes(self._spark, f"{self.folder.path}/segment={segments[-1]}")
+        return segments[-1] if size < OPEN_SEGMENT_BYTES else segments[-1] + 1
 
-    def _segments_holding(self, keys: DataFrame, before: int) -> list[int]:
-        """Scan the key columns of the closed segments; one number per segment is collected."""
-        if before == 0:
+    def _segments_holding(self, keys: DataFrame, segments: list[int]) -> list[int]:
+        """Scan only the key columns of some segments; one number per segment is collected."""
+        if not segments:
             return []
-        closed = self.folder.read().where(F.col("segment") < before)
-        return [row.segment for row in having_keys(closed, keys).select("segment").distinct().collect()]
+        holding = having_keys(self.folder.read(segments), keys).select("segment").distinct()
+        return [row.segment for row in holding.collect()]

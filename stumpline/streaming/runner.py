@@ -17,7 +17,10 @@ def poll_stream(spark: SparkSession, inbox: str, max_bytes: int | None = None) -
 
 
 def document_stream(warehouse: Warehouse) -> DataFrame:
-    """Watch the warehouse's dated raw folders for new files of documents."""
+    """Watch the warehouse's dated raw folders for new files of documents.
+
+    Files must only be added there: the fetch job rewrites a day's files, which would be read again.
+    """
     return warehouse.spark.readStream.schema(RAW_DOCUMENT).options(**FORMAT_OPTIONS["json"]).json(warehouse.raw.path)
 
 

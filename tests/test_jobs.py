@@ -8,6 +8,7 @@ import pytest
 from stumpline.plans import building, cleaning, loading, renewing
 from stumpline.plans.building import build_and_test, build_marts, store_failing_rows
 from stumpline.plans.cleaning import clean_day
+from stumpline.plans.history import extend_match_history
 from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.landing import land_polls
 from stumpline.plans.loading import Backlog, compact, import_base_table, load_clean_days
@@ -122,6 +123,13 @@ def test_overlong_rows_are_set_aside_uncut_and_a_repeated_load_doubles_nothing(s
         assert values(warehouse.refused(MATCHES).read(), "poll_id", "city") == [(2, "é" * 101)]
 
 
+def test_the_history_grows_by_late_polls_but_not_by_copies(spark, warehouse):
+    polls = [poll(number, minutes, payload(listing("m"))) for number, minutes in enumerate([0, 1440, 30, -30])]
+    extend_match_history(warehouse, poll_table(spark, *polls[:3]))
+    history = extend_match_history(warehouse, poll_table(spark, *polls[2:]))
+    assert values(history, "poll_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_compacting_twice_changes_nothing(spark, warehouse):
     rows = [match("m", None, status="a"), match("m", None, status="b"), match("m"), match("m")]
     import_base_table(warehouse, MATCHES, match_table(spark, *rows))
@@ -194,6 +202,18 @@ def test_renewed_marts_equal_a_rebuild(loaded_after_build, geography, monkeypatc
     assert renewed == marts(warehouse)
 
 
+def test_renewal_leaves_the_files_of_old_cards_alone(spark, warehouse, geography):
+    old = match("old", NOON.replace(year=2021), matchended=True)
+    import_base_table(warehouse, MATCHES, match_table(spark, old, match("playing")))
+    build_marts(warehouse, geography, july(2))
+    before = set(warehouse.match_mart.read().inputFiles())
+    stage(warehouse, SCORES, 2, innings("playing", 1, "Ashby", 10))
+    load_clean_days(warehouse)
+    renew_marts(warehouse, geography, july(2))
+    kept = before.intersection(warehouse.match_mart.read().inputFiles())
+    assert values(spark.read.parquet(*kept), "match_id") == [("old",)]
+
+
 def test_renewal_rebuilds_after_a_base_table_was_replaced(spark, loaded_after_build, geography):
     import_base_table(loaded_after_build, MATCHES, match_table(spark, match("only")))
     renew_marts(loaded_after_build, geography, july(3))

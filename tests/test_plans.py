@@ -57,9 +57,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_tables, plan_of, que
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, sample_tables)))
 
 
-def test_one_day_is_read_without_scanning_the_others(spark, sample_tables, warehouse, plan_of):
+def test_one_day_is_read_without_even_listing_the_others(spark, sample_tables, warehouse):
     warehouse.raw.overwrite(Dataset(spark, sample_tables).documents)
-    assert re.search(r"PartitionFilters: \[[^\]]*2026-07-08", plan_of(warehouse.raw.read([july(8)])))
+    assert {file.split("/")[-2] for file in warehouse.raw.read([july(8)]).inputFiles()} == {"run_date=2026-07-08"}
 
 
 @pytest.mark.parametrize("model", [scorecard, match_cards])

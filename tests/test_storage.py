@@ -64,8 +64,7 @@ def test_a_rewrite_that_stops_halfway_through_the_overwrite_loses_nothing(spark,
 
 
 def test_an_update_rewrites_only_the_segments_that_hold_its_keys(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "TASKS_PER_SEGMENT", 1)
-    monkeypatch.setattr(tables, "SEGMENT_BYTES", 1)
+    monkeypatch.setattr(tables, "OPEN_SEGMENT_BYTES", 1)
     table = KeyedTable(spark, str(tmp_path / "table"), COUNTERS)
     table.overwrite(spark.range(0, 8, numPartitions=4).withColumn("value", F.lit(0)))
     before = table.folder.files_by_partition()
@@ -78,6 +77,14 @@ def test_an_update_rewrites_only_the_segments_that_hold_its_keys(spark, tmp_path
     assert ids(table.folder.read().where("segment > 3")) == [2, 4]
 
 
+def test_a_full_write_bounds_its_segments_and_puts_recent_rows_last(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "HISTORY_SEGMENTS", 3)
+    table = KeyedTable(spark, str(tmp_path / "table"), COUNTERS)
+    rows = spark.range(0, 6, numPartitions=6).withColumn("value", F.lit(0))
+    table.overwrite(rows, tasks=6, is_recent=F.col("id") == 1)
+    assert values(table.folder.read(), "id", "segment") == [(0, 0), (1, 3), (2, 1), (3, 1), (4, 2), (5, 2)]
+
+
 def test_rows_that_lack_a_declared_column_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="value"):
         KeyedTable(spark, str(tmp_path / "table"), COUNTERS).overwrite(spark.range(1))
