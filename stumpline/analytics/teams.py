@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stumpline.functions.results import margin_size, margin_unit, win_margin, winner
 from stumpline.functions.scores import ALL_OUT, BALLS_PER_OVER, ball_limit, is_limited_overs, match_format
 from stumpline.operators.components import connected_components
-from stumpline.operators.joins import join_on_key
-from stumpline.operators.ranking import top_per_key, with_rank
+from stumpline.operators.joins import having_keys, join_on_key
+from stumpline.operators.ranking import greatest_per_key, top_per_key, with_rank
 from stumpline.operators.stretches import stretches
 from stumpline.sources.scratch import materialize
 
@@ -124,6 +124,26 @@ def biggest_wins(staged: DataFrame, places: int = 10) -> DataFrame:
     return ranked.select(*key, "place", "match_id", winner("status").alias("winner"), "margin", "match_date")
 
 
+def home_advantage(results: DataFrame) -> DataFrame:
+    """Per format, how often a decided match is won by the only side that is at its home ground.
+
+    The feed names no home side, so a team's home is taken to be the venue where it has played
+    most, and of equals the greatest name. Matches without a venue do not count.
+    """
+    placed = results.where(F.col("venue_name").isNotNull())
+    placed = materialize(placed.select("match_id", "team", "venue_name", "format", "outcome"), "placed-results")
+    homes = greatest_per_key(placed.groupBy("team", "venue_name").count(), ["team"], ["count"]).drop("count")
+    return (
+        having_keys(placed.where(_is("won") | _is("lost")), homes)
+        .groupBy("match_id", "format")
+        .agg(F.count("*").alias("sides_at_home"), F.bool_or(_is("won")).alias("won"))
+        .where(F.col("sides_at_home") == 1)
+        .groupBy("format")
+        .agg(F.count("*").alias("matches"), F.count_if("won").alias("home_wins"))
+        .withColumn("home_win_share", F.col("home_wins") / F.col("matches"))
+    )
+
+
 def circuits(results: DataFrame) -> DataFrame:
     """Each team's circuit: all teams that chains of matches connect it to, named after the least of them."""
     meetings = materialize(once_per_match(results).groupBy("team", "opponent").count(), "meetings")

@@ -50,6 +50,30 @@ def chase_record(staged: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def batting_order_averages(paired_innings: DataFrame) -> DataFrame:
+    """Mean totals of the sides batting first and second, per named venue and limited-overs format.
+
+    The venue mart's averages follow the alphabetical innings numbers. Here the result tells the
+    order: a side that won by runs batted first, and one that won by wickets batted second.
+    """
+    winners = paired_innings.withColumn("unit", margin_unit(win_margin("status"))).where(
+        (F.col("outcome") == "won") & F.col("unit").isin("runs", "wickets") & is_limited_overs(F.col("format"))
+    )
+
+    def mean_total(winning_unit: str) -> Column:
+        return F.avg(F.when(F.col("unit") == winning_unit, F.col("runs")).otherwise(F.col("opponent_runs")))
+
+    return (
+        winners.where(F.col("venue_name").isNotNull())
+        .groupBy(*_VENUE_FORMAT)
+        .agg(
+            F.count("*").alias("matches"),
+            mean_total("runs").alias("avg_batting_first"),
+            mean_total("wickets").alias("avg_batting_second"),
+        )
+    )
+
+
 def trailing_par(innings: DataFrame, days: int = 365) -> DataFrame:
     """Each dated innings beside the mean score of its venue and format over the ``days`` before its own.
 

@@ -1,6 +1,6 @@
 """Audits of the base tables: what the models count twice, drop in silence or cannot reconcile."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions.dates import local_clock, since_epoch
@@ -12,6 +12,7 @@ from stumpline.models.sides import paired_innings
 from stumpline.models.staging import current_rows
 from stumpline.operators.joins import join_on_key
 from stumpline.schemas import MATCHES
+from stumpline.sources.scratch import materialize
 
 
 def repeated_ids(matches: DataFrame) -> DataFrame:
@@ -58,22 +59,48 @@ def unmapped_cities(staged: DataFrame, geography: DataFrame) -> DataFrame:
     return cities.join(geography.select(F.col("city").alias("city_key")), "city_key", "left_anti")
 
 
+def _listings(matches: DataFrame) -> DataFrame:
+    """Each match with two teams and a start: its ``teams`` in either order and its starting ``minute``."""
+    return (
+        current_rows(matches)
+        .dropna(subset=[*SIDES, "datetimegmt"])
+        .select(
+            F.sort_array(F.array(*map(name_key, SIDES))).alias("teams"),
+            since_epoch("MINUTE", local_clock("datetimegmt")).alias("minute"),
+            "match_id",
+            "venue_name",
+        )
+    )
+
+
+def duplicate_fixture_groups(matches: DataFrame, within_minutes: int = 120) -> DataFrame:
+    """Each listing of a duplicated fixture, with the least id of its group as the one to keep.
+
+    Groups are chains of `duplicate_fixtures`, but take one row per listing instead of one per pair.
+    The windows see one row per starting minute, however many listings share it.
+    """
+    listings = materialize(_listings(matches).drop("venue_name"), "listings")
+    starts = listings.groupBy("teams", "minute").agg(F.min("match_id").alias("least"), F.count("*").alias("count"))
+    in_turn, in_group = Window.partitionBy("teams").orderBy("minute"), Window.partitionBy("teams", "group")
+    groups = (
+        starts.withColumn("gap", F.col("minute") - F.lag("minute").over(in_turn))
+        .withColumn("group", F.count_if(F.col("gap") > within_minutes).over(in_turn))
+        .withColumns({"kept_match_id": F.min("least").over(in_group), "listings": F.sum("count").over(in_group)})
+        .where(F.col("listings") > 1)
+    )
+    return join_on_key(listings, groups, ["teams", "minute"]).select("match_id", "kept_match_id", "listings")
+
+
 def duplicate_fixtures(matches: DataFrame, within_minutes: int = 120) -> DataFrame:
     """The pairs of ids under which the same two teams start within ``within_minutes`` of each other.
 
     Listings meet only in their own time slot and the next, so the work follows the duplicates
     found and not the number of times that two teams have played.
     """
-    teams = F.array(name_key("team_1"), name_key("team_2"))
-    minute = since_epoch("MINUTE", local_clock("datetimegmt"))
-    listings = (
-        current_rows(matches)
-        .dropna(subset=["team_1", "team_2", "datetimegmt"])
-        .select(
-            F.sort_array(teams).alias("teams"),
-            F.floor(minute / (within_minutes + 1)).alias("slot"),
-            F.struct(minute.alias("minute"), "match_id", "venue_name").alias("listing"),
-        )
+    listings = _listings(matches).select(
+        "teams",
+        F.floor(F.col("minute") / (within_minutes + 1)).alias("slot"),
+        F.struct("minute", "match_id", "venue_name").alias("listing"),
     )
     own_and_next_slot = F.explode(F.array("slot", F.col("slot") + 1))
     earlier = listings.withColumn("slot", own_and_next_slot).withColumnRenamed("listing", "a")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,10 @@ log = logging.getLogger(__name__)
 class HeldOut:
     """Predictions for matches that a model did not learn from, and how good they are.
 
-    ``value`` is None if there was nothing to measure.
+    ``model`` is None if there was too little to learn from, and ``value`` if there was nothing to measure.
     """
 
+    model: Model | None
     predictions: DataFrame
     metric: str
     value: float | None
@@ -41,8 +42,8 @@ def chance_of_true() -> Column:
 
 def fit_and_predict(
     examples: DataFrame, features: Mapping[str, Column], estimator: Estimator, output: Column, untrained: Column
-) -> DataFrame:
-    """Learn the ``label`` from the examples marked ``is_training``; return the others with an ``estimate``.
+) -> tuple[Model | None, DataFrame]:
+    """Learn the ``label`` from the examples marked ``is_training``, and give the others an ``estimate``.
 
     The estimate is ``output`` of the fitted model's columns, or ``untrained`` when the training
     examples have fewer than two different labels.
@@ -50,13 +51,14 @@ def fit_and_predict(
     stored = materialize(with_feature_vector(examples, features), "examples")
     training, unseen = stored.where("is_training"), stored.where(~F.col("is_training"))
     if training.agg(F.min("label") < F.max("label")).first()[0]:
-        return estimator.fit(training).transform(unseen).select(*examples.columns, output.alias("estimate"))
+        model = estimator.fit(training)
+        return model, model.transform(unseen).select(*examples.columns, output.alias("estimate"))
     log.warning("too few training examples; giving the untrained estimate")
-    return unseen.select(*examples.columns, untrained.alias("estimate"))
+    return None, unseen.select(*examples.columns, untrained.alias("estimate"))
 
 
-def measured(predictions: DataFrame, metric: str, per_row: Column) -> HeldOut:
+def measured(model: Model | None, predictions: DataFrame, metric: str, per_row: Column) -> HeldOut:
     """Average ``per_row`` over the predictions and report it."""
     value = predictions.agg(F.avg(per_row)).first()[0]
     log.info("held-out %s: %s", metric, value)
-    return HeldOut(predictions, metric, value)
+    return HeldOut(model, predictions, metric, value)

@@ -57,8 +57,8 @@ def infer_formats(innings: DataFrame, cutoff: date) -> HeldOut:
         "ends_on_limit": F.col("most_balls").isin(*BALL_LIMITS.values()),
     }
     tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=3, seed=1)
-    estimated = fit_and_predict(matches, features, tree, F.col("prediction"), untrained=shortest_fit)
+    model, estimated = fit_and_predict(matches, features, tree, F.col("prediction"), untrained=shortest_fit)
     predicted = F.get(formats, F.col("estimate").cast("int"))
     predictions = estimated.select("match_id", "format", predicted.alias("predicted_format"))
     is_right = F.col("predicted_format") == F.col("format")
-    return measured(predictions, "accuracy", F.when(is_known, is_right.cast("int")))
+    return measured(model, predictions, "accuracy", F.when(is_known, is_right.cast("int")))

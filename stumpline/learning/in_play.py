@@ -49,7 +49,7 @@ def project_totals(sightings: DataFrame, cutoff: date) -> HeldOut:
         "collapse": at_same_rate * lost * lost,
     }
     # The error's variance grows with the balls left.
-    model = LinearRegression(fitIntercept=False, regParam=0.05, weightCol="weight", solver="normal")
+    regression = LinearRegression(fitIntercept=False, regParam=0.05, weightCol="weight", solver="normal")
 
     with Scratch(sightings.sparkSession) as scratch:
         seen = scratch.save(sightings.select(*_SIGHTING_COLUMNS), "sightings")
@@ -64,7 +64,7 @@ def project_totals(sightings: DataFrame, cutoff: date) -> HeldOut:
         totals = _endings(seen, cutoff, F.when(F.size("innings") >= 2, first["runs"])).where(F.col("ending") >= 0)
         examples = join_on_key(live, totals, ["match_id"])
         examples = examples.withColumns({"label": F.col("ending") - runs, "weight": 1 / left})
-        estimated = fit_and_predict(examples, features, model, F.col("prediction"), untrained=at_same_rate)
+        model, estimated = fit_and_predict(examples, features, regression, F.col("prediction"), untrained=at_same_rate)
 
     predictions = estimated.select(
         "poll_id",
@@ -75,7 +75,7 @@ def project_totals(sightings: DataFrame, cutoff: date) -> HeldOut:
         F.col("ending").alias("final_runs"),
         (runs + F.greatest("estimate", F.lit(0.0))).alias("projected_runs"),
     )
-    return measured(predictions, "mean absolute error", F.abs(F.col("projected_runs") - F.col("final_runs")))
+    return measured(model, predictions, "mean absolute error", F.abs(F.col("projected_runs") - F.col("final_runs")))
 
 
 def chase_chances(sightings: DataFrame, cutoff: date) -> HeldOut:
@@ -94,7 +94,7 @@ def chase_chances(sightings: DataFrame, cutoff: date) -> HeldOut:
         "wickets_left": F.log("wickets_left"),
         "target": F.log("target"),
     }
-    model = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=40)
+    regression = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=40)
 
     with Scratch(sightings.sparkSession) as scratch:
         seen = scratch.save(sightings.select(*_SIGHTING_COLUMNS), "sightings")
@@ -102,7 +102,7 @@ def chase_chances(sightings: DataFrame, cutoff: date) -> HeldOut:
         ends = _endings(seen, cutoff, F.col("status")).where(unit.isin("runs", "wickets"))
         labelled = ends.select("match_id", "is_training", (unit == "wickets").cast("double").alias("label"))
         examples = join_on_key(chase_states(seen), labelled, ["match_id"])
-        estimated = fit_and_predict(examples, features, model, chance_of_true(), untrained=F.lit(0.5))
+        model, estimated = fit_and_predict(examples, features, regression, chance_of_true(), untrained=F.lit(0.5))
 
     predictions = estimated.select(
         "poll_id",
@@ -113,4 +113,4 @@ def chase_chances(sightings: DataFrame, cutoff: date) -> HeldOut:
         (F.col("label") == 1).alias("chase_won"),
         F.col("estimate").alias("p_chase_won"),
     )
-    return measured(predictions, "Brier score", (F.col("p_chase_won") - F.col("chase_won").cast("int")) ** 2)
+    return measured(model, predictions, "Brier score", (F.col("p_chase_won") - F.col("chase_won").cast("int")) ** 2)

@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.analytics.teams import once_per_match
+from stumpline.functions.results import settled_result
 from stumpline.functions.text import name_key
 from stumpline.learning.fitting import HeldOut, chance_of_true, fit_and_predict, measured
+from stumpline.models.sides import match_sides
 from stumpline.operators.joins import join_on_key
 from stumpline.sources.scratch import Scratch
 
@@ -20,44 +23,63 @@ LEAST_CHANCE = 0.01
 
 
 def predict_winners(results: DataFrame, cutoff: date) -> HeldOut:
-    """Learn from the decided matches before ``cutoff`` and predict the later ones, by log loss.
+    """Learn from the decided matches before ``cutoff`` and predict the later ones, measured by log loss."""
+    decided = results.where(_is_decided() & F.col("match_date").isNotNull())
+    model, chances = _win_chances(decided, is_training=F.col("match_date") < F.lit(cutoff))
+    chance_of_result = F.when(F.col("a_won"), F.col("p_a_wins")).otherwise(1 - F.col("p_a_wins"))
+    return measured(model, chances.drop("match_date"), "log loss", -F.log(chance_of_result))
+
+
+def forecast_fixtures(staged: DataFrame, as_of: date) -> DataFrame:
+    """Learn from all decided matches and predict those that are open and dated ``as_of`` or later."""
+    is_to_come = settled_result("status", F.col("matchended")).isNull() & (F.col("match_date") >= F.lit(as_of))
+    _, chances = _win_chances(match_sides(staged).where(_is_decided() | is_to_come), is_training=_is_decided())
+    return chances.drop("a_won")
+
+
+def _is_decided() -> Column:
+    return F.col("outcome").isin("won", "lost").eqNullSafe(True)
+
+
+def _win_chances(sides: DataFrame, is_training: Column) -> tuple[Model | None, DataFrame]:
+    """For each match outside training, the chance that ``team_a``, the lesser name, wins.
 
     A logistic regression compares the two sides' records overall and in the format, and how much
-    each is at home at the venue. Records use only matches before the cutoff, and a training
-    match is left out of its own. A team that has not been seen has an even record.
+    each is at home at the venue. Records use only training matches, and each of those is left out
+    of its own. A team that has not been seen has an even record.
     """
-    decided = results.where(F.col("outcome").isin("won", "lost") & F.col("match_date").isNotNull()).select(
+    labelled = sides.select(
         "match_id",
+        "match_date",
         "team",
         "opponent",
         "format",
         name_key("venue_name").alias("venue"),
         (F.col("outcome") == "won").cast("double").alias("label"),
-        (F.col("match_date") < F.lit(cutoff)).alias("is_training"),
+        is_training.alias("is_training"),
     )
-    with Scratch(results.sparkSession) as scratch:
-        decided = scratch.save(decided, "decided")
-        examples = once_per_match(decided)
+    features = {
+        "record": _log_odds("team", "overall") - _log_odds("opponent", "overall"),
+        "format_record": _log_odds("team", "format") - _log_odds("opponent", "format"),
+        "home": _home_share("team") - _home_share("opponent"),
+    }
+    # Without an intercept, swapping the two sides gives the opposite prediction.
+    regression = LogisticRegression(fitIntercept=False, regParam=0.01, tol=1e-4)
+    with Scratch(sides.sparkSession) as scratch:
+        labelled = scratch.save(labelled, "sides")
+        examples = once_per_match(labelled)
         for scope, key in {"overall": [], "format": ["format"], "venue": ["venue"]}.items():
-            examples = _with_records(examples, decided.where("is_training"), scope, key)
-        features = {
-            "record": _log_odds("team", "overall") - _log_odds("opponent", "overall"),
-            "format_record": _log_odds("team", "format") - _log_odds("opponent", "format"),
-            "home": _home_share("team") - _home_share("opponent"),
-        }
-        # Without an intercept, swapping the two sides gives the opposite prediction.
-        model = LogisticRegression(fitIntercept=False, regParam=0.01, tol=1e-4)
-        estimated = fit_and_predict(examples, features, model, chance_of_true(), untrained=F.lit(0.5))
-
-    predictions = estimated.select(
+            examples = _with_records(examples, labelled.where("is_training"), scope, key)
+        model, estimated = fit_and_predict(examples, features, regression, chance_of_true(), untrained=F.lit(0.5))
+
+    return model, estimated.select(
         "match_id",
+        "match_date",
         F.col("team").alias("team_a"),
         F.col("opponent").alias("team_b"),
         (F.col("label") == 1).alias("a_won"),
         F.least(F.greatest("estimate", F.lit(LEAST_CHANCE)), F.lit(1 - LEAST_CHANCE)).alias("p_a_wins"),
     )
-    chance_of_result = F.when(F.col("a_won"), F.col("p_a_wins")).otherwise(1 - F.col("p_a_wins"))
-    return measured(predictions, "log loss", -F.log(chance_of_result))
 
 
 def _with_records(matches: DataFrame, past: DataFrame, scope: str, key: Sequence[str]) -> DataFrame:

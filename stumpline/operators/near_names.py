@@ -11,16 +11,44 @@ def one_edit_links(names: DataFrame, scope: Sequence[str], name: str) -> DataFra
 
     Each name yields its patterns with one blank, in place of a character or between two. Two
     names share a pattern exactly when one character was inserted, deleted or replaced. All names
-    of a pattern are linked to the least of them, which connects them as all their pairs would.
-    A pattern fits at most one name per character of the alphabet, so no group can grow large.
+    of a pattern are linked to one of them, which connects them as all their pairs would. A pattern
+    fits at most one name per character of the alphabet, so no group can grow large.
+
+    ``names`` is read several times, so it should come from a stored table.
+    """
+    identified = names.select(*scope, name, F.unhex(F.md5(F.to_json(F.struct(*scope, name)))).alias("_id"))
+    distinct = identified.dropDuplicates(["_id"])
+    links = (
+        _patterns(distinct, scope, name)
+        .select("_id", F.min("_id").over(Window.partitionBy("_pattern", *scope)).alias("_near_id"))
+        .where(F.col("_id") != F.col("_near_id"))
+        .distinct()
+    )
+    near = distinct.select(F.col("_id").alias("_near_id"), F.col(name).alias("near_name"))
+    return links.join(distinct, "_id").join(near, "_near_id").select(*scope, name, "near_name")
+
+
+def _patterns(names: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
+    """The 128-bit fingerprint of every pattern of every name, in time and space linear in the name.
+
+    A fingerprint is the XOR of one hash per character, of the character and its distance from the
+    name's start if it stands before the blank, or from its end if it stands after.
     """
-    text, at = F.col(name), F.col("_at")
+    character, at, length = F.col("_character"), F.col("_at"), F.col("_length")
+    of_name = Window.partitionBy("_id").orderBy(at)
+    earlier = of_name.rowsBetween(Window.unboundedPreceding, -1)
+    whole = of_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def pattern(blanked: int) -> Column:
-        remainder = F.concat(F.left(text, at), F.substr(text, at + 1 + blanked))
-        return F.unhex(F.md5(F.concat(at.cast("string"), F.lit(":"), remainder)))
+    def halves(seed: int) -> tuple[Column, Column]:
+        leading, trailing = (F.xxhash64(F.lit(seed), character, distance) for distance in (at, at - length - 1))
+        moved_ahead = F.coalesce(F.bit_xor(leading.bitwiseXOR(trailing)).over(earlier), F.lit(0))
+        blank_before = F.bit_xor(trailing).over(whole).bitwiseXOR(moved_ahead)
+        return blank_before, blank_before.bitwiseXOR(trailing)
 
-    positions = names.select(*scope, name).distinct().withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
-    patterns = positions.select(*scope, name, F.explode(F.array(pattern(0), pattern(1))).alias("_pattern"))
-    linked = patterns.withColumn("near_name", F.min(text).over(Window.partitionBy("_pattern", *scope)))
-    return linked.where(text != F.col("near_name")).select(*scope, name, "near_name")
+    # An empty last character gives the blank a place at the very end.
+    characters = F.array_append(F.array_remove(F.split(name, ""), ""), "")
+    spelt = names.withColumn("_length", F.length(name)).select(
+        *scope, "_id", length, F.posexplode(characters).alias("_at", "_character")
+    )
+    fingerprints = F.array(*(F.array(low, high) for low, high in zip(halves(1), halves(2), strict=True)))
+    return spelt.withColumn("_patterns", fingerprints).select(*scope, "_id", F.explode("_patterns").alias("_pattern"))

@@ -8,10 +8,10 @@ from stumpline.analytics import dashboard, identities, play, ratings, sketches,
 from stumpline.models.facts import match_facts
 from stumpline.models.sides import INNINGS_COLUMNS, RESULT_COLUMNS, paired_innings
 from stumpline.models.sightings import sightings, sightings_with_repeats
-from stumpline.queries.workspace import BASE_AS_OF, innings_in, results_in, staged_in
+from stumpline.queries.workspace import BASE_AS_OF, innings_in, new_warehouse, results_in, staged_in
 from stumpline.schemas import MATCHES
 from stumpline.sources.dataset import Dataset
-from stumpline.sources.scratch import materialize
+from stumpline.sources.scratch import save
 
 
 def local_start_calendar(spark: SparkSession, sf_dir: str, zone: str = "Australia/Melbourne") -> DataFrame:
@@ -85,6 +85,11 @@ def biggest_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
     return teams.biggest_wins(staged_in(spark, sf_dir))
 
 
+def home_advantage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often the side at its usual ground wins, by format."""
+    return teams.home_advantage(results_in(spark, sf_dir))
+
+
 def team_circuits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The circuits of teams that chains of matches connect."""
     return teams.circuits(results_in(spark, sf_dir))
@@ -115,6 +120,11 @@ def venue_chase_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     return venues.chase_record(staged_in(spark, sf_dir), Dataset(spark, sf_dir).scores)
 
 
+def venue_batting_order_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each venue's mean totals when batting first and second, in true batting order."""
+    return venues.batting_order_averages(paired_innings(staged_in(spark, sf_dir), Dataset(spark, sf_dir).scores))
+
+
 def venue_trailing_par(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every innings beside its venue's par score over the year before."""
     return venues.trailing_par(innings_in(spark, sf_dir))
@@ -132,8 +142,8 @@ def venue_alias_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_coverage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct cities, venues and formats per month and overall, from stored monthly sketches."""
-    stored = materialize(sketches.monthly_coverage_sketches(staged_in(spark, sf_dir)), "coverage-sketches")
-    return sketches.coverage_estimates(stored)
+    path = new_warehouse(Dataset(spark, sf_dir)).path("summaries/monthly_coverage")
+    return sketches.coverage_estimates(save(sketches.monthly_coverage_sketches(staged_in(spark, sf_dir)), path))
 
 
 def approx_score_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:

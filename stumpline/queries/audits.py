@@ -53,6 +53,11 @@ def duplicate_fixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.duplicate_fixtures(Dataset(spark, sf_dir).matches)
 
 
+def duplicate_fixture_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every id of a fixture that is listed more than once, with the id to keep."""
+    return tables.duplicate_fixture_groups(Dataset(spark, sf_dir).matches)
+
+
 def margin_score_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wins by runs whose margin disagrees with the stored scores."""
     return tables.margin_mismatches(staged_in(spark, sf_dir), Dataset(spark, sf_dir).scores)

@@ -8,9 +8,9 @@ from stumpline.learning.formats import infer_formats
 from stumpline.learning.grounds import venue_groups
 from stumpline.learning.in_play import chase_chances, project_totals
 from stumpline.learning.suspects import suspect_scorecards
-from stumpline.learning.winners import predict_winners
+from stumpline.learning.winners import forecast_fixtures, predict_winners
 from stumpline.models.sightings import sightings_with_repeats
-from stumpline.queries.workspace import innings_in, results_in, staged_in
+from stumpline.queries.workspace import BASE_AS_OF, innings_in, results_in, staged_in
 from stumpline.sources.dataset import Dataset
 
 # The first day held out from training, in the match history and in the poll log.
@@ -23,6 +23,11 @@ def predict_match_winner(spark: SparkSession, sf_dir: str, cutoff: date = HISTOR
     return predict_winners(results_in(spark, sf_dir), cutoff).predictions
 
 
+def forecast_upcoming_matches(spark: SparkSession, sf_dir: str, as_of: date = BASE_AS_OF) -> DataFrame:
+    """The predicted chance of each side in every match that is still to be decided."""
+    return forecast_fixtures(staged_in(spark, sf_dir), as_of)
+
+
 def project_innings_total(spark: SparkSession, sf_dir: str, cutoff: date = POLL_CUTOFF) -> DataFrame:
     """The projected and the actual total at every poll of a held-out first innings."""
     return project_totals(sightings_with_repeats(Dataset(spark, sf_dir).polls), cutoff).predictions

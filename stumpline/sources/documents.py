@@ -1,9 +1,10 @@
-"""Readers for feed responses that were saved as one JSON file each."""
+"""Readers for raw documents in dated folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.schemas import RAW_DOCUMENT
+from stumpline.sources.folders import FORMAT_OPTIONS
 
 _WHOLE_JSON_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 _DATED_FOLDER = r".*[/=](\d{4}-\d{2}-\d{2})/"
@@ -24,12 +25,25 @@ def stream_document_files(spark: SparkSession, path: str, default_feed_id: int =
     return _as_documents(spark.readStream.text(path, **_WHOLE_JSON_FILES), default_feed_id)
 
 
+def stream_document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Watch dated folders for new files that hold one document per JSON line, like a warehouse's raw folders.
+
+    Files must only be added there: the fetch job rewrites a day's files, which would be read again.
+    """
+    # Partition discovery would miss the dates if the stream were started on an empty folder.
+    reader = spark.readStream.schema(RAW_DOCUMENT).options(recursiveFileLookup=True, **FORMAT_OPTIONS["json"])
+    return reader.json(path).withColumn("run_date", _folder_date())
+
+
+def _folder_date() -> Column:
+    return F.regexp_extract("_metadata.file_path", _DATED_FOLDER, 1).try_cast("date")
+
+
 def _as_documents(texts: DataFrame, default_feed_id: int) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    feed_id = F.coalesce(F.regexp_extract(path, _FEED_FOLDER, 1).try_cast("long"), F.lit(default_feed_id))
+    named_feed = F.regexp_extract("_metadata.file_path", _FEED_FOLDER, 1).try_cast("long")
     documents = texts.select(
-        feed_id.alias("feed_id"),
-        F.regexp_extract(path, _DATED_FOLDER, 1).try_cast("date").alias("run_date"),
+        F.coalesce(named_feed, F.lit(default_feed_id)).alias("feed_id"),
+        _folder_date().alias("run_date"),
         F.col("value").alias("payload"),
     )
     return documents.where(F.col("run_date").isNotNull()).to(RAW_DOCUMENT)

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.functions.dates import since_epoch
 from stumpline.schemas import POLL, RAW_DOCUMENT
+from stumpline.sources.documents import stream_document_lines
 from stumpline.sources.folders import FORMAT_OPTIONS
 from stumpline.sources.warehouse import Warehouse
-from stumpline.streaming.runner import document_stream, poll_stream
+from stumpline.streaming.runner import poll_stream
 
 INCREMENTS = 3
 
@@ -47,5 +48,5 @@ def replay_documents(
     """`replay_polls` for raw documents, which are delivered to the raw folders by run date."""
     for delivery in _periods(documents.to(RAW_DOCUMENT), F.unix_date("run_date"), increments):
         delivery.write.mode("append").options(**FORMAT_OPTIONS["json"]).partitionBy("run_date").json(warehouse.raw.path)
-        for query in start(document_stream(warehouse)):
+        for query in start(stream_document_lines(warehouse.spark, warehouse.raw.path)):
             query.awaitTermination()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stumpline.schemas import POLL, RAW_DOCUMENT
+from stumpline.schemas import POLL
 from stumpline.sources.folders import FORMAT_OPTIONS
 from stumpline.sources.warehouse import Warehouse
 
@@ -16,14 +16,6 @@ def poll_stream(spark: SparkSession, inbox: str, max_bytes: int | None = None) -
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(inbox)
 
 
-def document_stream(warehouse: Warehouse) -> DataFrame:
-    """Watch the warehouse's dated raw folders for new files of documents.
-
-    Files must only be added there: the fetch job rewrites a day's files, which would be read again.
-    """
-    return warehouse.spark.readStream.schema(RAW_DOCUMENT).options(**FORMAT_OPTIONS["json"]).json(warehouse.raw.path)
-
-
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint that the warehouse keeps under its name.
 

@@ -12,13 +12,13 @@ from stumpline.learning.formats import FORMATS, infer_formats
 from stumpline.learning.grounds import venue_groups
 from stumpline.learning.in_play import chase_chances, project_totals
 from stumpline.learning.suspects import suspect_scorecards
-from stumpline.learning.winners import predict_winners
+from stumpline.learning.winners import forecast_fixtures, predict_winners
 from stumpline.models.sides import main_innings, side_results
 from stumpline.models.sightings import sightings, sightings_with_repeats
 from stumpline.models.staging import stage_matches
 from stumpline.queries import analytics, learning
 from stumpline.queries.learning import HISTORY_CUTOFF, POLL_CUTOFF
-from stumpline.queries.workspace import innings_in, results_in
+from stumpline.queries.workspace import innings_in, results_in, staged_in
 from stumpline.sources.dataset import Dataset
 from tests.rows import NOON, innings, match, match_table, records, score_table, values, win
 
@@ -60,6 +60,14 @@ def test_teams_never_seen_in_training_get_an_even_chance(spark):
     assert chances == {"unknown": 0.5}
 
 
+def test_forecasts_equal_the_held_out_predictions_of_the_same_matches(spark, sample_tables):
+    decided = results_in(spark, sample_tables).where("outcome = 'won' AND match_date IS NOT NULL")
+    staged = staged_in(spark, sample_tables).join(decided, "match_id", "left_semi")
+    unplayed = staged.withColumns({name: F.when(~is_held_out(), F.col(name)) for name in ("status", "matchended")})
+    expected = dict(values(learning.predict_match_winner(spark, sample_tables), "match_id", "p_a_wins"))
+    assert dict(values(forecast_fixtures(unplayed, HISTORY_CUTOFF), "match_id", "p_a_wins")) == pytest.approx(expected)
+
+
 def test_projected_totals_beat_the_plain_projection(spark, sample_tables):
     polls = Dataset(spark, sample_tables).polls
     expected, plain_errors = [], []
@@ -160,6 +168,7 @@ def test_planted_errors_rank_above_common_faults_and_a_fast_ground_is_not_suspec
     "query",
     [
         learning.predict_match_winner,
+        learning.forecast_upcoming_matches,
         learning.project_innings_total,
         learning.chase_win_probability,
         learning.infer_missing_formats,

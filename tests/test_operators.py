@@ -65,6 +65,13 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert components(((scope, name), (scope, near)) for scope, name, near in links) == components(pairs)
 
 
+def test_one_edit_links_compare_very_long_names_whole(spark):
+    half = "Mill Field é" * 5000
+    names = [half + middle + half for middle in ("", "x", "yyy")]
+    links = one_edit_links(table(spark, [("leeds", name) for name in names], scope=TEXT, name=TEXT), ["scope"], "name")
+    assert [set(link) for link in values(links, "name", "near_name")] == [set(names[:2])]
+
+
 def test_pairwise_fit_is_within_its_tolerance_of_the_exact_solution(spark):
     chance = random.Random(9)
     rows = [(*chance.sample(range(30), 2), chance.gauss(0, 1), chance.choice([1.0, 1.0, 40.0])) for _ in range(90)]

@@ -8,12 +8,12 @@ import pytest
 from stumpline.plans.cleaning import clean_day
 from stumpline.plans.landing import land_files
 from stumpline.plans.loading import load_clean_days
-from stumpline.schemas import MATCHES
-from stumpline.sources.documents import stream_document_files
+from stumpline.schemas import MATCHES, RAW_DOCUMENT
+from stumpline.sources.documents import stream_document_files, stream_document_lines
 from stumpline.streaming import live, stalls
 from stumpline.streaming.loads import start_cleaning, start_ingest, start_refresh
 from stumpline.streaming.runner import poll_stream
-from tests.rows import july, listing, payload, poll, poll_table, values
+from tests.rows import frame, july, listing, payload, poll, poll_table, values
 
 
 @pytest.fixture
@@ -137,3 +137,17 @@ def test_document_files_are_cleaned_exactly_once_and_can_be_loaded(spark, wareho
     land_files(warehouse, str(tmp_path / "files"))
     with pytest.raises(RuntimeError, match="written by a stream"):
         clean_day(warehouse, july(2))
+
+
+def test_cleaning_can_start_before_the_first_document_has_landed(spark, warehouse):
+    Path(warehouse.raw.path).mkdir(parents=True)
+    queries = start_cleaning(warehouse, stream_document_lines(spark, warehouse.raw.path), every="200 milliseconds")
+    try:
+        document = {"feed_id": 1, "run_date": july(2), "payload": payload(listing("m"))}
+        warehouse.raw.replace(frame(spark, RAW_DOCUMENT, [document]), [july(2)])
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert values(warehouse.clean(MATCHES).read(), "run_date", "match_id") == [(july(2), "m")]
