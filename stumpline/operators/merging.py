@@ -12,7 +12,8 @@ from stumpline.schemas import PROVENANCE, TableSpec
 
 def is_overlong(spec: TableSpec) -> Column:
     """Whether a row holds a text longer than the table allows. Null and texts at the limit pass."""
-    breaches = (F.length(name) > limit for name, limit in spec.text_limits.items())
+    # The number of bytes is known at once and rules out most texts before characters are counted.
+    breaches = ((F.octet_length(name) > limit) & (F.length(name) > limit) for name, limit in spec.text_limits.items())
     return reduce(operator.or_, breaches, F.lit(False)).eqNullSafe(True)
 
 
