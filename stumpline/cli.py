@@ -51,11 +51,18 @@ def _polls(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return warehouse.spark.read.schema(POLL).parquet(args.polls)
 
 
-def _setup(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+def _guard_base_tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    if not args.replace and any(warehouse.table(spec).folder.partitions() for spec in BASE_TABLES):
+        raise SystemExit(f"{warehouse.root} has base tables already; pass --replace to discard them")
+
+
+def _setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    _guard_base_tables(warehouse, args)
     create_base_tables(warehouse)
 
 
 def _import(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    _guard_base_tables(warehouse, args)
     exported = Dataset(warehouse.spark, args.folder)
     for spec in BASE_TABLES:
         import_base_table(warehouse, spec, exported.base(spec))
@@ -131,6 +138,7 @@ _ARGUMENTS = {
     "job": {"choices": ["refresh", "ingest", stalls.NAME, *_LIVE_VIEWS]},
     "statement": {"help": "SQL over the base tables and models"},
     "--polls": {"help": "a Parquet table of polls to ingest, instead of loading the clean folders"},
+    "--replace": {"action": "store_true", "help": "discard the base tables if they hold rows"},
     "--run-date": {"type": date.fromisoformat, "help": "the day to clean (default: today in India)"},
     "--all-days": {"action": "store_true", "help": "clean every day that has raw documents"},
     "--through": {"type": date.fromisoformat, "help": "the last run date to load (default: all)"},
@@ -142,8 +150,8 @@ _ARGUMENTS = {
 
 # Name, job, summary and arguments of each command.
 _COMMANDS = (
-    ("setup", _setup, "create both base tables empty, in place of any that are there", ()),
-    ("import", _import, "replace both base tables with exported ones", ("folder",)),
+    ("setup", _setup, "create both base tables empty", ("--replace",)),
+    ("import", _import, "create both base tables from exported ones", ("folder", "--replace")),
     ("land", _land, "land each feed's last valid poll of each day", ("polls",)),
     ("land-files", _land_files, "land JSON files from dated folders", ("folder",)),
     ("clean", _clean, "flatten raw documents into the clean folders", ("--run-date", "--all-days")),

@@ -16,9 +16,10 @@ from stumpline.sources.scratch import Scratch
 FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy", "pathGlobFilter": "*.parquet"},
     "json": {
+        "compression": "gzip",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
         "maxStringLen": str(2**31 - 1),
-        "pathGlobFilter": "*.json",
+        "pathGlobFilter": "*.{json,json.gz}",
     },
 }
 

@@ -1,9 +1,10 @@
-"""Two made-up daily documents through every command, against results worked out by hand."""
+"""Two made-up daily documents through the command line, against results worked out by hand."""
 
 import pytest
 
 from stumpline.cli import main
 from stumpline.plans.building import publish_warehouse
+from stumpline.sources.dataset import Dataset
 from stumpline.sources.warehouse import Warehouse
 from tests.rows import july, listing, payload, poll, poll_table, records, values
 
@@ -66,6 +67,12 @@ def test_base_tables(built):
     ]
 
 
+def test_setup_does_not_discard_loaded_tables_unasked(built):
+    with pytest.raises(SystemExit, match="--replace"):
+        main(["--root", built.root, "setup"])
+    assert built.scores.read().count() == 7
+
+
 def test_scorecard_order(spark, built):
     publish_warehouse(built, july(3))
     scores = [row["score"] for row in records(spark.table("fact_match_score"))]
@@ -107,3 +114,27 @@ def test_a_failed_data_test_fails_the_command(spark, warehouse, tmp_path):
     poll_table(spark, poll(1, 0, payload(listing("m", teams=["Solo"])))).write.parquet(polls)
     assert main(["--root", warehouse.root, "refresh", "--polls", polls]) == 1
     assert warehouse.match_mart.read().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("command", "output"),
+    [
+        (["land"], "raw"),
+        (["ingest"], "tables/cricket_score"),
+        (["history"], "history/innings_sightings"),
+        (["stream", "ingest"], "tables/cricket_matches"),
+        (["stream", "refresh"], "marts/mart_venue_stats"),
+        (["stream", "scoreboard"], "changes/scoreboard"),
+        (["stream", "stalled_matches"], "state/final_stretches"),
+    ],
+)
+def test_commands_that_take_polls(spark, warehouse, tmp_path, command, output):
+    polls = str(tmp_path / "polls")
+    poll_table(spark, poll(1, 0, payload(listing("m", ("Ashby", 10, 0, 1))))).write.parquet(polls)
+    assert main(["--root", warehouse.root, *command, polls]) == 0
+    assert spark.read.load(warehouse.path(output), "json" if output == "raw" else "parquet").count() == 1
+
+
+def test_import(warehouse, sample_tables):
+    assert main(["--root", warehouse.root, "import", sample_tables]) == 0
+    assert values(warehouse.scores.read()) == values(Dataset(warehouse.spark, sample_tables).scores)
