@@ -61,6 +61,11 @@ def suspect_scorecards(staged: DataFrame, scores: DataFrame) -> DataFrame:
         return with_rank(materialize(suspects, "suspects"), [], "suspicion", "suspicion_rank")
 
 
+def _median(value: Column | str) -> Column:
+    """A coarse sketch is enough, and keeps merging one from every task cheap."""
+    return F.percentile_approx(value, 0.5, accuracy=200)
+
+
 def _faults() -> Column:
     """The names of the plain faults of an innings."""
     runs, wickets, overs, balls = map(F.col, ("runs", "wickets", "overs", "balls"))
@@ -95,7 +100,7 @@ def _misses(innings: DataFrame) -> DataFrame:
     """
     runs, expected = F.col("runs"), F.col("balls") * F.col("pace")
     played = innings.where((runs >= 0) & (F.col("balls") > BALLS_PER_OVER) & (F.col("format") != UNKNOWN_FORMAT))
-    paces = played.groupBy("format").agg(F.percentile_approx(runs / F.col("balls"), 0.5).alias("pace"))
+    paces = played.groupBy("format").agg(_median(runs / F.col("balls")).alias("pace"))
     paced = join_on_key(played, paces, ["format"])
     # One absurd total must not explain itself by raising its own venue's factor.
     factor = (F.sum(F.least(runs, 2 * expected)) + VENUE_PRIOR_RUNS) / (F.sum(expected) + VENUE_PRIOR_RUNS)
@@ -107,7 +112,7 @@ def _misses(innings: DataFrame) -> DataFrame:
 
 def _unusual_totals(misses: DataFrame) -> DataFrame:
     """The totals far outside their format's spread. Real collapses happen, so surprise starts low."""
-    spreads = misses.groupBy("format").agg((_MAD_TO_DEVIATION * F.percentile_approx("miss", 0.5)).alias("spread"))
+    spreads = misses.groupBy("format").agg((_MAD_TO_DEVIATION * _median("miss")).alias("spread"))
     deviations = F.try_divide("miss", "spread")
     return (
         join_on_key(misses, spreads, ["format"])

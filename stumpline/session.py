@@ -1,13 +1,25 @@
-"""A Spark session set up for this library."""
+"""A Spark session set up for this library. If you bring your own, take over the settings for hot keys."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Fixed once the application has started.
+STARTUP_SETTINGS = {
     "spark.app.name": "stumpline",
     "spark.ui.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark reports only average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Parsed payloads are cached between outputs, and are highly repetitive when they spill.
+    "spark.rdd.compress": "true",
+    # A refresh runs the same few hundred generated stages for every increment.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used where neither the cluster nor the caller has made a choice.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # No side that can grow carries a broadcast hint: Spark broadcasts it after measuring it, and
     # splits the partitions of hot keys when it has to shuffle instead.
@@ -19,18 +31,14 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Parsed payloads are cached between outputs, and are highly repetitive when they spill.
-    "spark.rdd.compress": "true",
-    # A refresh runs the same few hundred generated stages for every increment.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` override the library's defaults."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. ``settings`` override the library's own."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

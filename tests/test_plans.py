@@ -62,11 +62,11 @@ def test_one_day_is_read_without_even_listing_the_others(spark, sample_tables, w
     assert {file.split("/")[-2] for file in warehouse.raw.read([july(8)]).inputFiles()} == {"run_date=2026-07-08"}
 
 
-@pytest.mark.parametrize("model", [scorecard, match_cards])
-def test_the_innings_of_a_hot_match_are_split_over_tasks(spark, configure, plan_of, model):
+@pytest.mark.parametrize(("model", "partitions"), [(scorecard, 40), (match_cards, 40), (match_cards, 2001)])
+def test_the_innings_of_a_hot_match_are_split_over_tasks(spark, configure, plan_of, model, partitions):
     configure(
         {
-            "spark.sql.shuffle.partitions": 40,
+            "spark.sql.shuffle.partitions": partitions,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
