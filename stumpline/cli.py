@@ -115,7 +115,7 @@ def _compact(warehouse: Warehouse, _args: argparse.Namespace) -> None:
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    polls = poll_stream(warehouse.spark, args.folder)
+    polls = poll_stream(warehouse.spark, args.folder, args.max_bytes)
     if args.job == "refresh":
         query = start_refresh(warehouse, polls, _geography(warehouse, args), args.as_of, args.every)
     elif args.job == "ingest":
@@ -145,6 +145,7 @@ _ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "help": "open matches before this day are outdated (default: today)"},
     "--geography": {"help": "a Parquet city lookup (default: the built-in one)"},
     "--every": {"help": "an interval such as '30 minutes' (default: stop when caught up)"},
+    "--max-bytes": {"type": int, "help": "work through a backlog in increments of about this size"},
     "--output": {"help": "a new folder for the whole answer as Parquet (default: show its first rows)"},
 }
 
@@ -162,7 +163,7 @@ _COMMANDS = (
     ("renew", _renew, "renew the mart rows that loads have touched, and test", ("--as-of", "--geography")),
     ("refresh", _refresh, "load or ingest, then build", ("--polls", "--as-of", "--geography")),
     ("compact", _compact, "rewrite the match table with one row per merge key", ()),
-    ("stream", _stream, "follow a folder of arriving polls", ("job", "folder", "--every", "--as-of", "--geography")),
+    ("stream", _stream, "follow arriving polls", ("job", "folder", "--every", "--max-bytes", "--as-of", "--geography")),
     ("sql", _sql, "answer SQL over the published names", ("statement", "--as-of", "--output")),
 )
 

@@ -79,24 +79,21 @@ class Backlog:
                 due[day] = receipt
         return cls(warehouse, spec, due)
 
-    def rows(self) -> DataFrame:
-        """The clean rows of the days that are due."""
-        return self.warehouse.clean(self.spec).read(self.receipts)
+    def load(self) -> None:
+        """Upsert all due days in one pass, with the outcome of loading them one by one.
 
-    def merge(self) -> None:
-        """Upsert all due days in one pass, with the outcome of loading them one by one."""
+        A run that stops before it has issued the receipts merges the days again, which is harmless.
+        """
         if not self.receipts:
             return
         # All that a daily document tells of its fetch time is that the day had begun.
         provenance = {"fetched_at": day_start(F.col("run_date")), "poll_id": F.lit(None).cast("long")}
-        load = f"{min(self.receipts)}-to-{max(self.receipts)}"
-        upsert(self.warehouse, self.spec, self.rows().withColumns(provenance), load)
-        log.info("loaded %s into %s", load, self.spec.name)
-
-    def settle(self) -> None:
-        """Issue the receipts. A run that stops before this merges the days again, which is harmless."""
+        rows = self.warehouse.clean(self.spec).read(self.receipts).withColumns(provenance)
+        days = f"{min(self.receipts)}-to-{max(self.receipts)}"
+        upsert(self.warehouse, self.spec, rows, load=days)
         for receipt in self.receipts.values():
             files.touch(self.warehouse.spark, f"{_receipt_folder(self.warehouse, self.spec)}/{receipt}")
+        log.info("loaded %s into %s", days, self.spec.name)
 
 
 def _receipt_folder(warehouse: Warehouse, spec: TableSpec) -> str:
@@ -108,9 +105,7 @@ def load_clean_days(
 ) -> None:
     """Load every clean folder that is due, table by table. Safe to stop and to start again."""
     for spec in tables:
-        backlog = Backlog.find(warehouse, spec, through)
-        backlog.merge()
-        backlog.settle()
+        Backlog.find(warehouse, spec, through).load()
 
 
 def compact(warehouse: Warehouse) -> None:

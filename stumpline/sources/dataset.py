@@ -1,4 +1,4 @@
-"""A folder of exported input tables, each named ``<table>.parquet``."""
+"""The input tables of the ready-made queries."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from stumpline.schemas import DATE, GEOGRAPHY, MATCHES, POLL, RAW_DOCUMENT, SCORES, TableSpec, record
 from stumpline.sources import files
+from stumpline.sources.folders import PartitionedFolder
 from stumpline.sources.geography import default_geography
+from stumpline.sources.warehouse import Warehouse
 
 # The tables of clean rows that wait to be merged, by the base table they are meant for.
 STAGED_NAMES = {MATCHES.name: "staged_matches", SCORES.name: "staged_scores"}
@@ -16,7 +18,10 @@ STAGED_NAMES = {MATCHES.name: "staged_matches", SCORES.name: "staged_scores"}
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads each table in its declared shape, so no job is spent on inferring one."""
+    """A folder of exported tables named ``<table>.parquet``, or the root of a warehouse. It is only read.
+
+    Each table is read in its declared shape, so no job is spent on inferring one.
+    """
 
     spark: SparkSession
     path: str
@@ -29,7 +34,7 @@ class Dataset:
     @cached_property
     def documents(self) -> DataFrame:
         """Each feed's landed document of each day."""
-        return self._read("raw_snapshots", RAW_DOCUMENT)
+        return self._read("raw_snapshots", RAW_DOCUMENT, self._warehouse.raw)
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -44,20 +49,27 @@ class Dataset:
     @cached_property
     def geography(self) -> DataFrame:
         """The city lookup, or the built-in one if the folder has none."""
-        if files.exists(self.spark, self._table_path("city_geo")):
+        if files.exists(self.spark, self._export_path("city_geo")):
             return self._read("city_geo", GEOGRAPHY)
         return default_geography(self.spark)
 
     def base(self, spec: TableSpec) -> DataFrame:
         """One of the two base tables."""
-        return self._read(spec.name, spec.schema)
+        return self._read(spec.name, spec.schema, self._warehouse.table(spec).folder)
 
     def staged(self, spec: TableSpec) -> DataFrame:
         """The clean rows for one of the base tables, each with its ``run_date``."""
-        return self._read(STAGED_NAMES[spec.name], record(spec.schema, run_date=DATE))
+        return self._read(STAGED_NAMES[spec.name], record(spec.schema, run_date=DATE), self._warehouse.clean(spec))
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.path)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._table_path(name))
+    def _read(self, name: str, schema: StructType, stored: PartitionedFolder | None = None) -> DataFrame:
+        export = self._export_path(name)
+        if stored and not files.exists(self.spark, export) and files.exists(self.spark, stored.path):
+            return stored.read().select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(export)
 
-    def _table_path(self, name: str) -> str:
+    def _export_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

@@ -118,8 +118,11 @@ class PartitionedFolder:
     def merge(self, partitions: Collection, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions with ``combine`` of their rows. If all are new, nothing needs staging."""
         self.recover()
-        are_new = set(self.partitions()).isdisjoint(map(str, partitions))
-        (self.replace if are_new else self.rewrite)(combine(self.read(partitions)), partitions)
+        rows = combine(self.read(partitions))
+        if set(self.partitions()).isdisjoint(map(str, partitions)):
+            self.replace(rows, partitions)
+        else:
+            self.rewrite(rows, partitions)
 
     def recover(self) -> None:
         """Finish a `rewrite` that was stopped after its rows had been staged."""
@@ -131,6 +134,7 @@ class PartitionedFolder:
         return f"{self.path}.staging"
 
     def _unfinished_stages(self) -> list[str]:
+        """The stages whose ``READY`` file is there and still empty."""
         stages = (f"{self._staging_area}/{name}" for name in files.child_names(self.spark, self._staging_area))
         return [
             stage

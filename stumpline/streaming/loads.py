@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.functions.dates import today
+from stumpline.functions.payloads import BARE_MATCH
 from stumpline.models.feed import flatten, parse_payloads, skip_report
 from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.refreshing import renew_and_test
@@ -37,7 +38,8 @@ def start_cleaning(warehouse: Warehouse, documents: DataFrame, every: str | None
     for spec in BASE_TABLES:
         rows = flatten(parsed.where(is_usable), spec, ["feed_id", "run_date"])
         queries.append(append(rows, warehouse.clean(spec), f"clean_{spec.name}"))
-    return [*queries, append(skip_report(parsed, is_usable), warehouse.skipped_documents, "skipped_documents")]
+    skipped = skip_report(parse_payloads(documents, BARE_MATCH), is_usable)
+    return [*queries, append(skipped, warehouse.skipped_documents, "skipped_documents")]
 
 
 def start_ingest(

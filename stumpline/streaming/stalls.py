@@ -51,14 +51,17 @@ def _position() -> Column:
 def tails(states: DataFrame) -> DataFrame:
     """Each match's sightings from the last one in another state onward; no late poll can revive the others.
 
-    ``in_final_stretch`` is false for that one sighting and true for those after it.
+    ``in_final_stretch`` is false for that one sighting and true for those after it. Of sightings
+    with the same time and state only the last can matter, so a busy feed's tail stays short.
     """
+    moments = greatest_per_key(states, ["match_id", "fetched_at", *_STATE], ["poll_id"])
     last_by_state = states.groupBy("match_id", *_STATE).agg(F.max(_position()).alias("_break"))
     breaks = top_per_key(last_by_state, ["match_id"], [F.desc("_break")], 2).where(F.col("place") == 2)
-    kept = join_on_key(states, breaks.select("match_id", "_break"), ["match_id"], "left").where(
-        F.col("_break").isNull() | (_position() >= F.col("_break"))
+    return (
+        join_on_key(moments, breaks.select("match_id", "_break"), ["match_id"], "left")
+        .where(F.col("_break").isNull() | (_position() >= F.col("_break")))
+        .select(*states.columns, (~_position().eqNullSafe(F.col("_break"))).alias("in_final_stretch"))
     )
-    return kept.select(*states.columns, (~_position().eqNullSafe(F.col("_break"))).alias("in_final_stretch")).distinct()
 
 
 def stalled(match_tails: DataFrame, minutes: int = STALL_MINUTES) -> DataFrame:

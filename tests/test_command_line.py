@@ -4,6 +4,7 @@ import pytest
 
 from stumpline.cli import main
 from stumpline.plans.building import publish_warehouse
+from stumpline.queries.catalog import QUERIES
 from stumpline.sources.dataset import Dataset
 from stumpline.sources.warehouse import Warehouse
 from tests.rows import july, listing, payload, poll, poll_table, records, values
@@ -109,6 +110,12 @@ def test_dashboard_by_sql(spark, built, tmp_path):
     assert values(spark.read.parquet(answer)) == [(4, 1, 2, 0, 1, 2, 3, 3)]
 
 
+def test_ready_made_queries_read_the_warehouse(spark, built):
+    assert values(QUERIES["biggest_wins"](spark, built.root), "winner", "margin") == [("Australia", 6)]
+    assert values(QUERIES["rescheduled_matches"](spark, built.root), "match_id", "shift_minutes") == [("m3", 1950)]
+    assert QUERIES["feed_field_profile"](spark, built.root).where("NOT is_read").isEmpty()
+
+
 def test_a_failed_data_test_fails_the_command(spark, warehouse, tmp_path):
     polls = str(tmp_path / "polls")
     poll_table(spark, poll(1, 0, payload(listing("m", teams=["Solo"])))).write.parquet(polls)

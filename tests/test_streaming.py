@@ -102,6 +102,14 @@ def test_a_stall_is_raised_and_then_cleared_by_a_late_poll_that_cuts_it(warehous
     assert stalls.open_warnings(warehouse).isEmpty()
 
 
+def test_a_backlog_can_be_split_into_increments_by_size(spark, warehouse):
+    for number in range(3):
+        polls = poll_table(spark, poll(number, 0, payload(listing(f"m{number}"))))
+        polls.coalesce(1).write.mode("append").parquet(warehouse.path("inbox"))
+    live.SCOREBOARD.start(warehouse, poll_stream(spark, warehouse.path("inbox"), max_bytes=1)).awaitTermination()
+    assert values(warehouse.changes(live.SCOREBOARD.name).read(), "load") == [(0,), (1,), (2,)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse):
     poll_table(spark, seen(1, 0)).write.parquet(warehouse.path("inbox"))
     query = live.FAILURE_RATES.start(warehouse, poll_stream(spark, warehouse.path("inbox")), every="200 milliseconds")
