@@ -90,7 +90,7 @@ class Backlog:
         provenance = {"fetched_at": day_start(F.col("run_date")), "poll_id": F.lit(None).cast("long")}
         rows = self.warehouse.clean(self.spec).read(self.receipts).withColumns(provenance)
         days = f"{min(self.receipts)}-to-{max(self.receipts)}"
-        upsert(self.warehouse, self.spec, rows, load=days)
+        upsert(self.warehouse, self.spec, rows, days)
         for receipt in self.receipts.values():
             files.touch(self.warehouse.spark, f"{_receipt_folder(self.warehouse, self.spec)}/{receipt}")
         log.info("loaded %s into %s", days, self.spec.name)

@@ -1,24 +1,14 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
-import duckdb
 import pytest
 
 from stumpline.queries import statements
 from stumpline.queries.catalog import QUERIES, main
-from tests.messy_tables import SCHEMAS, write_tables
+from tests.messy_tables import write_tables
 from tests.rows import bag, values
+from tests.sql import run_statement
 
 STATED = [name for name in QUERIES if name in statements.names()]
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
-
-
-def run_statement(name: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        result = connection.sql(statements.statement(name))
-        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 @pytest.mark.parametrize("name", STATED)
