@@ -35,7 +35,8 @@ def project_totals(sightings: DataFrame, cutoff: date) -> HeldOut:
 
     It learns from matches first sighted before the UTC day ``cutoff``. The runs still to come are
     the balls left times a rate, which is a linear blend of the format's usual rate, the rate so
-    far and the wickets lost. The rate so far weighs more as the innings goes on.
+    far and the wickets lost. The rate so far weighs more as the innings goes on, and stands alone
+    in a format that training has not seen.
     """
     runs, balls, limit = F.col("runs"), F.col("balls"), ball_limit(F.col("format"))
     left, done, lost = limit - balls, balls / limit, F.col("wickets") / ALL_OUT
@@ -65,7 +66,9 @@ def project_totals(sightings: DataFrame, cutoff: date) -> HeldOut:
         examples = join_on_key(live, totals, ["match_id"])
         examples = examples.withColumns({"label": F.col("ending") - runs, "weight": 1 / left})
         model, estimated = fit_and_predict(examples, features, regression, F.col("prediction"), untrained=at_same_rate)
+        seen_formats = examples.where("is_training").agg(F.collect_set("format")).first()[0]
 
+    to_come = F.when(F.col("format").isin(seen_formats), F.col("estimate")).otherwise(at_same_rate)
     predictions = estimated.select(
         "poll_id",
         "match_id",
@@ -73,7 +76,7 @@ def project_totals(sightings: DataFrame, cutoff: date) -> HeldOut:
         "wickets",
         "balls",
         F.col("ending").alias("final_runs"),
-        (runs + F.greatest("estimate", F.lit(0.0))).alias("projected_runs"),
+        (runs + F.greatest(to_come, F.lit(0.0))).alias("projected_runs"),
     )
     return measured(model, predictions, "mean absolute error", F.abs(F.col("projected_runs") - F.col("final_runs")))
 

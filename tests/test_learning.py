@@ -20,7 +20,20 @@ from stumpline.queries import analytics, learning
 from stumpline.queries.learning import HISTORY_CUTOFF, POLL_CUTOFF
 from stumpline.queries.workspace import innings_in, results_in, staged_in
 from stumpline.sources.dataset import Dataset
-from tests.rows import NOON, innings, match, match_table, records, score_table, values, win
+from tests.rows import (
+    NOON,
+    innings,
+    listing,
+    match,
+    match_table,
+    payload,
+    poll,
+    poll_table,
+    records,
+    score_table,
+    values,
+    win,
+)
 
 
 def is_held_out():
@@ -89,6 +102,16 @@ def test_projected_totals_beat_the_plain_projection(spark, sample_tables):
     assert held_out.value < mean(plain_errors)
 
 
+def test_a_format_unseen_in_training_gets_the_plain_projection(spark):
+    polls = []
+    for number, (format_name, day, total) in enumerate([("odi", 0, 250), ("odi", 1, 280), ("t10", 9, 99)]):
+        for at, score in enumerate(([("A", 50, 1, 5)], [("A", total, 5, 10), ("B", 0, 0, 0)])):
+            body = payload(listing(f"m{number}", *score, matchType=format_name))
+            polls.append(poll(len(polls), day * 1440 + at, body))
+    held_out = project_totals(sightings(poll_table(spark, *polls)), POLL_CUTOFF)
+    assert values(held_out.predictions, "match_id", "projected_runs") == [("m2", 100.0)]
+
+
 def test_chase_chances_beat_a_coin_without_seeing_the_result(spark, sample_tables):
     polls = Dataset(spark, sample_tables).polls
     histories, endings = held_out_histories(polls), {}

@@ -1,5 +1,8 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
+import re
+from importlib import resources
+
 import pytest
 
 from stumpline.queries import statements
@@ -11,6 +14,12 @@ from tests.sql import run_statement
 STATED = [name for name in QUERIES if name in statements.names()]
 
 
+def documented_columns(name: str) -> list[tuple[str, ...]]:
+    guide = (resources.files("stumpline.queries") / "README.md").read_text("utf-8")
+    listed = re.search(rf"^### {name}$.*?```(.*?)```", guide, re.DOTALL | re.MULTILINE)[1]
+    return [tuple(column.split()) for column in listed.split(",")]
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_agrees_with_its_sql(spark, tables, name):
     columns, rows = run_statement(name, tables)
@@ -20,10 +29,12 @@ def test_query_agrees_with_its_sql(spark, tables, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
+def test_query_has_its_documented_columns_even_on_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path, {})
     expected = run_statement(name, folder)[1] if name in STATED else []
-    assert bag(values(QUERIES[name](spark, folder))) == bag(expected)
+    result = QUERIES[name](spark, folder)
+    assert result.dtypes == documented_columns(name)
+    assert bag(values(result)) == bag(expected)
 
 
 def test_a_query_can_be_run_by_name(spark, sample_tables, tmp_path):
