@@ -14,7 +14,7 @@ from stumpline.models.facts import match_facts, scorecard
 from stumpline.models.marts import dashboard_summary, match_cards, venue_stats
 from stumpline.models.quality import failing_rows, quality_report
 from stumpline.models.staging import stage_matches
-from stumpline.plans.progress import catching_up
+from stumpline.plans.progress import catching_up, forget_positions
 from stumpline.schemas import BASE_TABLES, DASHBOARD_MART, MATCH_MART, VENUE_MART
 from stumpline.sources.scratch import save
 from stumpline.sources.warehouse import Warehouse, new_load_name
@@ -78,20 +78,21 @@ def build_match_mart(warehouse: Warehouse, as_of: date) -> None:
     """Rebuild the match cards, keeping apart those that the next loads are likely to change."""
     cards = match_cards(match_facts(stage_matches(warehouse.matches.read()), as_of), warehouse.scores.read())
     is_recent = (F.col("result_type") == LIVE) | (F.datediff(F.lit(as_of), "match_date") <= RECENT_DAYS)
+    forget_positions(warehouse)
     with catching_up(warehouse, [warehouse.match_mart]):
-        warehouse.match_mart.overwrite(cards, is_recent=is_recent)
+        warehouse.match_mart.rebuild(cards, is_recent=is_recent)
 
 
 def build_dashboard_mart(warehouse: Warehouse) -> None:
     """Count the stored match cards into the dashboard's row."""
-    warehouse.dashboard_mart.overwrite(dashboard_summary(warehouse.match_mart.read()))
+    warehouse.dashboard_mart.rebuild(dashboard_summary(warehouse.match_mart.read()))
 
 
 def build_marts(warehouse: Warehouse, geography: DataFrame, as_of: date) -> None:
     """Rebuild all three marts. Only the cards join the base tables; the other two total the cards."""
     with catching_up(warehouse, [warehouse.venue_mart, warehouse.dashboard_mart]):
         build_match_mart(warehouse, as_of)
-        warehouse.venue_mart.overwrite(venue_stats(warehouse.match_mart.read_with_bookkeeping(), geography))
+        warehouse.venue_mart.rebuild(venue_stats(warehouse.match_mart.read_with_bookkeeping(), geography))
         build_dashboard_mart(warehouse)
 
 

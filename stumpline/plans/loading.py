@@ -31,7 +31,7 @@ def create_base_tables(warehouse: Warehouse) -> None:
 def import_base_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Replace a base table with rows exported from elsewhere, as they are, repeats included."""
     forget_positions(warehouse)
-    warehouse.table(spec).overwrite(rows, tasks=rows.rdd.getNumPartitions())
+    warehouse.table(spec).overwrite(rows)
 
 
 def read_clean_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -113,5 +113,5 @@ def compact(warehouse: Warehouse) -> None:
 
     The rows are put in order of age, so that those which loads may still touch share their segments.
     """
-    age = ["fetched_at", "fetch_date", "match_id"]
-    warehouse.matches.rewrite(lambda stored: greatest_per_key(stored, MATCHES.key).repartitionByRange(*age))
+    kept = greatest_per_key(warehouse.matches.read_with_bookkeeping(), MATCHES.key)
+    warehouse.matches.rebuild(kept.repartitionByRange("fetched_at", "fetch_date", "match_id"))

@@ -22,7 +22,6 @@ def last_upsert(warehouse: Warehouse, spec: TableSpec) -> int:
 
 
 def _note_path(mart: KeyedTable) -> str:
-    """Inside the mart's folder, so that a rebuild wipes the note together with the old rows."""
     return f"{mart.folder.path}/_position"
 
 
@@ -54,7 +53,7 @@ def catching_up(warehouse: Warehouse, marts: Iterable[KeyedTable]) -> Iterator[N
 
 
 def forget_positions(warehouse: Warehouse) -> None:
-    """Make the next renewal rebuild the marts, as it must after a base table has been replaced."""
+    """Make the next renewal rebuild the marts, as it must once a base table or the cards are replaced."""
     for path in map(_note_path, warehouse.marts):
         if files.exists(warehouse.spark, path):
             files.write_text(warehouse.spark, path, "")

@@ -29,7 +29,7 @@ def _published(name: str, model: DataFrame) -> DataFrame:
 
 
 def _rebuilt(mart: KeyedTable, rows: DataFrame) -> DataFrame:
-    mart.overwrite(rows)
+    mart.rebuild(rows)
     return _published(mart.spec.name, mart.read())
 
 

@@ -97,10 +97,10 @@ class PartitionedFolder:
         self._swap_in(rows, partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Collection) -> None:
-        """Like `replace`, for rows that are computed from this dataset itself.
+        """Like `replace`, but all or nothing, and also for rows that are computed from this dataset itself.
 
-        Such rows could not be computed again after a failure halfway through the overwrite. So
-        they are first staged beside the dataset, and stay there until they have been copied in.
+        The rows are first staged beside the dataset, and stay there until they have been copied
+        in, so a failure halfway through the overwrite can be made good.
         """
         self.recover()
         stage = Scratch(self.spark, self._staging_area)
@@ -156,10 +156,13 @@ class PartitionedFolder:
         before = self.files_by_partition(partitions)
         self._write(rows, self.path, "dynamic")
         # A dynamic overwrite passes over the partitions for which it has no rows.
-        for value, names in self.files_by_partition(before).items():
-            if names == before[value]:
-                nothing = empty_frame(self.spark, self.schema).drop(self.partition)
-                self._writer(nothing).save(f"{self.path}/{self.partition}={value}")
+        if passed_over := [value for value, names in self.files_by_partition(before).items() if names == before[value]]:
+            self._empty(passed_over)
+
+    def _empty(self, partitions: Collection) -> None:
+        nothing = empty_frame(self.spark, self.schema).drop(self.partition)
+        for (value,) in self._load(self.path, partitions).select(self.partition).distinct().collect():
+            self._writer(nothing).save(f"{self.path}/{self.partition}={value}")
 
     def _belongs_to_stream(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_spark_metadata")

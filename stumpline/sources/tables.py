@@ -20,8 +20,12 @@ OPEN_SEGMENT_BYTES = 2**28
 TASKS_PER_RECENT_SEGMENT = 64
 
 
-def _by_task(first_segment: int, tasks_per_segment: int) -> Column:
-    return first_segment + (F.spark_partition_id() / tasks_per_segment).cast("int")
+def _history_segment(tasks: int) -> Column:
+    return (F.spark_partition_id() / max(1, math.ceil(tasks / HISTORY_SEGMENTS))).cast("int")
+
+
+def _recent_segment(first: int) -> Column:
+    return first + (F.spark_partition_id() / TASKS_PER_RECENT_SEGMENT).cast("int")
 
 
 class KeyedTable:
@@ -32,7 +36,8 @@ class KeyedTable:
     all be hit by every load, and innings have no date to partition by. Where a row lies affects
     only the cost of an update, never its result.
 
-    ``bookkeeping`` columns are stored after the declared ones, for the jobs that maintain the table.
+    ``bookkeeping`` columns are stored after the declared ones, for the jobs that maintain the
+    table. They are null for rows that come without them.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, bookkeeping: StructType | None = None) -> None:
@@ -49,22 +54,20 @@ class KeyedTable:
         """The table's declared and bookkeeping columns."""
         return self.folder.read().drop("segment")
 
-    def overwrite(self, rows: DataFrame, tasks: int | None = None, is_recent: Column | None = None) -> None:
-        """Replace the table with rows from somewhere else. Missing bookkeeping columns are null.
+    def overwrite(self, rows: DataFrame) -> None:
+        """Discard the table, with all notes in its folder, and begin anew with rows from somewhere else."""
+        self.folder.overwrite(self._placed(rows, _history_segment(rows.rdd.getNumPartitions())))
+
+    def rebuild(self, rows: DataFrame, is_recent: Column | None = None) -> None:
+        """Replace all rows, keeping the old ones until the new ones are complete.
 
-        ``tasks`` is the number of partitions of ``rows`` if they do not come from a shuffle. Rows
-        that are marked ``is_recent`` are expected to change soon, and go to the last segments.
+        Rows that are marked ``is_recent`` are expected to change soon, and go to the last segments.
         """
-        segment = self._history_segment(tasks)
+        segment = _history_segment(int(self._spark.conf.get("spark.sql.shuffle.partitions")))
         if is_recent is not None:
-            segment = F.when(is_recent, _by_task(HISTORY_SEGMENTS, TASKS_PER_RECENT_SEGMENT)).otherwise(segment)
-        self.folder.overwrite(self._placed(rows, segment))
-
-    def rewrite(self, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table with ``revise`` of its own rows."""
+            segment = F.when(is_recent, _recent_segment(HISTORY_SEGMENTS)).otherwise(segment)
         self.folder.recover()
-        revised = self._placed(revise(self.read_with_bookkeeping()), self._history_segment())
-        self.folder.rewrite(revised, self.folder.partitions())
+        self.folder.merge(self.folder.partitions(), lambda _stored: self._placed(rows, segment))
 
     def update(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of ``keys`` with ``revise`` of those rows; all other rows stay.
@@ -79,9 +82,7 @@ class KeyedTable:
         touched = [*self._segments_holding(keys, closed), open_segment]
         stored = self.folder.read(touched)
         revised = revise(having_keys(stored, keys).drop("segment"))
-        rows = lacking_keys(stored, keys).unionByName(
-            self._placed(revised, _by_task(open_segment, TASKS_PER_RECENT_SEGMENT))
-        )
+        rows = lacking_keys(stored, keys).unionByName(self._placed(revised, _recent_segment(open_segment)))
         # A shuffled join mixes the segments, and each task would then write a small file into every one.
         self.folder.rewrite(rows.hint("rebalance", "segment") if len(touched) > 2 else rows, touched)
 
@@ -90,10 +91,6 @@ class KeyedTable:
             raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(missing)}")
         return rows.to(self._schema).withColumn("segment", segment)
 
-    def _history_segment(self, tasks: int | None = None) -> Column:
-        tasks = tasks or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return _by_task(0, math.ceil(tasks / HISTORY_SEGMENTS))
-
     def _open_segment(self, segments: list[int]) -> int:
         if not segments:
             return 0

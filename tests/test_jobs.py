@@ -214,6 +214,16 @@ def test_renewal_leaves_the_files_of_old_cards_alone(spark, warehouse, geography
     assert values(spark.read.parquet(*kept), "match_id") == [("old",)]
 
 
+def test_renewal_finishes_a_rebuild_that_stopped_after_the_cards(loaded_after_build, geography, monkeypatch):
+    warehouse = loaded_after_build
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(building, "venue_stats", stop)
+        build_marts(warehouse, geography, july(3))
+    assert values(warehouse.venue_mart.read(), "venue_name") == [(None,), ("Mill Field",), ("Old Ground",)]
+    renew_marts(warehouse, geography, july(3))
+    assert values(warehouse.venue_mart.read(), "venue_name") == [(None,), ("Mill Field",), ("New Ground",)]
+
+
 def test_renewal_rebuilds_after_a_base_table_was_replaced(spark, loaded_after_build, geography):
     import_base_table(loaded_after_build, MATCHES, match_table(spark, match("only")))
     renew_marts(loaded_after_build, geography, july(3))

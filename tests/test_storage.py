@@ -77,14 +77,25 @@ def test_an_update_rewrites_only_the_segments_that_hold_its_keys(spark, tmp_path
     assert ids(table.folder.read().where("segment > 3")) == [2, 4]
 
 
-def test_a_full_write_bounds_its_segments_and_puts_recent_rows_last(spark, tmp_path, monkeypatch):
+def test_a_full_write_bounds_its_segments_and_puts_recent_rows_last(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 6})
     monkeypatch.setattr(tables, "HISTORY_SEGMENTS", 3)
     table = KeyedTable(spark, str(tmp_path / "table"), COUNTERS)
     rows = spark.range(0, 6, numPartitions=6).withColumn("value", F.lit(0))
-    table.overwrite(rows, tasks=6, is_recent=F.col("id") == 1)
+    table.rebuild(rows, is_recent=F.col("id") == 1)
     assert values(table.folder.read(), "id", "segment") == [(0, 0), (1, 3), (2, 1), (3, 1), (4, 2), (5, 2)]
 
 
+def test_a_failed_rebuild_keeps_the_old_rows_and_a_smaller_one_leaves_none(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), COUNTERS)
+    table.rebuild(spark.range(0, 3, numPartitions=3).withColumn("value", F.lit(0)))
+    with pytest.raises(Exception, match="stop"):
+        table.rebuild(spark.range(3).withColumn("value", F.when(F.col("id") == 2, F.raise_error("stop")).otherwise(1)))
+    assert values(table.read()) == [(0, 0), (1, 0), (2, 0)]
+    table.rebuild(spark.range(7, 8, numPartitions=1).withColumn("value", F.lit(1)))
+    assert values(table.read()) == [(7, 1)]
+
+
 def test_rows_that_lack_a_declared_column_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="value"):
         KeyedTable(spark, str(tmp_path / "table"), COUNTERS).overwrite(spark.range(1))
