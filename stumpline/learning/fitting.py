@@ -14,6 +14,8 @@ from stumpline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_BINARY = {"ml_attr": {"type": "binary"}}
+
 
 @dataclass(frozen=True)
 class HeldOut:
@@ -29,10 +31,16 @@ class HeldOut:
 
 
 def with_feature_vector(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """Add the ``features`` vector that MLlib expects. A feature that is null counts as zero."""
-    inputs = {f"_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
+    """Add the ``features`` vector that MLlib expects. Null counts as zero, and flags are marked as binary."""
+    inputs = {f"_{name}": value for name, value in features.items()}
+    named = rows.withColumns(inputs)
+    numbers = (
+        F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name, metadata=_BINARY if kind == "boolean" else None)
+        for name, kind in named.dtypes
+        if name in inputs
+    )
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
+    return assembler.transform(named.select(*rows.columns, *numbers)).drop(*inputs)
 
 
 def chance_of_true() -> Column:

@@ -6,21 +6,23 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.scores import ALL_OUT, BALL_LIMITS, UNKNOWN_FORMAT
+from stumpline.functions.scores import ALL_OUT, BALL_LIMITS, BALLS_PER_OVER, UNKNOWN_FORMAT
 from stumpline.functions.text import mentions
 from stumpline.learning.fitting import HeldOut, fit_and_predict, measured
 
 FORMATS = (*BALL_LIMITS, "test")
 
-_MEASURES = (
-    "sides",
-    "spans_days",
-    "most_balls",
-    "most_balls_not_out",
-    "most_runs",
-    "runs_per_ball",
-    "wickets_per_ball",
-)
+# The tree may ask whether a measure reaches one of these levels. Left to itself it would take its
+# levels from a sample, and the same matches in another order would give another tree.
+_LENGTHS = (7, 30, *(balls for limit in BALL_LIMITS.values() for balls in (limit * 3 // 4, limit, limit + 1)))
+_LEVELS = {
+    "sides": (2,),
+    "most_balls": _LENGTHS,
+    "most_balls_not_out": _LENGTHS,
+    "most_runs": (50, 100, 150, 200, 300),
+    "runs_per_over": (3, 3.5, 4, 4.5, 5, 6, 7, 8, 9, 10, 12),
+    "wickets_per_ball": (0.02, 0.04, 0.06, 0.1),
+}
 
 
 def infer_formats(innings: DataFrame, cutoff: date) -> HeldOut:
@@ -44,7 +46,7 @@ def infer_formats(innings: DataFrame, cutoff: date) -> HeldOut:
             F.max("balls").alias("most_balls"),
             F.max(F.when(F.col("wickets") < ALL_OUT, F.col("balls"))).alias("most_balls_not_out"),
             F.max("runs").alias("most_runs"),
-            F.try_divide(F.sum("runs"), F.sum("balls")).alias("runs_per_ball"),
+            F.try_divide(BALLS_PER_OVER * F.sum("runs"), F.sum("balls")).alias("runs_per_over"),
             F.try_divide(F.sum("wickets"), F.sum("balls")).alias("wickets_per_ball"),
         )
         .withColumn("label", (F.array_position(formats, F.col("format")) - 1).cast("double"))
@@ -52,8 +54,8 @@ def infer_formats(innings: DataFrame, cutoff: date) -> HeldOut:
     # The position in FORMATS of the shortest format that the longest innings fits into.
     shortest_fit = sum((F.col("most_balls") > limit).eqNullSafe(True).cast("int") for limit in BALL_LIMITS.values())
     features = {
-        **{name: F.col(name) for name in _MEASURES},
-        "shortest_fit": shortest_fit,
+        **{f"{name}_{at}": F.col(name) >= level for name, levels in _LEVELS.items() for at, level in enumerate(levels)},
+        "spans_days": F.col("spans_days"),
         "ends_on_limit": F.col("most_balls").isin(*BALL_LIMITS.values()),
     }
     tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=3, seed=1)

@@ -146,6 +146,22 @@ def test_formats_are_told_from_scores_alone(spark, sample_tables):
     assert {format_name for _, format_name in predicted} == set(FORMATS)
 
 
+def test_inferred_formats_do_not_depend_on_partitioning(spark, configure):
+    def drawn(seed, below):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(below)).cast("int")
+
+    all_innings = spark.range(24_000).select(
+        F.col("id").cast("string").alias("match_id"),
+        F.get(F.lit(list(FORMATS)), drawn(0, 4)).alias("format"),
+        F.date_sub(F.lit(HISTORY_CUTOFF), drawn(1, 10)).alias("match_date"),
+        F.lit("").alias("status"),
+        *(drawn(seed, 300).alias(name) for seed, name in enumerate(("runs", "wickets", "balls"), 2)),
+    )
+    first = values(infer_formats(all_innings, HISTORY_CUTOFF).predictions)
+    configure({"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert values(infer_formats(all_innings, HISTORY_CUTOFF).predictions) == first
+
+
 def test_venue_groups_are_tight_and_rise_with_scoring(spark, sample_tables):
     venues = learning.cluster_venues(spark, sample_tables).toArrow().to_pandas()
     measures = venues[["scoring_index", "mean_wickets"]]
