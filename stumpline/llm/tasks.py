@@ -19,7 +19,7 @@ from stumpline.sources import files
 from stumpline.sources.scratch import new_folder
 
 # Arrays by column name; each is converted to the type that the caller's schema declares.
-Columns = Mapping[str, np.ndarray | pa.Array | list]
+Columns = Mapping[str, np.ndarray | pa.Array | list] | pa.RecordBatch
 
 # The per-word arrays of this much text take some tens of megabytes.
 SLICE_BYTES = 1 << 20
@@ -35,7 +35,9 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
-def with_measures(rows: DataFrame, inputs: Sequence[Column], measure: Callable[..., Columns], schema: str) -> DataFrame:
+def with_measures(
+    rows: DataFrame, inputs: Sequence[Column], measure: Callable[..., Columns], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``, in place of any of the same name, without a shuffle.
 
     ``measure`` gets one Arrow array for each of ``inputs``, of which the first is the text.
@@ -43,7 +45,7 @@ def with_measures(rows: DataFrame, inputs: Sequence[Column], measure: Callable[.
     fields, layout = _prepare(rows.sparkSession, schema)
 
     def measure_slices(*arrays: pa.Array) -> pa.Array:
-        parts = (measure(*(array[part] for array in arrays)) for part in text_slices(arrays[0]))
+        parts = (measure(*(array[part] for array in arrays)) for part in text_slices(arrays[0], size))
         return pa.concat_arrays([_batch(columns, layout).to_struct_array() for columns in parts])
 
     measured = F.arrow_udf(measure_slices, fields)(*inputs)
