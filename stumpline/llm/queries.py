@@ -2,12 +2,29 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
+The learned operators leave out one fold of the documents, so that their results can be measured on it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stumpline.llm.class_model import fit_class_model, score_texts
+from stumpline.llm.compression_rules import with_quality_verdict
+from stumpline.llm.decontamination import find_leaks
+from stumpline.llm.html_text import host_of, visible_text
+from stumpline.llm.language_id import fit_languages, with_language
+from stumpline.llm.licenses import scan_licenses
+from stumpline.llm.line_dedup import drop_boilerplate_lines
+from stumpline.llm.mixing import cycled_weights, document_sizes, draw_copies, source_targets
 from stumpline.llm.near_duplicates import near_duplicate_groups
 from stumpline.llm.odd_sketches import Similarity
+from stumpline.llm.packing import pack_documents, write_packed
+from stumpline.llm.quality_classifier import QualityModel, fit_quality_model, with_quality_score
+from stumpline.sources.scratch import new_folder
+
+# Below one half, since losing a good document is worse than keeping a doubtful one.
+MIN_QUALITY = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -15,6 +32,80 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality classifier, learned from the text and the recorded length outside its held-out fold."""
+    return fit_quality_model(docs, labels.where(~_held_out(0, of=5)), metadata=["n_chars"])
+
+
+def draw_mix(docs: DataFrame) -> DataFrame:
+    """The copies of each document in a mix as large as the corpus, with `SOURCE_WEIGHTS` in turn."""
+    sizes = document_sizes(docs)
+    return draw_copies(sizes, source_targets(sizes, cycled_weights(sizes, SOURCE_WEIGHTS)))
+
+
+def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's visible text without the lines that more than 5% of its host's pages share."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
+    return drop_boilerplate_lines(extracted)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality, and the verdict."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = with_quality_score(docs, learn_quality(docs, read_table(spark, sf_dir, "labels")))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", _held_out(0, of=5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a class-based bigram model, and a unigram baseline."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _held_out(2, of=7)
+    model = fit_class_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as sequences of 2,048 token ids, written to a new shared folder and read from there."""
+    return write_packed(pack_documents(read_table(spark, sf_dir, "documents")), new_folder(spark, "packed"))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's predicted language, and how sure that is."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _held_out(2, of=4)
+    identified = with_language(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each contaminated document, with every benchmark item that has leaked into it."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's word counts and compression ratio, and whether the quality rules keep it."""
+    return with_quality_verdict(read_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies: 4-word shingles with a Jaccard similarity of 0.8 or more."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), Similarity(shingle_words=4))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many copies and words the mix takes of each document, beside its source's size and target."""
+    drawn = draw_mix(read_table(spark, sf_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return drawn.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken, "source", "copies")
+
+
+def _held_out(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -4,8 +4,11 @@ import random
 import re
 import string
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline.llm.statements import statement
+
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {
     "aa": "ta re mo li ku sen dor vi pa nu".split(),
@@ -66,3 +69,11 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     found = {row[key]: row for row in collected}
     assert len(found) == len(collected)
     return found
+
+
+def run_sql(name: str, folder: str) -> list[tuple]:
+    """The rows of one of the statements over a folder's tables."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return connection.sql(statement(name)).fetchall()
