@@ -23,6 +23,8 @@ FIXED = 2
 
 # So many words are reconsidered together, from the counts of at most so many tasks at a time.
 _SHARD_WORDS, _FAN_IN = 1024, 256
+# The most frequent words would upset each other by moving at once. They take turns, in a shard of their own.
+_HEAVY_WORDS, _HEAVY_SHARD = 128, -1
 _COUNTS = "shard long, neighbours binary, transitions binary"
 
 
@@ -31,13 +33,14 @@ def exchange_classes(streams: DataFrame, words: int, classes: int, passes: int)
 
     Each row of ``streams`` holds whole texts as 32-bit word numbers, the most frequent words first
     in the numbering. A pass is one job: tasks count the classes next to every second word, the
-    counts meet by word shard, and there each word moves to the class that suits it best. As words
-    move at the same time, a pass can lose likelihood, so the best classes seen are returned.
+    counts meet by word shard, and there each word moves to the class that suits it best. As most
+    words move at the same time, a pass can lose likelihood, so the best classes seen are returned.
     """
-    assigned = np.concatenate([np.arange(FIXED), FIXED + np.arange(words - FIXED) % classes]).astype(np.int32)
+    # The most frequent words begin in a class each, and all others share the last.
+    assigned = np.minimum(np.arange(words, dtype=np.int32), FIXED + classes - 1)
     tasks, tried = streams.rdd.getNumPartitions(), []
     for number in range(passes + 1):
-        moving = np.arange(FIXED + number % 2, words, 2) if number < passes else np.arange(0)
+        moving = np.arange(FIXED + _HEAVY_WORDS + number % 2, words, 2) if number < passes else np.arange(0)
         state = streams.sparkSession.sparkContext.broadcast((assigned, moving, FIXED + classes))
         counts = _summed_by_shard(map_partitions(streams, partial(_count_neighbours, state=state), _COUNTS), tasks)
         schema = "words array<int>, classes array<int>, transitions array<long>"
@@ -99,23 +102,37 @@ def _count_neighbours(batches: Iterator[pa.RecordBatch], state: Broadcast) -> It
     # The words that stay put share a last row, which is left out in the end.
     row_start = np.full(len(assigned), len(moving) * width)
     row_start[moving] = np.arange(len(moving)) * width
-    neighbours, transitions = np.zeros((len(moving) + 1) * width, np.int64), np.zeros(classes**2, np.int64)
+    unit_of, unit_classes = _units(assigned, classes)
+    units = len(unit_classes)
+    neighbours, between_units = np.zeros((len(moving) + 1) * width, np.int64), np.zeros(units**2, np.int64)
     for batch in batches:
         for stream in batch.column(0):
             second = np.frombuffer(stream.as_py(), np.int32).astype(np.intp)
             first = np.roll(second, 1)
             first_class, second_class, differ = assigned[first], assigned[second], first != second
-            transitions += np.bincount(first_class * classes + second_class, minlength=classes**2)
+            between_units += np.bincount(unit_of[first] * units + unit_of[second], minlength=units**2)
             np.add.at(neighbours, row_start[first] + np.where(differ, second_class, 2 * classes), 1)
             np.add.at(neighbours, (row_start[second] + classes + first_class)[differ], 1)
     neighbours, shards = neighbours.reshape(-1, width)[:-1], _shard_count(moving)
     yield {
-        "shard": np.arange(shards),
-        "neighbours": [_packed(neighbours[shard::shards]) for shard in range(shards)],
-        "transitions": [_packed(transitions)] * shards,
+        "shard": [_HEAVY_SHARD, *range(shards)],
+        "neighbours": [_packed(between_units), *(_packed(neighbours[shard::shards]) for shard in range(shards))],
+        "transitions": [_packed(_by_class(between_units.reshape(units, units), unit_classes, classes))] * (shards + 1),
     }
 
 
+def _units(assigned: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's unit and each unit's class. A unit is a class without its heavy words, or one of those."""
+    unit_of, heavy = assigned.copy(), slice(FIXED, FIXED + _HEAVY_WORDS)
+    unit_of[heavy] = classes + np.arange(len(assigned[heavy]))
+    return unit_of, np.append(np.arange(classes), assigned[heavy])
+
+
+def _by_class(between_units: np.ndarray, unit_classes: np.ndarray, classes: int) -> np.ndarray:
+    members = np.eye(classes, dtype=np.int64)[unit_classes]
+    return members.T @ between_units @ members
+
+
 def _summed_by_shard(counts: DataFrame, tasks: int) -> DataFrame:
     """Add up the tasks' counts in a tree, until few enough rows of each shard are left for one task."""
 
@@ -133,14 +150,29 @@ def _summed_by_shard(counts: DataFrame, tasks: int) -> DataFrame:
 
 def _move_words(parts: pa.Table, state: Broadcast) -> Columns:
     assigned, moving, classes = state.value
-    words = moving[parts["shard"][0].as_py() :: _shard_count(moving)]
+    shard, counts = parts["shard"][0].as_py(), _total(parts["neighbours"])
     transitions = _total(parts["transitions"]).reshape(classes, classes)
-    neighbours = _total(parts["neighbours"]).reshape(len(words), 2 * classes + 1)
-    after, before, doubled = neighbours[:, :classes], neighbours[:, classes:-1], neighbours[:, -1]
-    chosen = best_classes(transitions, assigned[words], after, before, doubled)
+    if shard == _HEAVY_SHARD:
+        chosen = _take_turns(counts, _units(assigned, classes)[1], classes)
+        words = FIXED + np.arange(len(chosen))
+    else:
+        words, counts = moving[shard :: _shard_count(moving)], counts.reshape(-1, 2 * classes + 1)
+        chosen = best_classes(transitions, assigned[words], counts[:, :classes], counts[:, classes:-1], counts[:, -1])
     return {"words": [words.tolist()], "classes": [chosen.tolist()], "transitions": [transitions.ravel()]}
 
 
+def _take_turns(counts: np.ndarray, unit_classes: np.ndarray, classes: int) -> np.ndarray:
+    """The classes of the heavy words after each has moved in view of the moves before."""
+    between_units = counts.reshape(len(unit_classes), -1)
+    others = between_units - np.diag(between_units.diagonal())
+    for word in np.arange(classes, len(unit_classes))[:, None]:
+        members = np.eye(classes, dtype=np.int64)[unit_classes]
+        after, before, doubled = others[word] @ members, others.T[word] @ members, between_units[word, word]
+        transitions = _by_class(between_units, unit_classes, classes)
+        unit_classes[word] = best_classes(transitions, unit_classes[word], after, before, doubled)
+    return unit_classes[classes:]
+
+
 def _packed(counts: np.ndarray) -> bytes:
     return zstandard.compress(counts.tobytes(), 1)
 
