@@ -3,6 +3,7 @@
 The tokens of a text are its words with A to Z in lower case, and then one end, spelt as the empty word.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,13 +15,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.llm.exchange import END, FIXED, RARE, exchange_classes
-from stumpline.llm.tasks import Columns, map_partitions, map_texts, text_slices
-from stumpline.llm.words import bounds_of, row_sums
+from stumpline.llm.exchange import FIXED, exchange_classes
+from stumpline.llm.tasks import Columns, map_partitions, map_texts, text_slices, unpack_rows
+from stumpline.llm.words import bounds_of, hash_spans, row_sums
 from stumpline.sources.scratch import Scratch, materialize
 
-# Longer words are never clustered, which bounds the bytes of the list that every task gets.
+# Longer words are never listed, which bounds the bytes of the list that every task gets.
 _MAX_CLUSTERED_BYTES = 64
+# The other words are clustered in so many groups, by a hash of their last bytes before any punctuation.
+ENDINGS, _ENDING_BYTES = 2048, 3
 # Looking words up starts by hashing that list, so it pays to take more text at a time than usual.
 _SLICE_BYTES = 6 << 20
 # A task passes its word counts on whenever it holds this many.
@@ -29,12 +32,16 @@ _PENDING_COUNTS = 600_000
 
 @dataclass(frozen=True)
 class ClassModel:
-    """What was learned from a corpus. ``counts`` and ``classes`` go by word number: end, rare, then ``words``."""
+    """What was learned from a corpus.
+
+    The end, each of the listed ``words`` and each group of rare words have a number, in that order.
+    By number, ``counts`` holds their tokens, ``distinct`` their different words, and ``classes`` their class.
+    """
 
     vocabulary: DataFrame
-    distinct_tokens: int
     words: pa.Array
     counts: np.ndarray
+    distinct: np.ndarray
     classes: np.ndarray
     transitions: np.ndarray
 
@@ -43,6 +50,10 @@ class ClassModel:
         """The number of training tokens."""
         return int(self.counts.sum())
 
+    def classes_of(self, tokens: list[str]) -> np.ndarray:
+        """The class of each token, seen or not."""
+        return self.classes[_numbers(pa.array(tokens, pa.string()), self.words)]
+
 
 def fit_class_model(
     docs: DataFrame,
@@ -55,9 +66,9 @@ def fit_class_model(
 ) -> ClassModel:
     """Count every token of every text, and sort the words into ``classes`` by exchange clustering.
 
-    The ``clustered_words`` most frequent words seen ``min_count`` times or more are clustered, ties
-    going by spelling. All others have too few neighbours to go by and share one further class, in
-    which each still has its own count: the whole vocabulary stays a table and is never broadcast.
+    The ``clustered_words`` most frequent words seen ``min_count`` times or more move one by one,
+    ties going by spelling. The others have too few neighbours to go by and move in groups that end
+    alike. Each still has its own count: the whole vocabulary stays a table and is never broadcast.
 
     A null text is an empty one, with just an end. Repeated rows count each time.
     """
@@ -76,9 +87,16 @@ def fit_class_model(
 
     with Scratch(spark) as scratch:
         streams = scratch.save(map_texts(texts, as_numbers, "stream binary", _SLICE_BYTES), "streams")
-        assigned, transitions = exchange_classes(streams, FIXED + len(words), classes, passes)
-    counts = np.concatenate([transitions[:FIXED].sum(axis=1), common["count"].to_numpy()])
-    return ClassModel(vocabulary, vocabulary.count(), words, counts, assigned, transitions)
+        assigned, transitions = exchange_classes(streams, FIXED + len(words) + ENDINGS, classes, passes)
+
+    def numbered(rows: pa.RecordBatch) -> Columns:
+        return {"number": _numbers(rows["text"], listed.value), "count": rows["count"]}
+
+    by_number = map_texts(vocabulary.toDF("text", "count"), numbered, "number int, count long", 16 * _SLICE_BYTES)
+    totals = by_number.groupBy("number").agg(F.sum("count"), F.count("*")).toArrow()
+    counts, distinct = np.zeros((2, len(assigned)), np.int64)
+    counts[totals[0].to_numpy()], distinct[totals[0].to_numpy()] = totals[1].to_numpy(), totals[2].to_numpy()
+    return ClassModel(vocabulary, words, counts, distinct, assigned, transitions)
 
 
 def score_texts(
@@ -87,20 +105,18 @@ def score_texts(
     """Each row's integer id with ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the log10 probability of the whole text. Transitions and emissions are smoothed by
-    adding one, and all unseen words count as one more word of the rare class. ``base_score`` is the
-    same under a plain unigram model with that smoothing, and ``n_known`` counts tokens seen in training.
+    adding one, and the unseen words of an ending count as one more word of its group. ``base_score``
+    is that of an add-one unigram model, and ``n_known`` counts the tokens seen in training.
 
     A null text is an empty one. Every row gets a row, whether its id is null or repeated. Other
     columns are ignored, and no rows give no rows.
     """
-    rare_words = model.distinct_tokens - len(model.words) - bool(model.counts[END])
-    smoothed = model.counts + 1.0
-    smoothed[RARE] += rare_words
-    class_totals = np.bincount(model.classes, smoothed, len(model.transitions))
-    emissions = np.log10(smoothed / class_totals[model.classes])
-    unigrams = np.log10(smoothed / (model.tokens + model.distinct_tokens + 1))
+    is_group = np.arange(len(model.counts)) >= FIXED + len(model.words)
+    class_totals = np.bincount(model.classes, model.counts + 1 + is_group * model.distinct, len(model.transitions))
     # A rare word is first scored as an unseen one; the join below adds what its own count is worth.
-    emissions[RARE], unigrams[RARE] = -np.log10([smoothed[RARE], model.tokens + model.distinct_tokens + 1])
+    smoothed = np.where(is_group, 1, model.counts + 1)
+    emissions = np.log10(smoothed / class_totals[model.classes])
+    unigrams = np.log10(smoothed / (model.tokens + model.distinct.sum() + 1))
     following = model.transitions + 1.0
     transitions = np.log10(following / following[:, class_totals > 0].sum(axis=1, keepdims=True))
     tables = (model.words, model.counts, model.classes, transitions, emissions, unigrams)
@@ -131,8 +147,12 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def _numbers(tokens: pa.Array, words: pa.Array) -> np.ndarray:
-    numbered = pa.concat_arrays([pa.array(["", None], pa.string()), words])
-    return pc.index_in(tokens, numbered).fill_null(RARE).to_numpy()
+    found = pc.index_in(tokens, pa.concat_arrays([pa.array([""]), words]))
+    data, bounds = unpack_rows(pc.ascii_rtrim(tokens.filter(found.is_null()), string.punctuation), np.uint8)
+    endings = hash_spans(data, np.maximum(bounds[:-1], bounds[1:] - _ENDING_BYTES), bounds[1:]) % ENDINGS
+    numbers = found.fill_null(-1).to_numpy().copy()
+    numbers[numbers < 0] = FIXED + len(words) + endings
+    return numbers
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -157,7 +177,7 @@ def _score_slice(rows: pa.RecordBatch, tables: Broadcast) -> Columns:
     by_text = _tokens(rows["text"])
     tokens, bounds = by_text.flatten(), by_text.offsets.to_numpy()
     numbers = _numbers(tokens, words).astype(np.intp)
-    own_classes, is_rare = classes[numbers], numbers == RARE
+    own_classes, is_rare = classes[numbers], numbers >= FIXED + len(words)
     return {
         "id": rows["id"],
         "n_tokens": np.diff(bounds),

@@ -1,7 +1,7 @@
 """Distributed exchange clustering of words (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
 It looks for the classes under which a class bigram model (Brown and others, 1992) finds the corpus
-most likely. Words are numbered; the first two numbers keep a class of their own each.
+most likely. Words are numbered, and the first number keeps a class of its own.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from stumpline.llm.tasks import Columns, map_groups, map_partitions
 from stumpline.llm.words import bounds_of, row_sums
 
-# The end of a text, which is also what its first word follows, and any word too rare to be clustered.
-END, RARE = 0, 1
-FIXED = 2
+# The end of a text, which is also what its first word follows, and how many numbers never move.
+END, FIXED = 0, 1
 
 # So many words are reconsidered together, from the counts of at most so many tasks at a time.
 _SHARD_WORDS, _FAN_IN = 1024, 256

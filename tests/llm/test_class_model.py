@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stumpline.llm import exchange, queries
-from stumpline.llm.class_model import fit_class_model, score_texts
-from stumpline.llm.exchange import END, FIXED, RARE, best_classes, log_likelihood
+from stumpline.llm.class_model import ENDINGS, fit_class_model, score_texts
+from stumpline.llm.exchange import END, FIXED, best_classes, log_likelihood
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, run_sql, words_of
 
 
@@ -31,19 +31,20 @@ def test_sample_counts_equal_sql_and_classes_beat_unigrams_on_held_out_text(spar
 def test_scores_equal_those_worked_out_token_by_token(spark):
     training = [*(prose(seed, 60) for seed in range(20)), "ta ta ta", "ta ta ta", *AWKWARD_TEXTS[:-1]]
     model = fit_class_model(documents(spark, training), classes=4, clustered_words=30, passes=2)
-    listed = {"": END, **dict(zip(model.words.to_pylist(), model.classes[FIXED:], strict=True))}
+    texts = [*AWKWARD_TEXTS, prose(77, 50), prose(78, 50, "cc"), training[0]]
+    spelt = list({token for text in training + texts for token in tokens_of(text)})
+    class_of = dict(zip(spelt, model.classes_of(spelt), strict=True))
 
     def steps(text):
-        classes = [listed.get(token, RARE) for token in tokens_of(text)]
+        classes = [class_of[token] for token in tokens_of(text)]
         return list(zip([END, *classes], classes))
 
     counts = Counter(token for text in training for token in tokens_of(text))
     pairs = Counter(step for text in training for step in steps(text))
-    leaving, masses = Counter(first for first, _ in pairs.elements()), Counter({RARE: 1})
+    leaving, masses = Counter(first for first, _ in pairs.elements()), Counter(model.classes[-ENDINGS:])
     for token, count in counts.items():
-        masses[listed.get(token, RARE)] += count + 1
+        masses[class_of[token]] += count + 1
 
-    texts = [*AWKWARD_TEXTS, prose(77, 50), prose(78, 50, "cc"), training[0]]
     found = by_id(score_texts(documents(spark, texts).withColumn("score", F.lit("mine")), model))
     for doc_id, text in enumerate(texts):
         tokens = tokens_of(text)
@@ -59,7 +60,7 @@ def test_scores_equal_those_worked_out_token_by_token(spark):
 def test_each_move_is_the_best_by_the_whole_likelihood():
     chance = np.random.default_rng(0)
     second = np.append(chance.zipf(1.3, 3000) % 40, END)
-    first, assigned = np.roll(second, 1), np.append([END, RARE], chance.integers(FIXED, 7, 38))
+    first, assigned = np.roll(second, 1), np.append(END, chance.integers(FIXED, 7, 39))
     bigrams = np.zeros((40, 40), np.int64)
     np.add.at(bigrams, (first, second), 1)
 
@@ -78,7 +79,8 @@ def test_classes_tell_vocabularies_apart_also_through_a_tree_of_sums(spark, monk
     texts = [" ".join(f"{side}{int(chance.paretovariate(1)) % 12}" for _ in range(80)) for side in "xxy" * 10]
     monkeypatch.setattr(exchange, "_FAN_IN", 2)
     model = fit_class_model(documents(spark, texts), classes=4, passes=4)
-    sides = {(word[0], own) for word, own in zip(model.words.to_pylist(), model.classes[FIXED:], strict=True)}
+    words = model.words.to_pylist()
+    sides = {(word[0], own) for word, own in zip(words, model.classes_of(words), strict=True)}
     assert len(sides) == len({own for _, own in sides})
     assert model.transitions.sum() == model.tokens == 30 * 81
 
@@ -86,6 +88,8 @@ def test_classes_tell_vocabularies_apart_also_through_a_tree_of_sums(spark, monk
 def test_nothing_to_learn_from_and_repeated_or_null_ids(spark):
     model = fit_class_model(documents(spark, []), passes=1)
     docs = documents(spark, ["a b", "a b", None], doc_id=[1, 1, None])
-    found = Counter(row[:5] for row in score_texts(docs, model).collect())
-    assert found == {(1, 3, 0, 0.0, 0.0): 2, (None, 1, 0, 0.0, 0.0): 1}
+    first, second, no_text = sorted(score_texts(docs, model).collect(), key=lambda row: row.score)
+    assert first == second and first[:4] == (1, 3, 0, 0.0) and math.isfinite(first.score)
+    # Knowing nothing, the model gives even odds to the end and to each of its 32 classes.
+    assert no_text[:4] == (None, 1, 0, 0.0) and no_text.perplexity == pytest.approx(33)
     assert score_texts(docs.limit(0), model).collect() == []
