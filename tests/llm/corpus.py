@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,6 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
 def run_sql(name: str, folder: str) -> list[tuple]:
     """The rows of one of the statements over a folder's tables."""
     with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
-            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(statement(name)).fetchall()
