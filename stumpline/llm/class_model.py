@@ -25,9 +25,9 @@ _MAX_CLUSTERED_BYTES = 64
 # The other words are clustered in so many groups, by a hash of their last bytes before any punctuation.
 ENDINGS, _ENDING_BYTES = 2048, 3
 # Looking words up starts by hashing that list, so it pays to take more text at a time than usual.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 2 << 20
 # A task passes its word counts on whenever it holds this many.
-_PENDING_COUNTS = 600_000
+_PENDING_COUNTS = 500_000
 
 
 @dataclass(frozen=True)

@@ -57,7 +57,13 @@ def map_partitions(
 ) -> DataFrame:
     """Stream each partition's batches through ``work``."""
     fields, layout = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, layout) for columns in work(batches)), fields)
+
+    def work_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, layout) for columns in work(batches))
+        # The worker goes on to other tasks, and NumPy cannot use what Arrow's allocator holds in reserve.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_partition, fields)
 
 
 def map_texts(
