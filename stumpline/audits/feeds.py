@@ -3,8 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stumpline.functions.dates import since_epoch
-from stumpline.functions.payloads import BARE_MATCH, FEED_INNINGS, FEED_MATCH, json_type
+from stumpline.functions.dates import elapsed, since_epoch
+from stumpline.functions.payloads import (
+    BARE_MATCH,
+    FEED_INNINGS,
+    FEED_MATCH,
+    json_fields,
+    json_items,
+    json_members,
+    json_type,
+    mark_strings,
+)
 from stumpline.models.feed import parse_payloads
 from stumpline.models.sightings import FETCH_ORDER
 from stumpline.operators.stretches import stretches
@@ -36,7 +45,7 @@ def daily_health(verdicts: DataFrame) -> DataFrame:
         F.max(usable_at).alias("last_usable_at"),
     )
     earlier = Window.partitionBy("feed_id", "run_date").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    wait = F.timestamp_diff("SECOND", F.max("last_usable_at").over(earlier), "first_usable_at")
+    wait = elapsed("SECOND", F.max("last_usable_at").over(earlier), "first_usable_at")
     return (
         seconds.withColumn("gap", F.coalesce(wait, F.when(F.col("usable") > 1, 0)))
         .groupBy("feed_id", "run_date")
@@ -63,11 +72,11 @@ def outages(verdicts: DataFrame, min_polls: int = 2) -> DataFrame:
 
 
 def _fields_of(objects: Column, prefix: str) -> Column:
-    """The name and JSON type of every key of every object in an array of variants."""
+    """The name and JSON type of every key of every object in an array of marked values."""
 
     def fields(item: Column) -> Column:
         return F.transform(
-            F.map_entries(item.try_cast("map<string, variant>")),
+            F.map_entries(json_members(item)),
             lambda entry: F.struct(
                 F.concat(F.lit(prefix), entry["key"]).alias("field"), json_type(entry["value"]).alias("json_type")
             ),
@@ -79,8 +88,8 @@ def _fields_of(objects: Column, prefix: str) -> Column:
 def field_profile(documents: DataFrame) -> DataFrame:
     """Per day, the fields of listed matches and innings by JSON type, and whether the clean job reads them."""
     usable = parse_payloads(documents, BARE_MATCH).where(F.col("data").isNotNull())
-    listing = F.explode_outer(F.try_variant_get(F.try_parse_json("payload"), "$.data", "array<variant>"))
-    innings = F.try_variant_get("listing", "$.score", "array<variant>")
+    listing = F.explode_outer(json_items(json_fields(mark_strings(F.col("payload")), "data")["data"]))
+    innings = json_items(json_fields(F.col("listing"), "score")["score"])
     fields = F.concat(_fields_of(F.array("listing"), ""), _fields_of(innings, _INNINGS_PREFIX))
     return (
         usable.select("run_date", "feed_id", listing.alias("listing"))

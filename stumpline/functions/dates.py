@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # Run dates and published start times follow India time, where a day turns at 18:30 UTC.
 HOME_ZONE = "Asia/Kolkata"
 
+_SECONDS_IN = {"SECOND": 1, "MINUTE": 60}
 _ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 _ISO_TIME = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _ISO_OFFSET = r" ?(Z|[-+]\d{2}(:?\d{2})?)"
@@ -34,11 +35,15 @@ def parse_utc_clock(text: Column) -> Column:
     # Spark reads an offset only after a time with seconds.
     instant = F.regexp_replace(text, _END_OF_BARE_MINUTES, ":00").try_cast("timestamp")
     return F.when(text.rlike(rf"^{_ISO_DATE}({_ISO_TIME})?\z"), text.try_cast("timestamp_ntz")).when(
-        text.rlike(rf"^{_ISO_DATE}{_ISO_TIME}{_ISO_OFFSET}\z"),
-        F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch()),
+        text.rlike(rf"^{_ISO_DATE}{_ISO_TIME}{_ISO_OFFSET}\z"), utc_clock(instant)
     )
 
 
+def utc_clock(instant: Column) -> Column:
+    """The UTC wall clock at an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def local_clock(utc: Column | str, zone: str = HOME_ZONE) -> Column:
     """The zone's wall clock at a UTC time, by the daylight-saving rule then in force."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
@@ -60,9 +65,16 @@ def day_start(day: Column, zone: str = HOME_ZONE) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
 
 
+def elapsed(unit: str, start: Column | str, end: Column | str) -> Column:
+    """The whole seconds or minutes from one wall-clock time to another, cut off toward zero."""
+    # timestamp_diff would shift times that fall into a daylight-saving gap of the session's zone.
+    start, end = (F.col(clock) if isinstance(clock, str) else clock for clock in (start, end))
+    return F.call_function("div", (end - start).cast("long"), F.lit(_SECONDS_IN[unit]))
+
+
 def since_epoch(unit: str, clock: Column | str) -> Column:
-    """Whole seconds, minutes or other units from 1970 to a wall-clock time."""
-    return F.timestamp_diff(unit, _epoch(), clock)
+    """Whole seconds or minutes from 1970 to a wall-clock time."""
+    return elapsed(unit, _epoch(), clock)
 
 
 def month_label(day: Column | str) -> Column:

@@ -1,5 +1,8 @@
 """The JSON layout of a feed response, and strict readers for it."""
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,50 +28,128 @@ FEED_MATCH = record(
 # For when listings are only counted: the parser then checks their text without building their values.
 BARE_MATCH = record(id=TEXT)
 
-_END_MARK = "end of payload"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
-
-
-def _responses(listing: T.StructType) -> T.ArrayType:
-    # As a variant, an ``error`` key that holds null can be told from a missing one.
-    return T.ArrayType(record(status=TEXT, reason=T.VariantType(), error=T.VariantType(), data=T.ArrayType(listing)))
+# Drawn anew by every process and never stored, so no payload can hold it. No result depends on it.
+_MARK = f"m{secrets.token_hex(8)}"
+_END = f"end {_MARK}"
+_CLOSING_ITEM = f'{{"status":"{_END}"}}'
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unfit",
+    "maxStringLen": str(2**31 - 1),
+}
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# All up to the opening quote of the next string that is not a key, and the rest of that string.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
+_TEXTS = T.ArrayType(TEXT)
 
 
 def _framed(payload: Column) -> Column:
-    """The payload as the first item of a list that closes with an end mark.
+    """The payload as the first item of a list that is named by the mark and closes with it.
 
     Spark's JSON readers stop after the first value. Finding the mark as the second item shows
     that the payload is exactly one value, with nothing trailing it.
     """
-    return F.concat(F.lit('{"items":['), payload, F.lit(f',{{"status":"{_END_MARK}"}}]}}'))
+    return F.concat(F.lit(f'{{"{_MARK}":['), payload, F.lit(f",{_CLOSING_ITEM}]}}"))
 
 
 def read_frame(payload: Column, listing: T.StructType) -> Column:
     """Parse a payload whose ``data`` holds items of the given layout. Pass the result to `response_of`."""
-    return F.from_json(_framed(payload), record(items=_responses(listing), unfit=TEXT), _STRICT_JSON)
+    # As a variant, an ``error`` key that holds null can be told from a missing one.
+    response = record(status=TEXT, reason=T.VariantType(), error=T.VariantType(), data=T.ArrayType(listing))
+    return F.from_json(_framed(payload), record(**{_MARK: T.ArrayType(response)}, unfit=TEXT), _STRICT_JSON)
 
 
 def response_of(frame: Column, payload: Column, listing: T.StructType) -> Column:
-    """The payload's status, reason, error and data; null unless it is one well-formed JSON object.
+    """The payload's ``status``, ``has_error``, ``reason`` and ``data``; null unless it is one well-formed object.
+
+    The reason is the first non-empty string under ``reason`` or ``error``. ``from_json`` gives up a
+    whole list when one item has the wrong shape. Those few payloads are read again level by level,
+    which nulls only the value that does not fit. Neither way limits the length of a text.
+    """
+    first, second = (F.get(frame[_MARK], place) for place in (0, 1))
+    texts = (F.when(F.schema_of_variant(first[key]) == "STRING", first[key].cast(TEXT)) for key in ("reason", "error"))
+    is_one_object = first.isNotNull() & (second["status"] == _END)
+    response = F.when(is_one_object, _response(first, first["error"].isNotNull(), *texts))
+    return F.when(frame["unfit"].isNull(), response).otherwise(_lenient_response(payload, listing))
 
-    ``from_json`` gives up a whole list when one item has the wrong shape. Those few payloads are
-    read again through the slower variant type, which nulls only the value that does not fit.
+
+def mark_strings(payload: Column) -> Column:
+    """JSON text with the mark at the start of every string value.
+
+    Spark reads any value as text when asked to, and the mark then tells ``"[1]"`` from ``[1]``.
+    The functions below take such text apart without a schema.
     """
-    lenient = F.try_variant_get(F.try_parse_json(_framed(payload)), "$.items", _responses(listing).simpleString())
-    items = F.when(frame["unfit"].isNull(), frame["items"]).otherwise(lenient)
-    return F.when(F.get(items, 1)["status"] == _END_MARK, F.get(items, 0))
+    return F.regexp_replace(payload, _NEXT_STRING_VALUE, f"$1{_MARK}$2")
 
 
 def json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant value."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    """The JSON name for the type of a value from marked text."""
     return (
-        F.when(kind.isin("string", "boolean", "array", "object"), kind)
-        .when(kind == "void", "null")
-        .when(value.isNotNull(), "number")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
-def non_empty_text(value: Column) -> Column:
-    """A variant value as text if it is a non-empty JSON string; else null."""
-    return F.when(json_type(value) == "string", F.nullif(value.cast("string"), F.lit("")))
+def json_items(value: Column) -> Column:
+    """The items of a marked array; null for any other value."""
+    return F.from_json(F.when(value.startswith("["), value), _TEXTS, _STRICT_JSON)
+
+
+def json_members(value: Column) -> Column:
+    """The keys and values of a marked object as a map; null for any other value."""
+    return F.from_json(_if_object(value), T.MapType(TEXT, TEXT), _STRICT_JSON)
+
+
+def json_fields(value: Column, *names: str) -> Column:
+    """Some values of a marked object as a struct, the last where a key repeats; null for any other value."""
+    return F.from_json(_if_object(value), record(**dict.fromkeys(names, TEXT)), _STRICT_JSON)
+
+
+def _if_object(value: Column) -> Column:
+    return F.when(F.ltrim(value, F.lit(" \t\r\n")).startswith("{"), value)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once, however often it is mentioned; null for null."""
+    return F.get(F.transform(F.array_compact(F.array(value)), use), 0)
+
+
+def _shaped(value: Column, shape: T.DataType) -> Column:
+    """A marked value as text, or as arrays and structs of text, with null for each part that does not fit."""
+    if isinstance(shape, T.ArrayType):
+        return F.transform(json_items(value), lambda item: _shaped(item, shape.elementType))
+    if isinstance(shape, T.StructType):
+        return _once(json_fields(value, *shape.names), lambda fields: _shaped_fields(fields, shape))
+    return F.replace(value, F.lit(_MARK))
+
+
+def _shaped_fields(fields: Column, shape: T.StructType) -> Column:
+    return F.struct(*(_shaped(fields[field.name], field.dataType).alias(field.name) for field in shape))
+
+
+def _lenient_response(payload: Column, listing: T.StructType) -> Column:
+    def only_value(frame: Column) -> Column:
+        return F.when(frame["unfit"].isNull() & (F.get(frame[_MARK], 1) == _CLOSING_ITEM), F.get(frame[_MARK], 0))
+
+    def read(body: Column) -> Column:
+        def from_fields(fields: Column) -> Column:
+            stated = (fields[key] for key in ("reason", "error"))
+            texts = (F.when(value.startswith(_MARK), _shaped(value, TEXT)) for value in stated)
+            content = {"status": _shaped(fields["status"], TEXT), "data": _shaped(fields["data"], T.ArrayType(listing))}
+            return _response(content, F.map_contains_key(json_members(body), "error"), *texts)
+
+        return _once(json_fields(body, "status", "reason", "error", "data"), from_fields)
+
+    frame = F.from_json(_framed(mark_strings(payload)), record(**{_MARK: _TEXTS}, unfit=TEXT), _STRICT_JSON)
+    return _once(_once(frame, only_value), read)
+
+
+def _response(content: Column | dict[str, Column], has_error: Column, *reasons: Column) -> Column:
+    reason = F.coalesce(*(F.when(text != "", text) for text in reasons))
+    fields = {"status": content["status"], "has_error": has_error, "reason": reason, "data": content["data"]}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

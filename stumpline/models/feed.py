@@ -5,12 +5,12 @@ Every step works within one payload, so none of them shuffles and all of them ru
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stumpline.functions.dates import local_date, parse_date, parse_utc_clock
-from stumpline.functions.payloads import BARE_MATCH, FEED_MATCH, non_empty_text, read_frame, response_of
+from stumpline.functions.payloads import BARE_MATCH, FEED_MATCH, read_frame, response_of
 from stumpline.functions.text import parse_count, parse_flag, parse_number
 from stumpline.schemas import MATCHES, SCORES, TableSpec
 
@@ -19,11 +19,6 @@ UNEXPLAINED = "Unknown feed error"
 NO_DATA = "no data array"
 
 
-def _accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value win when a JSON object repeats a key, as it does in ``from_json``."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse_payloads(responses: DataFrame, listing: StructType = FEED_MATCH) -> DataFrame:
     """Parse the ``payload`` column once and add ``is_valid``, ``reason`` and ``data``.
 
@@ -31,14 +26,13 @@ def parse_payloads(responses: DataFrame, listing: StructType = FEED_MATCH) -> Da
     ``failure``, or if it has an ``error`` key, even a null one; ``reason`` then says why.
     ``data`` is its list of matches in the layout ``listing``, valid or not, and null if it has none.
     """
-    _accept_repeated_keys(responses.sparkSession)
     payload, response = F.col("payload"), F.col("_response")
     # Behind a generator, later filters cannot be pushed down as further copies of the parse.
     parsed = responses.withColumn("_frame", read_frame(payload, listing)).withColumn(
         "_response", F.explode(F.array(response_of(F.col("_frame"), payload, listing)))
     )
-    failed = response["status"].eqNullSafe("failure") | response["error"].isNotNull()
-    stated_reason = F.coalesce(*(non_empty_text(response[key]) for key in ("reason", "error")), F.lit(UNEXPLAINED))
+    failed = response["status"].eqNullSafe("failure") | response["has_error"]
+    stated_reason = F.coalesce(response["reason"], F.lit(UNEXPLAINED))
     return parsed.select(
         *responses.columns,
         (response.isNotNull() & ~failed).alias("is_valid"),

@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[4]",
         {
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and with daylight saving, since no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -3,7 +3,11 @@
 import json
 import random
 
-from stumpline.models.feed import innings_rows, match_rows, parse_payloads, poll_verdicts
+import pytest
+from pyspark.sql import functions as F
+
+from stumpline.audits.feeds import field_profile
+from stumpline.models.feed import innings_rows, match_rows, parse_payloads, parse_polls, poll_verdicts
 from stumpline.models.sightings import sighted_innings, sightings
 from tests.rows import listing, payload, poll, poll_table, values
 
@@ -16,6 +20,12 @@ def test_verdicts(spark):
     malformed = [None, "", "[]", '[{"data":[]}]', "null", '{"data":[{"id":', "{'data':[]}", "{} x", "{}{}", "{},{}"]
     cases = {
         **dict.fromkeys(malformed, (False, "malformed JSON", None)),
+        '{"data":[{"id":"x"}]},{"status":"end of payload"}': (False, "malformed JSON", None),
+        '{"data":[1]}],"items":[{"data":[]}': (False, "malformed JSON", None),
+        '"{\\"data\\":[]}"': (False, "malformed JSON", None),
+        '{"data":"[{}]"}': (True, None, None),
+        '{"error":{"code":1,"code":2},"reason":7,"data":[]}': (False, "Unknown feed error", None),
+        '{"data":5,"error":"a \\"quoted\\": key"}': (False, 'a "quoted": key', None),
         '{"status":"failure","reason":"quota","error":"other"}': (False, "quota", None),
         '{"reason":"","error":"bad key"}': (False, "bad key", None),
         '{"error":null,"data":[]}': (False, "Unknown feed error", None),
@@ -30,8 +40,9 @@ def test_verdicts(spark):
     assert {body: verdict[1:] for body, verdict in zip(cases, verdicts, strict=True)} == cases
 
 
-def test_well_formed_means_what_it_means_to_a_strict_parser(spark):
-    chance, whole = random.Random(5), json.dumps({"data": [listing("m", ("Ashby", 10, 1, 2.3)), None], "info": {}})
+@pytest.mark.parametrize("other", [None, "postponed"])
+def test_well_formed_means_what_it_means_to_a_strict_parser(spark, other):
+    chance, whole = random.Random(5), json.dumps({"data": [listing("m", ("Ashby", 10, 1, 2.3)), other], "info": {}})
     bodies = []
     for _ in range(3000):
         at = chance.randrange(len(whole) + 1)
@@ -75,3 +86,19 @@ def test_a_very_long_document_is_read_whole(spark):
     body = payload(*(listing(f"m{number % 15_000}", ("A", number, 0, 1)) for number in range(20_000)))
     rows = innings_rows(parse_payloads(polls_of(spark, body)), [])
     assert values(rows.groupBy("innings_order").count()) == [(1, 15_000), (2, 5_000)]
+
+
+def test_text_that_looks_like_json_stays_text_beside_a_value_of_the_wrong_shape(spark):
+    odd = listing("a", name='{"x": "y"}', status=["b", 1], teams='["Ashby"]')
+    rows = match_rows(parse_payloads(polls_of(spark, payload(odd, '{"id": "quoted"}'))), [])
+    assert values(rows, "match_id", "match_name", "status", "team_1") == [("a", '{"x": "y"}', '["b",1]', None)]
+
+
+@pytest.mark.parametrize("other", [None, "postponed"])
+def test_a_text_of_21_million_characters_is_validated_cleaned_and_profiled(spark, other):
+    long_name = F.replace("payload", F.lit("NAME"), F.repeat(F.col("poll_id").cast("string"), 21_000_000))
+    polls = polls_of(spark, payload({"id": "m", "name": "NAME"}, other)).repartition(1).withColumn("payload", long_name)
+    assert values(poll_verdicts(polls), "is_valid", "listed") == [(True, 2)]
+    assert values(match_rows(parse_payloads(polls), []).select(F.length("match_name").alias("n"))) == [(21_000_000,)]
+    profile = field_profile(parse_polls(polls).select("feed_id", "run_date", "payload"))
+    assert values(profile, "field", "json_type", "occurrences") == [("id", "string", 1), ("name", "string", 1)]
