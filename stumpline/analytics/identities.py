@@ -1,5 +1,7 @@
 """One lasting identity per team, across spellings and sponsors, with shared generic names split up."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from stumpline.functions.text import spelling_key
 from stumpline.operators.components import connected_components
 from stumpline.operators.joins import join_on_key
 from stumpline.operators.near_names import one_edit_links
-from stumpline.sources.scratch import materialize
+from stumpline.sources.scratch import Scratch, materialize
 
 # A name stands for several sides if it plays in two competitions at once on this many days,
 # and no competition has more than this share of its matches.
@@ -27,8 +29,10 @@ def team_identities(staged: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per match and named side, with the identity of the team behind the name.
 
     * Names that differ only in case or white space are one name.
-    * A name joins another of its home competition that it never played against if it is that name
-      behind a sponsor's word and takes over from it, or a rare misspelling of it.
+    * A name joins another of its home competition if it is that name behind a sponsor's word and
+      takes over from it, or a rare misspelling of it. Where titles give one of the two no
+      competition, a shared opponent or venue does as well. Of several such names it joins the most used.
+    * Names that played against each other are never one team, not even by way of a third.
     * A name that several competitions use at the same time is one team per competition. Where a
       title names none, the opponent's home competition stands in.
 
@@ -69,9 +73,9 @@ def _appearances(staged: DataFrame) -> DataFrame:
         )
         for side, other in ((1, 2), (2, 1))
     ]
-    listed = staged.select(
-        "match_id", "match_date", competition("match_name").alias("competition"), F.inline(F.array(*sides))
-    )
+    venue = F.concat(spelling_key("venue_name"), F.lit("\n"), F.coalesce(spelling_key("city"), F.lit("")))
+    settings = competition("match_name").alias("competition"), venue.alias("venue")
+    listed = staged.select("match_id", "match_date", *settings, F.inline(F.array(*sides)))
     return listed.where(F.col("name").isNotNull())
 
 
@@ -104,21 +108,54 @@ def _name_profiles(sides: DataFrame) -> DataFrame:
 
 def _name_families(names: DataFrame, sides: DataFrame) -> DataFrame:
     """Per name: whether it ``is_shared``, and the ``first_name`` of the names it is linked to."""
-    own = names.where(~F.col("is_shared") & F.col("home").isNotNull())
-    without_first_word = F.regexp_extract("name", r"^\S+ (\S+ .+)", 1)
-    sponsorings = own.select("home", "name", without_first_word.alias("near_name"), F.lit(True).alias("sponsored"))
-    candidates = sponsorings.unionByName(one_edit_links(own, ["home"], "name").withColumn("sponsored", F.lit(False)))
-    usage = own.select("home", "name", F.struct("matches", "first", "last"))
-    takes_over = ~(F.col("this.first") < F.col("near.last")).eqNullSafe(True)
-    is_rare = F.least("this.matches", "near.matches") <= MISSPELLING_SHARE * F.greatest("this.matches", "near.matches")
-    links = (
-        candidates.join(usage.toDF("home", "name", "this"), ["home", "name"])
-        .join(usage.toDF("home", "near_name", "near"), ["home", "near_name"])
-        .where(F.when(F.col("sponsored"), takes_over).otherwise(is_rare))
-        .join(sides.select("name", F.col("opponent").alias("near_name")).distinct(), ["name", "near_name"], "left_anti")
-    )
-    families = connected_components(links.select("name", "near_name")).toDF("name", "family")
+    families = _families_without_rivals(_likeliest_links(names.where(~F.col("is_shared")), sides), sides)
     members = names.join(families, "name", "left").withColumn("family", F.coalesce("family", "name"))
     seniority = F.struct(F.col("first").isNull(), "first", -F.col("matches"), "name")
     firsts = members.groupBy("family").agg(F.min(seniority)["name"].alias("first_name"))
     return join_on_key(members, firsts, ["family"]).select("name", "is_shared", "first_name")
+
+
+def _likeliest_links(names: DataFrame, sides: DataFrame) -> DataFrame:
+    """For each ``name`` that seems to stand for another, that one ``near_name``, and its own ``matches``."""
+    without_first_word = F.regexp_extract("name", r"^\S+ (\S+ .+)", 1)
+    sponsorings = names.select("name", without_first_word.alias("near_name"), F.lit(True).alias("sponsored"))
+    at_home_and_anywhere = names.withColumn("scope", F.explode(F.array_compact(F.array("home", F.lit("")))))
+    misspellings = one_edit_links(at_home_and_anywhere, ["scope"], "name", weight="matches").drop("scope")
+    candidates = sponsorings.unionByName(misspellings.withColumn("sponsored", F.lit(False)))
+
+    usage = names.select("name", F.struct("matches", "first", "last", "home"))
+    takes_over = ~(F.col("this.first") < F.col("near.last")).eqNullSafe(True)
+    is_rare = F.col("this.matches") <= MISSPELLING_SHARE * F.col("near.matches")
+    plausible = (
+        candidates.join(usage.toDF("name", "this"), "name")
+        .join(usage.toDF("near_name", "near"), "near_name")
+        .where(F.when(F.col("sponsored"), takes_over).otherwise(is_rare))
+        .withColumn("same_home", F.col("this.home") == F.col("near.home"))
+    )
+    plausible = materialize(plausible, "plausible-links")
+
+    company = sides.select("name", F.explode(F.array("opponent", "venue")).alias("company"))
+    unplaced = plausible.where(F.col("same_home").isNull()).join(company, "name")
+    vouched = unplaced.join(company.toDF("near_name", "company").distinct(), ["near_name", "company"], "left_semi")
+    likeliest = F.min(F.struct(-F.col("near.matches"), "near_name"))["near_name"].alias("near_name")
+    accepted = plausible.where("same_home").unionByName(vouched.drop("company"))
+    return accepted.groupBy("name", "this.matches").agg(likeliest)
+
+
+def _families_without_rivals(links: DataFrame, sides: DataFrame) -> DataFrame:
+    """The ``family`` of each linked ``name``, once no two names of a family have played each other.
+
+    Of two such rivals the less used loses its link. A name has only one, so the two are apart at
+    the latest when both have lost theirs.
+    """
+    with Scratch(links.sparkSession) as scratch:
+        for attempt in count():
+            links = scratch.save(links, f"links-{attempt}")
+            families = connected_components(links.select("name", "near_name")).toDF("name", "family")
+            rivals = sides.join(families, "name").join(families.toDF("opponent", "family"), ["opponent", "family"])
+            pairs = rivals.where(F.col("name") < F.col("opponent")).select(F.array("name", "opponent").alias("pair"))
+            linked = pairs.distinct().withColumn("name", F.explode("pair")).join(links, "name")
+            unlinked = linked.groupBy("pair").agg(F.min(F.struct("matches", "name"))["name"].alias("name"))
+            if unlinked.isEmpty():
+                return families
+            links = links.join(unlinked, "name", "left_anti")

@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def one_edit_links(names: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
+def one_edit_links(names: DataFrame, scope: Sequence[str], name: str, weight: str | None = None) -> DataFrame:
     """Rows of ``scope``, ``name`` and ``near_name`` that connect all names one edit apart in a scope.
 
     Each name yields its patterns with one blank, in place of a character or between two. Two
     names share a pattern exactly when one character was inserted, deleted or replaced. All names
-    of a pattern are linked to one of them, which connects them as all their pairs would. A pattern
-    fits at most one name per character of the alphabet, so no group can grow large.
+    of a pattern are linked to one of them, that of the greatest ``weight`` if such a column is named,
+    which connects them as all their pairs would. A pattern fits at most one name per character of
+    the alphabet, so no group can grow large.
 
     ``names`` is read several times, so it should come from a stored table.
     """
-    identified = names.select(*scope, name, F.unhex(F.md5(F.to_json(F.struct(*scope, name)))).alias("_id"))
+    digest = F.unhex(F.md5(F.to_json(F.struct(*scope, name))))
+    identified = names.select(*scope, name, (F.struct(-F.col(weight), digest) if weight else digest).alias("_id"))
     distinct = identified.dropDuplicates(["_id"])
     links = (
         _patterns(distinct, scope, name)

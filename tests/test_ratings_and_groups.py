@@ -7,6 +7,7 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stumpline.analytics.identities import team_identities
 from stumpline.analytics.ratings import strengths
@@ -129,3 +130,27 @@ def test_team_identities(spark):
         ("guest xi", "south cup"): {"Guest XI": 3},
     }
     assert [(side["match_id"], side["side"]) for side in resolved if side["innings_rows"]] == [("m10", 1)]
+
+
+def test_rivals_stay_apart_all_misspellings_join_and_titles_need_no_competition(spark):
+    fixtures = [
+        *((day, "Cove A", "Cove B", "South Cup") for day in range(20)),
+        (21, "cove p", "Dale", "South Cup"),
+        *((day, "Ashby Owls", "Brill Bears", "North Cup") for day in range(10)),
+        *((11, name, "Brill Bears", "North Cup") for name in ("Ashby Owlx", "Ashby Owly", "Ashby Owlz")),
+        (12, "Zorex Brill Bears", "Ashby Owls", "North Cup"),
+        (13, "Zorex Brill Bears", "Quix Brill Bears", "North Cup"),
+        *((day, "Eden Hawks", "Fell Rams", None) for day in range(10)),
+        *((11, name, "Fell Rams", None) for name in ("Eden Hawkz", "Zorex Eden Hawks")),
+    ]
+    titled = [(day, a, b, f"{a} vs {b}, 3rd T20" + (f", {cup} 2026" if cup else "")) for day, a, b, cup in fixtures]
+    matches = [win(f"m{n}", a, b, NOON + timedelta(day), match_name=name) for n, (day, a, b, name) in enumerate(titled)]
+    stranger = win("far", "Eden Hawkx", "Gale", venue_name="Far Ground")
+    resolved = team_identities(stage_matches(match_table(spark, *matches, stranger)), score_table(spark))
+    teams = resolved.groupBy("team_id").agg(F.sort_array(F.collect_set("team_name")).alias("names"))
+    assert sorted(names for (names,) in values(teams, "names") if len(names) > 1) == [
+        ["Ashby Owls", "Ashby Owlx", "Ashby Owly", "Ashby Owlz"],
+        ["Brill Bears", "Zorex Brill Bears"],
+        ["Cove A", "cove p"],
+        ["Eden Hawks", "Eden Hawkz", "Zorex Eden Hawks"],
+    ]
