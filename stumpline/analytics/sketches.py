@@ -31,12 +31,13 @@ def monthly_coverage_sketches(staged: DataFrame) -> DataFrame:
 
 
 def coverage_estimates(monthly_sketches: DataFrame) -> DataFrame:
-    """The estimates of each month, and under ``all`` those of all months together."""
-    periods = monthly_sketches.withColumn("match_month", F.explode(F.array("match_month", F.lit("all"))))
-    return periods.groupBy("match_month").agg(
-        F.sum("total_matches").alias("total_matches"),
+    """The estimates of each month, and under ``all`` those of all months together, even if there are none."""
+    estimates = [
+        F.coalesce(F.sum("total_matches"), F.lit(0)).alias("total_matches"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COVERAGE_COUNTS),
-    )
+    ]
+    overall = monthly_sketches.agg(F.lit("all").alias("match_month"), *estimates)
+    return monthly_sketches.groupBy("match_month").agg(*estimates).unionByName(overall)
 
 
 def score_percentiles(innings: DataFrame, geography: DataFrame) -> DataFrame:

@@ -128,11 +128,12 @@ def home_advantage(results: DataFrame) -> DataFrame:
     """Per format, how often a decided match is won by the only side that is at its home ground.
 
     The feed names no home side, so a team's home is taken to be the venue where it has played
-    most, and of equals the greatest name. Matches without a venue do not count.
+    most, and of equals the greatest. A venue is known by its name and city together, and matches
+    without a venue name do not count.
     """
     placed = results.where(F.col("venue_name").isNotNull())
-    placed = materialize(placed.select("match_id", "team", "venue_name", "format", "outcome"), "placed-results")
-    homes = greatest_per_key(placed.groupBy("team", "venue_name").count(), ["team"], ["count"]).drop("count")
+    placed = materialize(placed.select("match_id", "team", "venue_name", "city", "format", "outcome"), "placed-results")
+    homes = greatest_per_key(placed.groupBy("team", "venue_name", "city").count(), ["team"], ["count"]).drop("count")
     return (
         having_keys(placed.where(_is("won") | _is("lost")), homes)
         .groupBy("match_id", "format")

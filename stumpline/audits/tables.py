@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.dates import local_clock, since_epoch
 from stumpline.functions.results import COMPLETED, TIED, margin_size, settled_result, win_margin, winner
 from stumpline.functions.scores import batting_side, is_limited_overs
-from stumpline.functions.text import labels_that_hold, name_key
+from stumpline.functions.text import labels_that_hold, name_key, spelling_key
 from stumpline.models.marts import SIDES
 from stumpline.models.sides import paired_innings
 from stumpline.models.staging import current_rows
@@ -14,6 +14,9 @@ from stumpline.operators.joins import join_on_key
 from stumpline.schemas import MATCHES
 from stumpline.sources.scratch import materialize
 
+# The side that a status, or a remark in brackets, is about: between group 1 and the verb in group 2.
+_SUBJECT_OF_STATUS = r"^((?:[^(]*\()?)[^()]+(?:\([^()]*\))?( (?:won|opt to|needs?) )"
+
 
 def repeated_ids(matches: DataFrame) -> DataFrame:
     """The ids with several rows in the match table, and whether copies, moves or missing starts are behind it."""
@@ -160,14 +163,19 @@ def uncredited_innings(staged: DataFrame, scores: DataFrame) -> DataFrame:
 def status_phrases(staged: DataFrame) -> DataFrame:
     """The feed's status vocabulary, with team names and numbers masked, and the result each phrase is read as.
 
-    A new phrase for a finished match that is read as ``open`` shows that the result rules need an update.
+    Both sides' names are masked where they stand as whole words, and so is whatever name stands
+    before "won", "opt to" or "need", since a status may call a side by an older name. A new phrase
+    for a finished match that is read as ``open`` shows that the result rules need an update.
     """
-    first, second = (F.coalesce(name_key(side), F.lit("")) for side in SIDES)
-    # Where one name begins with the other, the longer sorts last and is masked first.
-    without_one = F.replace(name_key("status"), F.greatest(first, second), F.lit("TEAM"))
-    without_both = F.replace(without_one, F.least(first, second), F.lit("TEAM"))
+    phrase, names = spelling_key("status"), [spelling_key(side) for side in SIDES]
+    # Where one name holds the other, the longer must be masked first.
+    first_is_longer = F.length(names[0]) >= F.length(names[1])
+    for name in (F.when(first_is_longer, one).otherwise(other) for one, other in (names, reversed(names))):
+        whole_name = F.concat(F.lit(r"(^|[^\p{L}\p{N}])\Q"), name, F.lit(r"\E($|[^\p{L}\p{N}])"))
+        phrase = F.regexp_replace(phrase, F.coalesce(whole_name, F.lit("(?!)()()")), F.lit("$1TEAM$2"))
+    phrase = F.regexp_replace(F.regexp_replace(phrase, _SUBJECT_OF_STATUS, "$1TEAM$2"), "[0-9]+", "N")
     read_as = F.coalesce(settled_result("status", F.lit(False)), F.lit("open"))
-    return staged.groupBy(F.regexp_replace(without_both, "[0-9]+", "N").alias("phrase"), read_as.alias("read_as")).agg(
+    return staged.groupBy(phrase.alias("phrase"), read_as.alias("read_as")).agg(
         F.count("*").alias("matches"),
         F.count_if("matchended").alias("flagged_ended"),
         F.min("match_date").alias("first_match_date"),

@@ -12,6 +12,7 @@ from tests.rows import bag, values
 from tests.sql import run_statement
 
 STATED = [name for name in QUERIES if name in statements.names()]
+ON_EMPTY_TABLES = {"approx_coverage_counts": [("all", 0, 0, 0, 0)]}
 
 
 def documented_columns(name: str) -> list[tuple[str, ...]]:
@@ -31,7 +32,7 @@ def test_query_agrees_with_its_sql(spark, tables, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_has_its_documented_columns_even_on_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path, {})
-    expected = run_statement(name, folder)[1] if name in STATED else []
+    expected = run_statement(name, folder)[1] if name in STATED else ON_EMPTY_TABLES.get(name, [])
     result = QUERIES[name](spark, folder)
     assert result.dtypes == documented_columns(name)
     assert bag(values(result)) == bag(expected)
