@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stumpline.functions.dates import elapsed
 from stumpline.operators.joins import having_keys, join_on_key
 from stumpline.operators.merging import is_overlong
-from stumpline.schemas import TableSpec
+from stumpline.schemas import DOCUMENT_KEY, TableSpec
 
 
 def load_totals(staged: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
@@ -98,6 +99,24 @@ def reschedulings(staged_matches: DataFrame) -> DataFrame:
         "run_date",
         old,
         new,
-        F.timestamp_diff("MINUTE", old, new).alias("shift_minutes"),
+        elapsed("MINUTE", old, new).alias("shift_minutes"),
         (new.cast("date") < old.cast("date")).alias("leaves_stale_row"),
     )
+
+
+def with_clean_counts(documents: DataFrame, matches: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add the ``match_rows``, ``innings_rows`` and ``total_runs`` of the clean rows of each document's feed and day."""
+    parts = matches.select(*DOCUMENT_KEY, F.lit(1).alias("match_rows")).unionByName(
+        scores.select(*DOCUMENT_KEY, F.lit(1).alias("innings_rows"), F.col("runs").alias("total_runs")),
+        allowMissingColumns=True,
+    )
+    counts = ["match_rows", "innings_rows", "total_runs"]
+    totals = parts.groupBy(*DOCUMENT_KEY).agg(*(F.sum(name).alias(name) for name in counts))
+    return documents.join(totals, DOCUMENT_KEY, "left").fillna(0, counts)
+
+
+def document_accounts(documents: DataFrame, skipped: DataFrame, matches: DataFrame, scores: DataFrame) -> DataFrame:
+    """What became of each document: its ``characters``, whether it was ``skipped``, and its `with_clean_counts`."""
+    sized = documents.select(*DOCUMENT_KEY, F.length("payload").cast("long").alias("characters"))
+    reported = skipped.select(*DOCUMENT_KEY, F.lit(True).alias("skipped")).distinct()
+    return with_clean_counts(sized.join(reported, DOCUMENT_KEY, "left").fillna(False, "skipped"), matches, scores)

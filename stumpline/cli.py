@@ -8,19 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.plans.building import QualityVerdict, build_and_test, publish_warehouse
-from stumpline.plans.cleaning import clean_day, clean_days
+from stumpline.plans.cleaning import clean_day, clean_days, clean_files
 from stumpline.plans.history import extend_innings_history, extend_match_history
 from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.landing import land_files, land_polls
 from stumpline.plans.loading import compact, create_base_tables, import_base_table, load_clean_days
-from stumpline.plans.refreshing import refresh_from_clean, refresh_from_polls, renew_and_test
+from stumpline.plans.refreshing import refresh_from_documents, refresh_from_polls, renew_and_test
 from stumpline.schemas import BASE_TABLES, GEOGRAPHY, POLL
 from stumpline.session import build_session
 from stumpline.sources.dataset import Dataset
+from stumpline.sources.documents import stream_document_files, stream_landed_documents
 from stumpline.sources.geography import default_geography
 from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming import live, stalls
-from stumpline.streaming.loads import start_ingest, start_refresh
+from stumpline.streaming.loads import start_cleaning, start_ingest, start_landing, start_refresh
 from stumpline.streaming.runner import poll_stream
 
 _LIVE_VIEWS = {view.name: view for view in live.VIEWS}
@@ -77,12 +78,22 @@ def _land_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _clean(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    if args.all_days:
+    if args.files:
+        clean_files(warehouse, args.files)
+    elif args.all_days:
         clean_days(warehouse)
     else:
         clean_day(warehouse, args.run_date)
 
 
+def _stream_clean(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    documents = stream_document_files(warehouse.spark, args.files) if args.files else stream_landed_documents(warehouse)
+    queries = start_cleaning(warehouse, documents, args.every)
+    # Waiting on each in turn notices a failure of any of them.
+    while not all([query.awaitTermination(1) for query in queries]):
+        continue
+
+
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     load_clean_days(warehouse, through=args.through)
 
@@ -107,7 +118,7 @@ def _renew(warehouse: Warehouse, args: argparse.Namespace) -> QualityVerdict:
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> QualityVerdict:
     if args.polls:
         return refresh_from_polls(warehouse, _polls(warehouse, args), _geography(warehouse, args), args.as_of)
-    return refresh_from_clean(warehouse, _geography(warehouse, args), args.as_of)
+    return refresh_from_documents(warehouse, _geography(warehouse, args), args.as_of)
 
 
 def _compact(warehouse: Warehouse, _args: argparse.Namespace) -> None:
@@ -118,6 +129,8 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     polls = poll_stream(warehouse.spark, args.folder, args.max_bytes)
     if args.job == "refresh":
         query = start_refresh(warehouse, polls, _geography(warehouse, args), args.as_of, args.every)
+    elif args.job == "land":
+        query = start_landing(warehouse, polls, args.every)
     elif args.job == "ingest":
         query = start_ingest(warehouse, polls, every=args.every)
     elif args.job == stalls.NAME:
@@ -135,9 +148,10 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 _ARGUMENTS = {
     "folder": {"help": "the folder to read"},
     "polls": {"help": "a Parquet table of polls"},
-    "job": {"choices": ["refresh", "ingest", stalls.NAME, *_LIVE_VIEWS]},
+    "job": {"choices": ["refresh", "land", "ingest", stalls.NAME, *_LIVE_VIEWS]},
     "statement": {"help": "SQL over the base tables and models"},
-    "--polls": {"help": "a Parquet table of polls to ingest, instead of loading the clean folders"},
+    "--polls": {"help": "a Parquet table of polls to ingest, instead of taking up the landed documents"},
+    "--files": {"help": "dated folders with one JSON file per document, instead of the landed documents"},
     "--replace": {"action": "store_true", "help": "discard the base tables if they hold rows"},
     "--run-date": {"type": date.fromisoformat, "help": "the day to clean (default: today in India)"},
     "--all-days": {"action": "store_true", "help": "clean every day that has raw documents"},
@@ -155,13 +169,14 @@ _COMMANDS = (
     ("import", _import, "create both base tables from exported ones", ("folder", "--replace")),
     ("land", _land, "land each feed's last valid poll of each day", ("polls",)),
     ("land-files", _land_files, "land JSON files from dated folders", ("folder",)),
-    ("clean", _clean, "flatten raw documents into the clean folders", ("--run-date", "--all-days")),
+    ("clean", _clean, "flatten raw documents into the clean folders", ("--run-date", "--all-days", "--files")),
+    ("stream-clean", _stream_clean, "flatten each document once, as it arrives", ("--files", "--every")),
     ("load", _load, "upsert the clean folders that are due", ("--through",)),
     ("ingest", _ingest, "validate, land, clean and upsert polls", ("polls",)),
     ("history", _history, "keep every state of every match and innings that polls show", ("polls",)),
     ("build", _build, "rebuild the marts and run the data tests", ("--as-of", "--geography")),
     ("renew", _renew, "renew the mart rows that loads have touched, and test", ("--as-of", "--geography")),
-    ("refresh", _refresh, "load or ingest, then build", ("--polls", "--as-of", "--geography")),
+    ("refresh", _refresh, "take new documents or polls through to the marts", ("--polls", "--as-of", "--geography")),
     ("compact", _compact, "rewrite the match table with one row per merge key", ()),
     ("stream", _stream, "follow arriving polls", ("job", "folder", "--every", "--max-bytes", "--as-of", "--geography")),
     ("sql", _sql, "answer SQL over the published names", ("statement", "--as-of", "--output")),

@@ -9,7 +9,7 @@ from stumpline.functions.text import name_key
 from stumpline.models.facts import with_score_figures
 from stumpline.models.locations import with_location
 from stumpline.operators.joins import join_on_key
-from stumpline.schemas import VENUE_MART
+from stumpline.schemas import VENUE_MART, VENUE_SHARE
 
 SIDES = ("team_1", "team_2")
 NO_RECORD = "N/A"
@@ -24,6 +24,9 @@ RESULT_COUNTS = {
 # Dashboard counts of distinct values, by the column they count.
 COVERAGE_COUNTS = {"cities_ingested": "city", "venues_registered": "venue_name", "match_formats": "matchtype"}
 
+# The parts of a `VENUE_SHARE` that add up over matches.
+SUMMED_SHARES = [name for name in VENUE_SHARE.fieldNames() if name != "best_innings"]
+
 _AVERAGED_INNINGS = (1, 2)
 
 
@@ -76,26 +79,33 @@ def venue_shares(staged: DataFrame, scores: DataFrame) -> DataFrame:
     return staged.select("match_id", *VENUE_MART.key).join(shares, "match_id", "left")
 
 
-def venue_stats(shares: DataFrame, geography: DataFrame) -> DataFrame:
-    """Matches played, average scores, record score and location of every venue, as it is spelt.
+def venue_totals(shares: DataFrame) -> DataFrame:
+    """Each venue's ``matches_played`` and their total `VENUE_SHARE`, from `match_cards` or `venue_shares`."""
+    return shares.groupBy(*VENUE_MART.key).agg(
+        F.count("*").alias("matches_played"),
+        *(F.sum(name).alias(name) for name in SUMMED_SHARES),
+        F.min("best_innings").alias("best_innings"),
+    )
+
+
+def venue_stats(totals: DataFrame, geography: DataFrame) -> DataFrame:
+    """Add to `venue_totals` the average scores, record score and location of every venue, as it is spelt.
 
-    ``shares`` comes from `match_cards` or `venue_shares`. Formats and unfinished innings are
-    pooled. A venue without a name or a city gets counts and averages, but no record.
+    Formats and unfinished innings are pooled. A venue without a name or a city gets counts and
+    averages, but no record.
     """
-    record = F.when(F.col("venue_name").isNotNull() & F.col("city").isNotNull(), F.min("best_innings"))
-    averages = [
-        F.coalesce(F.round(F.try_divide(F.sum(f"innings_{number}_runs"), F.sum(f"innings_{number}_count"))), F.lit(0))
-        .cast("long")
-        .alias(f"avg_innings_{number}_score")
+    record = F.when(F.col("venue_name").isNotNull() & F.col("city").isNotNull(), F.col("best_innings"))
+    averages = {
+        f"avg_innings_{number}_score": F.coalesce(
+            F.round(F.try_divide(f"innings_{number}_runs", f"innings_{number}_count")), F.lit(0)
+        ).cast("long")
         for number in _AVERAGED_INNINGS
-    ]
-    venues = shares.groupBy(*VENUE_MART.key).agg(
-        F.count("*").alias("matches_played"),
-        *averages,
-        F.coalesce(record["score"], F.lit(NO_RECORD)).alias("highest_score"),
-        F.coalesce(record["team_name"], F.lit(NO_RECORD)).alias("highest_scorer_team"),
-    )
-    return with_location(venues, geography)
+    }
+    records = {
+        "highest_score": F.coalesce(record["score"], F.lit(NO_RECORD)),
+        "highest_scorer_team": F.coalesce(record["team_name"], F.lit(NO_RECORD)),
+    }
+    return with_location(totals.withColumns(averages | records), geography)
 
 
 def match_counts() -> list[Column]:

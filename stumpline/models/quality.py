@@ -6,31 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.text import labels_that_hold
+from stumpline.schemas import REQUIRED_COLUMNS
 
-REQUIRED_COLUMNS = ("match_id", "team_1", "team_2", "match_date")
 
+def failure_counts(rows: DataFrame, unique: str = "match_id", required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """One row that counts the failures of every test in a single pass.
 
-def _outcome(check_name: str, column_name: str, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check_name).alias("check_name"), F.lit(column_name).alias("column_name"), failures.alias("failures")
-    )
+    ``repeated`` counts the non-null values of the ``unique`` column that occur more than once, and
+    each ``null_<column>`` the rows that lack one of the required columns.
+    """
+    per_value = rows.groupBy(unique).agg(*failures_per_value(unique, required))
+    return per_value.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_value.columns[1:]))
 
 
-def quality_report(rows: DataFrame, unique: str = "match_id", required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """One row per test, with its ``failures`` and whether it ``passed``, from a single pass.
+def failures_per_value(unique: str = "match_id", required: Sequence[str] = REQUIRED_COLUMNS) -> list[Column]:
+    """Aggregates: what the rows of one value of the ``unique`` column add to the `failure_counts`."""
+    nulls = (F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in required)
+    return [(F.count(unique) > 1).cast("long").alias("repeated"), *nulls]
 
-    The ``unique`` test counts the non-null values that occur more than once. Each ``not_null``
-    test counts the rows that lack one of the required columns.
-    """
-    per_value = rows.groupBy(unique).agg(
-        F.count("*").alias("_rows"), *(F.count_if(F.col(name).isNull()).alias(f"_null_{name}") for name in required)
-    )
-    outcomes = F.array(
-        _outcome("unique", unique, F.count_if(F.col(unique).isNotNull() & (F.col("_rows") > 1))),
-        *(_outcome("not_null", name, F.coalesce(F.sum(f"_null_{name}"), F.lit(0))) for name in required),
-    )
-    report = per_value.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
-    return report.withColumn("passed", F.col("failures") == 0)
+
+def quality_report(
+    counts: DataFrame, unique: str = "match_id", required: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
+    """A row of `failure_counts` as one row per test, with its ``failures`` and whether it ``passed``."""
+
+    def outcome(check_name: str, column_name: str, failures: str) -> Column:
+        named = F.lit(check_name).alias("check_name"), F.lit(column_name).alias("column_name")
+        return F.struct(*named, F.col(failures).alias("failures"), (F.col(failures) == 0).alias("passed"))
+
+    not_null = (outcome("not_null", name, f"null_{name}") for name in required)
+    return counts.select(F.inline(F.array(outcome("unique", unique, "repeated"), *not_null)))
 
 
 def failing_rows(staged: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

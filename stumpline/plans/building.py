@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from stumpline.functions.dates import today
 from stumpline.functions.results import LIVE
 from stumpline.models.facts import match_facts, scorecard
-from stumpline.models.marts import dashboard_summary, match_cards, venue_stats
-from stumpline.models.quality import failing_rows, quality_report
+from stumpline.models.marts import match_cards, venue_stats, venue_totals
+from stumpline.models.quality import failing_rows, failure_counts, quality_report
 from stumpline.models.staging import stage_matches
+from stumpline.models.totals import shifted_headline, signed, tally_changes
 from stumpline.plans.progress import catching_up, forget_positions
 from stumpline.schemas import BASE_TABLES, DASHBOARD_MART, MATCH_MART, VENUE_MART
+from stumpline.session import side_by_side
+from stumpline.sources.folders import empty_frame
 from stumpline.sources.scratch import save
 from stumpline.sources.warehouse import Warehouse, new_load_name
 
@@ -79,26 +83,35 @@ def build_match_mart(warehouse: Warehouse, as_of: date) -> None:
     cards = match_cards(match_facts(stage_matches(warehouse.matches.read()), as_of), warehouse.scores.read())
     is_recent = (F.col("result_type") == LIVE) | (F.datediff(F.lit(as_of), "match_date") <= RECENT_DAYS)
     forget_positions(warehouse)
-    with catching_up(warehouse, [warehouse.match_mart]):
+    with catching_up(warehouse, [warehouse.match_mart], as_of):
         warehouse.match_mart.rebuild(cards, is_recent=is_recent)
 
 
 def build_dashboard_mart(warehouse: Warehouse) -> None:
-    """Count the stored match cards into the dashboard's row."""
-    warehouse.dashboard_mart.rebuild(dashboard_summary(warehouse.match_mart.read()))
+    """Count the stored match cards into the value tallies and the dashboard's row."""
+    cards = signed(warehouse.match_mart.read(), 1)
+    warehouse.value_tallies.rebuild(tally_changes(cards))
+    nothing = empty_frame(warehouse.spark, warehouse.dashboard_mart.schema)
+    warehouse.dashboard_mart.rebuild(shifted_headline(nothing, cards, signed(warehouse.value_tallies.read(), 1)))
 
 
 def build_marts(warehouse: Warehouse, geography: DataFrame, as_of: date) -> None:
     """Rebuild all three marts. Only the cards join the base tables; the other two total the cards."""
-    with catching_up(warehouse, [warehouse.venue_mart, warehouse.dashboard_mart]):
+    with catching_up(warehouse, [warehouse.venue_mart, warehouse.dashboard_mart], as_of):
         build_match_mart(warehouse, as_of)
-        warehouse.venue_mart.rebuild(venue_stats(warehouse.match_mart.read_with_bookkeeping(), geography))
-        build_dashboard_mart(warehouse)
+        venues = venue_stats(venue_totals(warehouse.match_mart.read_with_bookkeeping()), geography)
+        steps = [partial(warehouse.venue_mart.rebuild, venues), partial(build_dashboard_mart, warehouse)]
+        side_by_side(warehouse.spark, steps)
 
 
 def run_data_tests(warehouse: Warehouse, staged: DataFrame, load: str | None = None) -> QualityVerdict:
     """Run all data tests, store their report and log those that fail. Nothing is rolled back."""
-    report = warehouse.quality_reports.write(quality_report(staged), load or new_load_name())
+    return report_failures(warehouse, failure_counts(staged), load)
+
+
+def report_failures(warehouse: Warehouse, counts: DataFrame, load: str | None = None) -> QualityVerdict:
+    """Store the report on a row of `failure_counts`, and log the tests that failed."""
+    report = warehouse.quality_reports.write(quality_report(counts), load or new_load_name())
     failed = report.where(~F.col("passed")).collect()
     for test in failed:
         log.warning("data test %s(%s) failed for %d rows", test.check_name, test.column_name, test.failures)

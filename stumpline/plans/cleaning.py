@@ -4,11 +4,14 @@ import logging
 from collections.abc import Collection, Iterable
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.dates import today
 from stumpline.models.feed import flatten, parse_payloads, skip_report
-from stumpline.schemas import BASE_TABLES, TableSpec
+from stumpline.schemas import BASE_TABLES, MATCHES, ORIGIN, TableSpec
+from stumpline.sources import files
+from stumpline.sources.documents import read_document_files
 from stumpline.sources.scratch import cached
 from stumpline.sources.warehouse import Warehouse
 
@@ -29,17 +32,53 @@ def clean_days(
     A day without a usable document keeps its clean folders, and if no day has one, nothing at all
     is written. Returns the days that were replaced.
     """
+    versions, tables = warehouse.raw.versions(days), list(tables)
+    cleaned = _clean(warehouse, warehouse.raw.read(days), tables, always_report=False)
+    if cleaned and all(spec in tables for spec in BASE_TABLES):
+        _issue_receipts(warehouse, versions.values())
+    return cleaned
+
+
+def clean_due_days(warehouse: Warehouse) -> list[date]:
+    """Clean the days in which a document has been landed or replaced since they were last cleaned.
+
+    Nothing is due in a warehouse whose clean folders are written by a stream.
+    """
+    issued = set(files.child_names(warehouse.spark, _receipt_folder(warehouse)))
+    due = {day: version for day, version in warehouse.raw.versions().items() if version not in issued}
+    if not due or warehouse.clean(MATCHES).belongs_to_stream():
+        return []
+    cleaned = _clean(warehouse, warehouse.raw.read(due), BASE_TABLES, always_report=True)
+    _issue_receipts(warehouse, due.values())
+    return cleaned
+
+
+def clean_files(warehouse: Warehouse, path: str) -> list[date]:
+    """`clean_days` for all days of a folder that holds one JSON file per document, without landing them."""
+    return _clean(warehouse, read_document_files(warehouse.spark, path), BASE_TABLES, always_report=True)
+
+
+def _clean(warehouse: Warehouse, raw: DataFrame, tables: Iterable[TableSpec], always_report: bool) -> list[date]:
     is_usable = F.col("data").isNotNull()
-    with cached(parse_payloads(warehouse.raw.read(days)).drop("payload")) as documents:
+    with cached(parse_payloads(raw).drop("payload")) as documents:
         counts = F.count("*").alias("found"), F.count_if(is_usable).alias("usable")
         tally = documents.groupBy("run_date").agg(*counts).collect()
         cleaned = sorted(day.run_date for day in tally if day.usable)
         skipped = sum(day.found - day.usable for day in tally)
-        if not cleaned:
+        if not cleaned and not always_report:
             log.warning("no usable raw document (%d skipped); nothing was written", skipped)
             return []
         for spec in tables:
-            warehouse.clean(spec).replace(flatten(documents, spec, ["feed_id", "run_date"]), cleaned)
+            warehouse.clean(spec).replace(flatten(documents, spec, ORIGIN), cleaned)
         warehouse.skipped_documents.replace(skip_report(documents, is_usable), [day.run_date for day in tally])
     log.info("cleaned %d run dates and skipped %d documents", len(cleaned), skipped)
     return cleaned
+
+
+def _receipt_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.clean(MATCHES).path}/_receipts"
+
+
+def _issue_receipts(warehouse: Warehouse, versions: Iterable[str]) -> None:
+    for version in versions:
+        files.touch(warehouse.spark, f"{_receipt_folder(warehouse)}/{version}")

@@ -3,16 +3,14 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stumpline.models.feed import flatten, parse_polls
-from stumpline.plans.landing import land_documents, report_rejected
+from stumpline.functions.payloads import FEED_MATCH
+from stumpline.models.feed import flatten
+from stumpline.plans.landing import check_polls, land_last_polls, name_of_load, report_rejected
 from stumpline.plans.loading import upsert
-from stumpline.schemas import BASE_TABLES, TableSpec
+from stumpline.schemas import BASE_TABLES, ORIGIN, TableSpec
 from stumpline.sources.scratch import cached
-from stumpline.sources.warehouse import Warehouse, new_load_name
-
-_POLL_COLUMNS = ("feed_id", "run_date", "fetched_at", "poll_id")
+from stumpline.sources.warehouse import Warehouse
 
 
 def ingest_polls(
@@ -25,17 +23,17 @@ def ingest_polls(
     """Validate, land, clean and upsert any number of polls, parsing each payload once.
 
     Every valid poll is loaded, not only a day's last, with the outcome of loading them one by one
-    in fetch order. Reports and clean rows are filed under the name ``load``.
+    in fetch order. Reports and clean rows are filed under the name ``load``. By default it derives
+    from the polls, so ingesting the same polls again changes nothing.
     """
-    load = load or new_load_name()
-    payload_if_needed = F.when(F.lit(land) | ~F.col("is_valid"), F.col("payload"))
-    with cached(parse_polls(polls).withColumn("payload", payload_if_needed)) as parsed:
+    load = load or name_of_load(polls)
+    with cached(check_polls(polls, FEED_MATCH)) as parsed:
         report_rejected(warehouse, parsed, load)
         if land:
-            land_documents(warehouse, parsed)
+            land_last_polls(warehouse, polls, parsed)
         accepted = parsed.where("is_valid")
         cleaned = [
-            (spec, warehouse.polled(spec).write(flatten(accepted, spec, _POLL_COLUMNS), load, ["run_date"]))
+            (spec, warehouse.polled(spec).write(flatten(accepted, spec, ORIGIN), load, ["run_date"]))
             for spec in tables
         ]
     for spec, rows in cleaned:

@@ -1,43 +1,60 @@
 """The fetch job: validate polled responses and land each feed's document of the day."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stumpline.functions.payloads import BARE_MATCH
 from stumpline.models.feed import parse_polls
 from stumpline.models.sightings import FETCH_ORDER
-from stumpline.operators.joins import lacking_keys
+from stumpline.operators.joins import having_keys, lacking_keys
 from stumpline.operators.ranking import greatest_per_key
-from stumpline.schemas import POLL, RAW_DOCUMENT
+from stumpline.schemas import DOCUMENT_KEY, POLL, RAW_DOCUMENT
 from stumpline.sources.documents import read_document_files
 from stumpline.sources.scratch import Scratch, cached
-from stumpline.sources.warehouse import Warehouse, new_load_name
+from stumpline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DOCUMENT_KEY = ["feed_id", "run_date"]
-
 
 def land_polls(warehouse: Warehouse, polls: DataFrame, load: str | None = None) -> list[date]:
     """Report the rejected polls and land the rest. Returns the run dates that were written."""
-    with cached(parse_polls(polls, BARE_MATCH).drop("data")) as checked:
-        report_rejected(warehouse, checked, load or new_load_name())
-        return land_documents(warehouse, checked)
+    with cached(check_polls(polls, BARE_MATCH).drop("data")) as checked:
+        report_rejected(warehouse, checked, load or name_of_load(polls))
+        return land_last_polls(warehouse, polls, checked)
 
 
 def land_files(warehouse: Warehouse, path: str) -> list[date]:
-    """Land documents that were saved as one JSON file each, in place of those of the same feed and day.
+    """`land_documents` for documents that were saved as one JSON file each."""
+    with Scratch(warehouse.spark) as scratch:
+        return land_documents(warehouse, scratch.save(read_document_files(warehouse.spark, path), "documents"))
+
+
+def land_documents(warehouse: Warehouse, documents: DataFrame) -> list[date]:
+    """Land each feed's last document of a day in place of a different one. Returns the run dates that were written.
 
-    They are landed as they are; the clean job reports those it cannot use. Returns their run dates.
+    They are landed as they are; the clean job reports those it cannot use.
     """
+    documents = documents.to(RAW_DOCUMENT).withColumn("hash", F.xxhash64("payload"))
     with Scratch(warehouse.spark) as scratch:
-        documents = scratch.save(read_document_files(warehouse.spark, path), "documents")
-        days = _run_dates(documents)
-        warehouse.raw.merge(days, lambda landed: lacking_keys(landed, documents[DOCUMENT_KEY]).unionByName(documents))
-    return days
+        news = scratch.save(greatest_per_key(documents.drop("payload"), DOCUMENT_KEY, ["poll_id"]), "last")
+        if begun := _begun_days(warehouse, news):
+            news = scratch.save(lacking_keys(news, _hashes(warehouse.raw.read(begun))), "news")
+        return _deliver(warehouse, having_keys(documents, news), f"documents-{_digest(news, news.columns)}")
+
+
+def name_of_load(polls: DataFrame) -> str:
+    """A name that is the same whenever the same polls are loaded, so that a repeat replaces its own output."""
+    return f"polls-{_digest(polls, ['feed_id', *FETCH_ORDER])}"
+
+
+def check_polls(polls: DataFrame, listing: StructType) -> DataFrame:
+    """`parse_polls` with the payload text of only the rejected ones, which is small enough to keep."""
+    return parse_polls(polls, listing).withColumn("payload", F.when(~F.col("is_valid"), F.col("payload")))
 
 
 def report_rejected(warehouse: Warehouse, checked: DataFrame, load: str) -> None:
@@ -45,38 +62,50 @@ def report_rejected(warehouse: Warehouse, checked: DataFrame, load: str) -> None
     warehouse.rejected_polls.write(checked.where(~F.col("is_valid")).select(*POLL.fieldNames(), "reason"), load)
 
 
-def land_documents(warehouse: Warehouse, checked: DataFrame) -> list[date]:
-    """Make each feed's last valid poll of a day its raw document, unless a later one is there already.
+def last_of_each_day(checked: DataFrame) -> DataFrame:
+    """Which poll is each feed's last valid one of each day, chosen without looking at a payload."""
+    return greatest_per_key(checked.where("is_valid").select(*DOCUMENT_KEY, *FETCH_ORDER), DOCUMENT_KEY, FETCH_ORDER)
+
 
-    Other feeds' documents of those days stay. Returns the run dates that were written.
+def land_last_polls(warehouse: Warehouse, polls: DataFrame, checked: DataFrame) -> list[date]:
+    """Make each feed's last valid poll of a day its raw document, unless it or a later one is there already.
+
+    Only those polls' payloads are fetched. Returns the run dates that were written.
     """
-    accepted = checked.where("is_valid").select(*RAW_DOCUMENT.fieldNames())
     with Scratch(warehouse.spark) as scratch:
-        fresh = scratch.save(_last_of_each_day(accepted), "documents")
-        days = _run_dates(fresh)
-        warehouse.raw.merge(days, lambda landed: _last_of_each_day(landed.unionByName(fresh)))
-        _verify(fresh, warehouse.raw.read(days))
+        winners = scratch.save(last_of_each_day(checked), "winners")
+        if begun := _begun_days(warehouse, winners):
+            landed = warehouse.raw.read(begun).groupBy(*DOCUMENT_KEY).agg(F.max(F.struct(*FETCH_ORDER)).alias("landed"))
+            is_news = F.col("landed").isNull() | (F.struct(*FETCH_ORDER) > F.col("landed"))
+            winners = scratch.save(winners.join(landed, DOCUMENT_KEY, "left").where(is_news).drop("landed"), "news")
+        return _deliver(warehouse, polls.select("poll_id", "payload").join(winners, "poll_id"), name_of_load(winners))
+
+
+def _deliver(warehouse: Warehouse, documents: DataFrame, delivery: str) -> list[date]:
+    """Add documents to the arrivals, once however often this is tried, and then to the raw folders."""
+    fresh = warehouse.arrivals.write_once(documents.to(RAW_DOCUMENT).distinct(), delivery)
+    if days := _run_dates(fresh):
+        warehouse.raw.merge(days, lambda landed: lacking_keys(landed, fresh.select(*DOCUMENT_KEY)).unionByName(fresh))
+        if lost := lacking_keys(_hashes(fresh), _hashes(warehouse.raw.read(days))).count():
+            raise OSError(f"{lost} raw documents could not be read back as they were written")
     log.info("landed raw documents for %d run dates", len(days))
     return days
 
 
-def _last_of_each_day(documents: DataFrame) -> DataFrame:
-    return greatest_per_key(documents, DOCUMENT_KEY, FETCH_ORDER)
+def _hashes(documents: DataFrame) -> DataFrame:
+    return documents.select(*DOCUMENT_KEY, F.xxhash64("payload").alias("hash"))
 
 
-def _run_dates(documents: DataFrame) -> list[date]:
-    return sorted(row.run_date for row in documents.select("run_date").distinct().collect())
+def _digest(rows: DataFrame, columns: Sequence[str]) -> str:
+    """A hash of some columns of all rows, whatever their order."""
+    return rows.agg(F.hex(F.xxhash64(F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))))).first()[0].lower()
 
 
-def _verify(written: DataFrame, stored: DataFrame) -> None:
-    """Fail unless every written document reads back unchanged or has given way to a later one."""
+def _run_dates(documents: DataFrame) -> list[date]:
+    return sorted(row.run_date for row in documents.select("run_date").distinct().collect())
 
-    def digest(documents: DataFrame, side: str) -> DataFrame:
-        return documents.select(
-            *DOCUMENT_KEY, F.struct(*FETCH_ORDER).alias(f"{side}_poll"), F.xxhash64("payload").alias(f"{side}_hash")
-        )
 
-    is_intact = (F.col("stored_hash") == F.col("written_hash")) | (F.col("stored_poll") > F.col("written_poll"))
-    compared = digest(written, "written").join(digest(stored, "stored"), DOCUMENT_KEY, "left")
-    if lost := compared.where(~is_intact.eqNullSafe(True)).count():
-        raise OSError(f"{lost} raw documents could not be read back as they were written")
+def _begun_days(warehouse: Warehouse, documents: DataFrame) -> set[str]:
+    """Those of the documents' run dates that have a raw folder already."""
+    folders = set(warehouse.raw.partitions())
+    return folders and folders.intersection(map(str, _run_dates(documents)))

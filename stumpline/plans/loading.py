@@ -1,6 +1,5 @@
 """The load jobs: set up the base tables and upsert clean rows into them."""
 
-import hashlib
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from stumpline.plans.progress import forget_positions, last_upsert
 from stumpline.schemas import BASE_TABLES, DATE, MATCHES, TableSpec, record
 from stumpline.sources import files
 from stumpline.sources.folders import empty_frame, load_by_name
+from stumpline.sources.tables import Keys
 from stumpline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load: str) ->
     warehouse.refused(spec).write(rows.where(is_overlong(spec)), load)
     fitting = rows.where(~is_overlong(spec))
     newest = warehouse.merged(spec).write(newest_per_key(fitting, spec), last_upsert(warehouse, spec) + 1)
-    warehouse.table(spec).update(newest.select(*spec.key), lambda stored: surviving_rows(stored, newest, spec))
+    warehouse.table(spec).update(Keys(newest.select(*spec.key)), lambda stored: surviving_rows(stored, newest, spec))
 
 
 @dataclass(frozen=True)
@@ -71,12 +71,8 @@ class Backlog:
     def find(cls, warehouse: Warehouse, spec: TableSpec, through: date | None = None) -> Self:
         """The days without a receipt, up to and including ``through``."""
         issued = set(files.child_names(warehouse.spark, _receipt_folder(warehouse, spec)))
-        due = {}
-        for name, file_names in warehouse.clean(spec).files_by_partition().items():
-            day = date.fromisoformat(name)
-            receipt = f"{day}-{hashlib.sha256(' '.join(file_names).encode()).hexdigest()[:16]}"
-            if receipt not in issued and day <= (through or date.max):
-                due[day] = receipt
+        versions = {date.fromisoformat(day): version for day, version in warehouse.clean(spec).versions().items()}
+        due = {day: name for day, name in versions.items() if name not in issued and day <= (through or date.max)}
         return cls(warehouse, spec, due)
 
     def load(self) -> None:
@@ -86,9 +82,9 @@ class Backlog:
         """
         if not self.receipts:
             return
-        # All that a daily document tells of its fetch time is that the day had begun.
-        provenance = {"fetched_at": day_start(F.col("run_date")), "poll_id": F.lit(None).cast("long")}
-        rows = self.warehouse.clean(self.spec).read(self.receipts).withColumns(provenance)
+        # Of a document without a fetch time it is only known that its day had begun.
+        fetched_at = F.coalesce("fetched_at", day_start(F.col("run_date")))
+        rows = self.warehouse.clean(self.spec).read(self.receipts).withColumn("fetched_at", fetched_at)
         days = f"{min(self.receipts)}-to-{max(self.receipts)}"
         upsert(self.warehouse, self.spec, rows, days)
         for receipt in self.receipts.values():

@@ -3,7 +3,9 @@
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from functools import reduce
+from typing import TypedDict
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +14,19 @@ from stumpline.sources import files
 from stumpline.sources.tables import KeyedTable
 from stumpline.sources.warehouse import Warehouse
 
-# The number of the last upsert into each base table, by table name.
-Position = dict[str, int]
+
+class Position(TypedDict):
+    """What a mart shows: the number of the last upsert into each base table, and the day it is as of."""
+
+    upserts: dict[str, int]
+    as_of: str
+
+
+class Renewal(TypedDict):
+    """A renewal whose new rows lie ready in ``folder``, and the position that storing them reaches."""
+
+    folder: str
+    position: Position
 
 
 def last_upsert(warehouse: Warehouse, spec: TableSpec) -> int:
@@ -21,39 +34,71 @@ def last_upsert(warehouse: Warehouse, spec: TableSpec) -> int:
     return max(map(int, warehouse.merged(spec).loads()), default=0)
 
 
-def _note_path(mart: KeyedTable) -> str:
-    return f"{mart.folder.path}/_position"
+def current_position(warehouse: Warehouse, as_of: date) -> Position:
+    """The position of marts that show all loads so far."""
+    return Position(upserts={spec.name: last_upsert(warehouse, spec) for spec in BASE_TABLES}, as_of=str(as_of))
 
 
 def position_of(warehouse: Warehouse, marts: Iterable[KeyedTable]) -> Position | None:
     """The position that all these marts show; None if one is unbuilt or they disagree."""
-    paths = map(_note_path, marts)
-    notes = {files.read_text(warehouse.spark, path) if files.exists(warehouse.spark, path) else "" for path in paths}
-    return json.loads(notes.pop()) if len(notes) == 1 and "" not in notes else None
+    first, *others = (_read_note(warehouse, _position_path(mart)) for mart in marts)
+    return first if all(other == first for other in others) else None
+
+
+def note_position(warehouse: Warehouse, marts: Iterable[KeyedTable], position: Position | None) -> None:
+    """Record what some marts show."""
+    for mart in marts:
+        _write_note(warehouse, _position_path(mart), position)
+
+
+@contextmanager
+def catching_up(warehouse: Warehouse, marts: Iterable[KeyedTable], as_of: date) -> Iterator[None]:
+    """Note that the marts show all loads so far, once the ``with`` block has ended well."""
+    position = current_position(warehouse, as_of)
+    yield
+    note_position(warehouse, marts, position)
+
+
+def forget_positions(warehouse: Warehouse, marts: Iterable[KeyedTable] | None = None) -> None:
+    """Make the next renewal rebuild all or some marts, as it must once a base table or the cards are replaced."""
+    note_position(warehouse, marts or warehouse.marts, None)
+    note_renewal(warehouse, None)
+
+
+def unfinished_renewal(warehouse: Warehouse) -> Renewal | None:
+    """The renewal that was stopped while its rows were being stored, if there is one."""
+    return _read_note(warehouse, _renewal_path(warehouse))
+
+
+def note_renewal(warehouse: Warehouse, renewal: Renewal | None) -> None:
+    """Record that a renewal is about to store its rows, or with None, that none is under way."""
+    _write_note(warehouse, _renewal_path(warehouse), renewal)
 
 
 def matches_loaded_since(warehouse: Warehouse, position: Position) -> DataFrame:
     """The ``match_id`` of every row that was upserted after a position, with repeats."""
     logs = (
         warehouse.merged(spec).read_loads(
-            range(position[spec.name] + 1, last_upsert(warehouse, spec) + 1), record(match_id=TEXT)
+            range(position["upserts"][spec.name] + 1, last_upsert(warehouse, spec) + 1), record(match_id=TEXT)
         )
         for spec in BASE_TABLES
     )
     return reduce(DataFrame.union, logs)
 
 
-@contextmanager
-def catching_up(warehouse: Warehouse, marts: Iterable[KeyedTable]) -> Iterator[None]:
-    """Note that the marts show all loads so far, once the ``with`` block has ended well."""
-    position = {spec.name: last_upsert(warehouse, spec) for spec in BASE_TABLES}
-    yield
-    for mart in marts:
-        files.write_text(warehouse.spark, _note_path(mart), json.dumps(position))
+def _position_path(mart: KeyedTable) -> str:
+    return f"{mart.folder.path}/_position.json"
+
+
+def _renewal_path(warehouse: Warehouse) -> str:
+    return warehouse.path("state/renewal.json")
+
+
+def _read_note(warehouse: Warehouse, path: str) -> dict | None:
+    text = files.exists(warehouse.spark, path) and files.read_text(warehouse.spark, path)
+    return json.loads(text) if text else None
 
 
-def forget_positions(warehouse: Warehouse) -> None:
-    """Make the next renewal rebuild the marts, as it must once a base table or the cards are replaced."""
-    for path in map(_note_path, warehouse.marts):
-        if files.exists(warehouse.spark, path):
-            files.write_text(warehouse.spark, path, "")
+def _write_note(warehouse: Warehouse, path: str, content: dict | None) -> None:
+    if content or files.exists(warehouse.spark, path):
+        files.write_text(warehouse.spark, path, json.dumps(content))

@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stumpline.functions.dates import today
-from stumpline.plans.building import QualityVerdict, build_and_test, run_data_tests
+from stumpline.plans.building import QualityVerdict, build_and_test, publish_warehouse, report_failures
+from stumpline.plans.cleaning import clean_due_days
 from stumpline.plans.ingesting import ingest_polls
+from stumpline.plans.landing import name_of_load
 from stumpline.plans.loading import load_clean_days
 from stumpline.plans.renewing import renew_marts
 from stumpline.sources.warehouse import Warehouse, new_load_name
@@ -20,11 +22,21 @@ def refresh_from_polls(
     warehouse: Warehouse, polls: DataFrame, geography: DataFrame, as_of: date | None = None
 ) -> QualityVerdict:
     """Ingest a batch of polls, rebuild all models and run the data tests."""
-    as_of, load = as_of or today(), new_load_name()
+    as_of, load = as_of or today(), name_of_load(polls)
     ingest_polls(warehouse, polls, load=load)
     return build_and_test(warehouse, geography, as_of, load)
 
 
+def refresh_from_documents(warehouse: Warehouse, geography: DataFrame, as_of: date | None = None) -> QualityVerdict:
+    """Clean and load what has landed since the last run, bring all models up to date and run the data tests."""
+    as_of = as_of or today()
+    clean_due_days(warehouse)
+    load_clean_days(warehouse)
+    verdict = renew_and_test(warehouse, geography, as_of)
+    publish_warehouse(warehouse, as_of)
+    return verdict
+
+
 def refresh_from_clean(warehouse: Warehouse, geography: DataFrame, as_of: date | None = None) -> QualityVerdict:
     """Load the clean folders that are due, rebuild all models and run the data tests."""
     as_of = as_of or today()
@@ -37,8 +49,9 @@ def renew_and_test(
 ) -> QualityVerdict:
     """Renew the mart rows that the loads since the last build have touched, and run the data tests.
 
-    The cards repeat the staged rows one for one, so testing them spares staging the whole history.
+    The cards repeat the staged rows one for one. Only the renewed ones are tested, and their
+    failures take the place of their earlier ones in the totals.
     """
     load = load or new_load_name()
     renew_marts(warehouse, geography, as_of or today(), load)
-    return run_data_tests(warehouse, warehouse.match_mart.read(), load)
+    return report_failures(warehouse, warehouse.dashboard_mart.read_with_bookkeeping(), load)

@@ -1,83 +1,153 @@
 """Bring the stored marts up to date after a load, by the matches that it touched."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.results import LIVE, OUTDATED
 from stumpline.models.facts import match_facts, result_type_on
-from stumpline.models.marts import match_cards, venue_stats
+from stumpline.models.marts import match_cards, venue_stats, venue_totals
 from stumpline.models.staging import stage_matches
+from stumpline.models.totals import shifted_headline, shifted_venue_totals, signed, summed_tallies, tally_changes
 from stumpline.operators.joins import having_keys, lacking_keys, row_changes
-from stumpline.plans.building import build_dashboard_mart, build_marts, build_match_mart
-from stumpline.plans.progress import Position, catching_up, matches_loaded_since, position_of
-from stumpline.schemas import MATCH_MART, VENUE_MART
+from stumpline.plans import progress
+from stumpline.plans.building import build_marts, build_match_mart
+from stumpline.plans.progress import Position, Renewal
+from stumpline.schemas import DASHBOARD_MART, VALUE_TALLIES, VENUE_MART
+from stumpline.session import side_by_side
 from stumpline.sources.scratch import Scratch
+from stumpline.sources.tables import KeyedTable, Keys
 from stumpline.sources.warehouse import Warehouse, new_load_name
 
 
 @dataclass(frozen=True)
-class _Cards:
-    """The cards of the matches to renew, as they are stored and as they should be."""
+class _Revision:
+    """Some keys of a table, with their rows as they are stored and as they should be."""
 
+    table: KeyedTable
+    keys: Keys
     stored: DataFrame
     fresh: DataFrame
 
+    @property
+    def changes(self) -> DataFrame:
+        return signed(self.stored, -1).unionByName(signed(self.fresh, 1))
+
+    def publish(self, warehouse: Warehouse, load: str) -> None:
+        spec = self.table.spec
+        changed = row_changes(self.stored.select(*spec.columns), self.fresh.select(*spec.columns), spec.key)
+        warehouse.changes(spec.name).write_once(changed, load)
+
 
 def renew_marts(warehouse: Warehouse, geography: DataFrame, as_of: date, load: str | None = None) -> None:
     """Make all three marts equal to a full rebuild, and publish the changed rows under ``load``.
 
+    Only the cards of the loaded matches are made anew, and their differences are applied to the
+    stored totals. All new rows are set aside before the first is stored, so a stopped renewal is
+    finished by the next one and no difference counts twice.
+
     Marts that have never been built, or whose rebuild was cut short, are built in full instead.
     Venues that no load touches keep their location, so a changed geography needs a rebuild too.
     """
-    position, load = position_of(warehouse, warehouse.marts), load or new_load_name()
-    if position is None:
+    if unfinished := progress.unfinished_renewal(warehouse):
+        _store(warehouse, unfinished)
+    shown, due = progress.position_of(warehouse, warehouse.marts), progress.current_position(warehouse, as_of)
+    if shown is None:
         build_marts(warehouse, geography, as_of)
-        return
-    with catching_up(warehouse, warehouse.marts), Scratch(warehouse.spark) as scratch:
-        cards = _cards_to_renew(warehouse, position, as_of, scratch)
-        # Venues go first: only the old cards tell a repeated run which venues the matches have left.
-        _renew_venues(warehouse, cards, geography, load, scratch)
-        _store_cards(warehouse, cards, load)
-        build_dashboard_mart(warehouse)
+    elif shown != due:
+        scratch = Scratch(warehouse.spark, warehouse.path("state/renewals"))
+        try:
+            _prepare(warehouse, _revise_cards(warehouse, shown, as_of, scratch), geography, load, scratch)
+        except Exception:
+            scratch.remove()
+            raise
+        renewal = Renewal(folder=scratch.path, position=due)
+        progress.note_renewal(warehouse, renewal)
+        _store(warehouse, renewal)
+        scratch.remove()
 
 
 def renew_match_mart(warehouse: Warehouse, as_of: date, load: str | None = None) -> None:
     """`renew_marts` for a warehouse that keeps the match cards and no other mart."""
-    position = position_of(warehouse, [warehouse.match_mart])
-    if position is None:
+    shown = progress.position_of(warehouse, [warehouse.match_mart])
+    if shown is None:
         build_match_mart(warehouse, as_of)
-        return
-    with catching_up(warehouse, [warehouse.match_mart]), Scratch(warehouse.spark) as scratch:
-        _store_cards(warehouse, _cards_to_renew(warehouse, position, as_of, scratch), load or new_load_name())
-
-
-def _cards_to_renew(warehouse: Warehouse, position: Position, as_of: date, scratch: Scratch) -> _Cards:
-    """The cards of the loaded matches, and of open matches whose label the calendar has changed."""
-    mart = warehouse.match_mart.read()
-    aged = mart.where(F.col("result_type").isin(LIVE, OUTDATED) & (F.col("result_type") != result_type_on(as_of)))
-    due = scratch.save(matches_loaded_since(warehouse, position).union(aged.select("match_id")).distinct(), "due")
-    facts = match_facts(stage_matches(having_keys(warehouse.matches.read(), due)), as_of)
-    fresh = match_cards(facts, having_keys(warehouse.scores.read(), due))
-    return _Cards(stored=having_keys(mart, due), fresh=scratch.save(fresh, "cards"))
-
-
-def _store_cards(warehouse: Warehouse, cards: _Cards, load: str) -> None:
-    changes = row_changes(cards.stored, cards.fresh.select(*MATCH_MART.columns), MATCH_MART.key)
-    warehouse.changes(MATCH_MART.name).write_once(changes, load)
-    warehouse.match_mart.update(cards.fresh.select("match_id"), lambda _stored: cards.fresh)
-
-
-def _renew_venues(warehouse: Warehouse, cards: _Cards, geography: DataFrame, load: str, scratch: Scratch) -> None:
-    """Total the venues that a renewed match is at or was at. A record can fall, so no delta would do."""
-    key = VENUE_MART.key
-    venues = scratch.save(cards.stored.select(*key).union(cards.fresh.select(*key)).distinct(), "venues")
-    at_venues = having_keys(warehouse.match_mart.read_with_bookkeeping(), venues)
-    shares = lacking_keys(at_venues, cards.fresh.select("match_id")).unionByName(cards.fresh)
-    before = having_keys(warehouse.venue_mart.read(), venues)
-    changes = scratch.save(row_changes(before, venue_stats(shares, geography), key), "venue_changes")
-    warehouse.changes(VENUE_MART.name).write_once(changes, load)
-    remaining = changes.where(F.col("change_type") != "delete")
-    warehouse.venue_mart.update(changes.select(*key), lambda _stored: remaining)
+    elif shown != progress.current_position(warehouse, as_of):
+        progress.forget_positions(warehouse, [warehouse.venue_mart, warehouse.dashboard_mart])
+        with progress.catching_up(warehouse, [warehouse.match_mart], as_of), Scratch(warehouse.spark) as scratch:
+            cards = _revise_cards(warehouse, shown, as_of, scratch)
+            cards.publish(warehouse, load or new_load_name())
+            warehouse.match_mart.update(cards.keys, lambda _stored: cards.fresh)
+
+
+def _prepare(warehouse: Warehouse, cards: _Revision, geography: DataFrame, load: str | None, scratch: Scratch) -> None:
+    """Set aside the new rows of all totals, and publish the changes. No table is touched yet."""
+    load = load or new_load_name()
+    steps = [
+        lambda: cards.publish(warehouse, load),
+        lambda: _revise_venues(warehouse, cards, geography, scratch).publish(warehouse, load),
+        lambda: _revise_dashboard(warehouse, cards, scratch),
+    ]
+    side_by_side(warehouse.spark, steps)
+
+
+def _store(warehouse: Warehouse, renewal: Renewal) -> None:
+    """Put the rows that were set aside into their tables. Doing so again changes nothing."""
+
+    def set_aside(table: KeyedTable, name: str, columns: Sequence[str]) -> DataFrame:
+        return warehouse.spark.read.schema(table.schema).parquet(f"{renewal['folder']}/{name}").select(*columns)
+
+    def store(table: KeyedTable) -> None:
+        fresh = set_aside(table, table.spec.name, table.schema.fieldNames())
+        if table.spec.key:
+            table.update(Keys(set_aside(table, f"{table.spec.name}-keys", table.spec.key)), lambda _stored: fresh)
+        else:
+            table.rebuild(fresh)
+
+    side_by_side(warehouse.spark, [partial(store, table) for table in (*warehouse.marts, warehouse.value_tallies)])
+    progress.note_position(warehouse, warehouse.marts, renewal["position"])
+    progress.note_renewal(warehouse, None)
+
+
+def _revise_cards(warehouse: Warehouse, shown: Position, as_of: date, scratch: Scratch) -> _Revision:
+    """The cards of the loaded matches, and on a new day those of open matches whose label it changes."""
+    mart, due = warehouse.match_mart, progress.matches_loaded_since(warehouse, shown)
+    if shown["as_of"] != str(as_of):
+        has_aged = F.col("result_type").isin(LIVE, OUTDATED) & (F.col("result_type") != result_type_on(as_of))
+        due = due.union(mart.read().where(has_aged).select("match_id"))
+    keys = Keys(scratch.save(due.distinct(), f"{mart.spec.name}-keys"))
+
+    def fresh_cards() -> DataFrame:
+        tables = warehouse.matches, warehouse.scores
+        matches, scores = (table.lookup(keys).select(*table.spec.columns) for table in tables)
+        return scratch.save(match_cards(match_facts(stage_matches(matches), as_of), scores), mart.spec.name)
+
+    stored, fresh = side_by_side(warehouse.spark, [lambda: scratch.save(mart.lookup(keys), "old-cards"), fresh_cards])
+    return _Revision(mart, keys, stored, fresh)
+
+
+def _revise_venues(warehouse: Warehouse, cards: _Revision, geography: DataFrame, scratch: Scratch) -> _Revision:
+    """The venues that a renewed match is at or was at. Other cards are read only where a record has fallen."""
+    mart, key = warehouse.venue_mart, VENUE_MART.key
+    keys = Keys(scratch.save(cards.changes.select(*key).distinct(), f"{VENUE_MART.name}-keys"))
+    stored = scratch.save(mart.lookup(keys), "old-venues")
+    shifted = scratch.save(shifted_venue_totals(stored, cards.changes), "shifted-venues")
+    totals, fallen = shifted.where(~F.col("record_fell")).drop("record_fell"), shifted.where("record_fell")
+    if not fallen.isEmpty():
+        all_cards = lacking_keys(cards.table.read_with_bookkeeping(), cards.keys.rows).unionByName(cards.fresh)
+        totals = totals.unionByName(venue_totals(having_keys(all_cards, fallen.select(*key))))
+    return _Revision(mart, keys, stored, scratch.save(venue_stats(totals, geography).to(mart.schema), VENUE_MART.name))
+
+
+def _revise_dashboard(warehouse: Warehouse, cards: _Revision, scratch: Scratch) -> None:
+    moved = scratch.save(tally_changes(cards.changes), f"{VALUE_TALLIES.name}-keys")
+    keys = Keys(moved.select(*VALUE_TALLIES.key))
+    stored = warehouse.value_tallies.lookup(keys)
+    fresh = scratch.save(summed_tallies(stored.unionByName(moved)), VALUE_TALLIES.name)
+    tallies = _Revision(warehouse.value_tallies, keys, stored, fresh)
+    before = warehouse.dashboard_mart.read_with_bookkeeping()
+    scratch.save(shifted_headline(before, cards.changes, tallies.changes), DASHBOARD_MART.name)

@@ -15,7 +15,7 @@ from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.landing import land_polls
 from stumpline.plans.loading import compact, create_base_tables, load_clean_days
 from stumpline.queries.workspace import for_both_tables, new_warehouse
-from stumpline.schemas import BASE_TABLES, MATCHES, SCORES, TableSpec
+from stumpline.schemas import BASE_TABLES, MATCHES, PROVENANCE, SCORES, TableSpec
 from stumpline.sources.dataset import Dataset
 
 # A day of the backlog twice, and then a day after it.
@@ -39,7 +39,7 @@ def _cleaned(data: Dataset, spec: TableSpec) -> DataFrame:
     warehouse = new_warehouse(data)
     warehouse.raw.overwrite(data.documents)
     clean_days(warehouse, tables=[spec])
-    return warehouse.clean(spec).read()
+    return warehouse.clean(spec).read().drop(*PROVENANCE.fieldNames())
 
 
 def clean_daily_matches(spark: SparkSession, sf_dir: str) -> DataFrame:

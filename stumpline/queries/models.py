@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from stumpline.analytics.dashboard import open_matches
 from stumpline.models.facts import match_facts, scorecard
-from stumpline.models.marts import dashboard_summary, match_cards, venue_shares, venue_stats
+from stumpline.models.marts import dashboard_summary, match_cards, venue_shares, venue_stats, venue_totals
 from stumpline.models.staging import stage_matches
-from stumpline.plans import building
+from stumpline.plans import building, refreshing
+from stumpline.plans.landing import land_documents
 from stumpline.plans.loading import load_clean_days
-from stumpline.plans.refreshing import refresh_from_clean, refresh_from_polls
 from stumpline.plans.renewing import renew_marts, renew_match_mart
 from stumpline.queries.workspace import BACKLOG_AS_OF, BASE_AS_OF, new_warehouse, staged_in
 from stumpline.schemas import BASE_TABLES, MATCH_MART, MATCHES, SCORES, VENUE_MART
@@ -20,6 +20,7 @@ from stumpline.sources.dataset import Dataset
 from stumpline.sources.tables import KeyedTable
 from stumpline.sources.warehouse import Warehouse
 
+# The day at which the queries that take two runs end their first.
 STOPPED_ON = date(2026, 7, 7)
 
 
@@ -59,7 +60,7 @@ def mart_matches(spark: SparkSession, sf_dir: str, as_of: date = BASE_AS_OF) ->
 def mart_venue_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored statistics, record score and map location of every venue."""
     data = Dataset(spark, sf_dir)
-    venues = venue_stats(venue_shares(stage_matches(data.matches), data.scores), data.geography)
+    venues = venue_stats(venue_totals(venue_shares(stage_matches(data.matches), data.scores)), data.geography)
     return _rebuilt(new_warehouse(data).venue_mart, venues)
 
 
@@ -111,7 +112,20 @@ def full_refresh(spark: SparkSession, sf_dir: str, as_of: date = BACKLOG_AS_OF)
     """The stored match cards after one run from the poll log through to marts and data tests."""
     data = Dataset(spark, sf_dir)
     warehouse = new_warehouse(data, BASE_TABLES)
-    refresh_from_polls(warehouse, data.polls, data.geography, as_of)
+    refreshing.refresh_from_polls(warehouse, data.polls, data.geography, as_of)
+    return warehouse.match_mart.read()
+
+
+def refresh_from_documents(
+    spark: SparkSession, sf_dir: str, as_of: date = BACKLOG_AS_OF, first_run_on: date = STOPPED_ON
+) -> DataFrame:
+    """The stored match cards after two everyday runs, each over the raw documents that had landed since the last."""
+    data = Dataset(spark, sf_dir)
+    warehouse = new_warehouse(data, BASE_TABLES)
+    is_early = F.col("run_date") <= F.lit(first_run_on)
+    for has_landed in (is_early, ~is_early):
+        land_documents(warehouse, data.documents.where(has_landed))
+        refreshing.refresh_from_documents(warehouse, data.geography, as_of)
     return warehouse.match_mart.read()
 
 
@@ -126,7 +140,7 @@ def resume_stopped_refresh(
     building.publish_base_tables(stopped)
 
     restarted = Warehouse(spark, stopped.root)
-    refresh_from_clean(restarted, data.geography, as_of)
+    refreshing.refresh_from_clean(restarted, data.geography, as_of)
     return restarted.venue_mart.read()
 
 

@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline.audits.loads import with_clean_counts
+from stumpline.plans.cleaning import clean_days
 from stumpline.queries.workspace import BACKLOG_AS_OF, new_warehouse
-from stumpline.schemas import BASE_TABLES, MATCHES, SCORES, TableSpec
+from stumpline.schemas import BASE_TABLES, MATCHES, PROVENANCE, SCORES, TableSpec
 from stumpline.sources.dataset import Dataset
 from stumpline.streaming import live
-from stumpline.streaming.loads import start_cleaning, start_ingest, start_refresh
+from stumpline.streaming.loads import start_cleaning, start_ingest, start_landing, start_refresh
 from stumpline.streaming.replay import replay_documents, replay_polls
 from stumpline.streaming.stalls import open_warnings, start_stall_watch
 
@@ -19,7 +21,17 @@ def stream_clean_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     warehouse = new_warehouse(data)
     replay_documents(warehouse, data.documents, partial(start_cleaning, warehouse))
-    return warehouse.clean(MATCHES).read()
+    return warehouse.clean(MATCHES).read().drop(*PROVENANCE.fieldNames())
+
+
+def stream_land_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw documents that the polls have left as they arrived, with the rows that cleaning them then gives."""
+    data = Dataset(spark, sf_dir)
+    warehouse = new_warehouse(data)
+    replay_polls(warehouse, data.polls, partial(start_landing, warehouse))
+    clean_days(warehouse)
+    cleaned = (warehouse.clean(spec).read() for spec in BASE_TABLES)
+    return with_clean_counts(warehouse.raw.read(), *cleaned).drop("total_runs")
 
 
 def _upserted(data: Dataset, spec: TableSpec) -> DataFrame:

@@ -42,9 +42,12 @@ class TableSpec:
 POLL = record(poll_id=LONG, feed_id=LONG, fetched_at=UTC_CLOCK, arrived_at=UTC_CLOCK, payload=TEXT)
 
 RAW_DOCUMENT = record(feed_id=LONG, run_date=DATE, poll_id=LONG, fetched_at=UTC_CLOCK, payload=TEXT)
+DOCUMENT_KEY = ["feed_id", "run_date"]
 
 # Stored beside every base-table row, so that a late or repeated load cannot undo a newer one.
 PROVENANCE = record(fetched_at=UTC_CLOCK, poll_id=LONG)
+# What every clean row keeps of the document that it comes from.
+ORIGIN = (*DOCUMENT_KEY, *PROVENANCE.fieldNames())
 
 MATCHES = TableSpec(
     name="cricket_matches",
@@ -116,8 +119,8 @@ MATCH_MART = TableSpec(
     key=("match_id",),
 )
 
-# What one match adds to its venue's statistics. Stored beside each match card, so that a venue
-# can be totalled again without joining the innings table.
+# What one match adds to its venue's statistics. Stored beside each match card, and totalled beside
+# each venue, so that a changed card can be applied to its venue without reading any other.
 VENUE_SHARE = record(
     innings_1_runs=LONG,
     innings_1_count=LONG,
@@ -161,6 +164,13 @@ DASHBOARD_MART = TableSpec(
     key=(),
 )
 
+# How many match cards have each value that the dashboard counts distinctly, by the count it belongs to.
+VALUE_TALLIES = TableSpec("value_tallies", record(value=TEXT, measure=TEXT, matches=LONG), key=("value", "measure"))
+
+# The columns that every staged match must have, and the failures of the data tests, stored beside the dashboard.
+REQUIRED_COLUMNS = ("match_id", "team_1", "team_2", "match_date")
+TEST_FAILURES = record(repeated=LONG, **{f"null_{name}": LONG for name in REQUIRED_COLUMNS})
+
 GEOGRAPHY = record(
     city=TEXT,
     country=TEXT,

@@ -1,9 +1,14 @@
 """A Spark session set up for this library. If you bring your own, take over the settings for hot keys."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Fixed once the application has started.
 STARTUP_SETTINGS = {
     "spark.app.name": "stumpline",
@@ -42,3 +47,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run steps that do not depend on each other as concurrent jobs, and give their results in order.
+
+    Small jobs leave most of a cluster idle. If a step raises, the others still run to their end.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [each.result() for each in running]

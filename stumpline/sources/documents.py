@@ -1,21 +1,27 @@
 """Readers for raw documents in dated folders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpline.functions.dates import local_date, utc_clock
 from stumpline.schemas import RAW_DOCUMENT
+from stumpline.sources import files
 from stumpline.sources.folders import FORMAT_OPTIONS
+from stumpline.sources.warehouse import Warehouse
 
 _WHOLE_JSON_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 _DATED_FOLDER = r".*[/=](\d{4}-\d{2}-\d{2})/"
-_FEED_FOLDER = r".*/feed_id=(\d+)/"
+_FEED_NAME = r".*/feed_id=(-?\d+)(/|\.json$)"
 
 
 def read_document_files(spark: SparkSession, path: str, default_feed_id: int = 0) -> DataFrame:
     """Read files such as ``2026-07-02/matches.json`` as raw documents, one per file.
 
     The run date is the name of the nearest dated folder above the file; other files are not
-    documents. The feed is named by a folder ``feed_id=<number>``, if there is one.
+    documents. The feed is named by a folder ``feed_id=<number>`` or a file ``feed_id=<number>.json``.
+
+    A file comes from no known poll. The microsecond of its last change stands in as ``poll_id``,
+    which puts a day's files in order, and also as ``fetched_at`` if it lies within the run date.
     """
     return _as_documents(spark.read.text(path, **_WHOLE_JSON_FILES), default_feed_id)
 
@@ -25,25 +31,21 @@ def stream_document_files(spark: SparkSession, path: str, default_feed_id: int =
     return _as_documents(spark.readStream.text(path, **_WHOLE_JSON_FILES), default_feed_id)
 
 
-def stream_document_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Watch dated folders for new files that hold one document per JSON line, like a warehouse's raw folders.
-
-    Files must only be added there: the fetch job rewrites a day's files, which would be read again.
-    """
-    # Partition discovery would miss the dates if the stream were started on an empty folder.
-    reader = spark.readStream.schema(RAW_DOCUMENT).options(recursiveFileLookup=True, **FORMAT_OPTIONS["json"])
-    return reader.json(path).withColumn("run_date", _folder_date())
-
-
-def _folder_date() -> Column:
-    return F.regexp_extract("_metadata.file_path", _DATED_FOLDER, 1).try_cast("date")
+def stream_landed_documents(warehouse: Warehouse) -> DataFrame:
+    """Each document that the fetch job lands in a warehouse, once."""
+    files.make_folder(warehouse.spark, warehouse.arrivals.path)
+    reader = warehouse.spark.readStream.schema(RAW_DOCUMENT).options(**FORMAT_OPTIONS["parquet"])
+    return reader.parquet(warehouse.arrivals.path, recursiveFileLookup=True)
 
 
 def _as_documents(texts: DataFrame, default_feed_id: int) -> DataFrame:
-    named_feed = F.regexp_extract("_metadata.file_path", _FEED_FOLDER, 1).try_cast("long")
+    path, changed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    run_date = F.regexp_extract(path, _DATED_FOLDER, 1).try_cast("date")
     documents = texts.select(
-        F.coalesce(named_feed, F.lit(default_feed_id)).alias("feed_id"),
-        _folder_date().alias("run_date"),
+        F.coalesce(F.regexp_extract(path, _FEED_NAME, 1).try_cast("long"), F.lit(default_feed_id)).alias("feed_id"),
+        run_date.alias("run_date"),
+        F.unix_micros(changed_at).alias("poll_id"),
+        F.when(local_date(utc_clock(changed_at)) == run_date, utc_clock(changed_at)).alias("fetched_at"),
         F.col("value").alias("payload"),
     )
     return documents.where(F.col("run_date").isNotNull()).to(RAW_DOCUMENT)

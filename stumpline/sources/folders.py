@@ -1,10 +1,11 @@
 """Plain partitioned folders, written so that a repeated or stopped job loses and doubles nothing."""
 
+import hashlib
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ FORMAT_OPTIONS = {
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimiser can drop from a plan."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(1).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema)).limit(0)
 
 
 def load_by_name(
@@ -62,6 +63,7 @@ class PartitionedFolder:
     schema: StructType
     partition: str
     file_format: str = "parquet"
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions. A stopped `rewrite` reads as if it had finished."""
@@ -83,6 +85,17 @@ class PartitionedFolder:
                 names[found[1]].append(found[2])
         return dict(names)
 
+    def versions(self, partitions: Collection | None = None) -> dict[str, str]:
+        """For all or some partitions, a name that changes whenever the partition is written."""
+        return {
+            value: f"{value}-{hashlib.sha256(' '.join(names).encode()).hexdigest()[:16]}"
+            for value, names in self.files_by_partition(partitions).items()
+        }
+
+    def belongs_to_stream(self) -> bool:
+        """Whether a streaming file sink writes here, so that no batch job may."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole dataset with rows that come from somewhere else."""
         self.recover()
@@ -151,7 +164,7 @@ class PartitionedFolder:
         files.write_text(self.spark, f"{stage}/READY", "copied")
 
     def _swap_in(self, rows: DataFrame, partitions: Collection) -> None:
-        if self._belongs_to_stream():
+        if self.belongs_to_stream():
             raise RuntimeError(f"{self.path} is written by a stream; a batch job cannot replace parts of it")
         before = self.files_by_partition(partitions)
         self._write(rows, self.path, "dynamic")
@@ -164,9 +177,6 @@ class PartitionedFolder:
         for (value,) in self._load(self.path, partitions).select(self.partition).distinct().collect():
             self._writer(nothing).save(f"{self.path}/{self.partition}={value}")
 
-    def _belongs_to_stream(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/_spark_metadata")
-
     def _within(self, partitions: Iterable) -> Column:
         return F.col(self.partition).cast("string").isin([str(value) for value in partitions])
 
@@ -177,14 +187,15 @@ class PartitionedFolder:
         """List only the subfolders asked for, unless a stream's commit log names the valid files."""
         if partitions is None:
             return load_by_name(self.spark, path, self.schema, self.file_format)
-        if self._belongs_to_stream():
+        if self.belongs_to_stream():
             return self._load(path).where(self._within(partitions))
         values = sorted(set(map(str, partitions)).intersection(self._values_under(path)))
         subfolders = [f"{self.partition}={value}" for value in values]
         return load_by_name(self.spark, path, self.schema, self.file_format, subfolders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format]).mode("overwrite")
+        options = {**FORMAT_OPTIONS[self.file_format], **self.write_options}
+        return rows.write.format(self.file_format).options(**options).mode("overwrite")
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = self._writer(rows.to(self.schema))
@@ -205,10 +216,11 @@ class LoadLog:
         writer.partitionBy(*partition_by).parquet(folder)
         return load_by_name(self.spark, folder, rows.schema)
 
-    def write_once(self, rows: DataFrame, load: str | int) -> None:
-        """Store one load's rows unless an earlier attempt has stored them in full."""
-        if not files.exists(self.spark, f"{self._folder(load)}/_SUCCESS"):
-            self.write(rows, load)
+    def write_once(self, rows: DataFrame, load: str | int) -> DataFrame:
+        """Store one load's rows unless an earlier attempt has stored them in full, and return them as stored."""
+        if files.exists(self.spark, f"{self._folder(load)}/_SUCCESS"):
+            return load_by_name(self.spark, self._folder(load), rows.schema)
+        return self.write(rows, load)
 
     def loads(self) -> list[str]:
         """The names of the loads that have begun to write here."""

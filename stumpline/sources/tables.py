@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from stumpline.operators.joins import having_keys, lacking_keys
 from stumpline.schemas import INT, TableSpec, record
@@ -18,6 +20,17 @@ HISTORY_SEGMENTS = 2048
 OPEN_SEGMENT_BYTES = 2**28
 # A large batch of changed rows begins a further segment after this many of its tasks.
 TASKS_PER_RECENT_SEGMENT = 64
+# Up to this many keys are looked up in the files' Bloom filters. For more, scanning the key column is cheaper.
+PUSHED_KEYS = 1000
+
+# Parquet sizes each row group's filter by its distinct keys, so that a thousand absent keys rarely hit it.
+_KEY_FILTER_OPTIONS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(2**23),
+    "parquet.bloom.filter.enabled#{key}": "true",
+    "parquet.bloom.filter.candidates.number#{key}": "10",
+    "parquet.bloom.filter.fpp#{key}": "0.000001",
+}
 
 
 def _history_segment(tasks: int) -> Column:
@@ -28,13 +41,34 @@ def _recent_segment(first: int) -> Column:
     return first + (F.spark_partition_id() / TASKS_PER_RECENT_SEGMENT).cast("int")
 
 
+@dataclass(frozen=True)
+class Keys:
+    """Some keys to look for. ``rows`` is read several times, so it should come from a stored table."""
+
+    rows: DataFrame
+
+    @cached_property
+    def pushed(self) -> Column:
+        """A filter on the first column with which Parquet skips the row groups that lack the keys, if they are few."""
+        first = self.rows.schema[0]
+        if not isinstance(first.dataType, StringType):
+            return F.lit(True)
+        encoded = [row[0] for row in self.rows.select(F.hex(first.name)).take(PUSHED_KEYS + 1)]
+        if len(encoded) > PUSHED_KEYS:
+            return F.lit(True)
+        listed = ", ".join(f"string(X'{value}')" for value in sorted({*encoded} - {None}))
+        is_listed = F.expr(f"`{first.name}` IN ({listed})") if listed else F.lit(False)
+        return is_listed | F.col(first.name).isNull() if None in encoded else is_listed
+
+
 class KeyedTable:
     """A Parquet folder partitioned into numbered segments, in the order its rows were written.
 
     A match changes for a few days and then rests. Changed rows move to the last segments, so a
     load finds most of its keys there and leaves the years before untouched. Hash buckets would
     all be hit by every load, and innings have no date to partition by. Where a row lies affects
-    only the cost of an update, never its result.
+    only the cost of an update, never its result. The files carry Bloom filters on the first key
+    column, so a small load reads no row of the segments that lack its keys.
 
     ``bookkeeping`` columns are stored after the declared ones, for the jobs that maintain the
     table. They are null for rows that come without them.
@@ -43,8 +77,9 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, bookkeeping: StructType | None = None) -> None:
         self.spec = spec
         self._spark = spark
-        self._schema = record(spec.schema, bookkeeping or record())
-        self.folder = PartitionedFolder(spark, path, record(self._schema, segment=INT), "segment")
+        self.schema = record(spec.schema, bookkeeping or record())
+        options = {name.format(key=key): value for key in spec.key[:1] for name, value in _KEY_FILTER_OPTIONS.items()}
+        self.folder = PartitionedFolder(spark, path, record(self.schema, segment=INT), "segment", write_options=options)
 
     def read(self) -> DataFrame:
         """The table's declared columns."""
@@ -54,6 +89,10 @@ class KeyedTable:
         """The table's declared and bookkeeping columns."""
         return self.folder.read().drop("segment")
 
+    def lookup(self, keys: Keys) -> DataFrame:
+        """The stored rows of some keys, with their bookkeeping, read from just the segments that hold them."""
+        return having_keys(self.folder.read(self._segments_for(keys)), keys.rows).drop("segment")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Discard the table, with all notes in its folder, and begin anew with rows from somewhere else."""
         self.folder.overwrite(self._placed(rows, _history_segment(rows.rdd.getNumPartitions())))
@@ -69,27 +108,29 @@ class KeyedTable:
         self.folder.recover()
         self.folder.merge(self.folder.partitions(), lambda _stored: self._placed(rows, segment))
 
-    def update(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+    def update(self, keys: Keys, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of ``keys`` with ``revise`` of those rows; all other rows stay.
 
-        Only the segments that hold one of the keys are rewritten. ``keys`` is read several times,
-        so it should come from a stored table.
+        Only the segments that hold one of the keys are rewritten.
         """
-        self.folder.recover()
-        segments = sorted(map(int, self.folder.partitions()))
-        open_segment = self._open_segment(segments)
-        closed = [segment for segment in segments if segment < open_segment]
-        touched = [*self._segments_holding(keys, closed), open_segment]
+        touched = self._segments_for(keys)
         stored = self.folder.read(touched)
-        revised = revise(having_keys(stored, keys).drop("segment"))
-        rows = lacking_keys(stored, keys).unionByName(self._placed(revised, _recent_segment(open_segment)))
+        revised = revise(having_keys(stored, keys.rows).drop("segment"))
+        rows = lacking_keys(stored, keys.rows).unionByName(self._placed(revised, _recent_segment(touched[-1])))
         # A shuffled join mixes the segments, and each task would then write a small file into every one.
         self.folder.rewrite(rows.hint("rebalance", "segment") if len(touched) > 2 else rows, touched)
 
     def _placed(self, rows: DataFrame, segment: Column) -> DataFrame:
         if missing := {*self.spec.columns} - {name.lower() for name in rows.columns}:
             raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(missing)}")
-        return rows.to(self._schema).withColumn("segment", segment)
+        return rows.to(self.schema).withColumn("segment", segment)
+
+    def _segments_for(self, keys: Keys) -> list[int]:
+        """The closed segments that hold one of the keys, and last the open one."""
+        self.folder.recover()
+        segments = sorted(map(int, self.folder.partitions()))
+        open_segment = self._open_segment(segments)
+        return [*self._segments_holding(keys, [each for each in segments if each < open_segment]), open_segment]
 
     def _open_segment(self, segments: list[int]) -> int:
         if not segments:
@@ -97,9 +138,9 @@ class KeyedTable:
         size = files.size_in_bytes(self._spark, f"{self.folder.path}/segment={segments[-1]}")
         return segments[-1] if size < OPEN_SEGMENT_BYTES else segments[-1] + 1
 
-    def _segments_holding(self, keys: DataFrame, segments: list[int]) -> list[int]:
+    def _segments_holding(self, keys: Keys, segments: list[int]) -> list[int]:
         """Scan only the key columns of some segments; one number per segment is collected."""
         if not segments:
             return []
-        holding = having_keys(self.folder.read(segments), keys).select("segment").distinct()
+        holding = having_keys(self.folder.read(segments).where(keys.pushed), keys.rows).select("segment").distinct()
         return [row.segment for row in holding.collect()]

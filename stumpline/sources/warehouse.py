@@ -15,7 +15,9 @@ from stumpline.schemas import (
     PROVENANCE,
     RAW_DOCUMENT,
     SCORES,
+    TEST_FAILURES,
     TEXT,
+    VALUE_TALLIES,
     VENUE_MART,
     VENUE_SHARE,
     TableSpec,
@@ -42,6 +44,11 @@ class Warehouse:
         """Each feed's document of each day. A JSON line per document keeps the files few and large."""
         return PartitionedFolder(self.spark, self.path("raw"), RAW_DOCUMENT, "run_date", "json")
 
+    @property
+    def arrivals(self) -> LoadLog:
+        """Every landed document once. Streams watch these files, since the raw folders are rewritten."""
+        return LoadLog(self.spark, self.path("arrivals"))
+
     @property
     def skipped_documents(self) -> PartitionedFolder:
         """The raw documents that the clean job could not use, with the reason."""
@@ -49,8 +56,8 @@ class Warehouse:
         return PartitionedFolder(self.spark, self.path("reports/skipped_documents"), schema, "run_date")
 
     def clean(self, spec: TableSpec) -> PartitionedFolder:
-        """The flattened rows of the raw documents for one base table, by day."""
-        schema = record(record(feed_id=LONG, run_date=DATE), spec.schema)
+        """The flattened rows of the raw documents for one base table, by day, with their document's `PROVENANCE`."""
+        schema = record(record(feed_id=LONG, run_date=DATE), spec.schema, PROVENANCE)
         return PartitionedFolder(self.spark, self.path(f"clean/{spec.name}"), schema, "run_date")
 
     def table(self, spec: TableSpec) -> KeyedTable:
@@ -71,11 +78,15 @@ class Warehouse:
 
     @property
     def venue_mart(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(f"marts/{VENUE_MART.name}"), VENUE_MART)
+        return KeyedTable(self.spark, self.path(f"marts/{VENUE_MART.name}"), VENUE_MART, VENUE_SHARE)
 
     @property
     def dashboard_mart(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(f"marts/{DASHBOARD_MART.name}"), DASHBOARD_MART)
+        return KeyedTable(self.spark, self.path(f"marts/{DASHBOARD_MART.name}"), DASHBOARD_MART, TEST_FAILURES)
+
+    @property
+    def value_tallies(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(f"state/{VALUE_TALLIES.name}"), VALUE_TALLIES)
 
     @property
     def marts(self) -> tuple[KeyedTable, ...]:
@@ -101,6 +112,11 @@ class Warehouse:
     def quality_reports(self) -> LoadLog:
         return LoadLog(self.spark, self.path("reports/quality"))
 
+    @property
+    def model_reports(self) -> LoadLog:
+        """The held-out error of every model that was trained."""
+        return LoadLog(self.spark, self.path("reports/models"))
+
     def changes(self, name: str) -> LoadLog:
         """The published changes of a mart or of a live feed."""
         return LoadLog(self.spark, self.path(f"changes/{name}"))

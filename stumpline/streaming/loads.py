@@ -1,4 +1,4 @@
-"""The clean, ingest and refresh jobs as streams.
+"""The fetch, clean, ingest and refresh jobs as streams.
 
 Their state lives in the warehouse's tables, so they need no watermark and drop no late input.
 """
@@ -14,13 +14,24 @@ from stumpline.functions.dates import today
 from stumpline.functions.payloads import BARE_MATCH
 from stumpline.models.feed import flatten, parse_payloads, skip_report
 from stumpline.plans.ingesting import ingest_polls
+from stumpline.plans.landing import land_polls
 from stumpline.plans.refreshing import renew_and_test
-from stumpline.schemas import BASE_TABLES, TableSpec
+from stumpline.schemas import BASE_TABLES, ORIGIN, TableSpec
 from stumpline.sources.folders import PartitionedFolder
 from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.runner import HALF_HOURLY, load_name, start
 
 
+def start_landing(warehouse: Warehouse, polls: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep each feed's raw document of the day current: the first step of `start_refresh` on its own."""
+    name = "land"
+
+    def land(increment: DataFrame, batch_id: int) -> None:
+        land_polls(warehouse, increment, load_name(name, batch_id))
+
+    return start(polls.writeStream.foreachBatch(land), warehouse, name, every)
+
+
 def start_cleaning(warehouse: Warehouse, documents: DataFrame, every: str | None = None) -> list[StreamingQuery]:
     """Append the rows of each arriving raw document to the clean folders, and report unusable ones.
 
@@ -36,7 +47,7 @@ def start_cleaning(warehouse: Warehouse, documents: DataFrame, every: str | None
 
     queries = []
     for spec in BASE_TABLES:
-        rows = flatten(parsed.where(is_usable), spec, ["feed_id", "run_date"])
+        rows = flatten(parsed.where(is_usable), spec, ORIGIN)
         queries.append(append(rows, warehouse.clean(spec), f"clean_{spec.name}"))
     skipped = skip_report(parse_payloads(documents, BARE_MATCH), is_usable)
     return [*queries, append(skipped, warehouse.skipped_documents, "skipped_documents")]
@@ -61,7 +72,7 @@ def start_refresh(
     as_of: date | None = None,
     every: str | None = HALF_HOURLY,
 ) -> StreamingQuery:
-    """After each increment of polls: upsert matches, then scores, renew the marts and run the tests.
+    """After each increment of polls: land documents, upsert matches, then scores, renew the marts and test.
 
     Without ``as_of``, each increment uses the day on which it begins. Failed tests are stored in
     the increment's quality report and do not stop the stream.
@@ -70,7 +81,7 @@ def start_refresh(
 
     def refresh(increment: DataFrame, batch_id: int) -> None:
         day, load = as_of or today(), load_name(name, batch_id)
-        ingest_polls(warehouse, increment, load=load, land=False)
+        ingest_polls(warehouse, increment, load=load)
         renew_and_test(warehouse, geography, day, load)
 
     return start(polls.writeStream.foreachBatch(refresh), warehouse, name, every)

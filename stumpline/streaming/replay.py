@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.functions.dates import since_epoch
+from stumpline.plans.landing import land_documents
 from stumpline.schemas import POLL, RAW_DOCUMENT
-from stumpline.sources.documents import stream_document_lines
-from stumpline.sources.folders import FORMAT_OPTIONS
+from stumpline.sources.documents import stream_landed_documents
 from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.runner import poll_stream
 
 INCREMENTS = 3
 
 
-def _periods(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
+def periods(rows: DataFrame, arrival: Column, count: int = INCREMENTS) -> list[DataFrame]:
     """Split rows into equally long periods of a numeric arrival time."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
@@ -34,7 +34,7 @@ def replay_polls(
     checkpoint of the one before, as it does when the job is launched on a timer.
     """
     inbox = warehouse.path("inbox")
-    for delivery in _periods(polls.to(POLL), since_epoch("SECOND", "arrived_at"), increments):
+    for delivery in periods(polls.to(POLL), since_epoch("SECOND", "arrived_at"), increments):
         delivery.write.mode("append").parquet(inbox)
         start(poll_stream(warehouse.spark, inbox)).awaitTermination()
 
@@ -45,8 +45,8 @@ def replay_documents(
     start: Callable[[DataFrame], Iterable[StreamingQuery]],
     increments: int = INCREMENTS,
 ) -> None:
-    """`replay_polls` for raw documents, which are delivered to the raw folders by run date."""
-    for delivery in _periods(documents.to(RAW_DOCUMENT), F.unix_date("run_date"), increments):
-        delivery.write.mode("append").options(**FORMAT_OPTIONS["json"]).partitionBy("run_date").json(warehouse.raw.path)
-        for query in start(stream_document_lines(warehouse.spark, warehouse.raw.path)):
+    """`replay_polls` for raw documents, which are landed in the order of their run dates."""
+    for delivery in periods(documents.to(RAW_DOCUMENT), F.unix_date("run_date"), increments):
+        land_documents(warehouse, delivery)
+        for query in start(stream_landed_documents(warehouse)):
             query.awaitTermination()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stumpline.functions.dates import elapsed
 from stumpline.functions.text import mentions
 from stumpline.models.sightings import FETCH_ORDER, at_last_sighting, sightings_with_repeats
 from stumpline.operators.joins import having_keys, join_on_key, row_changes
@@ -15,7 +16,7 @@ from stumpline.operators.ranking import greatest_per_key, top_per_key
 from stumpline.schemas import FLAG, LONG, TEXT, UTC_CLOCK, TableSpec, record
 from stumpline.sources.folders import load_by_name
 from stumpline.sources.scratch import Scratch
-from stumpline.sources.tables import KeyedTable
+from stumpline.sources.tables import KeyedTable, Keys
 from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.runner import start
 
@@ -72,15 +73,13 @@ def stalled(match_tails: DataFrame, minutes: int = STALL_MINUTES) -> DataFrame:
         F.max("fetched_at").alias("last_seen_at"),
         at_last_sighting("in_play").alias("in_play"),
     )
-    is_long = F.timestamp_diff("MINUTE", "unchanged_since", "last_seen_at") >= minutes
+    is_long = elapsed("MINUTE", "unchanged_since", "last_seen_at") >= minutes
     return spans.where(F.col("in_play") & is_long).drop("in_play")
 
 
-def open_warnings(warehouse: Warehouse, before_batch: int | None = None) -> DataFrame:
-    """The warnings that have been raised and not cleared, by now or before a given increment."""
+def open_warnings(warehouse: Warehouse) -> DataFrame:
+    """The warnings that have been published as raised and not as cleared."""
     events = load_by_name(warehouse.spark, warehouse.changes(NAME).path, record(_WARNING, change_type=TEXT, load=LONG))
-    if before_batch is not None:
-        events = events.where(F.col("load") < before_batch)
     latest = greatest_per_key(events, ["match_id"], ["load"])
     return latest.where(F.col("change_type") != "delete").select(*_WARNING.fieldNames())
 
@@ -88,16 +87,22 @@ def open_warnings(warehouse: Warehouse, before_batch: int | None = None) -> Data
 def start_stall_watch(
     warehouse: Warehouse, polls: DataFrame, every: str | None = None, minutes: int = STALL_MINUTES
 ) -> StreamingQuery:
-    """After each increment, publish the warnings raised (``insert``), extended or cleared (``delete``)."""
-    stored_tails = KeyedTable(warehouse.spark, warehouse.path(f"state/{_TAILS.name}"), _TAILS)
+    """After each increment, publish the warnings raised (``insert``), extended or cleared (``delete``).
+
+    The stored tails tell which warnings are open, so an increment reads only those of its own matches.
+    """
+    folder = warehouse.path(f"state/{_TAILS.name}")
+    stored_tails = KeyedTable(warehouse.spark, folder, _TAILS, record(in_final_stretch=FLAG))
 
     def watch(increment: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             arrived = scratch.save(match_states(increment), "arrived")
-            match_ids = scratch.save(arrived.select("match_id").distinct(), "match_ids")
-            renewed = scratch.save(tails(having_keys(stored_tails.read(), match_ids).unionByName(arrived)), "tails")
-            before = having_keys(open_warnings(warehouse, batch_id), match_ids)
-            warehouse.changes(NAME).write(row_changes(before, stalled(renewed, minutes), ["match_id"]), batch_id)
+            match_ids = Keys(scratch.save(arrived.select("match_id").distinct(), "match_ids"))
+            earlier = stored_tails.lookup(match_ids)
+            renewed = scratch.save(tails(earlier.select(*_TAILS.columns).unionByName(arrived)), "tails")
+            # A replayed increment finds its tails stored and no change, so the first report must stand.
+            changes = row_changes(stalled(earlier, minutes), stalled(renewed, minutes), ["match_id"])
+            warehouse.changes(NAME).write_once(changes, batch_id)
             stored_tails.update(match_ids, lambda _stored: renewed)
 
     return start(polls.writeStream.foreachBatch(watch), warehouse, NAME, every)

@@ -5,6 +5,7 @@ import pytest
 from stumpline.cli import main
 from stumpline.plans.building import publish_warehouse
 from stumpline.queries.catalog import QUERIES
+from stumpline.schemas import MATCHES
 from stumpline.sources.dataset import Dataset
 from stumpline.sources.warehouse import Warehouse
 from tests.rows import july, listing, payload, poll, poll_table, records, values
@@ -46,15 +47,15 @@ DOCUMENTS = {
 
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory):
-    """The first day goes through a full refresh, the second through a load and a renewal."""
+    """The first day goes through one refresh, the second through its steps one by one."""
     root = str(tmp_path_factory.mktemp("warehouse"))
     commands = [["setup"]]
-    for (day, document), steps in zip(DOCUMENTS.items(), (["refresh"], ["load", "renew"]), strict=True):
+    for (day, document), steps in zip(DOCUMENTS.items(), (["refresh"], ["clean", "load", "renew"]), strict=True):
         delivery = tmp_path_factory.mktemp("delivery")
         (delivery / day).mkdir()
         (delivery / day / "matches.json").write_text(document)
-        commands += [["land-files", str(delivery)], ["clean", "--run-date", day]]
-        commands += [[step] if step == "load" else [step, "--as-of", day] for step in steps]
+        options = {"clean": ["--run-date", day], "load": []}
+        commands += [["land-files", str(delivery)], *([step, *options.get(step, ["--as-of", day])] for step in steps)]
     for command in [*commands, ["compact"]]:
         assert main(["--root", root, *command]) == 0
     return Warehouse(spark, root)
@@ -129,6 +130,7 @@ def test_a_failed_data_test_fails_the_command(spark, warehouse, tmp_path):
         (["land"], "raw"),
         (["ingest"], "tables/cricket_score"),
         (["history"], "history/innings_sightings"),
+        (["stream", "land"], "raw"),
         (["stream", "ingest"], "tables/cricket_matches"),
         (["stream", "refresh"], "marts/mart_venue_stats"),
         (["stream", "scoreboard"], "changes/scoreboard"),
@@ -142,6 +144,14 @@ def test_commands_that_take_polls(spark, warehouse, tmp_path, command, output):
     assert spark.read.load(warehouse.path(output), "json" if output == "raw" else "parquet").count() == 1
 
 
+@pytest.mark.parametrize("command", ["clean", "stream-clean"])
+def test_commands_that_take_document_files(warehouse, tmp_path, command):
+    (tmp_path / "files" / "2026-07-02").mkdir(parents=True)
+    (tmp_path / "files" / "2026-07-02" / "feed_id=7.json").write_text(payload(listing("m")))
+    assert main(["--root", warehouse.root, command, "--files", str(tmp_path / "files")]) == 0
+    assert values(warehouse.clean(MATCHES).read(), "feed_id", "run_date", "match_id") == [(7, july(2), "m")]
+
+
 def test_import(warehouse, sample_tables):
     assert main(["--root", warehouse.root, "import", sample_tables]) == 0
     assert values(warehouse.scores.read()) == values(Dataset(warehouse.spark, sample_tables).scores)

@@ -1,16 +1,24 @@
 """A warehouse that is kept current in many small steps ends where one big load would."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from stumpline.models.marts import dashboard_summary
+from stumpline.models.quality import failure_counts
 from stumpline.plans.building import build_marts
+from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.loading import import_base_table, load_clean_days
+from stumpline.plans.refreshing import renew_and_test
 from stumpline.plans.renewing import renew_marts
-from stumpline.schemas import BASE_TABLES
+from stumpline.schemas import BASE_TABLES, MATCHES, SCORES
 from stumpline.sources.dataset import Dataset
+from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.replay import replay_polls
 from stumpline.streaming.stalls import open_warnings, start_stall_watch
-from tests.rows import bag, july, values
+from tests.rows import bag, july, listing, payload, poll, poll_table, values
 from tests.sql import run_statement
 
 
@@ -41,6 +49,48 @@ def test_days_in_any_order_with_a_renewal_after_each_load(spark, messy_tables, w
     }
     for statement, table in stored.items():
         assert bag(values(table.read())) == bag(run_statement(statement, messy_tables)[1])
+    cards, headline = warehouse.match_mart.read(), warehouse.dashboard_mart.read_with_bookkeeping()
+    assert values(headline) == [(*values(dashboard_summary(cards))[0], *values(failure_counts(cards))[0])]
+
+
+def rows_read_by(work, spark, folder):
+    """How many rows the tasks of some work read from files or the cache, by an event log of just that work."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", *place, plain, context.hadoopConfiguration())
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def test_one_poll_reads_as_many_rows_with_ten_times_the_history(spark, tmp_path, geography):
+    def cost_of_one_poll(segments):
+        warehouse = Warehouse(spark, str(tmp_path / str(segments)))
+        numbered = spark.range(0, 500 * segments, numPartitions=segments).withColumn("match_id", F.md5(F.hex("id")))
+        ended = {"venue_name": F.col("match_id"), "city": F.col("match_id"), "matchended": F.lit(True)}
+        import_base_table(warehouse, MATCHES, numbered.withColumns(ended).to(MATCHES.schema))
+        import_base_table(warehouse, SCORES, numbered.withColumn("innings_order", F.lit(1)).to(SCORES.schema))
+        build_marts(warehouse, geography, july(2))
+
+        def increment():
+            ingest_polls(warehouse, poll_table(spark, poll(1, 0, payload(listing("8", ("A", 9, 0, 1), venue="8")))))
+            assert renew_and_test(warehouse, geography, july(2)).failed_tests == 3
+
+        cost = rows_read_by(increment, spark, Path(warehouse.root))
+        headline = warehouse.dashboard_mart.read().first()
+        assert headline.total_matches == headline.venues_registered == 500 * segments + 1
+        return cost
+
+    assert 0 < cost_of_one_poll(10) <= 1.2 * cost_of_one_poll(1) < 500
 
 
 def test_stall_warnings_when_polls_arrive_in_no_order_at_all(spark, sample_tables, warehouse):

@@ -5,17 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from stumpline.plans import building, cleaning, loading, renewing
+from stumpline.plans import building, cleaning, loading, progress, renewing
 from stumpline.plans.building import build_and_test, build_marts, store_failing_rows
 from stumpline.plans.cleaning import clean_day
 from stumpline.plans.history import extend_match_history
 from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.landing import land_polls
 from stumpline.plans.loading import Backlog, compact, import_base_table, load_clean_days
-from stumpline.plans.refreshing import refresh_from_clean
+from stumpline.plans.refreshing import refresh_from_clean, refresh_from_documents, refresh_from_polls
 from stumpline.plans.renewing import renew_marts
 from stumpline.schemas import MATCH_MART, MATCHES, RAW_DOCUMENT, SCORES, VENUE_MART
 from stumpline.sources.folders import PartitionedFolder
+from stumpline.sources.tables import KeyedTable
 from tests.rows import (
     NOON,
     frame,
@@ -52,7 +53,7 @@ def put_document(warehouse, day, body):
 
 
 def marts(warehouse):
-    return [values(mart.read()) for mart in warehouse.marts]
+    return [values(table.read()) for table in (*warehouse.marts, warehouse.value_tallies)]
 
 
 def test_landing_again_replaces_only_older_documents_of_the_same_feed(spark, warehouse):
@@ -123,6 +124,44 @@ def test_overlong_rows_are_set_aside_uncut_and_a_repeated_load_doubles_nothing(s
         assert values(warehouse.refused(MATCHES).read(), "poll_id", "city") == [(2, "é" * 101)]
 
 
+def test_a_landed_document_replaces_an_earlier_poll_of_its_day_but_not_a_later_one(spark, warehouse):
+    def sighting(poll_id, minutes, status, runs, *match_ids):
+        listings = (listing(match_id, ("Ashby", runs, 0, 5), status=status) for match_id in match_ids)
+        return poll(poll_id, minutes, payload(*listings))
+
+    ingested = [sighting(1, 0, "Brill opt to bat", 10, "early"), sighting(3, 300, "Abandoned", 30, "late")]
+    ingest_polls(warehouse, poll_table(spark, *ingested), land=False)
+    land_polls(warehouse, poll_table(spark, sighting(2, 200, "Ashby won by 5 runs", 20, "early", "late")))
+    clean_day(warehouse, july(2))
+    load_clean_days(warehouse)
+    assert values(warehouse.matches.read(), "status") == [("Abandoned",), ("Ashby won by 5 runs",)]
+    assert values(warehouse.scores.read(), "match_id", "runs") == [("early", 20), ("late", 30)]
+
+
+def test_refreshing_from_the_same_polls_again_doubles_no_report(spark, warehouse, geography):
+    polls = poll_table(spark, poll(1, 0, payload(listing("m"), listing("n", city="x" * 101))), poll(2, 30, "<html>"))
+    for _ in range(2):
+        refresh_from_polls(warehouse, polls, geography, july(2))
+    logs = warehouse.polled(MATCHES), warehouse.rejected_polls, warehouse.refused(MATCHES), warehouse.arrivals
+    assert [log.read().count() for log in logs] == [2, 1, 1, 1]
+
+
+def test_a_refresh_takes_up_new_and_replaced_documents_and_then_rests(warehouse, geography):
+    def data_files():
+        return {file for part in ("clean", "tables", "marts") for file in Path(warehouse.path(part)).rglob("*.parquet")}
+
+    put_document(warehouse, 1, payload(listing("m", status="Toss")))
+    assert refresh_from_documents(warehouse, geography, july(2)).passed
+    put_document(warehouse, 1, payload(listing("m", status="Ashby won by 5 runs", teams=["Ashby"])))
+    put_document(warehouse, 2, "{")
+    assert refresh_from_documents(warehouse, geography, july(2)).failed_tests == 1
+    assert values(warehouse.match_mart.read(), "winner") == [("Ashby",)]
+    assert values(warehouse.skipped_documents.read(), "run_date") == [(july(2),)]
+    before = data_files()
+    assert refresh_from_documents(warehouse, geography, july(2)).failed_tests == 1
+    assert data_files() == before
+
+
 def test_the_history_grows_by_late_polls_but_not_by_copies(spark, warehouse):
     polls = [poll(number, minutes, payload(listing("m"))) for number, minutes in enumerate([0, 1440, 30, -30])]
     extend_match_history(warehouse, poll_table(spark, *polls[:3]))
@@ -181,12 +220,14 @@ def loaded_after_build(spark, warehouse, geography):
     return warehouse
 
 
-@pytest.mark.parametrize("stop_at", [None, "_store_cards", "build_dashboard_mart"])
+@pytest.mark.parametrize(
+    "stop_at", [None, (renewing, "_revise_dashboard"), (KeyedTable, "update"), (progress, "note_position")]
+)
 def test_renewed_marts_equal_a_rebuild(loaded_after_build, geography, monkeypatch, stop_at):
     warehouse = loaded_after_build
     if stop_at:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(renewing, stop_at, stop)
+            patch.setattr(*stop_at, stop)
             renew_marts(warehouse, geography, july(3), "third")
     renew_marts(warehouse, geography, july(3), "third")
 

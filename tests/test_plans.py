@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stumpline.functions.payloads import BARE_MATCH
 from stumpline.models.facts import match_facts, scorecard
 from stumpline.models.feed import flatten, parse_polls
 from stumpline.models.marts import match_cards
 from stumpline.models.sightings import sightings_with_repeats
 from stumpline.models.staging import stage_matches
 from stumpline.operators.stretches import stretches
+from stumpline.plans.landing import check_polls, last_of_each_day
 from stumpline.queries import analytics, audits, models
 from stumpline.schemas import BASE_TABLES, MATCHES, SCORES
 from stumpline.sources.dataset import Dataset
@@ -31,10 +33,18 @@ def test_flattening_parses_each_payload_once_and_never_shuffles(spark, sample_ta
     polls = Dataset(spark, sample_tables).polls
     flattened = [flatten(parse_polls(polls).where("is_valid"), spec, ["poll_id"]) for spec in BASE_TABLES]
     for plan in map(plan_of, [*flattened, sightings_with_repeats(polls).where("matchended")]):
-        assert plan.count("from_json(") == 1
+        # One parse for all payloads, and one for only those that hold a value of the wrong shape.
+        assert plan.count("StructField(unfit,") == 2
         assert "Exchange" not in plan
 
 
+def test_the_document_of_a_day_is_chosen_and_cached_without_accepted_payloads(spark, sample_tables, plan_of):
+    checked = check_polls(Dataset(spark, sample_tables).polls, BARE_MATCH)
+    aggregates = [line for line in plan_of(last_of_each_day(checked)).splitlines() if "Aggregate" in line]
+    assert aggregates and not any("payload" in line for line in aggregates)
+    assert checked.where("is_valid AND payload IS NOT NULL").isEmpty()
+
+
 @pytest.mark.parametrize(
     "query",
     [

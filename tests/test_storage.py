@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stumpline.plans.loading import read_clean_files
-from stumpline.schemas import INT, LONG, SCORES, TableSpec, record
+from stumpline.schemas import INT, LONG, SCORES, TEXT, TableSpec, record
 from stumpline.sources import tables
 from stumpline.sources.folders import PartitionedFolder
 from stumpline.sources.scratch import Scratch, shared_root
-from stumpline.sources.tables import KeyedTable
+from stumpline.sources.tables import KeyedTable, Keys
 from tests.rows import july, values
 
 COUNTERS = TableSpec("counters", record(id=LONG, value=INT), key=("id",))
@@ -69,7 +69,8 @@ def test_an_update_rewrites_only_the_segments_that_hold_its_keys(spark, tmp_path
     table.overwrite(spark.range(0, 8, numPartitions=4).withColumn("value", F.lit(0)))
     before = table.folder.files_by_partition()
 
-    table.update(spark.range(2, 5), lambda stored: stored.where("id != 3").withColumn("value", F.col("value") + 1))
+    keys = Keys(spark.range(2, 5))
+    table.update(keys, lambda stored: stored.where("id != 3").withColumn("value", F.col("value") + 1))
 
     after = table.folder.files_by_partition()
     assert [segment for segment in before if after[segment] == before[segment]] == ["0", "3"]
@@ -77,6 +78,17 @@ def test_an_update_rewrites_only_the_segments_that_hold_its_keys(spark, tmp_path
     assert ids(table.folder.read().where("segment > 3")) == [2, 4]
 
 
+@pytest.mark.parametrize("pushed_keys", [1000, 2])
+def test_awkward_keys_are_found_through_the_filters_and_without_them(spark, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr(tables, "PUSHED_KEYS", pushed_keys)
+    names = [None, "", "it's", "back\\slash", "é😀 ", "${x}", *(f"other {number}" for number in range(30))]
+    table = KeyedTable(spark, str(tmp_path / "table"), TableSpec("names", record(name=TEXT), key=("name",)))
+    table.overwrite(spark.createDataFrame(zip(names), "name string").repartition(12))
+    for wanted in (names[:6], names[:1], [*names[1:20], "absent"]):
+        found = table.lookup(Keys(spark.createDataFrame(zip(wanted), "name string")))
+        assert {row.name for row in found.collect()} == set(wanted) - {"absent"}
+
+
 def test_a_full_write_bounds_its_segments_and_puts_recent_rows_last(spark, configure, tmp_path, monkeypatch):
     configure({"spark.sql.shuffle.partitions": 6})
     monkeypatch.setattr(tables, "HISTORY_SEGMENTS", 3)

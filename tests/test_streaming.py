@@ -1,19 +1,20 @@
 """Streams under late polls, copies and replayed increments. All payloads are made up."""
 
+import os
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from stumpline.plans.cleaning import clean_day
-from stumpline.plans.landing import land_files
+from stumpline.plans.landing import land_files, land_polls
 from stumpline.plans.loading import load_clean_days
-from stumpline.schemas import MATCHES, RAW_DOCUMENT
-from stumpline.sources.documents import stream_document_files, stream_document_lines
+from stumpline.schemas import MATCHES
+from stumpline.sources.documents import stream_document_files, stream_landed_documents
 from stumpline.streaming import live, stalls
 from stumpline.streaming.loads import start_cleaning, start_ingest, start_refresh
 from stumpline.streaming.runner import poll_stream
-from tests.rows import frame, july, listing, payload, poll, poll_table, values
+from tests.rows import july, listing, payload, poll, poll_table, values
 
 
 @pytest.fixture
@@ -61,6 +62,7 @@ def test_the_refresh_goes_on_after_failed_tests_and_reports_each_increment(wareh
     failures = warehouse.quality_reports.read().groupBy("load").sum("failures")
     assert values(failures) == [("refresh-000000000", 1), ("refresh-000000001", 0)]
     assert values(warehouse.changes("mart_matches").read(), "change_type", "winner") == [("update", "Ashby")]
+    assert values(warehouse.raw.read(), "poll_id") == [(2,)]
 
 
 def test_a_result_is_alerted_once_and_corrected_only_by_an_earlier_poll(warehouse, deliver):
@@ -147,15 +149,28 @@ def test_document_files_are_cleaned_exactly_once_and_can_be_loaded(spark, wareho
         clean_day(warehouse, july(2))
 
 
-def test_cleaning_can_start_before_the_first_document_has_landed(spark, warehouse):
-    Path(warehouse.raw.path).mkdir(parents=True)
-    queries = start_cleaning(warehouse, stream_document_lines(spark, warehouse.raw.path), every="200 milliseconds")
+def test_of_two_files_of_one_day_the_later_wins_the_load(spark, warehouse, tmp_path):
+    (tmp_path / "2026-07-02").mkdir()
+    for second, (status, runs) in enumerate([("Brill opt to bat", 90), ("Ashby won by 5 runs", 80)]):
+        file = tmp_path / "2026-07-02" / f"{runs}.json"
+        file.write_text(payload(listing("m", ("Ashby", runs, 0, 9), status=status)))
+        os.utime(file, (1_900_000_000 + second,) * 2)
+    for query in start_cleaning(warehouse, stream_document_files(spark, str(tmp_path / "2026-07-02"))):
+        query.awaitTermination()
+    load_clean_days(warehouse)
+    assert values(warehouse.matches.read(), "status") == [("Ashby won by 5 runs",)]
+    assert values(warehouse.scores.read(), "runs") == [(80,)]
+
+
+def test_cleaning_can_start_before_the_first_document_and_sees_each_landed_one_once(spark, warehouse):
+    queries = start_cleaning(warehouse, stream_landed_documents(warehouse), every="200 milliseconds")
+    first, second = (poll(feed, 0, payload(listing(f"m{feed}")), feed_id=feed) for feed in (1, 2))
     try:
-        document = {"feed_id": 1, "run_date": july(2), "payload": payload(listing("m"))}
-        warehouse.raw.replace(frame(spark, RAW_DOCUMENT, [document]), [july(2)])
-        for query in queries:
-            query.processAllAvailable()
+        for polls in ([first], [first, second]):
+            land_polls(warehouse, poll_table(spark, *polls))
+            for query in queries:
+                query.processAllAvailable()
     finally:
         for query in queries:
             query.stop()
-    assert values(warehouse.clean(MATCHES).read(), "run_date", "match_id") == [(july(2), "m")]
+    assert values(warehouse.clean(MATCHES).read(), "run_date", "match_id") == [(july(2), "m1"), (july(2), "m2")]
