@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.sources.scratch import materialize
+from stumpline.sources.warehouse import Warehouse, new_load_name
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +62,30 @@ def fit_and_predict(
     training, unseen = stored.where("is_training"), stored.where(~F.col("is_training"))
     if training.agg(F.min("label") < F.max("label")).first()[0]:
         model = estimator.fit(training)
+        _require_convergence(model)
         return model, model.transform(unseen).select(*examples.columns, output.alias("estimate"))
     log.warning("too few training examples; giving the untrained estimate")
     return None, unseen.select(*examples.columns, untrained.alias("estimate"))
 
 
+def _require_convergence(model: Model) -> None:
+    if isinstance(model, LogisticRegressionModel) and model.summary.totalIterations >= model.getMaxIter():
+        raise ArithmeticError(f"the regression did not settle within {model.getMaxIter()} iterations")
+
+
 def measured(model: Model | None, predictions: DataFrame, metric: str, per_row: Column) -> HeldOut:
     """Average ``per_row`` over the predictions and report it."""
     value = predictions.agg(F.avg(per_row)).first()[0]
     log.info("held-out %s: %s", metric, value)
     return HeldOut(model, predictions, metric, value)
+
+
+def store_report(warehouse: Warehouse, name: str, outcome: HeldOut) -> None:
+    """Add a row with a model's held-out error to the warehouse's report on its models."""
+    report = warehouse.spark.range(0, 1, numPartitions=1).select(
+        F.lit(name).alias("model"),
+        F.lit(outcome.model is not None).alias("trained"),
+        F.lit(outcome.metric).alias("metric"),
+        F.lit(outcome.value).cast("double").alias("value"),
+    )
+    warehouse.model_reports.write(report, new_load_name())

@@ -97,7 +97,7 @@ def chase_chances(sightings: DataFrame, cutoff: date) -> HeldOut:
         "wickets_left": F.log("wickets_left"),
         "target": F.log("target"),
     }
-    regression = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=40)
+    regression = LogisticRegression(regParam=0.01, tol=1e-4)
 
     with Scratch(sightings.sparkSession) as scratch:
         seen = scratch.save(sightings.select(*_SIGHTING_COLUMNS), "sightings")

@@ -31,8 +31,9 @@ def predict_winners(results: DataFrame, cutoff: date) -> HeldOut:
 
 
 def forecast_fixtures(staged: DataFrame, as_of: date) -> DataFrame:
-    """Learn from all decided matches and predict those that are open and dated ``as_of`` or later."""
-    is_to_come = settled_result("status", F.col("matchended")).isNull() & (F.col("match_date") >= F.lit(as_of))
+    """Learn from all decided matches and predict those that have not started and are dated ``as_of`` or later."""
+    is_open = settled_result("status", F.col("matchended")).isNull()
+    is_to_come = is_open & ~F.col("matchstarted").eqNullSafe(True) & (F.col("match_date") >= F.lit(as_of))
     _, chances = _win_chances(match_sides(staged).where(_is_decided() | is_to_come), is_training=_is_decided())
     return chances.drop("a_won")
 
@@ -55,6 +56,7 @@ def _win_chances(sides: DataFrame, is_training: Column) -> tuple[Model | None, D
         "opponent",
         "format",
         name_key("venue_name").alias("venue"),
+        name_key("city").alias("city"),
         (F.col("outcome") == "won").cast("double").alias("label"),
         is_training.alias("is_training"),
     )
@@ -68,7 +70,7 @@ def _win_chances(sides: DataFrame, is_training: Column) -> tuple[Model | None, D
     with Scratch(sides.sparkSession) as scratch:
         labelled = scratch.save(labelled, "sides")
         examples = once_per_match(labelled)
-        for scope, key in {"overall": [], "format": ["format"], "venue": ["venue"]}.items():
+        for scope, key in {"overall": [], "format": ["format"], "venue": ["venue", "city"]}.items():
             examples = _with_records(examples, labelled.where("is_training"), scope, key)
         model, estimated = fit_and_predict(examples, features, regression, chance_of_true(), untrained=F.lit(0.5))
 

@@ -1,9 +1,13 @@
-"""Train models on the earlier part of a folder's tables and apply them to the rest."""
+"""Train models on the earlier part of a folder's tables and apply them to the rest.
+
+Each held-out error is added to the table ``reports/models`` under ``spark.checkpoint.dir``.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline.learning.fitting import HeldOut, store_report
 from stumpline.learning.formats import infer_formats
 from stumpline.learning.grounds import venue_groups
 from stumpline.learning.in_play import chase_chances, project_totals
@@ -12,15 +16,22 @@ from stumpline.learning.winners import forecast_fixtures, predict_winners
 from stumpline.models.sightings import sightings_with_repeats
 from stumpline.queries.workspace import BASE_AS_OF, innings_in, results_in, staged_in
 from stumpline.sources.dataset import Dataset
+from stumpline.sources.scratch import shared_root
+from stumpline.sources.warehouse import Warehouse
 
 # The first day held out from training, in the match history and in the poll log.
 HISTORY_CUTOFF = date(2025, 7, 1)
 POLL_CUTOFF = date(2026, 7, 10)
 
 
+def _reported(spark: SparkSession, name: str, outcome: HeldOut) -> DataFrame:
+    store_report(Warehouse(spark, shared_root(spark)), name, outcome)
+    return outcome.predictions
+
+
 def predict_match_winner(spark: SparkSession, sf_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
     """The predicted chance and the actual result of every decided match from the cutoff on."""
-    return predict_winners(results_in(spark, sf_dir), cutoff).predictions
+    return _reported(spark, "match winner", predict_winners(results_in(spark, sf_dir), cutoff))
 
 
 def forecast_upcoming_matches(spark: SparkSession, sf_dir: str, as_of: date = BASE_AS_OF) -> DataFrame:
@@ -30,17 +41,19 @@ def forecast_upcoming_matches(spark: SparkSession, sf_dir: str, as_of: date = BA
 
 def project_innings_total(spark: SparkSession, sf_dir: str, cutoff: date = POLL_CUTOFF) -> DataFrame:
     """The projected and the actual total at every poll of a held-out first innings."""
-    return project_totals(sightings_with_repeats(Dataset(spark, sf_dir).polls), cutoff).predictions
+    sightings = sightings_with_repeats(Dataset(spark, sf_dir).polls)
+    return _reported(spark, "innings total", project_totals(sightings, cutoff))
 
 
 def chase_win_probability(spark: SparkSession, sf_dir: str, cutoff: date = POLL_CUTOFF) -> DataFrame:
     """The chasing side's predicted chance and the actual result at every poll of a held-out chase."""
-    return chase_chances(sightings_with_repeats(Dataset(spark, sf_dir).polls), cutoff).predictions
+    sightings = sightings_with_repeats(Dataset(spark, sf_dir).polls)
+    return _reported(spark, "chase", chase_chances(sightings, cutoff))
 
 
 def infer_missing_formats(spark: SparkSession, sf_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
     """The predicted format of every match that lacks one or was held out."""
-    return infer_formats(innings_in(spark, sf_dir), cutoff).predictions
+    return _reported(spark, "format", infer_formats(innings_in(spark, sf_dir), cutoff))
 
 
 def cluster_venues(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stumpline.functions.scores import BALL_LIMITS
+from stumpline.learning.fitting import measured, store_report
 from stumpline.learning.formats import FORMATS, infer_formats
 from stumpline.learning.grounds import venue_groups
 from stumpline.learning.in_play import chase_chances, project_totals
@@ -76,11 +77,23 @@ def test_teams_never_seen_in_training_get_an_even_chance(spark):
 def test_forecasts_equal_the_held_out_predictions_of_the_same_matches(spark, sample_tables):
     decided = results_in(spark, sample_tables).where("outcome = 'won' AND match_date IS NOT NULL")
     staged = staged_in(spark, sample_tables).join(decided, "match_id", "left_semi")
-    unplayed = staged.withColumns({name: F.when(~is_held_out(), F.col(name)) for name in ("status", "matchended")})
+    progress = ("status", "matchstarted", "matchended")
+    unplayed = staged.withColumns({name: F.when(~is_held_out(), F.col(name)) for name in progress})
     expected = dict(values(learning.predict_match_winner(spark, sample_tables), "match_id", "p_a_wins"))
     assert dict(values(forecast_fixtures(unplayed, HISTORY_CUTOFF), "match_id", "p_a_wins")) == pytest.approx(expected)
 
 
+def test_a_match_that_has_started_gets_no_forecast(spark):
+    matches = [match("ahead", matchstarted=False), match("unsaid"), match("on", status="Stumps", matchstarted=True)]
+    forecasts = forecast_fixtures(stage_matches(match_table(spark, *matches)), NOON.date())
+    assert values(forecasts, "match_id") == [("ahead",), ("unsaid",)]
+
+
+def test_held_out_errors_are_stored(spark, warehouse):
+    store_report(warehouse, "guess", measured(None, spark.range(5), "mean", F.col("id")))
+    assert values(warehouse.model_reports.read().drop("load")) == [("guess", False, "mean", 2.0)]
+
+
 def test_projected_totals_beat_the_plain_projection(spark, sample_tables):
     polls = Dataset(spark, sample_tables).polls
     expected, plain_errors = [], []
