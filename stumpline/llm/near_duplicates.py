@@ -148,7 +148,8 @@ def _family_sets(texts: DataFrame, candidates: DataFrame, families: DataFrame, s
     heads = families.select(F.col("parent").alias("node"), "parent").distinct()
     members = candidates.drop("groups").join(families.union(heads).toDF("node", "group"), "node")
     read = with_measures(texts.join(members, "node"), [F.col("text")], whole_sets, "shingles binary, found binary")
-    return read.where(F.col("found") == F.col("fingerprint")).drop("text", "found", "fingerprint")
+    # Repeats of one row would all fall into one block.
+    return read.where(F.col("found") == F.col("fingerprint")).drop("text", "found", "fingerprint").distinct()
 
 
 def _sketch_matcher(block: pa.Table, similarity: Similarity) -> Callable[[int, np.ndarray], np.ndarray]:
