@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.llm.exchange import FIXED, exchange_classes
+from stumpline.llm.sampling import first_rows
 from stumpline.llm.tasks import Columns, map_partitions, map_texts, text_slices, unpack_rows
 from stumpline.llm.words import bounds_of, hash_spans, row_sums
 from stumpline.sources.scratch import Scratch, materialize
@@ -78,7 +79,8 @@ def fit_class_model(
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
 
     common = vocabulary.where(F.octet_length("word").between(1, _MAX_CLUSTERED_BYTES) & (F.col("count") >= min_count))
-    common = common.orderBy(F.desc("count"), "word").limit(clustered_words).toArrow()
+    common = first_rows(common, [F.desc("count"), F.col("word")], -F.floor(F.log2("count")), clustered_words)
+    common = common.toArrow().sort_by("place")
     words = common["word"].combine_chunks().cast(pa.string())
     listed = spark.sparkContext.broadcast(words)
 

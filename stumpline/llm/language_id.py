@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stumpline.llm.characters import LETTER, classify, code_units
 from stumpline.llm.cross_parsing import Lanes, suffix_automaton
+from stumpline.llm.sampling import draw_rows
 from stumpline.llm.tasks import Columns, map_groups, with_measures
 from stumpline.llm.words import bounds_of, row_sums
 from stumpline.operators.ranking import top_per_key
@@ -50,9 +51,9 @@ def fit_languages(
     """
     rows = docs.select(id_column, F.col(language_column).cast("string"), F.col(text_column).cast("string"))
     rows = rows.toDF("id", "language", "text").dropna().where(F.col("text").rlike(_LETTER))
-    ids = top_per_key(rows.select("id", "language"), ["language"], [F.xxhash64("id"), F.col("id")], sample_documents)
     with Scratch(docs.sparkSession) as scratch:
-        drawn = scratch.save(ids, "drawn")
+        ids = scratch.save(rows.select("id", "language").distinct(), "ids")
+        drawn = scratch.save(draw_rows(ids, F.xxhash64("id"), sample_documents, ["language"]), "drawn")
         if (found := drawn.where("place = 1").count()) > max_languages:
             raise ValueError(f"the texts are labelled with {found} languages, more than max_languages")
         sampled = rows.join(F.broadcast(drawn), ["id", "language"], "left_semi")
@@ -60,7 +61,8 @@ def fit_languages(
         passages = passages.where(F.col("text").rlike(_LETTER)).distinct()
         chosen = top_per_key(passages, ["language"], [F.xxhash64("text"), F.col("text")], sample_passages)
         learned = map_groups(chosen, ["language"], _learn, "name string, size long, edges binary").collect()
-    return [Language(name, size, np.frombuffer(edges, np.int32).reshape(-1, 3)) for name, size, edges in sorted(learned)]
+    learned.sort()
+    return [Language(name, size, np.frombuffer(edges, np.int32).reshape(-1, 3)) for name, size, edges in learned]
 
 
 def with_language(docs: DataFrame, languages: list[Language], *, text_column: str = "text") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from stumpline.llm.factorisation import SparseRows, descend, initial_parameters, margins, probabilities
+from stumpline.llm.sampling import draw_rows
 from stumpline.llm.tasks import Columns, map_groups, pack_rows, unpack_rows, with_measures
 from stumpline.llm.words import Words, owners, row_sums, split_words
 from stumpline.sources.scratch import Scratch
@@ -62,11 +63,12 @@ def fit_quality_model(
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
     marked = marked.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
     inputs = docs.select(F.col(id_column), *_inputs(docs, text_column, metadata)).toDF("id", "text", "metadata")
-    drawn = marked.join(inputs, "id", "left_semi").withColumn("lot", F.xxhash64(F.lit(seed), "id"))
-    sample = inputs.join(F.broadcast(drawn.orderBy("lot", "id").limit(max_examples)), "id")
-    sample = sample.groupBy("lot", "label").agg(F.min(F.struct("text", "metadata")).alias("row"))
+    marked = marked.join(inputs, "id", "left_semi").withColumn("lot", F.xxhash64(F.lit(seed), "id"))
 
     with Scratch(spark) as scratch:
+        drawn = draw_rows(scratch.save(marked, "labels"), F.col("lot"), max_examples)
+        sample = inputs.join(F.broadcast(drawn), "id").groupBy("lot", "label")
+        sample = sample.agg(F.min(F.struct("text", "metadata")).alias("row"))
         arguments = [F.col("row.text"), F.col("row.metadata")]
         examples = with_measures(sample, arguments, _packed_features, "features binary, values binary")
         examples = scratch.save(examples.drop("row"), "examples")
