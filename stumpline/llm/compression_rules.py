@@ -78,7 +78,7 @@ def _judge(texts: pa.Array, rules: CompressionRules) -> Columns:
     compressor = zstandard.ZstdCompressor(level=rules.level)
     ratios = np.array([len(compressor.compress(content)) for content in contents]) / np.maximum(sizes, 1)
     lowest, highest = rules.limits(sizes)
-    n_chunks, n_odd_chunks = _count_chunks(data, starts, sizes, compressor, rules)
+    n_chunks, n_odd_chunks = _count_chunks(data, starts, sizes, rules)
     n_repeat_words = _repeat_words(words, rules.repeat_window)
 
     broken = {
@@ -106,9 +106,9 @@ def _judge(texts: pa.Array, rules: CompressionRules) -> Columns:
 
 
 def _count_chunks(
-    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, compressor: zstandard.ZstdCompressor, rules: CompressionRules
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rules: CompressionRules
 ) -> tuple[np.ndarray, np.ndarray]:
-    width = rules.chunk_bytes
+    width, compressor = rules.chunk_bytes, zstandard.ZstdCompressor(level=rules.level)
     counts = np.where(sizes >= width, -(-sizes // width), 0)
     text = owners(bounds_of(counts))
     firsts = starts[text] + np.minimum(ranges(np.zeros_like(counts), counts) * width, sizes[text] - width)

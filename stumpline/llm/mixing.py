@@ -30,7 +30,7 @@ def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     The sources are numbered by a distributed sort, so there may be any number of them.
     """
     ordered = sizes.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    placed = ordered.select("source", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"))
+    placed = ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
     placed = materialize(placed, "ordered-sources")
     shifts, before = {}, 0
     for part, first, count in sorted(placed.groupBy("part").agg(F.min("row"), F.count("*")).collect()):

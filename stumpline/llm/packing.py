@@ -40,6 +40,7 @@ def pack_documents(
     * ``cu_seqlens`` holds 0 and the end of each segment.
     * ``doc_ids``, ``instances`` and ``pieces`` say for each segment where it comes from: the
       document's integer id, a number that tells rows of the same id apart, and the piece from 0.
+      Only equal rows, whose pieces are interchangeable, can share that number.
 
     A null text is an empty one and gives just the end mark. Rows with a repeated or null id are all
     packed. Equal sizes are ordered by hash. Other columns are ignored, and no rows give no rows.

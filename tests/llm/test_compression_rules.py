@@ -32,7 +32,8 @@ def test_awkward_measures_equal_sql(spark, tmp_path):
     eight = "a b c d e f g h"
     texts = [*AWKWARD_TEXTS, eight, eight, f"{eight} x {eight}", "a " * 8, "a " * 9, "x\n \n \nx\r\nx\n<#é>\nx"]
     at_limit = " ".join(f"w{number}" for number in [*range(85), *range(15)])
-    documents(spark, [*texts, at_limit, at_limit.replace("w20 ", "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = documents(spark, [*texts, at_limit, at_limit.replace("w20 ", "")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     found = assert_measures_equal_sql(spark, str(tmp_path))
     assert [found[len(texts) + extra].base_failed for extra in (0, 1)] == [False, True]
 

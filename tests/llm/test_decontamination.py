@@ -27,7 +27,8 @@ def test_sample_leaks_are_those_that_share_13_words_with_an_item(spark, sample_t
     items = {row.item_id: runs(row.text) for row in queries.read_table(spark, sample_tables, "benchmark").collect()}
     docs = {row.doc_id: runs(row.text) for row in queries.read_table(spark, sample_tables, "documents").collect()}
     expected = {(doc, item) for doc, ours in docs.items() for item, theirs in items.items() if ours & theirs}
-    assert expected and sorted(row[:2] for row in queries.benchmark_leaks(spark, sample_tables).collect()) == sorted(expected)
+    found = queries.benchmark_leaks(spark, sample_tables).collect()
+    assert expected and sorted(row[:2] for row in found) == sorted(expected)
 
 
 def test_copies_and_consistent_variants_leak_but_lookalikes_do_not(spark):

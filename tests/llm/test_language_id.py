@@ -27,7 +27,8 @@ def phrases_by_search(text, sample):
 def test_the_automaton_finds_the_longest_matches(sample, texts):
     texts = [*texts, (sample + "".join(texts)) * 60]
     lanes = Lanes(np.frombuffer("".join(texts).encode(), np.uint8), bounds_of([len(text) for text in texts]))
-    assert lanes.count_phrases(suffix_automaton(sample.encode())).tolist() == [phrases_by_search(t, sample) for t in texts]
+    counted = lanes.count_phrases(suffix_automaton(sample.encode()))
+    assert counted.tolist() == [phrases_by_search(text, sample) for text in texts]
 
 
 def test_held_out_sample_documents_get_their_language(spark, sample_tables):

@@ -39,7 +39,7 @@ def test_sample_documents_are_scanned_as_without_any_pruning_and_without_python(
 
 def test_altered_wordings_are_scanned_as_without_any_pruning(spark):
     chance = random.Random(0)
-    altered = [edited(text, seed, chance.randint(0, len(text.split()) // 6)) for seed, (_, text) in enumerate(TEMPLATES)]
+    altered = [edited(text, n, chance.randint(0, len(text.split()) // 6)) for n, (_, text) in enumerate(TEMPLATES)]
     texts = [f"{prose(1, 9)}.{chance.choice([' ', chr(10)])}{text}\n{prose(2, 9)}" for text in altered] + AWKWARD_TEXTS
     found = by_id(scan_licenses(documents(spark, texts)))
     assert found == {doc_id: findings(doc_id, text) for doc_id, text in enumerate(texts)}

@@ -41,8 +41,9 @@ def test_no_pages_give_no_rows(spark):
 
 
 def test_hosts_and_visible_text(spark):
+    marked_up = "<P class=x>a <b>b</b><br/>1 < 2 &amp;lt;"
     cases = {
-        ("HTTPS://me@WWW.Example.org:80/a//b", '<P class=x>a <b>b</b><br/>1 < 2 &amp;lt;'): ("example.org", "a b\n1 < 2 &lt;"),
+        ("HTTPS://me@WWW.Example.org:80/a//b", marked_up): ("example.org", "a b\n1 < 2 &lt;"),
         ("//m.example.org?x=//y", '<script>"</p>"</script>shown<!-- <p>never closed'): ("m.example.org", "shown"),
         ("no url", ""): (None, ""),
         (None, None): (None, None),

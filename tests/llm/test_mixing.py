@@ -70,7 +70,8 @@ def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     docs = docs.withColumns({name: F.lit("mine") for name in ("copies", "size", "row")})
     mixed = repeat_documents(docs, queries.draw_mix(docs))
     assert mixed.columns == docs.columns
-    assert Counter((row.doc_id, row.copies) for row in mixed.collect()) == {(1, "mine"): 1, (2, "mine"): 6, (None, "mine"): 3}
+    taken = Counter((row.doc_id, row.copies) for row in mixed.collect())
+    assert taken == {(1, "mine"): 1, (2, "mine"): 6, (None, "mine"): 3}
 
 
 def test_no_documents_give_no_mix(spark):

@@ -63,7 +63,8 @@ def test_one_row_stays_despite_repeated_ids_null_ids_and_clashing_columns(spark)
     docs = docs.withColumns({name: F.lit("mine") for name in ("kept", "node", "count", "row", "place")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id or 0, row.kept) for row in kept.collect()) == [(doc_id, "mine") for doc_id in (0, 1, 3, 5)]
+    found = sorted((row.doc_id or 0, row.kept) for row in kept.collect())
+    assert found == [(doc_id, "mine") for doc_id in (0, 1, 3, 5)]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -41,7 +41,8 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_tables):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     labels = [row for row in queries.read_table(spark, sample_tables, "labels").collect() if found[row.doc_id].held_out]
     for quality, least_recall in ((1, 0.97), (0, 0.9)):
-        assert np.mean([found[row.doc_id].predicted == quality for row in labels if row.quality == quality]) >= least_recall
+        hits = [found[row.doc_id].predicted == quality for row in labels if row.quality == quality]
+        assert np.mean(hits) >= least_recall
 
 
 def test_held_out_labels_repeats_and_partitioning_change_nothing_and_awkward_rows_get_scores(spark):
