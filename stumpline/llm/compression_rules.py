@@ -68,10 +68,10 @@ def with_quality_verdict(
     A null text is an empty one: it counts 0 everywhere, has a null ratio and has too few words.
     Every row is judged alone and keeps its other columns, except those that are named like a result.
     """
-    return with_measures(docs, [F.col(text_column).cast("string")], partial(_judge, rules=rules), _VERDICT)
+    return with_measures(docs, [F.col(text_column).cast("string")], partial(_verdicts, rules=rules), _VERDICT)
 
 
-def _judge(texts: pa.Array, rules: CompressionRules) -> Columns:
+def _verdicts(texts: pa.Array, rules: CompressionRules) -> Columns:
     words = split_words(texts)
     data, starts, sizes = words.data, words.text_bounds[:-1], np.diff(words.text_bounds) - 1
     contents = [data[start : start + size].tobytes() for start, size in zip(starts, sizes, strict=True)]

@@ -8,8 +8,8 @@ HIDDEN_ELEMENTS = "script style template noscript".split()
 BLOCK_ELEMENTS = """address article aside blockquote body br caption dd details div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table td th title tr ul""".split()
 
-# Common character references. The ampersand comes last, so that nothing is decoded twice.
-REFERENCES = {
+# Common character entities. The ampersand comes last, so that nothing is decoded twice.
+ENTITIES = {
     "&nbsp;": " ",
     "&lt;": "<",
     "&gt;": ">",
@@ -49,6 +49,6 @@ def trimmed(line: Column) -> Column:
 
 def _decoded(line: Column) -> Column:
     decoded = line
-    for reference, character in REFERENCES.items():
-        decoded = F.replace(decoded, F.lit(reference), F.lit(character))
+    for entity, character in ENTITIES.items():
+        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
     return F.when(line.contains("&"), decoded).otherwise(line)

@@ -1,10 +1,10 @@
 """Remove the lines that a site repeats on many of its pages. Only built-in Spark functions are used."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.llm.html_text import trimmed
-from stumpline.operators.joins import join_on_key
+from stumpline.operators.joins import having_keys, join_on_key
 from stumpline.sources.scratch import materialize
 
 
@@ -38,17 +38,19 @@ def drop_boilerplate_lines(
 
     lines = F.split("text", "\n")
     on_sites = rows.where(F.col("site").isNotNull())
-    keys = F.transform(F.filter(lines, lambda line: trimmed(line) != ""), _line_key)
-    occurrences = materialize(on_sites.select("site", "page", F.explode(keys).alias("line")).distinct(), "site-lines")
+    numbered = on_sites.select("site", "page", F.posexplode(lines).alias("place", "line"))
+    line = trimmed(F.col("line"))
+    occurrences = materialize(numbered.where(line != "").withColumn("line", F.xxhash64(line)), "site-lines")
     totals = on_sites.groupBy("site").agg(F.count_distinct("page").alias("total"))
-    shared = occurrences.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    boilerplate = join_on_key(shared, totals, ["site"]).where(F.col("count") / F.col("total") > max_ratio)
-    found = join_on_key(occurrences, boilerplate.select("site", "line"), ["site", "line"], "left_semi")
-    per_page = found.groupBy("page").agg(F.collect_list("line").alias("unwanted"))
+    shared = occurrences.groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
+    shared = join_on_key(shared.where(F.col("pages") >= min_pages), totals, ["site"])
+    boilerplate = shared.where(F.col("pages") / F.col("total") > max_ratio).select("site", "line")
+    per_page = having_keys(occurrences, boilerplate).groupBy("page").agg(F.collect_set("place").alias("unwanted"))
 
     judged = join_on_key(rows, per_page, ["page"], "left").select("id", "host", "unwanted", lines.alias("lines"))
-    wanted = F.filter("lines", lambda line: ~F.array_contains("unwanted", _line_key(line)))
-    judged = judged.withColumn("wanted", F.when(F.col("unwanted").isNull(), F.col("lines")).otherwise(wanted))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "unwanted")
+    wanted = F.transform(places, lambda place: F.get("lines", place))
+    judged = judged.withColumn("wanted", F.coalesce(wanted, "lines"))
     n_lines, n_wanted = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "wanted"))
     return judged.select(
         F.col("id").alias(id_column),
@@ -57,7 +59,3 @@ def drop_boilerplate_lines(
         n_lines.alias("n_lines"),
         (n_lines - n_wanted).alias("n_dropped"),
     )
-
-
-def _line_key(line: Column) -> Column:
-    return F.xxhash64(trimmed(line))

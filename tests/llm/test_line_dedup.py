@@ -50,3 +50,9 @@ def test_hosts_and_visible_text(spark):
     }
     pages = spark.createDataFrame(list(cases), "url string, html string")
     assert pages.select(host_of(F.col("url")), visible_text(F.col("html"))).collect() == list(cases.values())
+
+
+def test_a_very_long_page_that_is_nearly_all_boilerplate(spark):
+    shared = F.array_join(F.sequence(F.lit(1), F.col("id") + 100_000).cast("array<string>"), "\n")
+    pages = spark.range(3).select(F.col("id").alias("page_id"), F.lit("a").alias("host"), shared.alias("text"))
+    assert [row.text for row in sorted(drop_boilerplate_lines(pages).collect())] == ["", "100001", "100001\n100002"]
