@@ -4,6 +4,7 @@ Every step works within one payload, so none of them shuffles and all of them ru
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ UNEXPLAINED = "Unknown feed error"
 NO_DATA = "no data array"
 
 
+@cache
+def _parser(listing: StructType) -> tuple[Column, Column]:
+    """The two steps of a parse. They take hundreds of calls into the JVM to build, so they are built once."""
+    payload = F.col("payload")
+    # Behind a generator, later filters cannot be pushed down as further copies of the parse.
+    return read_frame(payload, listing), F.explode(F.array(response_of(F.col("_frame"), payload, listing)))
+
+
 def parse_payloads(responses: DataFrame, listing: StructType = FEED_MATCH) -> DataFrame:
     """Parse the ``payload`` column once and add ``is_valid``, ``reason`` and ``data``.
 
@@ -26,11 +35,9 @@ def parse_payloads(responses: DataFrame, listing: StructType = FEED_MATCH) -> Da
     ``failure``, or if it has an ``error`` key, even a null one; ``reason`` then says why.
     ``data`` is its list of matches in the layout ``listing``, valid or not, and null if it has none.
     """
-    payload, response = F.col("payload"), F.col("_response")
-    # Behind a generator, later filters cannot be pushed down as further copies of the parse.
-    parsed = responses.withColumn("_frame", read_frame(payload, listing)).withColumn(
-        "_response", F.explode(F.array(response_of(F.col("_frame"), payload, listing)))
-    )
+    frame, response_in_frame = _parser(listing)
+    parsed = responses.withColumn("_frame", frame).withColumn("_response", response_in_frame)
+    response = F.col("_response")
     failed = response["status"].eqNullSafe("failure") | response["has_error"]
     stated_reason = F.coalesce(response["reason"], F.lit(UNEXPLAINED))
     return parsed.select(

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.dates import today
 from stumpline.models.feed import flatten, parse_payloads, skip_report
 from stumpline.schemas import BASE_TABLES, MATCHES, ORIGIN, TableSpec
+from stumpline.session import side_by_side
 from stumpline.sources import files
 from stumpline.sources.documents import read_document_files
 from stumpline.sources.scratch import cached
@@ -68,9 +70,10 @@ def _clean(warehouse: Warehouse, raw: DataFrame, tables: Iterable[TableSpec], al
         if not cleaned and not always_report:
             log.warning("no usable raw document (%d skipped); nothing was written", skipped)
             return []
-        for spec in tables:
-            warehouse.clean(spec).replace(flatten(documents, spec, ORIGIN), cleaned)
-        warehouse.skipped_documents.replace(skip_report(documents, is_usable), [day.run_date for day in tally])
+        writes = [partial(warehouse.clean(spec).replace, flatten(documents, spec, ORIGIN), cleaned) for spec in tables]
+        days = [day.run_date for day in tally]
+        report = partial(warehouse.skipped_documents.replace, skip_report(documents, is_usable), days)
+        side_by_side(warehouse.spark, [*writes, report])
     log.info("cleaned %d run dates and skipped %d documents", len(cleaned), skipped)
     return cleaned
 

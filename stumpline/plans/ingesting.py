@@ -1,6 +1,7 @@
 """The ingest job: from a batch of polls straight to the base tables."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from stumpline.models.feed import flatten
 from stumpline.plans.landing import check_polls, land_last_polls, name_of_load, report_rejected
 from stumpline.plans.loading import upsert
 from stumpline.schemas import BASE_TABLES, ORIGIN, TableSpec
+from stumpline.session import side_by_side
 from stumpline.sources.scratch import cached
 from stumpline.sources.warehouse import Warehouse
 
@@ -26,15 +28,14 @@ def ingest_polls(
     in fetch order. Reports and clean rows are filed under the name ``load``. By default it derives
     from the polls, so ingesting the same polls again changes nothing.
     """
-    load = load or name_of_load(polls)
+    load, tables = load or name_of_load(polls), list(tables)
     with cached(check_polls(polls, FEED_MATCH)) as parsed:
+
+        def clean(spec: TableSpec) -> DataFrame:
+            return warehouse.polled(spec).write(flatten(parsed.where("is_valid"), spec, ORIGIN), load, ["run_date"])
+
         report_rejected(warehouse, parsed, load)
-        if land:
-            land_last_polls(warehouse, polls, parsed)
-        accepted = parsed.where("is_valid")
-        cleaned = [
-            (spec, warehouse.polled(spec).write(flatten(accepted, spec, ORIGIN), load, ["run_date"]))
-            for spec in tables
-        ]
-    for spec, rows in cleaned:
+        landing = [partial(land_last_polls, warehouse, polls, parsed)] if land else []
+        cleaned = side_by_side(warehouse.spark, [*(partial(clean, spec) for spec in tables), *landing])
+    for spec, rows in zip(tables, cleaned, strict=False):
         upsert(warehouse, spec, rows, load)

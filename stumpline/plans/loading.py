@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from stumpline.operators.merging import is_overlong, newest_per_key, surviving_r
 from stumpline.operators.ranking import greatest_per_key
 from stumpline.plans.progress import forget_positions, last_upsert
 from stumpline.schemas import BASE_TABLES, DATE, MATCHES, TableSpec, record
+from stumpline.session import side_by_side
 from stumpline.sources import files
 from stumpline.sources.folders import empty_frame, load_by_name
 from stumpline.sources.tables import Keys
@@ -49,9 +51,10 @@ def upsert(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load: str) ->
     that is stored under the key, even with nulls, unless the stored row is newer still.
     No key is deleted, and merging the same rows again changes nothing.
     """
-    warehouse.refused(spec).write(rows.where(is_overlong(spec)), load)
-    fitting = rows.where(~is_overlong(spec))
-    newest = warehouse.merged(spec).write(newest_per_key(fitting, spec), last_upsert(warehouse, spec) + 1)
+    is_refused, number = is_overlong(spec), last_upsert(warehouse, spec) + 1
+    set_aside = partial(warehouse.refused(spec).write, rows.where(is_refused), load)
+    choose = partial(warehouse.merged(spec).write, newest_per_key(rows.where(~is_refused), spec), number)
+    _, newest = side_by_side(warehouse.spark, [set_aside, choose])
     warehouse.table(spec).update(Keys(newest.select(*spec.key)), lambda stored: surviving_rows(stored, newest, spec))
 
 

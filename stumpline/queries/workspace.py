@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from stumpline.models.sides import main_innings, side_results
 from stumpline.models.staging import stage_matches
 from stumpline.plans.loading import import_base_table
 from stumpline.schemas import BASE_TABLES, TableSpec
+from stumpline.session import side_by_side
 from stumpline.sources.dataset import Dataset
 from stumpline.sources.scratch import new_folder
 from stumpline.sources.warehouse import Warehouse
@@ -23,10 +24,9 @@ BACKLOG_AS_OF = date(2026, 7, 14)
 def new_warehouse(data: Dataset, tables: Iterable[TableSpec] = (), clean: Iterable[TableSpec] = ()) -> Warehouse:
     """A warehouse in a new shared folder, holding the dataset's base ``tables`` and its staged rows for ``clean``."""
     warehouse = Warehouse(data.spark, new_folder(data.spark, "warehouse"))
-    for spec in tables:
-        import_base_table(warehouse, spec, data.base(spec))
-    for spec in clean:
-        warehouse.clean(spec).overwrite(data.staged(spec))
+    imports = [partial(import_base_table, warehouse, spec, data.base(spec)) for spec in tables]
+    stagings = [partial(warehouse.clean(spec).overwrite, data.staged(spec)) for spec in clean]
+    side_by_side(data.spark, imports + stagings)
     return warehouse
 
 
