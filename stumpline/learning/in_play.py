@@ -1,5 +1,6 @@
 """Predictions during play, from the polls. A match lies wholly in or out of training."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +16,8 @@ from stumpline.models.sightings import FETCH_ORDER, at_last_sighting
 from stumpline.operators.joins import join_on_key
 from stumpline.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 _SIGHTING_COLUMNS = ("match_id", *FETCH_ORDER, "matchtype", "status", "matchended", "innings")
 
 
@@ -68,6 +71,8 @@ def project_totals(sightings: DataFrame, cutoff: date) -> HeldOut:
         model, estimated = fit_and_predict(examples, features, regression, F.col("prediction"), untrained=at_same_rate)
         seen_formats = examples.where("is_training").agg(F.collect_set("format")).first()[0]
 
+    if unseen_formats := sorted({*BALL_LIMITS} - {*seen_formats}):
+        log.warning("no training innings of %s; any such innings is projected at its present rate", unseen_formats)
     to_come = F.when(F.col("format").isin(seen_formats), F.col("estimate")).otherwise(at_same_rate)
     predictions = estimated.select(
         "poll_id",
