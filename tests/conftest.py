@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[4]",
         {
             "spark.driver.memory": "3g",
+            # Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and with daylight saving, since no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
