@@ -52,6 +52,7 @@ def near_duplicate_groups(
     rows give no rows.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).cast("string").alias("text"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
     with Scratch(docs.sparkSession) as scratch:
         schema = "n_shingles long, fingerprint binary, buckets array<long>, sketch binary"
         signed = with_measures(texts, [F.col("text")], partial(_signatures, similarity=similarity), schema)
@@ -64,7 +65,7 @@ def near_duplicate_groups(
 
         in_buckets = candidates.withColumns({"group": F.explode("groups"), "load": F.lit(1 / block_documents)})
         by_sketch = partial(_sketch_matcher, similarity=similarity)
-        plausible = link_groups(in_buckets.drop("groups", "fingerprint"), by_sketch, scratch, "buckets")
+        plausible = link_groups(in_buckets.drop("groups", "content"), by_sketch, scratch, "buckets")
         families = least_reachable(plausible, scratch, "families")
 
         load = F.least(F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_documents)), F.lit(1.0))
@@ -102,16 +103,12 @@ def drop_near_duplicates(
     return survivors.to(docs.schema.toNullable())
 
 
-def _fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    return [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])]
-
-
 def _signatures(texts: pa.Array, similarity: Similarity) -> Columns:
     shingles, bounds = shingle_sets(texts, similarity.shingle_words)
     samples = minhash_samples(shingles, bounds, similarity.samples)
     return {
         "n_shingles": np.diff(bounds),
-        "fingerprint": _fingerprints(shingles, bounds),
+        "fingerprint": [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])],
         "buckets": list(band_keys(samples, similarity)),
         "sketch": pack_matrix(odd_sketches(samples, similarity.sketch_bits)),
     }
@@ -135,21 +132,20 @@ def _candidates(originals: DataFrame, scratch: Scratch) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.xxhash64(content).alias("group"))
     shared = entries.join(scratch.save(buckets.where(F.col("size") > 1), "shared-buckets"), "bucket")
     placed = shared.groupBy("node").agg(F.collect_set("group").alias("groups"), F.sum("size").alias("centrality"))
-    return originals.drop("buckets").join(placed, "node").distinct()
+    return originals.drop("buckets", "fingerprint").join(placed, "node").distinct()
 
 
 def _family_sets(texts: DataFrame, candidates: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
     """The whole shingle set of each member of a family, which is its ``group``."""
 
     def whole_sets(some_texts: pa.Array) -> Columns:
-        shingles, bounds = shingle_sets(some_texts, similarity.shingle_words)
-        return {"shingles": pack_rows(shingles, bounds), "found": _fingerprints(shingles, bounds)}
+        return {"shingles": pack_rows(*shingle_sets(some_texts, similarity.shingle_words))}
 
     heads = families.select(F.col("parent").alias("node"), "parent").distinct()
     members = candidates.drop("groups").join(families.union(heads).toDF("node", "group"), "node")
-    read = with_measures(texts.join(members, "node"), [F.col("text")], whole_sets, "shingles binary, found binary")
+    read = with_measures(texts.join(members, ["node", "content"]), [F.col("text")], whole_sets, "shingles binary")
     # Repeats of one row would all fall into one block.
-    return read.where(F.col("found") == F.col("fingerprint")).drop("text", "found", "fingerprint").distinct()
+    return read.drop("text", "content").distinct()
 
 
 def _sketch_matcher(block: pa.Table, similarity: Similarity) -> Callable[[int, np.ndarray], np.ndarray]:
