@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stumpline.llm.joining import to_meet_texts
 from stumpline.llm.tasks import Columns, map_groups, with_measures
 from stumpline.llm.words import scramble, split_words
 from stumpline.operators.joins import join_on_key
@@ -114,7 +115,7 @@ def repeat_documents(
     """Each row, with all its columns unchanged, as many times as `draw_copies` has drawn it."""
     key = ["id", "source", "size"]
     wanted = drawn.where(F.col("copies") > 0).select(*key, "copies").distinct()
-    taken = join_on_key(_sized(docs, id_column, source_column, text_column), wanted, key)
+    taken = join_on_key(_sized(docs, id_column, source_column, text_column), to_meet_texts(wanted), key)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stumpline.llm.joining import to_meet_texts
 from stumpline.llm.linking import least_reachable, link_groups
 from stumpline.llm.odd_sketches import (
     Similarity,
@@ -20,7 +21,7 @@ from stumpline.llm.odd_sketches import (
 )
 from stumpline.llm.tasks import Columns, pack_matrix, pack_rows, unpack_rows, with_measures
 from stumpline.llm.words import bounds_of, ranges, row_sums
-from stumpline.operators.joins import join_on_key
+from stumpline.operators.joins import join_on_key, lacking_keys
 from stumpline.sources.scratch import Scratch, materialize
 
 # A block holds fewer documents than asked for where they would have more shingles than this in all.
@@ -94,13 +95,13 @@ def drop_near_duplicates(
     named = groups.where(F.col(id_column).isNotNull())
     repeated = materialize(named.where("kept").groupBy(id_column).count().where("count > 1"), "repeated-ids")
     unwanted = named.where(~F.col("kept")).select(id_column).union(repeated.select(id_column))
-    survivors = docs.join(unwanted, id_column, "left_anti")
+    survivors = lacking_keys(docs, to_meet_texts(unwanted.distinct()))
     if not repeated.isEmpty():
         whole = docs.join(repeated, id_column, "left_semi").select(F.struct("*").alias("row"))
         by_text = Window.partitionBy(F.col("row")[id_column]).orderBy(F.col("row")[text_column], F.to_json("row"))
         firsts = whole.withColumn("place", F.row_number().over(by_text)).where("place = 1")
         survivors = survivors.unionByName(firsts.select("row.*"))
-    return survivors.to(docs.schema.toNullable())
+    return survivors
 
 
 def _signatures(texts: pa.Array, similarity: Similarity) -> Columns:
@@ -143,7 +144,8 @@ def _family_sets(texts: DataFrame, candidates: DataFrame, families: DataFrame, s
 
     heads = families.select(F.col("parent").alias("node"), "parent").distinct()
     members = candidates.drop("groups").join(families.union(heads).toDF("node", "group"), "node")
-    read = with_measures(texts.join(members, ["node", "content"]), [F.col("text")], whole_sets, "shingles binary")
+    found = texts.join(to_meet_texts(members), ["node", "content"])
+    read = with_measures(found, [F.col("text")], whole_sets, "shingles binary")
     # Repeats of one row would all fall into one block.
     return read.drop("text", "content").distinct()
 
