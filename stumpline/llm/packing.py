@@ -15,6 +15,8 @@ from stumpline.llm.tasks import Columns, map_groups, map_partitions, pack_matrix
 from stumpline.llm.tokenizing import read_ranks, tokenizer_for
 from stumpline.llm.words import bounds_of, owners, ranges, row_sums, scramble
 
+# Each distinct word of a slice is looked up once, so it pays to take more text at a time than usual.
+_SLICE_BYTES = 2 << 20
 _SEGMENTS = "id long, instance long, piece int, lot long, ids binary"
 _SEQUENCES = """shard long, sequence int, n_tokens int, n_padding int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<long>, instances array<long>, pieces array<int>"""
@@ -72,7 +74,7 @@ def as_matrix(sequences: pa.Table, column: str) -> np.ndarray:
 
 def _segments(batches: Iterator[pa.RecordBatch], ranks: Broadcast, length: int) -> Iterator[Columns]:
     tokenizer, seen = tokenizer_for(ranks.value), Counter()
-    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], 4 << 20)):
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
         # Numbering the repeats of a row spreads even a very common one over all shards.
         names, repeats = rows["name"].to_numpy(), []
         for name in names.tolist():

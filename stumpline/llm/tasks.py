@@ -23,6 +23,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list] | pa.RecordBatch
 
 # The per-word arrays of this much text take some tens of megabytes.
 SLICE_BYTES = 1 << 20
+# Spark's own limit would let both the JVM and the worker hold several copies of 64 MB for each task.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _supplied_contexts = weakref.WeakSet()
 
@@ -111,6 +113,8 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     _supply_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     return fields, to_arrow_schema(fields)
 

@@ -16,7 +16,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A worker remembers the ids of at most so many words, of at most so many bytes each.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 300_000, 40
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 100_000, 40
 
 
 def read_ranks(path: str | None = None) -> bytes:
