@@ -17,7 +17,7 @@ from stumpline.operators.joins import having_keys, lacking_keys, row_changes
 from stumpline.plans import progress
 from stumpline.plans.building import build_marts, build_match_mart
 from stumpline.plans.progress import Position, Renewal
-from stumpline.schemas import DASHBOARD_MART, VALUE_TALLIES, VENUE_MART
+from stumpline.schemas import DASHBOARD_MART, TEXT, VALUE_TALLIES, VENUE_MART, TableSpec, record
 from stumpline.session import side_by_side
 from stumpline.sources.scratch import Scratch
 from stumpline.sources.tables import KeyedTable, Keys
@@ -84,6 +84,12 @@ def renew_match_mart(warehouse: Warehouse, as_of: date, load: str | None = None)
             warehouse.match_mart.update(cards.keys, lambda _stored: cards.fresh)
 
 
+def published_changes(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """The changed rows that all renewals have published for a mart; none if there was nothing to renew."""
+    changes = warehouse.changes(spec.name)
+    return changes.read_loads(changes.loads(), record(record(change_type=TEXT), spec.schema))
+
+
 def _prepare(warehouse: Warehouse, cards: _Revision, geography: DataFrame, load: str | None, scratch: Scratch) -> None:
     """Set aside the new rows of all totals, and publish the changes. No table is touched yet."""
     load = load or new_load_name()

@@ -13,7 +13,7 @@ from stumpline.models.staging import stage_matches
 from stumpline.plans import building, refreshing
 from stumpline.plans.landing import land_documents
 from stumpline.plans.loading import load_clean_days
-from stumpline.plans.renewing import renew_marts, renew_match_mart
+from stumpline.plans.renewing import published_changes, renew_marts, renew_match_mart
 from stumpline.queries.workspace import BACKLOG_AS_OF, BASE_AS_OF, new_warehouse, staged_in
 from stumpline.schemas import BASE_TABLES, MATCH_MART, MATCHES, SCORES, VENUE_MART
 from stumpline.sources.dataset import Dataset
@@ -150,7 +150,7 @@ def incremental_match_cards(spark: SparkSession, sf_dir: str, as_of: date = BACK
     building.build_match_mart(warehouse, as_of)
     load_clean_days(warehouse)
     renew_match_mart(warehouse, as_of)
-    return warehouse.changes(MATCH_MART.name).read().drop("load")
+    return published_changes(warehouse, MATCH_MART)
 
 
 def incremental_venue_stats(spark: SparkSession, sf_dir: str, as_of: date = BACKLOG_AS_OF) -> DataFrame:
@@ -160,4 +160,4 @@ def incremental_venue_stats(spark: SparkSession, sf_dir: str, as_of: date = BACK
     building.build_marts(warehouse, data.geography, as_of)
     load_clean_days(warehouse)
     renew_marts(warehouse, data.geography, as_of)
-    return warehouse.changes(VENUE_MART.name).read().drop("load")
+    return published_changes(warehouse, VENUE_MART)
