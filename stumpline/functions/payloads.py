@@ -141,7 +141,9 @@ def _lenient_response(payload: Column, listing: T.StructType) -> Column:
             stated = (fields[key] for key in ("reason", "error"))
             texts = (F.when(value.startswith(_MARK), _shaped(value, TEXT)) for value in stated)
             content = {"status": _shaped(fields["status"], TEXT), "data": _shaped(fields["data"], T.ArrayType(listing))}
-            return _response(content, F.map_contains_key(json_members(body), "error"), *texts)
+            # The parser has respelt all keys plainly, so most payloads need no further pass to rule one out.
+            has_error = body.contains('"error":') & F.map_contains_key(json_members(body), "error")
+            return _response(content, has_error, *texts)
 
         return _once(json_fields(body, "status", "reason", "error", "data"), from_fields)
 

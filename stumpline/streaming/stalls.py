@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stumpline.functions.dates import elapsed
 from stumpline.functions.text import mentions
 from stumpline.models.sightings import FETCH_ORDER, at_last_sighting, sightings_with_repeats
-from stumpline.operators.joins import having_keys, join_on_key, row_changes
+from stumpline.operators.joins import join_on_key, row_changes
 from stumpline.operators.ranking import greatest_per_key, top_per_key
 from stumpline.schemas import FLAG, LONG, TEXT, UTC_CLOCK, TableSpec, record
 from stumpline.sources.folders import load_by_name
