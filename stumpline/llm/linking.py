@@ -1,7 +1,9 @@
 """Connect the matching members of groups of any size, without ever listing a group's pairs."""
 
+import math
 from collections.abc import Callable
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,17 @@ from stumpline.sources.scratch import Scratch
 Matcher = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def link_groups(members: DataFrame, matcher: Matcher, scratch: Scratch, name: str) -> DataFrame:
-    """Links (``node``, ``parent``) that connect just what all matching pairs within groups would connect.
+class Linked(NamedTuple):
+    """Links (``node``, ``parent``), and each ``node`` of the groups in which further links may be missing."""
+
+    links: DataFrame
+    crowd: DataFrame
+
+
+def link_groups(
+    members: DataFrame, matcher: Matcher, scratch: Scratch, name: str, max_stray_blocks: float = math.inf
+) -> Linked:
+    """Links that connect just what all matching pairs within groups would connect.
 
     ``members`` has ``group``, ``node``, ``centrality``, ``load`` and whatever ``matcher`` reads; it
     is read several times. A load is the share of one task's block that the member fills.
@@ -24,6 +35,8 @@ def link_groups(members: DataFrame, matcher: Matcher, scratch: Scratch, name: st
     A group that overfills a block is dealt into several, each of which also gets the group's most
     central member as a hub. Members that reach the hub within their block are thereby connected, so
     a huge group of near copies takes linear work. Only the others, the strays, then meet every block.
+    That is linear too while they fill at most ``max_stray_blocks``. A group with more is handed back
+    whole as part of the ``crowd``, for the caller to search in another way.
     """
     hub = F.max(F.struct("centrality", "node"))["node"]
     sized = members.groupBy("group").agg(_blocks_needed().alias("blocks"), hub.alias("hub"))
@@ -36,12 +49,15 @@ def link_groups(members: DataFrame, matcher: Matcher, scratch: Scratch, name: st
     within = scratch.save(within, f"{name}-within")
 
     links = within.select("node", "parent")
-    strays = within.where("stray")
+    strays, crowd = within.where("stray"), members.select("node").limit(0)
     if not strays.isEmpty():
-        tiles = _stray_tiles(members, strays, large, scratch, name)
+        unsettled = strays.groupBy("group").agg(_blocks_needed().alias("stray_blocks")).join(large, "group")
+        concerned = members.join(scratch.save(unsettled, f"{name}-unsettled"), "group")
+        is_crowded = F.col("stray_blocks") > max_stray_blocks
+        tiles, crowd = _stray_tiles(concerned.where(~is_crowded), strays), concerned.where(is_crowded).select("node")
         key = ["group", "stray_block", "block"]
         links = links.union(map_groups(tiles, key, lambda tile: _link_tile(tile, matcher), "node long, parent long"))
-    return links.where(F.col("node") != F.col("parent"))
+    return Linked(links.where(F.col("node") != F.col("parent")), crowd)
 
 
 def least_reachable(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
@@ -81,14 +97,12 @@ def _all_of(blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
-def _stray_tiles(members: DataFrame, strays: DataFrame, large: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+def _stray_tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
     """Each block of a group's strays, marked as ``probe``, together with each block of all its members."""
-    unsettled = strays.groupBy("group").agg(_blocks_needed().alias("stray_blocks")).join(large, "group")
-    concerned = members.join(scratch.save(unsettled, f"{name}-unsettled"), "group")
-    probes = concerned.join(strays, ["group", "node"], "left_semi").select(
+    probes = members.join(strays, ["group", "node"], "left_semi").select(
         "*", _one_of("stray_blocks").alias("stray_block"), F.explode(_all_of("blocks")).alias("block")
     )
-    targets = concerned.select(
+    targets = members.select(
         "*", F.explode(_all_of("stray_blocks")).alias("stray_block"), _one_of("blocks").alias("block")
     )
     return probes.withColumn("probe", F.lit(True)).unionByName(targets.withColumn("probe", F.lit(False)))

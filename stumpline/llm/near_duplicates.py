@@ -1,5 +1,6 @@
 """Near-duplicate detection with MinHash bands, odd sketches and a final check on whole shingle sets."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.llm.joining import to_meet_texts
-from stumpline.llm.linking import least_reachable, link_groups
+from stumpline.llm.linking import Linked, least_reachable, link_groups
 from stumpline.llm.odd_sketches import (
     Similarity,
     band_keys,
@@ -19,6 +20,7 @@ from stumpline.llm.odd_sketches import (
     shingle_sets,
     sketch_distances,
 )
+from stumpline.llm.rare_shingles import rare_shingle_buckets
 from stumpline.llm.tasks import Columns, pack_matrix, pack_rows, unpack_rows, with_measures
 from stumpline.llm.words import bounds_of, ranges, row_sums
 from stumpline.operators.joins import join_on_key, lacking_keys
@@ -26,6 +28,8 @@ from stumpline.sources.scratch import Scratch, materialize
 
 # A block holds fewer documents than asked for where they would have more shingles than this in all.
 _BLOCK_SHINGLES = 1_000_000
+# With more blocks of strays than this, a second search is cheaper than comparing each with its whole group.
+_MAX_STRAY_BLOCKS = 4
 
 
 def near_duplicate_groups(
@@ -45,7 +49,9 @@ def near_duplicate_groups(
     2. Within each MinHash bucket, odd sketches verify the candidates. Those that pass form families.
     3. Only the members of families are read again, and their links are confirmed on whole sets.
 
-    A task compares about ``block_documents`` at a time, which has no effect on the result.
+    Many pages of one template fill a bucket without being near copies. Comparing them all would be
+    quadratic, so they take steps 2 and 3 again in the buckets of `rare_shingle_buckets`, which loses
+    no link. A task compares about ``block_documents`` at a time, which has no effect on the result.
 
     A null text or one without words has no shingles and is its own component. Texts of any length
     count in full. Rows that share an id get a row each and lie in one component. A row with a null
@@ -62,18 +68,13 @@ def near_duplicate_groups(
         linkable = signed.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
         copies = scratch.save(_copy_links(linkable), "copies")
         originals = linkable.join(copies, ["node", "fingerprint"], "left_anti")
-        candidates = scratch.save(_candidates(originals, scratch), "candidates")
-
-        in_buckets = candidates.withColumns({"group": F.explode("groups"), "load": F.lit(1 / block_documents)})
-        by_sketch = partial(_sketch_matcher, similarity=similarity)
-        plausible = link_groups(in_buckets.drop("groups", "content"), by_sketch, scratch, "buckets")
-        families = least_reachable(plausible, scratch, "families")
-
-        load = F.least(F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_documents)), F.lit(1.0))
-        in_families = scratch.save(_family_sets(texts, candidates, families, similarity), "sets")
-        by_set = partial(_set_matcher, similarity=similarity)
-        confirmed = link_groups(in_families.withColumn("load", load), by_set, scratch, "sets")
-        components = least_reachable(confirmed.union(copies.select("node", "parent")), scratch, "components")
+        search = partial(_search, similarity=similarity, block_documents=block_documents, scratch=scratch)
+        links, crowd = search(originals, texts, name="bands", max_stray_blocks=_MAX_STRAY_BLOCKS)
+        crowd = scratch.save(crowd.distinct(), "crowd")
+        if not crowd.isEmpty():
+            rebucketed, their_texts = _rebucketed(originals.join(crowd, "node"), texts, similarity, scratch)
+            links = links.union(search(rebucketed, their_texts, name="crowd", max_stray_blocks=math.inf).links)
+        components = least_reachable(links.union(copies.select("node", "parent")), scratch, "components")
 
         verdicts = signed.join(components, "node", "left").select(
             F.col("node").alias(id_column),
@@ -122,6 +123,46 @@ def _copy_links(signed: DataFrame) -> DataFrame:
     return join_on_key(signed.select("node", "fingerprint"), copied, ["fingerprint"]).where("node != parent")
 
 
+def _search(
+    signed: DataFrame,
+    texts: DataFrame,
+    *,
+    similarity: Similarity,
+    block_documents: int,
+    scratch: Scratch,
+    name: str,
+    max_stray_blocks: float,
+) -> Linked:
+    """Link the near copies among documents that share one of their ``buckets``: by sketches, then by whole sets."""
+    by_sketch, by_set = (partial(matcher, similarity=similarity) for matcher in (_sketch_matcher, _set_matcher))
+    candidates = scratch.save(_candidates(signed, scratch), f"{name}-candidates")
+    in_buckets = candidates.withColumns({"group": F.explode("groups"), "load": F.lit(1 / block_documents)})
+    in_buckets = in_buckets.drop("groups", "content")
+    plausible = link_groups(in_buckets, by_sketch, scratch, f"{name}-buckets", max_stray_blocks)
+    families = least_reachable(plausible.links, scratch, f"{name}-families")
+
+    load = F.least(F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_documents)), F.lit(1.0))
+    in_families = scratch.save(_family_sets(texts, candidates, families, similarity), f"{name}-sets")
+    confirmed = link_groups(in_families.withColumn("load", load), by_set, scratch, f"{name}-sets", max_stray_blocks)
+    return Linked(confirmed.links, plausible.crowd.union(confirmed.crowd))
+
+
+def _rebucketed(
+    signed: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The signatures with rare shingles in place of bands as their ``buckets``, and just their texts."""
+
+    def listed_sets(some_texts: pa.Array) -> Columns:
+        shingles, bounds = shingle_sets(some_texts, similarity.shingle_words)
+        return {"shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
+
+    key = ["node", "content"]
+    found = texts.join(to_meet_texts(signed.select(*key).distinct()), key).distinct()
+    read = scratch.save(with_measures(found, [F.col("text")], listed_sets, "shingles array<long>"), "crowd-texts")
+    buckets = rare_shingle_buckets(read, similarity.percent, scratch)
+    return signed.drop("buckets").join(buckets, key), read.drop("shingles")
+
+
 def _candidates(originals: DataFrame, scratch: Scratch) -> DataFrame:
     """The documents that share a bucket, with their ``groups`` and the sum of their sizes as ``centrality``.
 
@@ -168,12 +209,16 @@ def _set_matcher(block: pa.Table, similarity: Similarity) -> Callable[[int, np.n
     """Match the documents that pass by their sketches, and then by their whole sets."""
     plausible = _sketch_matcher(block, similarity)
     shingles, bounds = unpack_rows(block["shingles"], np.uint64)
-    sizes = np.diff(bounds)
+    sizes, percent = np.diff(bounds), similarity.percent
+    # No overlap exceeds what a document shares with the whole block, which rules out most pages of one template.
+    _, kinds, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    reach = row_sums(holders[kinds] > 1, bounds)
 
     def matching(row: int, others: np.ndarray) -> np.ndarray:
-        others = plausible(row, others)
+        in_reach = (100 + percent) * np.minimum(reach[row], reach[others]) >= percent * (sizes[row] + sizes[others])
+        others = plausible(row, others[in_reach])
         own, theirs = shingles[bounds[row] : bounds[row + 1]], shingles[ranges(bounds[others], sizes[others])]
         shared = row_sums(own.take(np.searchsorted(own, theirs), mode="clip") == theirs, bounds_of(sizes[others]))
-        return others[100 * shared >= similarity.percent * (sizes[row] + sizes[others] - shared)]
+        return others[100 * shared >= percent * (sizes[row] + sizes[others] - shared)]
 
     return matching

@@ -2,16 +2,18 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stumpline.llm import queries
+from stumpline.llm import near_duplicates, queries
 from stumpline.llm.linking import least_reachable
 from stumpline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from stumpline.llm.odd_sketches import Similarity, minhash_samples, odd_sketches, shingle_sets, sketch_distances
+from stumpline.llm.rare_shingles import rare_shingle_buckets
 from stumpline.sources.scratch import Scratch
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, edited, prose, words_of
 
@@ -49,6 +51,29 @@ def test_families_chains_and_awkward_texts_are_grouped_as_by_all_pairs(spark, bl
     assert by_id(found) == groups_by_all_pairs(dict(enumerate(texts)), 5)
 
 
+def test_near_copies_among_many_pages_of_one_template_are_grouped_as_by_all_pairs(spark):
+    pages = [f"{prose(1, 150)} {prose(seed, 15 + seed % 40, 'bb')}" for seed in range(120)]
+    texts = [*pages, *(edited(text, seed, 1 + seed % 5) for seed, text in enumerate(pages[::3]))]
+    docs = documents(spark, texts)
+    with patch.object(near_duplicates, "rare_shingle_buckets", wraps=rare_shingle_buckets) as second_search:
+        found = near_duplicate_groups(docs.union(docs), block_documents=8)
+    assert second_search.called
+    assert by_id(found.distinct()) == groups_by_all_pairs(dict(enumerate(texts)), 5)
+
+
+def test_rare_shingles_bring_all_near_copies_together_and_no_mere_lookalikes(spark):
+    chance = random.Random(0)
+    dense = [set(chance.sample(range(14), chance.randint(1, 12))) for _ in range(300)]
+    lookalikes = [{*range(100, 185), *range(1000 * page, 1000 * page + 15)} for page in range(1, 200)]
+    rows = [(node, 0, list(own)) for node, own in enumerate([*dense, *lookalikes, set()])]
+    with Scratch(spark) as scratch:
+        sets = spark.createDataFrame(rows, "node long, content long, shingles array<long>")
+        buckets = {row.node: set(row.buckets) for row in rare_shingle_buckets(sets, 80, scratch).collect()}
+    assert max(buckets) < len(dense)
+    for (a, ours), (b, theirs) in combinations(enumerate(dense), 2):
+        assert 100 * len(ours & theirs) < 80 * len(ours | theirs) or buckets[a] & buckets[b]
+
+
 def test_a_pair_right_at_the_limit_is_linked_and_one_just_below_is_not(spark):
     at_limit, below = ([f"{letter}{number}" for number in range(104)] for letter in "ab")
     texts = [" ".join(words) for words in (at_limit, at_limit[:84], below, below[:83])]
