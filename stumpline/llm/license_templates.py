@@ -57,7 +57,40 @@ GRANTS = {
     "all-rights-reserved": "All rights reserved.",
 }
 
+# The conditions and disclaimers that follow the grant in the short permissive licences.
+_MIT_TERMS = """The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software. The software is provided "as is", without warranty of any kind, express or implied, including
+but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event
+shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of
+contract, tort or otherwise, arising from, out of or in connection with the software or the use or other dealings in
+the software."""
+_ISC_DISCLAIMER = """The software is provided "as is" and the author disclaims all warranties with regard to this
+software including all implied warranties of merchantability and fitness. In no event shall the author be liable for any
+special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or
+profits, whether in an action of contract, negligence or other tortious action, arising out of or in connection with
+the use or performance of this software."""
+_BSD_CONDITIONS = """1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_THIRD_CONDITION = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or
+implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
+indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of
+substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any theory
+of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out
+of the use of this software, even if advised of the possibility of such damage."""
+
+WHOLE_TEXTS = {
+    "BSD-2-Clause": "\n\n".join([GRANTS["BSD"], _BSD_CONDITIONS, _BSD_DISCLAIMER]),
+    "BSD-3-Clause": "\n\n".join([GRANTS["BSD"], _BSD_CONDITIONS, _BSD_THIRD_CONDITION, _BSD_DISCLAIMER]),
+    "ISC": "\n\n".join([GRANTS["ISC"], _ISC_DISCLAIMER]),
+    "MIT": "\n\n".join([GRANTS["MIT"], _MIT_TERMS]),
+}
+
 TEMPLATES = (
+    *WHOLE_TEXTS.items(),
     *GRANTS.items(),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in LICENSE_NAMES),
     *(

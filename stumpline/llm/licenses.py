@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from stumpline.llm.license_templates import TEMPLATES
 from stumpline.operators.joins import join_on_key
 
 _WORD = r"[\p{L}\p{N}]+"
-# What separates paragraphs, which may be a line of comment marks, then lines, then sentences.
-_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s++|\n")
+# What separates paragraphs, which may be a line of comment marks, then lines, and sentences within and across lines.
+_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s++|\n", r"(?<=[.!?:])\s++")
 # Spellings that count as the American ones.
 _SPELLINGS = {"licence": "license"}
 
@@ -30,7 +31,9 @@ def scan_licenses(
     ``templates`` pairs a licence with one of its wordings. The whole text and each of its
     paragraphs, lines and sentences is reduced to the set of its bigrams of lower-case words. It
     matches a template if twice the shared bigrams are ``min_percent`` of both sizes together, and
-    stands for the licence that it matches best, the first by name on a tie.
+    stands for the licence that it matches best, the first by name on a tie. A text's
+    ``license`` is that of its passage with the most shared bigrams, so a whole licence outweighs the
+    "All rights reserved" above it.
 
     Two exact bounds keep this cheap. A passage is compared only with templates whose size lets it
     reach the limit. And it can lack only a few of a template's bigrams, so a text or passage without
@@ -57,9 +60,10 @@ def scan_licenses(
     matches = pairs.agg(F.size(F.collect_set("col")).alias("shared"))
     matches = matches.where(200 * F.col("shared") >= min_percent * both_sizes)
 
-    ranked = F.struct((-2 * F.col("shared") / both_sizes).alias("negative_dice"), "license")
-    best = matches.groupBy("id", "passage").agg(F.min(ranked).alias("best"))
-    found = best.groupBy("id").agg(F.min("best").alias("best"), F.collect_set("best.license").alias("licenses"))
+    ranked = F.struct((-2 * F.col("shared") / both_sizes).alias("negative_dice"), "license", "shared")
+    best = matches.groupBy("id", "passage").agg(F.min(ranked).alias("best")).select("id", "best.*")
+    weightiest = F.min(F.struct(-F.col("shared"), "negative_dice", "license"))
+    found = best.groupBy("id").agg(weightiest.alias("best"), F.collect_set("license").alias("licenses"))
     return join_on_key(texts.select("id"), found, ["id"], "left").select(
         F.col("id").alias(id_column),
         "best.license",
@@ -100,10 +104,11 @@ def _telling_words(templates: list[list[str] | None], min_percent: int) -> set[s
             longest = max((word for pair in uncovered for word in pair), key=len)
             chosen.add(longest)
             uncovered = [pair for pair in uncovered if longest not in pair]
-    return {word for word in chosen if not any(other in word for other in chosen - {word})}
+    return {word for word in chosen if not word.startswith(tuple(chosen - {word}))}
 
 
 def _any_word_pattern(words: set[str]) -> str:
-    """A pattern that finds any of the words, and rules out most places by one look at the first letter."""
-    initials = "".join(sorted({word[0] for word in words}))
-    return f"(?=[{initials}])(?:{'|'.join(sorted(words))})" if words else "(?!)"
+    """A pattern that finds the words that begin like any of these, and rules out most places by a letter or two."""
+    by_initial = groupby(sorted(words), key=lambda word: word[0])
+    branches = (f"{initial}(?:{'|'.join(word[1:] for word in group)})" for initial, group in by_initial)
+    return f"(?<![a-z])(?:{'|'.join(branches)})" if words else "(?!)"

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from stumpline.llm import queries
-from stumpline.llm.license_templates import GRANTS, TEMPLATES
+from stumpline.llm.license_templates import GRANTS, TEMPLATES, WHOLE_TEXTS
 from stumpline.llm.licenses import scan_licenses
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, edited, prose
 
@@ -20,13 +20,14 @@ KNOWN = [(name, bigrams_of(text)) for name, text in TEMPLATES]
 
 
 def findings(doc_id, text):
-    breaks = (r"(?!)", r"\n[^\w\n]*\n", r"\n", r"(?<=[.!?])\s+|\n")
+    breaks = (r"(?!)", r"\n[^\w\n]*\n", r"\n", r"(?<=[.!?])\s+|\n", r"(?<=[.!?:])\s+")
     matches = []
     for ours in map(bigrams_of, {passage for pattern in breaks for passage in re.split(pattern, text or "")}):
-        best = min((-2 * len(ours & theirs) / (len(ours) + len(theirs)), name) for name, theirs in KNOWN)
-        matches += [best] if best[0] <= -0.8 else []
-    negative_dice, name = min(matches, default=(None, None))
-    return doc_id, name, name and -negative_dice, sorted({name for _, name in matches})
+        overlaps = ((len(ours & theirs), len(ours) + len(theirs), name) for name, theirs in KNOWN)
+        negative_dice, name, shared = min((-2 * shared / sizes, name, shared) for shared, sizes, name in overlaps)
+        matches += [(-shared, negative_dice, name)] if negative_dice <= -0.8 else []
+    _, negative_dice, name = min(matches, default=(None, None, None))
+    return doc_id, name, name and -negative_dice, sorted({name for *_, name in matches})
 
 
 def test_sample_documents_are_scanned_as_without_any_pruning_and_without_python(spark, sample_tables, capsys):
@@ -58,6 +59,15 @@ def test_wrapped_headers_versions_and_several_licences(spark):
     ]
 
 
+def test_a_whole_licence_outweighs_its_preamble_and_tells_its_variant(spark):
+    files = {name: f"Copyright Nobody\nAll rights reserved.\n\n{text}" for name, text in WHOLE_TEXTS.items()}
+    reworded = files["BSD-3-Clause"].replace("the copyright holder", "Nobody").upper()
+    one_block = f"{prose(1, 300)}\n\n{' '.join(files['BSD-2-Clause'].split())}\n\n{prose(2, 300)}"
+    wrapped_in_prose = f"{prose(3, 60)}. Licensed under the\nApache License,\nVersion 2.0. {prose(4, 60)}"
+    found = sorted(scan_licenses(documents(spark, [*files.values(), reworded, one_block, wrapped_in_prose])).collect())
+    assert [row.license for row in found] == [*files, "BSD-3-Clause", "BSD-2-Clause", "Apache-2.0"]
+
+
 def test_no_documents_or_no_usable_templates(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     assert scan_licenses(documents(spark, ["word"]), [("short", "word")]).collect() == [(0, None, None, [])]
