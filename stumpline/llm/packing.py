@@ -45,7 +45,8 @@ def pack_documents(
       Only equal rows, whose pieces are interchangeable, can share that number.
 
     A null text is an empty one and gives just the end mark. Rows with a repeated or null id are all
-    packed. Equal sizes are ordered by hash. Other columns are ignored, and no rows give no rows.
+    packed. Bytes that are not UTF-8 become U+FFFD. Equal sizes are ordered by hash. Other columns
+    are ignored, and no rows give no rows.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))

@@ -2,7 +2,9 @@
 
 import base64
 import os
+import re
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A worker remembers the ids of at most so many words, of at most so many bytes each.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 100_000, 40
+# The split pattern overflows its stack on a million white-space characters in a row, so longer runs are cut.
+_LONGEST_BLANK = 1 << 19
+_BLANKS = re.compile(rf"\s{{1,{_LONGEST_BLANK}}}")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -38,7 +43,8 @@ class Tokenizer:
         """The ids of all texts, each followed by the end mark, and where each text's ids start.
 
         No token reaches from a printable ASCII character over to a space after it. The texts are
-        cut at all such places, and each distinct piece is encoded only once.
+        cut at all such places, and each distinct piece is encoded only once. The ids are those of
+        the whole text, except that no token spans a cut in a run of over half a million blanks.
         """
         data, text_bounds = unpack_rows(texts.fill_null(""), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -53,12 +59,20 @@ class Tokenizer:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _encode_piece(self, piece: bytes) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(piece.decode(errors="replace")), self.dtype).tobytes()
+        parts = _cut_long_blanks(piece.decode(errors="replace"))
+        ids = b"".join([np.array(self.encoding.encode_ordinary(part), self.dtype).tobytes() for part in parts])
         if len(piece) <= _REMEMBERED_BYTES and len(self._remembered) < _REMEMBERED_WORDS:
             self._remembered[piece] = ids
         return ids
 
 
+def _cut_long_blanks(text: str) -> list[str]:
+    if len(text) <= _LONGEST_BLANK:
+        return [text]
+    cuts = (run.end() for run in _BLANKS.finditer(text) if len(run[0]) == _LONGEST_BLANK)
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 @lru_cache(maxsize=1)
 def tokenizer_for(ranks: bytes) -> Tokenizer:
     """The tokenizer of a rank file's content, built once per process."""

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -66,6 +67,13 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\u3000\t", "a", "7", "!"])
+def test_a_run_of_over_a_million_like_characters_comes_back_whole(run):
+    tokenizer, text = tokenizer_for(read_ranks()), f"before{run * 1_100_000}after"
+    *ids, end = tokenizer.encode(pa.array([text]))[0].tolist()
+    assert end == tokenizer.end_id and tokenizer.encoding.decode(ids) == text
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 16), min_size=1), st.integers(16, 33))
 def test_the_tree_fills_bins_as_a_scan_of_all_bins_does(sizes, capacity):
