@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.llm.tasks import Columns, map_texts, with_measures
 from stumpline.llm.templates import Tokens, read_tokens
+from stumpline.llm.window_matching import LeakRule, match_windows
 from stumpline.llm.words import bounds_of
 from stumpline.sources.scratch import Scratch, materialize
 
@@ -28,10 +29,11 @@ def find_leaks(
     min_tokens: int = 13,
     min_item_tokens: int = 5,
     min_consistency: float = 0.8,
+    first_items: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row for each document and each benchmark item (``item_id``, ``text``) that has leaked into it.
+    """Every document into which a benchmark item (``item_id``, ``text``) has leaked, with a row for each item.
 
     Both sides are read as written and as templates (see `stumpline.llm.templates`), and their
     windows of ``window`` tokens are joined by hash; at least half of a window must be plain words.
@@ -45,6 +47,10 @@ def find_leaks(
     under their least id. Those of fewer than ``min_item_tokens`` tokens would match by chance and
     are not looked for.
 
+    Wording that many items share, such as an instruction, names only the ``first_items`` least of
+    them. The others are searched if the document would otherwise pass as clean, so this setting has
+    no effect on which documents are found. An item with a window of its own in the document is always judged.
+
     Texts are read in full and not shuffled: a bitmap of fixed size keeps most windows that match
     nothing out of the join. Null and empty texts match nothing, and rows with a null id are passed
     over. Rows that share an id count as one document. Other columns are ignored, and an empty table
@@ -66,21 +72,8 @@ def find_leaks(
         bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap_of(sought))
         texts = texts.dropna().withColumn("content", F.xxhash64("text"))
         seen = map_texts(texts, partial(_document_windows, widths=widths, bitmap=bitmap), _WINDOWS)
-        passages = _passages(seen, sought).where(_consistency(F.col("pairs")) >= min_consistency)
-
-        tokens = passages.select("id", "item_id", "item", "item_tokens", "masked", F.explode("covered").alias("token"))
-        coverage = tokens.groupBy("id", "item_id", "item", "item_tokens").agg(
-            F.size(F.collect_set("token")).alias("covered_tokens"),
-            F.size(F.collect_set(F.when(~F.col("masked"), F.col("token")))).alias("written"),
-        )
-        leaks = coverage.where(F.col("covered_tokens") >= F.least("item_tokens", F.lit(min_tokens))).select(
-            F.col("id").alias(id_column),
-            "item_id",
-            "covered_tokens",
-            "item_tokens",
-            (F.col("covered_tokens") > F.col("written")).alias("reparameterised"),
-        )
-        return materialize(leaks, "leaks")
+        leaks = match_windows(seen, sought, LeakRule(min_tokens, min_consistency), first_items, scratch)
+        return materialize(leaks.withColumnRenamed("id", id_column), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
@@ -148,22 +141,3 @@ def _bitmap_of(windows: DataFrame) -> np.ndarray:
     bitmap = np.zeros(_FILTER_BITS // 64, np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bitmap
-
-
-def _passages(seen: DataFrame, sought: DataFrame) -> DataFrame:
-    """The item's tokens that are ``covered`` at each offset, and the ``pairs`` of its and the document's slot values.
-
-    What is gathered for a passage is bounded by the length of the item.
-    """
-    theirs = {"id": "item_id", "content": "item", "place": "item_place", "slots": "item_slots"}
-    matches = seen.drop("first", "last").join(sought.withColumnsRenamed(theirs), ["hash", "masked"])
-    offset = (F.col("place") - F.col("item_place")).alias("offset")
-    return matches.groupBy("id", "content", "item_id", "item", "item_tokens", "masked", offset).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("covered"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
-    )
-
-
-def _consistency(pairs: Column) -> Column:
-    distinct_values = F.least(*(F.size(F.array_distinct(pairs[side])) for side in ("item_slots", "slots")))
-    return F.coalesce(F.try_divide(distinct_values, F.size(pairs)), F.lit(1.0))

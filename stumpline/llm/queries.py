@@ -81,7 +81,7 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each contaminated document, with every benchmark item that has leaked into it."""
+    """Each contaminated document, with the benchmark items that have leaked into it."""
     return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 

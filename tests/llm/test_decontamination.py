@@ -59,6 +59,31 @@ def test_copies_and_consistent_variants_leak_but_lookalikes_do_not(spark):
     assert kept.columns == docs.columns and kept.count() == 3 * len(texts) - 2 * len(expected)
 
 
+def test_wording_that_many_items_share_loses_no_document_and_lists_no_square_of_pairs(spark):
+    opening, closing, instruction = prose(1, 9), prose(2, 9), prose(3, 15)
+    items = [f"{opening} {prose(100 + n, 20)}" for n in range(20)]
+    items += [f"{prose(200 + n, 20)} {closing}" for n in range(20)]
+    items += [f"{instruction} {prose(300 + n, 20)}" for n in range(20)]
+    items += [question("Tom", "Ann", count=str(n)) for n in range(20)]
+    items += [f"{opening} {prose(4, 20)} {closing}", QUESTION.format("Al", 3, "miles", 12, "Bo", "Cy", "Di", "Ed")]
+    cases = {
+        "both ends of item 80": f"{opening} {prose(5, 20, 'bb')} {closing}",
+        "the slots of item 81": QUESTION.format("Uma", 9, "km", 4, "Vi", "Wes", "Xia", "Yo"),
+        "all of item 57": items[57],
+        "the instruction": instruction,
+        "too little of it": " ".join(instruction.split()[:12]),
+        "the opening": opening,
+    }
+    docs = documents(spark, [f"{prose(n, n, 'bb')} {text}" for n, text in enumerate([*cases.values()] * 5)])
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEM)
+
+    every_pair, found = (find_leaks(docs, benchmark, first_items=count).collect() for count in (len(items), 2))
+    assert len(set(found)) == len(found) < len(every_pair) / 4 and set(found) <= set(every_pair)
+    contaminated = {doc_id for doc_id in range(30) if doc_id % 6 < 4}
+    assert {row.doc_id for row in found} == {row.doc_id for row in every_pair} == contaminated
+    assert {(0, 80), (1, 81), (2, 57), (3, 40), (3, 41)} <= {row[:2] for row in found}
+
+
 def test_an_empty_side_gives_no_leaks(spark):
     docs, items = documents(spark, [prose(1, 20)]), spark.createDataFrame([(1, prose(1, 20))], ITEM)
     assert find_leaks(docs.limit(0), items).collect() == find_leaks(docs, items.limit(0)).collect() == []
