@@ -2,8 +2,7 @@
 
 Every stage takes a session, the documents that the stage before kept, and the folder of input
 tables (see `stumpline.llm.queries`). All but the last return rows of their input, with every column
-unchanged. Nulls, empty texts and repeated rows are treated as each stage's operator describes, and
-no documents give no sequences.
+unchanged, whatever its name. Texts of any length are read in full, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +17,45 @@ from stumpline.sources.scratch import Scratch, new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the folder's labels, rejects."""
+    """Drop the documents that a classifier, learned from the folder's labels, rejects.
+
+    Each row is judged alone, whether its id is null or repeated. A null text is judged as an empty
+    one. If no document has a label, all stay.
+    """
     return drop_low_quality(docs, learn_quality(docs, read_table(spark, sf_dir, "labels")), MIN_QUALITY)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 5-word shingles have a similarity of 0.8 or more."""
+    """Keep the first document of each group whose 5-word shingles have a similarity of 0.8 or more.
+
+    Texts without words, null included, are copies of nothing. One row stays of those that share a
+    kept id, and all rows with a null id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents into which an item of the folder's benchmark has leaked."""
+    """Drop the documents into which an item of the folder's benchmark has leaked.
+
+    Rows that share an id stay or go together. Those with a null id stay, and a null or empty text holds no leak.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its share of the words; copies keep their id."""
+    """Leave out or repeat whole documents until each source has its share of the words; copies keep their id.
+
+    Null is a source and an id like any other. Texts without words are left out, and equal rows are
+    repeated equally often.
+    """
     return repeat_documents(docs, draw_mix(docs))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and pack the ids into sequences of one length."""
+    """Tokenise every row and pack the ids into sequences of one length.
+
+    A null or empty text gives just the end mark. Rows with a null or repeated id are all packed.
+    """
     return pack_documents(docs)
 
 
