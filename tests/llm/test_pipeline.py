@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose, words_of
 from tests.llm.test_packing import unpacked
 
 
@@ -30,5 +31,39 @@ def test_planted_documents_go_and_the_rest_is_mixed_and_packed(spark, tmp_path):
     assert Counter((sources[doc_id], copies) for (doc_id, _), copies in packed.items()) == {("a", 2): 25, ("b", 1): 20}
 
 
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    """Awkward texts, a repeated row and two rows without an id, beside columns named like the stages' own."""
+    texts = [*AWKWARD_TEXTS, prose(1, 50), prose(1, 50), prose(1, 50), None]
+    docs = documents(spark, texts, doc_id=[*range(len(AWKWARD_TEXTS)), 20, 20, None, None])
+    clashing = ["id", "row", "_row", "node", "count", "size", "score", "kept", "copies", "item_id", "shard", "a.b"]
+    docs = docs.withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    folder = write_tables(spark, tmp_path_factory.mktemp("awkward"), docs, [(None, 1), (3, None)], [(0, prose(1, 20))])
+    return spark.read.parquet(f"{folder}/documents.parquet"), folder
+
+
+@pytest.mark.parametrize(
+    ("stage", "times_kept"),
+    [
+        (corpus_pipeline.keep_good_quality, lambda row, times: times),
+        (corpus_pipeline.keep_one_of_near_copies, lambda row, times: int(row.text != "ONE")),
+        (corpus_pipeline.keep_uncontaminated, lambda row, times: 0 if row.doc_id == 20 else times),
+        (corpus_pipeline.mix_sources, lambda row, times: times if words_of(row.text) else 0),
+    ],
+    ids=[name for name, _ in corpus_pipeline.STAGES[:-1]],
+)
+def test_each_stage_passes_on_the_awkward_rows_that_it_promises(spark, awkward, stage, times_kept):
+    docs, folder = awkward
+    kept = stage(spark, docs, folder)
+    expected = Counter({row: times_kept(row, times) for row, times in Counter(docs.collect()).items()})
+    assert kept.dtypes == docs.dtypes and Counter(kept.collect()) == expected
+
+
+def test_the_last_stage_packs_every_awkward_row(spark, awkward):
+    docs, folder = awkward
+    expected = Counter((row.doc_id, row.text or "") for row in docs.collect())
+    assert unpacked(corpus_pipeline.pack_tokens(spark, docs, folder)) == expected
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []), [], [])).collect() == []
