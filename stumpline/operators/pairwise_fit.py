@@ -14,12 +14,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.sources.scratch import Scratch, materialize
+from stumpline.sources.scratch import Scratch, cached, materialize
 
 log = logging.getLogger(__name__)
 
 REMEMBERED_STEPS = 5
 MAX_PASSES = 1000
+# A task holds about so many pairs, in lanes that are small enough to spread evenly.
+PAIRS_PER_TASK, LANES_PER_TASK = 1_000_000, 16
 
 # Stored per node, newest first: the last changes of its effect, then its gradient and the change
 # in gradient that came with each of those moves.
@@ -62,19 +64,40 @@ def fit_pairwise_effects(pairs: DataFrame, loss: LossOfEffects, penalty: float,
     ``tolerance``, so the tolerance holds for the busiest node too.
     """
     with Scratch(pairs.sparkSession) as scratch:
-        # The passes join on numbers, which is far cheaper than on names. Storing them fixes them.
-        distinct_names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-        names = scratch.save(distinct_names.withColumn("node", F.monotonically_increasing_id()), "names")
-        numbered = pairs.join(names.toDF("a", "_a"), "a").join(names.toDF("b", "_b"), "b").drop("a", "b")
-        numbered = scratch.save(numbered.withColumnsRenamed({"_a": "a", "_b": "b"}), "pairs")
+        names, numbered = lay_out(pairs, scratch)
+        with cached(numbered) as kept:
 
-        def visit(effects: DataFrame, slot: int) -> _Point:
-            return _measure(scratch.save(_with_slopes(effects, numbered, loss, penalty), f"nodes-{slot}"), slot)
+            def visit(effects: DataFrame, slot: int) -> _Point:
+                return _measure(scratch.save(_with_slopes(effects, kept, loss, penalty), f"nodes-{slot}"), slot)
 
-        best = _descend(visit, _origin(names), flat_enough=penalty * tolerance)
+            best = _descend(visit, _origin(names), flat_enough=penalty * tolerance)
         return materialize(best.nodes.join(names, "node").select(F.col("name").alias("node"), "effect"), "effects")
 
 
+def lay_out(pairs: DataFrame, scratch: Scratch, task_pairs: int = PAIRS_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """Each ``name`` with its ``lanes`` and its number as a ``node``, and the pairs by number, ready to be cached.
+
+    The pairs come partitioned and sorted for the join on ``a``, so that no pass moves them for it.
+    Those of a busy node are dealt into several lanes, which keeps it from filling one task.
+    """
+    ends = pairs.select(F.posexplode(F.array("a", "b")).alias("end", "name"))
+    lanes = (F.floor(F.count_if(F.col("end") == 0) * LANES_PER_TASK / task_pairs) + 1).alias("lanes")
+    # The passes join on numbers, which is far cheaper than on names. Storing them fixes them.
+    names = scratch.save(ends.groupBy("name").agg(lanes).withColumn("node", F.monotonically_increasing_id()), "names")
+    numbered = pairs.join(names.toDF("a", "_lanes", "_a"), "a").join(names.drop("lanes").toDF("b", "_b"), "b")
+    numbered = numbered.withColumn("_lane", F.pmod(F.xxhash64("_b"), F.col("_lanes"))).drop("a", "b", "_lanes")
+    numbered = scratch.save(numbered.withColumnsRenamed({"_a": "a", "_b": "b"}), "pairs")
+    dealt = numbered.repartition(numbered.count() // task_pairs + 1, "a", "_lane")
+    return names, dealt.sortWithinPartitions("a", "_lane")
+
+
+def with_effects(pairs: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add ``_effect_a`` and ``_effect_b`` to the pairs of `lay_out`, from each node's ``effect`` and ``lanes``."""
+    by_lane = effects.select("node", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), "effect")
+    with_first = pairs.join(by_lane.toDF("a", "_lane", "_effect_a"), ["a", "_lane"])
+    return with_first.join(effects.select("node", "effect").toDF("b", "_effect_b"), "b")
+
+
 def _descend(visit: Callable[[DataFrame, int], _Point], origin: DataFrame, flat_enough: float) -> _Point:
     """Take quasi-Newton steps, shortening any that raises the objective. Two storage slots take turns."""
     point, step = visit(origin, 0), 1.0
@@ -92,12 +115,11 @@ def _descend(visit: Callable[[DataFrame, int], _Point], origin: DataFrame, flat_
 
 
 def _origin(nodes: DataFrame) -> DataFrame:
-    return nodes.select("node", *(F.lit(0.0).alias(name) for name in ("effect", *_MOVES, *_SLOPES)))
+    return nodes.select("node", "lanes", *(F.lit(0.0).alias(name) for name in ("effect", *_MOVES, *_SLOPES)))
 
 
 def _with_slopes(effects: DataFrame, pairs: DataFrame, loss: LossOfEffects, penalty: float) -> DataFrame:
     """One pass over the observations: each node's share of the objective, its gradient and curvature."""
-    values = effects.select("node", "effect")
     terms = loss(F.col("_effect_a"), F.col("_effect_b"))
     common = terms.value.alias("loss"), terms.curvature.alias("bend")
     ends = [
@@ -105,8 +127,7 @@ def _with_slopes(effects: DataFrame, pairs: DataFrame, loss: LossOfEffects, pena
         for end, slope in (("a", terms.slope_a), ("b", terms.slope_b))
     ]
     totals = (
-        pairs.join(values.toDF("a", "_effect_a"), "a")
-        .join(values.toDF("b", "_effect_b"), "b")
+        with_effects(pairs, effects)
         .select(F.inline(F.array(*ends)))
         .groupBy("node")
         .agg(*(F.sum(name).alias(name) for name in ("loss", "slope", "bend")))
@@ -116,8 +137,8 @@ def _with_slopes(effects: DataFrame, pairs: DataFrame, loss: LossOfEffects, pena
     slopes = gradient, gradient - F.col("gradient"), *_SLOPES[1:-1]
     return (
         effects.join(totals, "node")
-        .select("node", "effect", objective, F.col("bend") + penalty, *_MOVES, *slopes)
-        .toDF("node", "effect", "objective", "curvature", *_MOVES, *_SLOPES)
+        .select("node", "lanes", "effect", objective, F.col("bend") + penalty, *_MOVES, *slopes)
+        .toDF("node", "lanes", "effect", "objective", "curvature", *_MOVES, *_SLOPES)
     )
 
 
@@ -151,5 +172,5 @@ def _advanced(point: _Point, step: float) -> DataFrame:
     """The effects after ``step`` times the quasi-Newton move, which becomes the newest one remembered."""
     weights = (step * _newton_weights(point)).tolist()
     move = sum(F.expr(direction) * weight for direction, weight in zip(_DIRECTIONS, weights, strict=True))
-    moved = point.nodes.select("node", F.col("effect") + move, move, *_MOVES[:-1], *_SLOPES)
-    return moved.toDF("node", "effect", *_MOVES, *_SLOPES)
+    moved = point.nodes.select("node", "lanes", F.col("effect") + move, move, *_MOVES[:-1], *_SLOPES)
+    return moved.toDF("node", "lanes", "effect", *_MOVES, *_SLOPES)

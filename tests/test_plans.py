@@ -11,11 +11,13 @@ from stumpline.models.feed import flatten, parse_polls
 from stumpline.models.marts import match_cards
 from stumpline.models.sightings import sightings_with_repeats
 from stumpline.models.staging import stage_matches
+from stumpline.operators.pairwise_fit import lay_out, with_effects
 from stumpline.operators.stretches import stretches
 from stumpline.plans.landing import check_polls, last_of_each_day
 from stumpline.queries import analytics, audits, models
 from stumpline.schemas import BASE_TABLES, MATCHES, SCORES
 from stumpline.sources.dataset import Dataset
+from stumpline.sources.scratch import Scratch, cached
 from tests.rows import july, records
 
 
@@ -98,6 +100,21 @@ def test_the_history_of_a_hot_key_is_split_over_tasks(spark, configure):
     assert collapsed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40_000 / 5
 
 
+def test_a_pass_of_a_fit_moves_the_pairs_once_and_a_hot_node_fills_no_task(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    first = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
+    pairs = spark.range(12_000).select(first.alias("a"), (F.col("id") + 500).alias("b"))
+    with Scratch(spark) as scratch:
+        names, numbered = lay_out(pairs, scratch, task_pairs=1000)
+        with cached(numbered) as kept:
+            assert kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+            joined = with_effects(kept, names.withColumn("effect", F.col("node")))
+            assert joined.where("_effect_a = a AND _effect_b = b").count() == 12_000
+            moved_by = re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan_of(joined))
+    # The effects go to both joins, the pairs only to the second.
+    assert sorted(moved_by) == ["a", "b", "b"]
+
+
 def test_the_scorecard_arrives_in_order(spark, messy_tables):
     def position(row):
         day, name = row["match_date"], row["match_name"]
