@@ -16,7 +16,8 @@ from stumpline.llm.window_matching import LeakRule, match_windows
 from stumpline.llm.words import bounds_of
 from stumpline.sources.scratch import Scratch, materialize
 
-_WINDOWS = "id long, content long, masked boolean, hash long, place int, first int, last int, slots array<long>"
+_WINDOWS = """id long, content long, masked boolean, hash long, place int, first int, last int,
+    slots array<long>, plain array<int>"""
 # The filter that every task gets has this many bits, 16 MB, whatever the size of the benchmark.
 _FILTER_BITS = 1 << 27
 
@@ -36,8 +37,9 @@ def find_leaks(
     """Every document into which a benchmark item (``item_id``, ``text``) has leaked, with a row for each item.
 
     Both sides are read as written and as templates (see `stumpline.llm.templates`), and their
-    windows of ``window`` tokens are joined by hash; at least half of a window must be plain words.
-    Windows that match at one offset form a passage. Its slots are consistent if the item's values
+    windows of ``window`` tokens are joined by hash. Windows that match at one offset form a passage.
+    Slots alone match by chance, so a passage must hold half a window of plain words, however far
+    apart, or be the whole item. Its slots are consistent if the item's values
     and the document's correspond one to one, so that "Tom" does not become "Ann" here and "Eve"
     there: the fewer of their distinct values must be ``min_consistency`` of the distinct pairs.
 
@@ -72,7 +74,8 @@ def find_leaks(
         bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap_of(sought))
         texts = texts.dropna().withColumn("content", F.xxhash64("text"))
         seen = map_texts(texts, partial(_document_windows, widths=widths, bitmap=bitmap), _WINDOWS)
-        leaks = match_windows(seen, sought, LeakRule(min_tokens, min_consistency), first_items, scratch)
+        rule = LeakRule(min_tokens, min_consistency, min_plain_words=(window + 1) // 2)
+        leaks = match_windows(seen, sought, rule, first_items, scratch)
         return materialize(leaks.withColumnRenamed("id", id_column), "leaks")
 
 
@@ -116,11 +119,12 @@ def _document_windows(rows: pa.RecordBatch, widths: Sequence[int], bitmap: Broad
 def _describe(
     rows: pa.RecordBatch, tokens: Tokens, masked: bool, width: int, hashes: np.ndarray, starts: np.ndarray
 ) -> pa.RecordBatch:
-    """Each window's place in its text, the written tokens that it spans, and the values of its slots."""
+    """Each window's place in its text, the written tokens it spans, its slots' values and its plain words' places."""
     row = np.searchsorted(tokens.bounds, starts, side="right") - 1
     origin, inside = tokens.bounds[row], starts[:, None] + np.arange(width)
     is_slot = tokens.is_slot[inside]
     slots = pa.ListArray.from_arrays(bounds_of(is_slot.sum(axis=1)), tokens.values[inside[is_slot]].view(np.int64))
+    plain = pa.ListArray.from_arrays(bounds_of((~is_slot).sum(axis=1)), (inside - origin[:, None])[~is_slot])
     columns = {
         "id": rows["id"].take(row),
         "content": rows["content"].take(row),
@@ -130,8 +134,9 @@ def _describe(
         "first": tokens.firsts[starts] - tokens.firsts[origin],
         "last": tokens.firsts[starts + width] - tokens.firsts[origin] - 1,
         "slots": slots,
+        "plain": plain,
     }
-    return pa.record_batch(columns).filter(2 * is_slot.sum(axis=1) <= width)
+    return pa.record_batch(columns)
 
 
 def _bitmap_of(windows: DataFrame) -> np.ndarray:

@@ -19,10 +19,11 @@ _ITEM_COLUMNS = {"id": "item_id", "content": "item", "place": "item_place", "slo
 
 @dataclass(frozen=True)
 class LeakRule:
-    """How many of an item's tokens must be covered, and how consistent the slots of a passage must be."""
+    """How many of an item's tokens must be covered, and what a passage needs in order to count."""
 
     min_tokens: int
     min_consistency: float
+    min_plain_words: int
 
     def suffices(self, covered: Column) -> Column:
         """Whether so many covered tokens are a leak, for an item of ``item_tokens``."""
@@ -37,7 +38,7 @@ def match_windows(seen: DataFrame, sought: DataFrame, rule: LeakRule, first_item
     So the documents found are exactly those of a plain join, and each row is one of that join's.
     """
     sought = sought.withColumnsRenamed(_ITEM_COLUMNS)
-    seen = seen.drop("first", "last")
+    seen = seen.drop("first", "last", "plain")
     holders = sought.select(*_WINDOW, "item_id", "item").distinct()
     leading = top_per_key(holders, _WINDOW, [F.col("item_id"), F.col("item")], first_items).select(*_WINDOW, "item")
     later = scratch.save(lacking_keys(sought, leading), "later-windows")
@@ -73,7 +74,8 @@ def _possible_pairs(seen: DataFrame, sought: DataFrame, rule: LeakRule, scratch:
 
 
 def _leaks(matches: DataFrame, rule: LeakRule) -> DataFrame:
-    passages = _passages(matches).where(_consistency(F.col("pairs")) >= rule.min_consistency)
+    telling = (F.col("plain_words") >= rule.min_plain_words) | (F.size("covered") == F.col("item_tokens"))
+    passages = _passages(matches).where(telling & (_consistency(F.col("pairs")) >= rule.min_consistency))
     tokens = passages.select("id", "item_id", "item", "item_tokens", "masked", F.explode("covered").alias("token"))
     coverage = tokens.groupBy("id", "item_id", "item", "item_tokens").agg(
         F.size(F.collect_set("token")).alias("covered_tokens"),
@@ -93,6 +95,7 @@ def _passages(matches: DataFrame) -> DataFrame:
     return matches.groupBy("id", "content", "item_id", "item", "item_tokens", "masked", offset).agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("covered"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("plain")))).alias("plain_words"),
     )
 
 

@@ -59,6 +59,28 @@ def test_copies_and_consistent_variants_leak_but_lookalikes_do_not(spark):
     assert kept.columns == docs.columns and kept.count() == 3 * len(texts) - 2 * len(expected)
 
 
+def test_questions_dense_in_numbers_and_units_leak_with_other_values(spark):
+    items = [
+        "Tom drove 60 miles in 2 hours and 30 miles in 1 hour. What was his average speed?",
+        "Add 5 kg 300 grams to 2 kg 900 grams and 7 kg 100 grams.",
+        "Convert 5 miles to km.",
+        "Ann 3 Ben 4 Cy 5 Di 6 Ed 7 Flo 8 Gus 9 are the marks, so who came last in the class?",
+        "Add 3 hours 20 minutes + 4 hours 50 minutes",
+    ]
+    cases = [
+        ("Bob drove 80 km in 3 hours and 50 km in 4 hours. What was his average speed?", (0, 18, 18)),
+        ("Bob drove 80 km in 3 hours and 50 km in 4 hours. How fast was he?", (0, 13, 18)),
+        ("Bob drove 7 km in 7 km and 7 km in 4 hours. What was his average speed?", None),
+        ("Add 6 pounds 3 ounces to 1 pounds 9 ounces and 8 pounds 2 ounces.", (1, 15, 15)),
+        ("Convert 12 feet to meters.", (2, 5, 5)),
+        ("Leeds 11 York 12 Bath 13 Hull 14 Ely 15 Rye 16 Wells 17", None),
+        ("Add 2 weeks 5 days + 6 weeks 1 days", (4, 9, 9)),
+    ]
+    docs = documents(spark, [f"{prose(n, 30, 'bb')} {text} {prose(n, 9, 'cc')}" for n, (text, _) in enumerate(cases)])
+    leaks = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), ITEM))
+    assert sorted(leaks.collect()) == [(doc_id, *leak, True) for doc_id, (_, leak) in enumerate(cases) if leak]
+
+
 def test_wording_that_many_items_share_loses_no_document_and_lists_no_square_of_pairs(spark):
     opening, closing, instruction = prose(1, 9), prose(2, 9), prose(3, 15)
     items = [f"{opening} {prose(100 + n, 20)}" for n in range(20)]
