@@ -7,7 +7,7 @@ unchanged, whatever its name. Texts of any length are read in full, and no rows
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stumpline.llm.decontamination import drop_contaminated, find_leaks
+from stumpline.llm.decontamination import drop_contaminated, find_contaminated
 from stumpline.llm.mixing import repeat_documents
 from stumpline.llm.near_duplicates import drop_near_duplicates
 from stumpline.llm.packing import pack_documents, write_packed
@@ -39,7 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Rows that share an id stay or go together. Those with a null id stay, and a null or empty text holds no leak.
     """
-    return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, find_contaminated(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

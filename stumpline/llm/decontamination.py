@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from stumpline.llm.tasks import Columns, map_texts, with_measures
 from stumpline.llm.templates import Tokens, read_tokens
-from stumpline.llm.window_matching import LeakRule, match_windows
+from stumpline.llm.window_matching import Groups, LeakRule, contaminated_ids, group_windows, leaked_classes
 from stumpline.llm.words import bounds_of
+from stumpline.operators.joins import join_on_key
 from stumpline.sources.scratch import Scratch, materialize
 
 _WINDOWS = """id long, content long, masked boolean, hash long, place int, first int, last int,
@@ -22,69 +24,107 @@ _WINDOWS = """id long, content long, masked boolean, hash long, place int, first
 _FILTER_BITS = 1 << 27
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    window: int = 8,
-    min_tokens: int = 13,
-    min_item_tokens: int = 5,
-    min_consistency: float = 0.8,
-    first_items: int = 8,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
+class LeakClasses(NamedTuple):
+    """All leaks in compact form. Joined on ``class_id``, the two tables give the rows of `find_leaks`."""
+
+    documents: DataFrame
+    members: DataFrame
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", **settings: Any) -> DataFrame:
     """Every document into which a benchmark item (``item_id``, ``text``) has leaked, with a row for each item.
 
     Both sides are read as written and as templates (see `stumpline.llm.templates`), and their
-    windows of ``window`` tokens are joined by hash. Windows that match at one offset form a passage.
+    windows of ``window`` (8) tokens are joined by hash. Windows that match at one offset form a passage.
     Slots alone match by chance, so a passage must hold half a window of plain words, however far
-    apart, or be the whole item. Its slots are consistent if the item's values
-    and the document's correspond one to one, so that "Tom" does not become "Ann" here and "Eve"
-    there: the fewer of their distinct values must be ``min_consistency`` of the distinct pairs.
+    apart, or be the whole item. Its slots are consistent if the item's values and the document's
+    correspond one to one, so that "Tom" does not become "Ann" here and "Eve" there: the fewer of
+    their distinct values must be ``min_consistency`` (0.8) of the distinct pairs.
 
-    An item has leaked if consistent passages cover ``min_tokens`` of its tokens, or all of a shorter
+    An item has leaked if consistent passages cover ``min_tokens`` (13) of its tokens, or all of a shorter
     item. The row gives ``covered_tokens``, ``item_tokens``, and ``reparameterised``, which is true
-    if the template covers more than the written words do. Items with the same tokens are reported
-    under their least id. Those of fewer than ``min_item_tokens`` tokens would match by chance and
-    are not looked for.
+    if the template covers more than the written words do. Items of fewer than ``min_item_tokens`` (5)
+    tokens would match by chance and are not looked for.
 
-    Wording that many items share, such as an instruction, names only the ``first_items`` least of
-    them. The others are searched if the document would otherwise pass as clean, so this setting has
-    no effect on which documents are found. An item with a window of its own in the document is always judged.
+    Every leaked item is listed, however many share its wording or all of its tokens. So n documents
+    with the wording of m items give n times m rows; `find_leak_classes` is the compact form.
 
-    Texts are read in full and not shuffled: a bitmap of fixed size keeps most windows that match
+    Texts (``text_column``) are read in full and not shuffled: a bitmap of fixed size keeps most windows that match
     nothing out of the join. Null and empty texts match nothing, and rows with a null id are passed
     over. Rows that share an id count as one document. Other columns are ignored, and an empty table
     on either side gives no rows.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")).dropna()
-    items = with_measures(items, [F.col("text")], _item_shapes, "content long, item_tokens int, template_tokens int")
-    items = items.where(F.col("item_tokens") >= min_item_tokens).groupBy("content", "item_tokens", "template_tokens")
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    documents, members = _find_classes(docs, benchmark, id_column, settings)
+    return join_on_key(documents, members, ["class_id"]).select(
+        F.col("id").alias(id_column), "item_id", "covered_tokens", "item_tokens", "reparameterised"
+    )
 
-    with Scratch(docs.sparkSession) as scratch:
-        items = scratch.save(items.agg(F.min("id").alias("id"), F.min("text").alias("text")), "items")
-        lengths = items.select(F.explode(F.array("item_tokens", "template_tokens")).alias("tokens"))
-        short = lengths.where(F.col("tokens").between(min_item_tokens, window - 1)).distinct().collect()
-        widths = [window, *(row.tokens for row in short)]
-        sought = map_texts(items, partial(_item_windows, widths=widths), _WINDOWS)
-        sought = scratch.save(sought.join(items.select("content", "item_tokens"), "content"), "item-windows")
 
-        bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap_of(sought))
-        texts = texts.dropna().withColumn("content", F.xxhash64("text"))
-        seen = map_texts(texts, partial(_document_windows, widths=widths, bitmap=bitmap), _WINDOWS)
-        rule = LeakRule(min_tokens, min_consistency, min_plain_words=(window + 1) // 2)
-        leaks = match_windows(seen, sought, rule, first_items, scratch)
-        return materialize(leaks.withColumnRenamed("id", id_column), "leaks")
+def find_leak_classes(
+    docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", **settings: Any
+) -> LeakClasses:
+    """The leaks of `find_leaks`, with items of one length that match every document alike taken as one class.
+
+    ``documents`` has the id, ``class_id``, ``covered_tokens`` and ``reparameterised``. ``members`` has
+    ``class_id``, ``item_id`` and ``item_tokens`` for each item that shares a window with some document.
+    """
+    documents, members = _find_classes(docs, benchmark, id_column, settings)
+    return LeakClasses(documents.withColumnRenamed("id", id_column), members)
+
+
+def find_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", **settings: Any
+) -> DataFrame:
+    """The distinct ids of `find_leaks`, without the work of naming every item."""
+    with Scratch(docs.sparkSession) as scratch:
+        groups, rule = _prepare_search(docs, benchmark, id_column, scratch, **settings)
+        return materialize(contaminated_ids(groups, rule, scratch), "contaminated").toDF(id_column)
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
-    """The rows whose id has no row in the result of `find_leaks`, with all their columns unchanged."""
+    """The rows whose id is not in the result of `find_contaminated` or `find_leaks`, with all columns unchanged."""
     leaked = leaks.select(id_column)
     return docs.join(leaked, docs[id_column] == leaked[id_column], "left_anti")
 
 
+def _find_classes(docs: DataFrame, benchmark: DataFrame, id_column: str, settings: dict[str, Any]) -> LeakClasses:
+    with Scratch(docs.sparkSession) as scratch:
+        groups, rule = _prepare_search(docs, benchmark, id_column, scratch, **settings)
+        documents = materialize(leaked_classes(groups, rule, scratch), "leaks")
+        return LeakClasses(documents, materialize(groups.members, "leak-classes"))
+
+
+def _prepare_search(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_column: str,
+    scratch: Scratch,
+    *,
+    window: int = 8,
+    min_tokens: int = 13,
+    min_item_tokens: int = 5,
+    min_consistency: float = 0.8,
+    text_column: str = "text",
+) -> tuple[Groups, LeakRule]:
+    items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")).dropna()
+    items = with_measures(items, [F.col("text")], _item_shapes, "content long, item_tokens int, template_tokens int")
+    items = items.where(F.col("item_tokens") >= min_item_tokens)
+    items = items.groupBy("id", "content", "item_tokens", "template_tokens").agg(F.min("text").alias("text"))
+    items = scratch.save(items, "items")
+    lengths = items.select(F.explode(F.array("item_tokens", "template_tokens")).alias("tokens"))
+    short = lengths.where(F.col("tokens").between(min_item_tokens, window - 1)).distinct().collect()
+    widths = [window, *(row.tokens for row in short)]
+    sought = map_texts(items, partial(_item_windows, widths=widths), _WINDOWS)
+    sought = scratch.save(sought.join(items.select("id", "content", "item_tokens"), ["id", "content"]), "item-windows")
+
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap_of(sought))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts.dropna().withColumn("content", F.xxhash64("text"))
+    seen = map_texts(texts, partial(_document_windows, widths=widths, bitmap=bitmap), _WINDOWS)
+    rule = LeakRule(min_tokens, min_consistency, min_plain_words=(window + 1) // 2)
+    return group_windows(seen, sought, scratch), rule
+
+
 def _item_shapes(texts: pa.Array) -> Columns:
     readings = read_tokens(texts)
     both = zip(*(np.split(tokens.hashes, tokens.bounds[1:-1]) for tokens in readings), strict=True)

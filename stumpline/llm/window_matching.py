@@ -1,20 +1,23 @@
 """Join the windows of documents with those of benchmark items, however many on either side share one.
 
 A benchmark may open thousands of items with one instruction, and a corpus may repeat it in millions
-of documents. A plain join would pair each of the former with each of the latter.
+of documents. A plain join would pair each of the former with each of the latter. So items that no
+document tells apart form a *class*, documents that no item tells apart are of one *kind*, and one
+example of each is judged for all.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.operators.joins import having_keys, join_on_key, lacking_keys
-from stumpline.operators.ranking import top_per_key
 from stumpline.sources.scratch import Scratch
 
 _WINDOW = ["hash", "masked"]
-_ITEM_COLUMNS = {"id": "item_id", "content": "item", "place": "item_place", "slots": "item_slots"}
+_TEXT = ["id", "content"]
+_ITEM_COLUMNS = {"place": "item_place", "slots": "item_slots"}
 
 
 @dataclass(frozen=True)
@@ -30,60 +33,92 @@ class LeakRule:
         return covered >= F.least("item_tokens", F.lit(self.min_tokens))
 
 
-def match_windows(seen: DataFrame, sought: DataFrame, rule: LeakRule, first_items: int, scratch: Scratch) -> DataFrame:
-    """The leaks among the windows that are ``seen`` in documents and ``sought`` for items.
+class Groups(NamedTuple):
+    """The documents' ``kinds``, the classes' ``members``, and the windows ``seen`` and ``sought`` for each group."""
+
+    kinds: DataFrame
+    members: DataFrame
+    seen: DataFrame
+    sought: DataFrame
+
+
+def group_windows(seen: DataFrame, sought: DataFrame, scratch: Scratch) -> Groups:
+    """Group documents and items by the windows that they share with the other side, and by their pattern of slots."""
+    seen = having_keys(seen.drop("first", "last", "plain"), sought.select(*_WINDOW).distinct())
+    start = F.min("place").over(Window.partitionBy(*_TEXT, "masked"))
+    seen = scratch.save(seen.withColumn("place", F.col("place") - start), "seen-windows")
+    sought = scratch.save(having_keys(sought, seen.select(*_WINDOW).distinct()), "found-windows")
+
+    kinds = scratch.save(_fingerprints(seen).groupBy("id").agg(_digest("fingerprint").alias("kind")), "kinds")
+    classes = _fingerprints(sought, "item_tokens").withColumnRenamed("fingerprint", "class_id")
+    classes = scratch.save(classes, "classes")
+    one_document = kinds.groupBy("kind").agg(F.min("id").alias("id"))
+    one_item = classes.groupBy("class_id").agg(F.min(F.struct(*_TEXT)).alias("text")).select("class_id", "text.*")
+    return Groups(
+        kinds,
+        classes.select("class_id", F.col("id").alias("item_id"), "item_tokens"),
+        scratch.save(seen.join(one_document, "id").drop("id"), "kind-windows"),
+        scratch.save(sought.join(one_item, _TEXT).drop(*_TEXT).withColumnsRenamed(_ITEM_COLUMNS), "class-windows"),
+    )
+
+
+def leaked_classes(groups: Groups, rule: LeakRule, scratch: Scratch) -> DataFrame:
+    """Each document ``id`` with every ``class_id`` that has leaked into it."""
+    leaks = scratch.save(_leaks(_matches(groups.seen, groups.sought, _is_seed()), rule), "kind-leaks")
+    return join_on_key(groups.kinds, leaks, ["kind"]).drop("kind")
+
 
-    A document first meets only the ``first_items`` least items of each of its windows, and is judged
-    against those on all windows. If none has leaked, it goes on to every later item that might have.
-    So the documents found are exactly those of a plain join, and each row is one of that join's.
+def contaminated_ids(groups: Groups, rule: LeakRule, scratch: Scratch) -> DataFrame:
+    """The distinct ids of `leaked_classes`.
+
+    One leak settles a document, so it first meets one class per window, and the others only if it still looks clean.
     """
-    sought = sought.withColumnsRenamed(_ITEM_COLUMNS)
-    seen = seen.drop("first", "last", "plain")
-    holders = sought.select(*_WINDOW, "item_id", "item").distinct()
-    leading = top_per_key(holders, _WINDOW, [F.col("item_id"), F.col("item")], first_items).select(*_WINDOW, "item")
-    later = scratch.save(lacking_keys(sought, leading), "later-windows")
-    if later.isEmpty():
-        return _leaks(seen.join(sought, _WINDOW), rule)
+    leading = groups.sought.groupBy(*_WINDOW).agg(F.min("class_id").alias("leading"))
+    sought, leads = join_on_key(groups.sought, leading, _WINDOW), F.col("class_id") == F.col("leading")
+    first = scratch.save(_leaks(_matches(groups.seen, sought, _is_seed() & leads), rule).select("kind"), "first-leaks")
+    later = _leaks(_matches(lacking_keys(groups.seen, first), groups.sought, _is_seed()), rule).select("kind")
+    return having_keys(groups.kinds, scratch.save(first.union(later).distinct(), "leaked-kinds")).select("id")
 
-    seen = scratch.save(seen, "seen-windows")
 
-    def later_matches(pairs: DataFrame) -> DataFrame:
-        return pairs.join(later, "item").join(seen, ["id", *_WINDOW])
+def _fingerprints(windows: DataFrame, *kept: str) -> DataFrame:
+    """For each text, a hash of its windows and of which slots hold equal values, whatever those values are."""
+    described = [name for name in windows.columns if name not in (*_TEXT, "slots")]
+    slots = windows.select(*_TEXT, *described, F.posexplode_outer("slots").alias("slot", "value"))
+    values = slots.groupBy(*_TEXT, *kept, "value").agg(_digest(*described, "slot").alias("uses"))
+    return values.groupBy(*_TEXT, *kept).agg(_digest("uses").alias("fingerprint"))
 
-    matches = scratch.save(join_on_key(seen, having_keys(sought, leading), _WINDOW), "first-matches")
-    tried = scratch.save(matches.select("id", "item").distinct(), "tried-pairs")
-    leaks = scratch.save(_leaks(matches.unionByName(later_matches(tried)), rule), "first-leaks")
-    unsettled = having_keys(seen.join(leaks, "id", "left_anti"), later.select(*_WINDOW).distinct())
-    untried = lacking_keys(_possible_pairs(unsettled, later, rule, scratch), tried)
-    return leaks.unionByName(_leaks(later_matches(untried), rule))
 
+def _digest(*columns: str) -> Column:
+    """A hash of a group's rows that does not depend on their order."""
+    return F.xxhash64(F.sum(F.xxhash64(*columns).cast("decimal(19,0)")))
 
-def _possible_pairs(seen: DataFrame, sought: DataFrame, rule: LeakRule, scratch: Scratch) -> DataFrame:
-    """Each document ``id`` and ``item`` whose shared windows would cover enough if all slots were consistent.
 
-    Documents with the same set of windows are of one kind, and the items meet each kind only once.
-    """
-    held = scratch.save(seen.select("id", *_WINDOW).distinct(), "held-windows")
-    kind = F.sum(F.xxhash64(*_WINDOW).cast("decimal(19,0)")).alias("kind")
-    kinds = scratch.save(held.groupBy("id").agg(kind), "kinds")
-    examples = held.join(kinds.groupBy("kind").agg(F.min("id").alias("id")), "id")
-    tokens = examples.join(sought, _WINDOW).withColumn("token", F.explode(F.sequence("first", "last")))
-    reach = tokens.groupBy("kind", "item", "item_tokens").agg(F.size(F.collect_set("token")).alias("reach"))
-    possible = scratch.save(reach.where(rule.suffices(F.col("reach"))), "possible-items")
-    return kinds.join(possible, "kind").select("id", "item")
+def _is_seed() -> Column:
+    """Every passage that counts has a plain word or starts where its item does, so no other window need open one."""
+    return (F.size("plain") > 0) | (F.col("item_place") == 0)
+
+
+def _matches(seen: DataFrame, sought: DataFrame, is_seed: Column) -> DataFrame:
+    """All matching windows at each ``offset`` at which a seed window matches."""
+    seeded = join_on_key(seen, sought.where(is_seed), _WINDOW)
+    seeded = seeded.withColumn("offset", F.col("place") - F.col("item_place"))
+    aligned = seeded.select("kind", "content", "class_id", "masked", "offset").distinct()
+    others = join_on_key(aligned, sought.where(~is_seed), ["class_id", "masked"])
+    others = others.withColumn("place", F.col("item_place") + F.col("offset"))
+    return seeded.unionByName(others.join(seen, ["kind", "content", "place", *_WINDOW]))
 
 
 def _leaks(matches: DataFrame, rule: LeakRule) -> DataFrame:
     telling = (F.col("plain_words") >= rule.min_plain_words) | (F.size("covered") == F.col("item_tokens"))
     passages = _passages(matches).where(telling & (_consistency(F.col("pairs")) >= rule.min_consistency))
-    tokens = passages.select("id", "item_id", "item", "item_tokens", "masked", F.explode("covered").alias("token"))
-    coverage = tokens.groupBy("id", "item_id", "item", "item_tokens").agg(
+    tokens = passages.select("kind", "class_id", "item_tokens", "masked", F.explode("covered").alias("token"))
+    coverage = tokens.groupBy("kind", "class_id", "item_tokens").agg(
         F.size(F.collect_set("token")).alias("covered_tokens"),
         F.size(F.collect_set(F.when(~F.col("masked"), F.col("token")))).alias("written"),
     )
     reparameterised = (F.col("covered_tokens") > F.col("written")).alias("reparameterised")
     leaks = coverage.where(rule.suffices(F.col("covered_tokens")))
-    return leaks.select("id", "item_id", "covered_tokens", "item_tokens", reparameterised)
+    return leaks.select("kind", "class_id", "covered_tokens", reparameterised)
 
 
 def _passages(matches: DataFrame) -> DataFrame:
@@ -91,8 +126,7 @@ def _passages(matches: DataFrame) -> DataFrame:
 
     What is gathered for a passage is bounded by the length of the item.
     """
-    offset = (F.col("place") - F.col("item_place")).alias("offset")
-    return matches.groupBy("id", "content", "item_id", "item", "item_tokens", "masked", offset).agg(
+    return matches.groupBy("kind", "content", "class_id", "item_tokens", "masked", "offset").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("covered"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
         F.size(F.array_distinct(F.flatten(F.collect_set("plain")))).alias("plain_words"),

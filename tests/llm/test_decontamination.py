@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from stumpline.llm import queries
-from stumpline.llm.decontamination import drop_contaminated, find_leaks
+from stumpline.llm.decontamination import drop_contaminated, find_contaminated, find_leak_classes, find_leaks
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose
 
 ITEM = "item_id long, text string"
@@ -54,7 +54,8 @@ def test_copies_and_consistent_variants_leak_but_lookalikes_do_not(spark):
 
     leaks = find_leaks(docs, spark.createDataFrame(items, ITEM))
     expected = [(doc_id, *leak) for doc_id, (_, leak) in enumerate(cases) if leak] + [(len(cases), 2, False)]
-    assert sorted(leaks.select("doc_id", "item_id", "reparameterised").collect()) == expected
+    twins = [(doc_id, 9, changed) for doc_id, item_id, changed in expected if item_id == 1]
+    assert sorted(leaks.select("doc_id", "item_id", "reparameterised").collect()) == sorted(expected + twins)
     kept = drop_contaminated(docs, leaks)
     assert kept.columns == docs.columns and kept.count() == 3 * len(texts) - 2 * len(expected)
 
@@ -81,7 +82,7 @@ def test_questions_dense_in_numbers_and_units_leak_with_other_values(spark):
     assert sorted(leaks.collect()) == [(doc_id, *leak, True) for doc_id, (_, leak) in enumerate(cases) if leak]
 
 
-def test_wording_that_many_items_share_loses_no_document_and_lists_no_square_of_pairs(spark):
+def test_wording_that_many_items_share_loses_no_link_and_needs_no_square_of_pairs(spark):
     opening, closing, instruction = prose(1, 9), prose(2, 9), prose(3, 15)
     items = [f"{opening} {prose(100 + n, 20)}" for n in range(20)]
     items += [f"{prose(200 + n, 20)} {closing}" for n in range(20)]
@@ -99,11 +100,23 @@ def test_wording_that_many_items_share_loses_no_document_and_lists_no_square_of_
     docs = documents(spark, [f"{prose(n, n, 'bb')} {text}" for n, text in enumerate([*cases.values()] * 5)])
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEM)
 
-    every_pair, found = (find_leaks(docs, benchmark, first_items=count).collect() for count in (len(items), 2))
-    assert len(set(found)) == len(found) < len(every_pair) / 4 and set(found) <= set(every_pair)
-    contaminated = {doc_id for doc_id in range(30) if doc_id % 6 < 4}
-    assert {row.doc_id for row in found} == {row.doc_id for row in every_pair} == contaminated
-    assert {(0, 80), (1, 81), (2, 57), (3, 40), (3, 41)} <= {row[:2] for row in found}
+    leaked = [[80], [81], range(40, 60), range(40, 60), [], []]
+    every_pair = [(doc_id, item_id) for doc_id in range(30) for item_id in leaked[doc_id % 6]]
+    found, members = find_leak_classes(docs, benchmark)
+    assert sorted(found.join(members, "class_id").select("doc_id", "item_id").collect()) == every_pair
+    assert found.count() < len(every_pair) / 4
+    contaminated = [doc_id for doc_id in range(30) if doc_id % 6 < 4]
+    assert sorted(row.doc_id for row in find_contaminated(docs, benchmark).collect()) == contaminated
+
+
+def test_a_copy_is_listed_with_every_variant_of_its_question(spark):
+    items = [*(question("Tom", "Ann", count=str(100 + n)) for n in range(20)), prose(5, 40)]
+    variant = question("Eve", "Bob", "7", "km", "55")
+    lookalike = QUESTION.format("Al", 7, "km", 55, "Bo", "Cy", "Di", "Ed")
+    docs = documents(spark, [variant, f"{items[20]} {variant}", items[15], lookalike])
+    leaks = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), ITEM))
+    expected = [(doc_id, n, (doc_id, n) != (2, 15)) for doc_id in range(3) for n in range(20)] + [(1, 20, False)]
+    assert sorted(leaks.select("doc_id", "item_id", "reparameterised").collect()) == sorted(expected)
 
 
 def test_an_empty_side_gives_no_leaks(spark):
