@@ -1,7 +1,7 @@
 """Quality rules: counts of words and repeats, and bands within which prose compresses."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,6 +15,8 @@ from stumpline.llm.words import Words, bounds_of, hash_windows, is_space, owners
 
 SYMBOLS = b"#*$%&|<>"
 
+Bands = Sequence[tuple[int, float, float]]
+
 # For a length in bytes, the lowest and highest ratio of compressed to plain bytes that prose has at
 # zstandard level 3, with a wide margin for different scripts. Base64 of random bytes lies above the band.
 PROSE_BANDS = (
@@ -28,6 +30,9 @@ PROSE_BANDS = (
     (65536, 0.13, 0.62),
 )
 
+# Fitted bands lie half an octave apart, from 16 bytes to 2 GB, and draw on texts up to two octaves away.
+_LENGTH_STEPS, _MAX_REACH = range(8, 63), 4
+
 _VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, reason string, ratio double, n_chunks long, n_odd_chunks long"""
 
@@ -39,7 +44,7 @@ class CompressionRules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    bands: Sequence[tuple[int, float, float]] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     chunk_bytes: int = 1024
     max_odd_chunk_percent: int = 30
     level: int = 3
@@ -51,8 +56,45 @@ class CompressionRules:
         return np.interp(places, np.log(lengths), lowest), np.interp(places, np.log(lengths), highest)
 
 
+def fit_bands(
+    docs: DataFrame,
+    rules: CompressionRules = CompressionRules(),
+    *,
+    deviations: float = 5.0,
+    min_margin: float = 0.08,
+    min_texts: int = 50,
+    text_column: str = "text",
+    language_column: str = "lang",
+) -> dict[str | None, Bands]:
+    """Bands for each language, null included, from all of its distinct texts that pass the word rules.
+
+    The lower limit is the median ratio at a length less so many ``deviations``, which are estimated
+    from the median absolute deviation. It lies at least ``min_margin`` of the median below it, and
+    within the band of ``rules``. A length with fewer than ``min_texts`` texts draws on its neighbours,
+    and keeps the band of ``rules`` if those are too few as well. The upper limit is always that of
+    ``rules``, since a few numbers or a foreign quotation lift good prose far above its median.
+    """
+    text = F.col(text_column).cast("string").alias("text")
+    judged = with_quality_verdict(docs.select(F.col(language_column).cast("string").alias("language"), text), rules)
+    step = F.round(2 * F.log2(F.octet_length("text"))).cast("int").alias("step")
+    # A filter ahead of the count would have the texts measured twice.
+    ratio = F.when(~F.col("base_failed"), F.round("ratio", 3)).alias("ratio")
+    counts = judged.groupBy("language", step, ratio).agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    cell = F.when(F.col("ratio").isNotNull(), F.array("step", "ratio", "texts"))
+    tallies = counts.groupBy("language").agg(F.collect_list(cell).alias("cells"), F.sum(cell[2]).alias("texts"))
+    return {
+        row.language: _bands_of(np.array(row.cells), rules, deviations, min_margin, min_texts)
+        for row in tallies.where(F.col("texts") >= min_texts).collect()
+    }
+
+
 def with_quality_verdict(
-    docs: DataFrame, rules: CompressionRules = CompressionRules(), *, text_column: str = "text"
+    docs: DataFrame,
+    rules: CompressionRules = CompressionRules(),
+    *,
+    fitted: Mapping[str | None, Bands] | None = None,
+    text_column: str = "text",
+    language_column: str = "lang",
 ) -> DataFrame:
     """Add measures of each whole text, whether it is ``kept``, and if not the ``reason``. There is no shuffle.
 
@@ -64,21 +106,60 @@ def with_quality_verdict(
     The first rule broken is the reason: ``few words`` or ``repeated words``, which set
     ``base_failed``; ``repetitive`` or ``incompressible`` for a ratio outside the band for the text's
     length; ``odd chunks`` for junk that is hidden in a text whose overall ratio looks fine.
+    A language that has bands in ``fitted`` (see `fit_bands`) is judged by those, any other by ``rules``.
 
     A null text is an empty one: it counts 0 everywhere, has a null ratio and has too few words.
     Every row is judged alone and keeps its other columns, except those that are named like a result.
     """
-    return with_measures(docs, [F.col(text_column).cast("string")], partial(_verdicts, rules=rules), _VERDICT)
+    language = F.col(language_column) if fitted else F.lit(None)
+    inputs = [F.col(text_column).cast("string"), language.cast("string")]
+    return with_measures(docs, inputs, partial(_verdicts, rules=rules, fitted=fitted or {}), _VERDICT)
+
+
+def _bands_of(
+    cells: np.ndarray, rules: CompressionRules, deviations: float, min_margin: float, min_texts: int
+) -> Bands:
+    """One language's bands, from its counts of texts by step of length and by ratio."""
+    steps, ratios, counts = cells.T
+    # Ratios fall with length. As shares of the middle of the given band, those of nearby lengths can be pooled.
+    shares = ratios / np.mean(rules.limits(2 ** (steps / 2)), axis=0)
+    bands = []
+    for step in _LENGTH_STEPS:
+        length = round(2 ** (step / 2))
+        lowest, highest = rules.limits(np.array(length))
+        for reach in range(_MAX_REACH + 1):
+            near = np.abs(steps - step) <= reach
+            if counts[near].sum() >= min_texts:
+                median_of = partial(np.quantile, q=0.5, weights=counts[near], method="inverted_cdf")
+                median = median_of(shares[near])
+                margin = max(deviations * 1.4826 * median_of(np.abs(shares[near] - median)), min_margin * median)
+                lowest = np.clip((median - margin) * (lowest + highest) / 2, lowest, highest)
+                break
+        bands.append((length, float(lowest), float(highest)))
+    return bands
+
+
+def _limits(
+    sizes: np.ndarray, languages: np.ndarray, rules: CompressionRules, fitted: Mapping[str | None, Bands]
+) -> tuple[np.ndarray, np.ndarray]:
+    lowest, highest = rules.limits(sizes)
+    for language in fitted.keys() & set(languages):
+        own = languages == language
+        lowest[own], highest[own] = replace(rules, bands=fitted[language]).limits(sizes[own])
+    return lowest, highest
 
 
-def _verdicts(texts: pa.Array, rules: CompressionRules) -> Columns:
+def _verdicts(
+    texts: pa.Array, languages: pa.Array, rules: CompressionRules, fitted: Mapping[str | None, Bands]
+) -> Columns:
     words = split_words(texts)
     data, starts, sizes = words.data, words.text_bounds[:-1], np.diff(words.text_bounds) - 1
     contents = [data[start : start + size].tobytes() for start, size in zip(starts, sizes, strict=True)]
     compressor = zstandard.ZstdCompressor(level=rules.level)
     ratios = np.array([len(compressor.compress(content)) for content in contents]) / np.maximum(sizes, 1)
-    lowest, highest = rules.limits(sizes)
-    n_chunks, n_odd_chunks = _count_chunks(data, starts, sizes, rules)
+    limits = partial(_limits, languages=np.array(languages.to_pylist(), object), rules=rules, fitted=fitted)
+    lowest, highest = limits(sizes)
+    n_chunks, n_odd_chunks = _count_chunks(data, starts, sizes, rules, *limits(np.full_like(sizes, rules.chunk_bytes)))
     n_repeat_words = _repeat_words(words, rules.repeat_window)
 
     broken = {
@@ -106,15 +187,19 @@ def _verdicts(texts: pa.Array, rules: CompressionRules) -> Columns:
 
 
 def _count_chunks(
-    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rules: CompressionRules
+    data: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    rules: CompressionRules,
+    lowest: np.ndarray,
+    highest: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     width, compressor = rules.chunk_bytes, zstandard.ZstdCompressor(level=rules.level)
     counts = np.where(sizes >= width, -(-sizes // width), 0)
     text = owners(bounds_of(counts))
     firsts = starts[text] + np.minimum(ranges(np.zeros_like(counts), counts) * width, sizes[text] - width)
     ratios = np.array([len(compressor.compress(data[first : first + width])) for first in firsts.tolist()]) / width
-    lowest, highest = rules.limits(np.array(width))
-    return counts, row_sums((ratios < lowest) | (ratios > highest), bounds_of(counts))
+    return counts, row_sums((ratios < lowest[text]) | (ratios > highest[text]), bounds_of(counts))
 
 
 def _duplicate_lines(content: bytes) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.llm.class_model import fit_class_model, score_texts
-from stumpline.llm.compression_rules import with_quality_verdict
+from stumpline.llm.compression_rules import fit_bands, with_quality_verdict
 from stumpline.llm.decontamination import find_leaks
 from stumpline.llm.html_text import host_of, visible_text
 from stumpline.llm.language_id import fit_languages, with_language
@@ -87,7 +87,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's word counts and compression ratio, and whether the quality rules keep it."""
-    return with_quality_verdict(read_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return with_quality_verdict(docs, fitted=fit_bands(docs)).drop("text", "lang")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

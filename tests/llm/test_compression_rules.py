@@ -38,6 +38,16 @@ def test_awkward_measures_equal_sql(spark, tmp_path):
     assert [found[len(texts) + extra].base_failed for extra in (0, 1)] == [False, True]
 
 
+def test_bands_follow_the_prose_of_each_language(spark, tmp_path):
+    listing = " | ".join(f"{word} ###" for word in prose(500, 350).split())
+    texts = [*(prose(n, 600 + n) for n in range(120)), listing, *(prose(n, 400 + n, "cc") for n in range(61))]
+    docs = documents(spark, texts, lang=["aa"] * 121 + [None] * 60 + ["rare"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert all(row.kept for row in with_quality_verdict(docs).collect())
+    found = queries.quality_verdicts(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.reason for row in found if not row.kept} == {120: "repetitive"}
+
+
 def test_each_band_rejects_its_kind_of_junk(spark):
     padded = " ".join(f"{'=' * 40}{number}" for number in range(100))
     cases = {
