@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stumpline.functions.dates import local_date, utc_clock
 from stumpline.schemas import RAW_DOCUMENT
 from stumpline.sources import files
+from stumpline.sources.crawling import read_whole_files, stream_whole_files
 from stumpline.sources.folders import FORMAT_OPTIONS
 from stumpline.sources.warehouse import Warehouse
 
-_WHOLE_JSON_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 _DATED_FOLDER = r".*[/=](\d{4}-\d{2}-\d{2})/"
 _FEED_NAME = r".*/feed_id=(-?\d+)(/|\.json$)"
 
@@ -23,12 +23,12 @@ def read_document_files(spark: SparkSession, path: str, default_feed_id: int = 0
     A file comes from no known poll. The microsecond of its last change stands in as ``poll_id``,
     which puts a day's files in order, and also as ``fetched_at`` if it lies within the run date.
     """
-    return _as_documents(spark.read.text(path, **_WHOLE_JSON_FILES), default_feed_id)
+    return _as_documents(read_whole_files(spark, path, ".json"), default_feed_id)
 
 
 def stream_document_files(spark: SparkSession, path: str, default_feed_id: int = 0) -> DataFrame:
     """`read_document_files` as a stream. Each document needs a new file name to be noticed."""
-    return _as_documents(spark.readStream.text(path, **_WHOLE_JSON_FILES), default_feed_id)
+    return _as_documents(stream_whole_files(spark, path, ".json"), default_feed_id)
 
 
 def stream_landed_documents(warehouse: Warehouse) -> DataFrame:
@@ -39,13 +39,13 @@ def stream_landed_documents(warehouse: Warehouse) -> DataFrame:
 
 
 def _as_documents(texts: DataFrame, default_feed_id: int) -> DataFrame:
-    path, changed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    path, changed_at = F.col("path"), F.col("changed_at")
     run_date = F.regexp_extract(path, _DATED_FOLDER, 1).try_cast("date")
     documents = texts.select(
         F.coalesce(F.regexp_extract(path, _FEED_NAME, 1).try_cast("long"), F.lit(default_feed_id)).alias("feed_id"),
         run_date.alias("run_date"),
         F.unix_micros(changed_at).alias("poll_id"),
         F.when(local_date(utc_clock(changed_at)) == run_date, utc_clock(changed_at)).alias("fetched_at"),
-        F.col("value").alias("payload"),
+        F.col("text").alias("payload"),
     )
     return documents.where(F.col("run_date").isNotNull()).to(RAW_DOCUMENT)
