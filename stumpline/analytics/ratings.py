@@ -44,9 +44,10 @@ def _after_quarter(ratings: DataFrame, games: DataFrame) -> DataFrame:
     """The rating of every team seen so far; ``played`` is null for those that were idle."""
     lead = F.coalesce("own", F.lit(FIRST_RATING)) - F.coalesce("other", F.lit(FIRST_RATING))
     expected = 1 / (1 + F.pow(10.0, -lead / RATING_SCALE))
+    # A broadcast would take all ratings through the driver, again in every quarter.
     surprises = (
-        games.join(ratings.toDF("team", "own"), "team", "left")
-        .join(ratings.toDF("opponent", "other"), "opponent", "left")
+        games.join(ratings.toDF("team", "own").hint("shuffle_hash"), "team", "left")
+        .join(ratings.toDF("opponent", "other").hint("shuffle_hash"), "opponent", "left")
         .select("team", "played", (F.col("points") - F.col("played") * expected).alias("surprise"))
     )
     move = F.coalesce(K_FACTOR * F.sum("surprise") / F.sum("played"), F.lit(0.0))

@@ -1,6 +1,5 @@
 """A warehouse that is kept current in many small steps ends where one big load would."""
 
-import json
 from pathlib import Path
 
 import pytest
@@ -18,6 +17,7 @@ from stumpline.sources.dataset import Dataset
 from stumpline.sources.warehouse import Warehouse
 from stumpline.streaming.replay import replay_polls
 from stumpline.streaming.stalls import open_warnings, start_stall_watch
+from tests.events import events_of, input_per_task
 from tests.rows import bag, july, listing, payload, poll, poll_table, values
 from tests.sql import run_statement
 
@@ -55,21 +55,7 @@ def test_days_in_any_order_with_a_renewal_after_each_load(spark, messy_tables, w
 
 def rows_read_by(work, spark, folder):
     """How many rows the tasks of some work read from files or the cache, by an event log of just that work."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", *place, plain, context.hadoopConfiguration())
-    context.listenerBus().waitUntilEmpty()
-    log.start()
-    context.addSparkListener(log)
-    try:
-        work()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    events = map(json.loads, (folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return sum(input_per_task(events_of(work, spark, folder), "Records Read"))
 
 
 def test_one_poll_reads_as_many_rows_with_ten_times_the_history(spark, tmp_path, geography):
