@@ -11,7 +11,7 @@ from stumpline.plans.landing import check_polls, land_last_polls, name_of_load,
 from stumpline.plans.loading import upsert
 from stumpline.schemas import BASE_TABLES, ORIGIN, TableSpec
 from stumpline.session import side_by_side
-from stumpline.sources.scratch import cached
+from stumpline.sources.scratch import Scratch
 from stumpline.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,9 @@ def ingest_polls(
     from the polls, so ingesting the same polls again changes nothing.
     """
     load, tables = load or name_of_load(polls), list(tables)
-    with cached(check_polls(polls, FEED_MATCH)) as parsed:
+    with Scratch(warehouse.spark) as scratch:
+        # Parsed payloads are many times the size of their files. As a table they are split anew and read by column.
+        parsed = scratch.save(check_polls(polls, FEED_MATCH), "parsed")
 
         def clean(spec: TableSpec) -> DataFrame:
             return warehouse.polled(spec).write(flatten(parsed.where("is_valid"), spec, ORIGIN), load, ["run_date"])
