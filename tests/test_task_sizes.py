@@ -2,7 +2,9 @@
 
 import pytest
 
+from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.refreshing import refresh_from_polls
+from stumpline.schemas import MATCHES
 from stumpline.sources.scratch import save
 from tests.events import events_of, input_per_task
 from tests.rows import july, listing, payload, poll, poll_table, values
@@ -26,3 +28,8 @@ def polls(spark, tmp_path):
 def test_refreshing_from_polls(warehouse, geography, polls, largest_read):
     assert largest_read(lambda: refresh_from_polls(warehouse, polls, geography, july(2))) < 0.1
     assert values(warehouse.match_mart.read(), "match_id", "team_1_score") == [("m", "7/0")]
+
+
+def test_ingesting_matches(warehouse, polls, largest_read):
+    assert largest_read(lambda: ingest_polls(warehouse, polls, [MATCHES])) < 0.1
+    assert values(warehouse.matches.read(), "match_id") == [("m",)]
