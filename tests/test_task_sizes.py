@@ -4,7 +4,7 @@ import pytest
 
 from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.refreshing import refresh_from_polls
-from stumpline.schemas import MATCHES
+from stumpline.schemas import MATCHES, SCORES
 from stumpline.sources.scratch import save
 from tests.events import events_of, input_per_task
 from tests.rows import july, listing, payload, poll, poll_table, values
@@ -33,3 +33,8 @@ def test_refreshing_from_polls(warehouse, geography, polls, largest_read):
 def test_ingesting_matches(warehouse, polls, largest_read):
     assert largest_read(lambda: ingest_polls(warehouse, polls, [MATCHES])) < 0.1
     assert values(warehouse.matches.read(), "match_id") == [("m",)]
+
+
+def test_ingesting_scores(warehouse, polls, largest_read):
+    assert largest_read(lambda: ingest_polls(warehouse, polls, [SCORES], land=False)) < 0.1
+    assert values(warehouse.scores.read(), "match_id", "runs") == [("m", 7)]
