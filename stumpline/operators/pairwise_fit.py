@@ -94,8 +94,9 @@ def lay_out(pairs: DataFrame, scratch: Scratch, task_pairs: int = PAIRS_PER_TASK
 def with_effects(pairs: DataFrame, effects: DataFrame) -> DataFrame:
     """Add ``_effect_a`` and ``_effect_b`` to the pairs of `lay_out`, from each node's ``effect`` and ``lanes``."""
     by_lane = effects.select("node", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), "effect")
-    with_first = pairs.join(by_lane.toDF("a", "_lane", "_effect_a"), ["a", "_lane"])
-    return with_first.join(effects.select("node", "effect").toDF("b", "_effect_b"), "b")
+    # A broadcast would take all effects through the driver, again in every pass.
+    with_first = pairs.join(by_lane.toDF("a", "_lane", "_effect_a").hint("merge"), ["a", "_lane"])
+    return with_first.join(effects.select("node", "effect").toDF("b", "_effect_b").hint("shuffle_hash"), "b")
 
 
 def _descend(visit: Callable[[DataFrame, int], _Point], origin: DataFrame, flat_enough: float) -> _Point:
@@ -136,7 +137,7 @@ def _with_slopes(effects: DataFrame, pairs: DataFrame, loss: LossOfEffects, pena
     objective = (F.col("loss") + penalty * F.col("effect") ** 2) / 2
     slopes = gradient, gradient - F.col("gradient"), *_SLOPES[1:-1]
     return (
-        effects.join(totals, "node")
+        effects.join(totals.hint("shuffle_hash"), "node")
         .select("node", "lanes", "effect", objective, F.col("bend") + penalty, *_MOVES, *slopes)
         .toDF("node", "lanes", "effect", "objective", "curvature", *_MOVES, *_SLOPES)
     )

@@ -25,3 +25,8 @@ def plans_of(spark, tmp_path):
 def test_no_quarter_broadcasts_the_elo_ratings(plans_of):
     quarters = [plan for plan in plans_of(ratings.elo_by_quarter) if "surprise" in plan]
     assert quarters and not any("BroadcastExchange" in plan for plan in quarters)
+
+
+def test_no_pass_broadcasts_the_strengths(plans_of):
+    passes = [plan for plan in plans_of(ratings.strengths) if "_effect_a" in plan]
+    assert passes and not any("BroadcastExchange" in plan for plan in passes)
