@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from stumpline.operators.joins import having_keys, lacking_keys
+from stumpline.operators.sieves import sift
 from stumpline.schemas import INT, TableSpec, record
 from stumpline.sources import files
 from stumpline.sources.folders import PartitionedFolder
@@ -47,15 +48,25 @@ class Keys:
 
     rows: DataFrame
 
+    @cached_property
+    def count(self) -> int:
+        return self.rows.count()
+
+    @property
+    def are_many(self) -> bool:
+        return self.count > PUSHED_KEYS
+
+    def found_in(self, stored: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. If it takes a shuffle to tell, hardly any other row is moved."""
+        return having_keys(sift(stored, self.rows, self.count)[0] if self.are_many else stored, self.rows)
+
     @cached_property
     def pushed(self) -> Column:
         """A filter on the first column with which Parquet skips the row groups that lack the keys, if they are few."""
         first = self.rows.schema[0]
-        if not isinstance(first.dataType, StringType):
-            return F.lit(True)
-        encoded = [row[0] for row in self.rows.select(F.hex(first.name)).take(PUSHED_KEYS + 1)]
-        if len(encoded) > PUSHED_KEYS:
+        if not isinstance(first.dataType, StringType) or self.are_many:
             return F.lit(True)
+        encoded = [row[0] for row in self.rows.select(F.hex(first.name)).collect()]
         listed = ", ".join(f"string(X'{value}')" for value in sorted({*encoded} - {None}))
         is_listed = F.expr(f"`{first.name}` IN ({listed})") if listed else F.lit(False)
         return is_listed | F.col(first.name).isNull() if None in encoded else is_listed
@@ -91,7 +102,7 @@ class KeyedTable:
 
     def lookup(self, keys: Keys) -> DataFrame:
         """The stored rows of some keys, with their bookkeeping, read from just the segments that hold them."""
-        return having_keys(self.folder.read(self._segments_for(keys)), keys.rows).drop("segment")
+        return keys.found_in(self.folder.read(self._segments_for(keys))).drop("segment")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Discard the table, with all notes in its folder, and begin anew with rows from somewhere else."""
@@ -111,14 +122,17 @@ class KeyedTable:
     def update(self, keys: Keys, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of ``keys`` with ``revise`` of those rows; all other rows stay.
 
-        Only the segments that hold one of the keys are rewritten.
+        Only the segments that hold one of the keys are rewritten. A large load copies nearly all their
+        other rows from file to file, so its shuffles follow the size of the load and not that of the table.
         """
         touched = self._segments_for(keys)
         stored = self.folder.read(touched)
-        revised = revise(having_keys(stored, keys.rows).drop("segment"))
-        rows = lacking_keys(stored, keys.rows).unionByName(self._placed(revised, _recent_segment(touched[-1])))
+        suspects, others = sift(stored, keys.rows, keys.count) if keys.are_many else (stored, stored.limit(0))
+        revised = revise(having_keys(suspects, keys.rows).drop("segment"))
+        rows = lacking_keys(suspects, keys.rows).unionByName(self._placed(revised, _recent_segment(touched[-1])))
         # A shuffled join mixes the segments, and each task would then write a small file into every one.
-        self.folder.rewrite(rows.hint("rebalance", "segment") if len(touched) > 2 else rows, touched)
+        rows = rows.hint("rebalance", "segment") if len(touched) > 2 else rows
+        self.folder.rewrite(rows.unionByName(others), touched)
 
     def _placed(self, rows: DataFrame, segment: Column) -> DataFrame:
         if missing := {*self.spec.columns} - {name.lower() for name in rows.columns}:
@@ -142,5 +156,5 @@ class KeyedTable:
         """Scan only the key columns of some segments; one number per segment is collected."""
         if not segments:
             return []
-        holding = having_keys(self.folder.read(segments).where(keys.pushed), keys.rows).select("segment").distinct()
+        holding = keys.found_in(self.folder.read(segments).where(keys.pushed)).select("segment").distinct()
         return [row.segment for row in holding.collect()]
