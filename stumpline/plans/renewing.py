@@ -13,7 +13,7 @@ from stumpline.models.facts import match_facts, result_type_on
 from stumpline.models.marts import match_cards, venue_stats, venue_totals
 from stumpline.models.staging import stage_matches
 from stumpline.models.totals import shifted_headline, shifted_venue_totals, signed, summed_tallies, tally_changes
-from stumpline.operators.joins import having_keys, lacking_keys, row_changes
+from stumpline.operators.joins import lacking_keys, row_changes
 from stumpline.plans import progress
 from stumpline.plans.building import build_marts, build_match_mart
 from stumpline.plans.progress import Position, Renewal
@@ -144,8 +144,9 @@ def _revise_venues(warehouse: Warehouse, cards: _Revision, geography: DataFrame,
     shifted = scratch.save(shifted_venue_totals(stored, cards.changes), "shifted-venues")
     totals, fallen = shifted.where(~F.col("record_fell")).drop("record_fell"), shifted.where("record_fell")
     if not fallen.isEmpty():
-        all_cards = lacking_keys(cards.table.read_with_bookkeeping(), cards.keys.rows).unionByName(cards.fresh)
-        totals = totals.unionByName(venue_totals(having_keys(all_cards, fallen.select(*key))))
+        venues = Keys(scratch.save(fallen.select(*key), "fallen-venues"))
+        unchanged = lacking_keys(venues.found_in(cards.table.read_with_bookkeeping()), cards.keys.rows)
+        totals = totals.unionByName(venue_totals(unchanged.unionByName(venues.found_in(cards.fresh))))
     return _Revision(mart, keys, stored, scratch.save(venue_stats(totals, geography).to(mart.schema), VENUE_MART.name))
 
 

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stumpline.operators import sieves
-from stumpline.schemas import INT, TEXT, TableSpec, record
+from stumpline.plans.building import build_marts
+from stumpline.plans.loading import import_base_table, load_clean_days
+from stumpline.plans.renewing import renew_marts
+from stumpline.schemas import INT, MATCHES, SCORES, TEXT, TableSpec, record
 from stumpline.sources.tables import KeyedTable, Keys
 from tests.events import events_of, rows_in_largest_shuffle
-from tests.rows import values
+from tests.rows import july, values
 
 STORED, LOADED = 24_000, 1200
 IS_LOADED = f"id % {STORED // LOADED} = 0"
@@ -44,3 +47,22 @@ def test_a_large_update_and_lookup_shuffle_hardly_any_rows_of_other_keys(spark,
 
     assert rows_in_largest_shuffle(events_of(update_and_look_up, spark, tmp_path)) < 2 * LOADED
     assert values(table.read()) == values(counters(numbers, f"int({IS_LOADED})"))
+
+
+def test_fallen_records_are_found_again_without_shuffling_the_cards_of_other_venues(
+    spark, tmp_path, warehouse, geography
+):
+    # Each venue has two matches, and the even-numbered one holds its record.
+    venue = "string(id div 2 % 100) AS venue_name", "string(id div 200) AS city"
+    score = "1 AS innings_order", "int(200 - id % 2) AS runs", "5 AS wickets"
+    rows = spark.range(STORED).selectExpr("id", "string(id) AS match_id", *venue, *score)
+    for spec in (MATCHES, SCORES):
+        import_base_table(warehouse, spec, rows.to(spec.schema))
+    build_marts(warehouse, geography, july(2))
+    warehouse.clean(SCORES).overwrite(rows.where(IS_LOADED).withColumns({"runs": F.lit(9), "run_date": F.lit(july(2))}))
+    load_clean_days(warehouse)
+
+    renewal = events_of(lambda: renew_marts(warehouse, geography, july(2)), spark, tmp_path)
+    assert rows_in_largest_shuffle(renewal) < 4 * LOADED
+    records = warehouse.venue_mart.read().groupBy("highest_score").count()
+    assert values(records) == [("199/5", LOADED), ("200/5", STORED // 2 - LOADED)]
