@@ -14,7 +14,7 @@ from stumpline.schemas import BASE_TABLES, MATCHES, ORIGIN, TableSpec
 from stumpline.session import side_by_side
 from stumpline.sources import files
 from stumpline.sources.documents import read_document_files
-from stumpline.sources.scratch import cached
+from stumpline.sources.scratch import Scratch
 from stumpline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,8 @@ def clean_files(warehouse: Warehouse, path: str) -> list[date]:
 
 def _clean(warehouse: Warehouse, raw: DataFrame, tables: Iterable[TableSpec], always_report: bool) -> list[date]:
     is_usable = F.col("data").isNotNull()
-    with cached(parse_payloads(raw).drop("payload")) as documents:
+    with Scratch(warehouse.spark) as scratch:
+        documents = scratch.save(parse_payloads(raw).drop("payload"), "parsed")
         counts = F.count("*").alias("found"), F.count_if(is_usable).alias("usable")
         tally = documents.groupBy("run_date").agg(*counts).collect()
         cleaned = sorted(day.run_date for day in tally if day.usable)

@@ -3,11 +3,11 @@
 import pytest
 
 from stumpline.plans.ingesting import ingest_polls
-from stumpline.plans.refreshing import refresh_from_polls
-from stumpline.schemas import MATCHES, SCORES
+from stumpline.plans.refreshing import refresh_from_documents, refresh_from_polls
+from stumpline.schemas import MATCHES, RAW_DOCUMENT, SCORES
 from stumpline.sources.scratch import save
 from tests.events import events_of, input_per_task
-from tests.rows import july, listing, payload, poll, poll_table, values
+from tests.rows import frame, july, listing, payload, poll, poll_table, values
 
 PAYLOADS = 400
 BODY = payload(listing("m", ("Ashby", 7, 0, 1)), listing(None, name="long " * 4000))
@@ -19,6 +19,13 @@ def largest_read(spark, tmp_path):
     return lambda work: max(input_per_task(events_of(work, spark, tmp_path), "Bytes Read")) / (PAYLOADS * len(BODY))
 
 
+def test_refreshing_from_documents(spark, warehouse, geography, largest_read):
+    documents = ({"feed_id": feed, "run_date": july(2), "payload": BODY} for feed in range(PAYLOADS))
+    warehouse.raw.overwrite(frame(spark, RAW_DOCUMENT, documents).coalesce(1))
+    assert largest_read(lambda: refresh_from_documents(warehouse, geography, july(2))) < 0.1
+    assert values(warehouse.match_mart.read(), "match_id", "team_1_score") == [("m", "7/0")]
+
+
 @pytest.fixture
 def polls(spark, tmp_path):
     log = poll_table(spark, *(poll(number, number, BODY) for number in range(PAYLOADS)))
