@@ -129,9 +129,11 @@ class KeyedTable:
         stored = self.folder.read(touched)
         suspects, others = sift(stored, keys.rows, keys.count) if keys.are_many else (stored, stored.limit(0))
         revised = revise(having_keys(suspects, keys.rows).drop("segment"))
-        rows = lacking_keys(suspects, keys.rows).unionByName(self._placed(revised, _recent_segment(touched[-1])))
+        kept = lacking_keys(suspects, keys.rows)
         # A shuffled join mixes the segments, and each task would then write a small file into every one.
-        rows = rows.hint("rebalance", "segment") if len(touched) > 2 else rows
+        kept = kept.hint("rebalance", "segment") if len(touched) > 2 else kept
+        # Revised rows stay in their tasks: they share a segment, so regrouping would send a whole load to one.
+        rows = kept.unionByName(self._placed(revised, _recent_segment(touched[-1])))
         self.folder.rewrite(rows.unionByName(others), touched)
 
     def _placed(self, rows: DataFrame, segment: Column) -> DataFrame:

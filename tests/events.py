@@ -30,6 +30,11 @@ def input_per_task(events: list[dict], measure: str) -> list[int]:
     return [event["Task Metrics"]["Input Metrics"][measure] for event in events if "Task Metrics" in event]
 
 
+def most_shuffled_rows_in_a_task(events: list[dict]) -> int:
+    reads = (event["Task Metrics"]["Shuffle Read Metrics"] for event in events if "Task Metrics" in event)
+    return max(read["Total Records Read"] for read in reads)
+
+
 def rows_in_largest_shuffle(events: list[dict]) -> int:
     by_stage = Counter()
     for event in events:

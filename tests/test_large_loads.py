@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from stumpline.operators import sieves
 from stumpline.plans.building import build_marts
+from stumpline.plans.ingesting import ingest_polls
 from stumpline.plans.loading import import_base_table, load_clean_days
 from stumpline.plans.renewing import renew_marts
 from stumpline.schemas import INT, MATCHES, SCORES, TEXT, TableSpec, record
 from stumpline.sources.tables import KeyedTable, Keys
-from tests.events import events_of, rows_in_largest_shuffle
-from tests.rows import july, values
+from tests.events import events_of, most_shuffled_rows_in_a_task, rows_in_largest_shuffle
+from tests.rows import NOON, july, listing, payload, poll, poll_table, values
 
 STORED, LOADED = 24_000, 1200
 IS_LOADED = f"id % {STORED // LOADED} = 0"
@@ -66,3 +67,26 @@ def test_fallen_records_are_found_again_without_shuffling_the_cards_of_other_ven
     assert rows_in_largest_shuffle(renewal) < 4 * LOADED
     records = warehouse.venue_mart.read().groupBy("highest_score").count()
     assert values(records) == [("199/5", LOADED), ("200/5", STORED // 2 - LOADED)]
+
+
+@pytest.fixture
+def largest_share_of_ingest(spark, tmp_path, warehouse, configure):
+    """Ingest polls of matches from all over a stored table; gives the most shuffled rows in a task per loaded row."""
+    # Otherwise so few bytes would be gathered in one task whatever their keys.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    stored = spark.range(STORED, numPartitions=4).selectExpr("string(id) AS match_id", "1 AS innings_order")
+    ids = range(0, STORED, STORED // LOADED)
+    polls = [poll(each, 0, payload(listing(str(each), ("Ashby", 7, 0, 1), status="Live"))) for each in ids]
+
+    def ingest(spec):
+        import_base_table(warehouse, spec, stored.withColumn("fetch_date", F.lit(NOON.date())).to(spec.schema))
+        events = events_of(lambda: ingest_polls(warehouse, poll_table(spark, *polls), [spec]), spark, tmp_path)
+        return most_shuffled_rows_in_a_task(events) / LOADED
+
+    return ingest
+
+
+def test_the_matches_of_a_large_ingest_are_spread_over_the_tasks(spark, warehouse, largest_share_of_ingest):
+    assert largest_share_of_ingest(MATCHES) < 0.75
+    expected = spark.range(STORED).selectExpr("string(id)", f"if({IS_LOADED}, 'Live', NULL) AS status")
+    assert values(warehouse.matches.read(), "match_id", "status") == values(expected)
