@@ -15,7 +15,7 @@ from stumpline.operators.joins import having_keys, lacking_keys
 from stumpline.operators.ranking import greatest_per_key
 from stumpline.schemas import DOCUMENT_KEY, POLL, RAW_DOCUMENT
 from stumpline.sources.documents import read_document_files
-from stumpline.sources.scratch import Scratch, cached
+from stumpline.sources.scratch import Scratch
 from stumpline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,9 @@ log = logging.getLogger(__name__)
 
 def land_polls(warehouse: Warehouse, polls: DataFrame, load: str | None = None) -> list[date]:
     """Report the rejected polls and land the rest. Returns the run dates that were written."""
-    with cached(check_polls(polls, BARE_MATCH).drop("data")) as checked:
+    with Scratch(warehouse.spark) as scratch:
+        # In an outage most payloads are rejected and kept. As a table they are split anew and read by column.
+        checked = scratch.save(check_polls(polls, BARE_MATCH).drop("data"), "checked")
         report_rejected(warehouse, checked, load or name_of_load(polls))
         return land_last_polls(warehouse, polls, checked)
 

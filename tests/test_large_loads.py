@@ -90,3 +90,9 @@ def test_the_matches_of_a_large_ingest_are_spread_over_the_tasks(spark, warehous
     assert largest_share_of_ingest(MATCHES) < 0.75
     expected = spark.range(STORED).selectExpr("string(id)", f"if({IS_LOADED}, 'Live', NULL) AS status")
     assert values(warehouse.matches.read(), "match_id", "status") == values(expected)
+
+
+def test_the_innings_of_a_large_ingest_are_spread_over_the_tasks(spark, warehouse, largest_share_of_ingest):
+    assert largest_share_of_ingest(SCORES) < 0.75
+    expected = spark.range(STORED).selectExpr("string(id)", f"if({IS_LOADED}, 7, NULL) AS runs")
+    assert values(warehouse.scores.read(), "match_id", "runs") == values(expected)

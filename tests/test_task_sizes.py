@@ -3,6 +3,7 @@
 import pytest
 
 from stumpline.plans.ingesting import ingest_polls
+from stumpline.plans.landing import land_polls
 from stumpline.plans.refreshing import refresh_from_documents, refresh_from_polls
 from stumpline.schemas import MATCHES, RAW_DOCUMENT, SCORES
 from stumpline.sources.scratch import save
@@ -45,3 +46,13 @@ def test_ingesting_matches(warehouse, polls, largest_read):
 def test_ingesting_scores(warehouse, polls, largest_read):
     assert largest_read(lambda: ingest_polls(warehouse, polls, [SCORES], land=False)) < 0.1
     assert values(warehouse.scores.read(), "match_id", "runs") == [("m", 7)]
+
+
+def test_landing_polls_that_are_nearly_all_rejected(spark, tmp_path, warehouse, largest_read):
+    # Made up for the test: every response but the first breaks off, each at another place.
+    bodies = [BODY[: len(BODY) - number] for number in range(PAYLOADS)]
+    log = poll_table(spark, *(poll(number, number, body) for number, body in enumerate(bodies)))
+    polls = save(log.coalesce(1), str(tmp_path / "polls"))
+    assert largest_read(lambda: land_polls(warehouse, polls)) < 0.1
+    assert values(warehouse.raw.read(), "poll_id", "payload") == [(0, BODY)]
+    assert values(warehouse.rejected_polls.read(), "poll_id", "payload") == list(enumerate(bodies))[1:]
